@@ -7,18 +7,28 @@ columns that a query prunes.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
 # How fields are spelled. Fields of any other type are judged by Spark's cast alone.
-INTEGER_PATTERN = "[+-]?[0-9]+"
-AMOUNT_PATTERN = "[+-]?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN"
-OTHER_PATTERN = "[^,]+"
+INTEGER_PATTERN = "[+-]?+[0-9]++"
+AMOUNT_PATTERN = "[+-]?+[0-9]++(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN"
+OTHER_PATTERN = "[^,]++"
 
-# In a mixed folder, a record is a run of anything but space, tab, CR, LF and form feed.
-RECORD_PATTERN = r"[^ \t\r\n\f]+"
+# What separates the records of a mixed folder. Other white space does not.
+RECORD_SEPARATORS = " \t\r\n\f"
+
+
+def records_in(line: Column) -> Column:
+    """The records of a line, as an array; an empty line gives one empty string."""
+    # Nearly every line is a single record, which is found much faster without a pattern.
+    is_divided = reduce(or_, map(line.contains, RECORD_SEPARATORS))
+    runs = F.regexp_extract_all(line, F.lit(f"[^{RECORD_SEPARATORS}]++"), 0)
+    return F.when(is_divided, runs).otherwise(F.array(line))
 
 
 def is_floating(data_type: DataType) -> bool:
@@ -36,7 +46,7 @@ def field_pattern(data_type: DataType) -> str:
 def record_pattern(schema: StructType, key_required: bool) -> str:
     """One regular expression that checks a record's field count and every field's spelling."""
     key, *others = (f"(?:{field_pattern(field.dataType)})" for field in schema)
-    fields = [key if key_required else f"{key}?", *(f"{other}?" for other in others)]
+    fields = [key if key_required else f"{key}?+", *(f"{other}?+" for other in others)]
     return rf"\A{','.join(fields)}\z"
 
 
@@ -52,39 +62,23 @@ def field_fits_sql(text: str, value: str, data_type: DataType) -> str:
     return f"({value} IS NOT NULL OR {text} = '')"
 
 
-def first_bad_column(fields: str, schema: StructType) -> Column:
-    """The name of the first column whose entry in the array ``fields`` is invalid, else null."""
-    branches = []
-    for place, field in enumerate(schema):
-        text = f"{fields}[{place}]"
-        spelled = rf"{text} RLIKE r'\A(?:{field_pattern(field.dataType)})?\z'"
-        fits = field_fits_sql(text, field_value_sql(text, field.dataType), field.dataType)
-        branches.append(f"WHEN NOT ({spelled} AND {fits}) THEN '{field.name}'")
-    return F.expr(f"CASE {' '.join(branches)} END")
-
-
-def rejection(source: str, fields: str, schemas: Mapping[str, StructType]) -> Column:
-    """Why a malformed record was rejected, as a struct of ``reason`` and ``bad_column``.
-
-    The reason is the first of ``field_count``, ``empty_key``, ``bad_key`` and ``bad_value`` that
-    applies under the schema of the record's source. Only the last one names a column.
-    """
-
-    def verdict(reason: str, column: Column) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), column.alias("bad_column"))
-
-    no_column = F.lit(None).cast("string")
-    field_count, empty_key, bad_key = (
-        verdict(reason, no_column) for reason in ("field_count", "empty_key", "bad_key")
-    )
-    by_source = []
-    for name, schema in schemas.items():
-        column = first_bad_column(fields, schema)
-        found = (
-            F.when(F.expr(f"size({fields}) != {len(schema)}"), field_count)
-            .when(F.expr(f"{fields}[0] = ''"), empty_key)
-            .when(column == schema.names[0], bad_key)
-            .otherwise(verdict("bad_value", column))
-        )
-        by_source.append(F.when(F.col(source) == name, found))
-    return F.coalesce(*by_source)
+def layouts(schemas: Mapping[str, StructType]) -> Column:
+    """A map from each source to its layout: the ``name`` and ``type`` of each of its fields."""
+
+    def layout(schema: StructType) -> str:
+        fields = (f"('{f.name}' AS name, '{f.dataType.simpleString()}' AS type)" for f in schema)
+        return f"array({', '.join(fields)})"
+
+    entries = (f"'{source}', {layout(schema)}" for source, schema in schemas.items())
+    return F.expr(f"map({', '.join(entries)})")
+
+
+def first_invalid_field(fields: str, layout: str, schemas: Mapping[str, StructType]) -> Column:
+    """The place, from 1, of the first of ``fields`` that is invalid under ``layout``; else 0."""
+    checks = []
+    for data_type in dict.fromkeys(f.dataType for schema in schemas.values() for f in schema):
+        spelled = rf"text RLIKE r'\A(?:{field_pattern(data_type)})?\z'"
+        fits = field_fits_sql("text", field_value_sql("text", data_type), data_type)
+        checks.append(f"WHEN '{data_type.simpleString()}' THEN {spelled} AND {fits}")
+    valid = f"zip_with({fields}, {layout}, (text, field) -> CASE field.type {' '.join(checks)} END)"
+    return F.expr(f"int(array_position({valid}, false))")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.models.histograms import MISSING_BIN, BinnedRows, BinnedTree, Margins
 from creditloom.models.objective import BoostingParams
-from creditloom.models.trees import TreeEnsemble
+from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,8 @@ def boost(rows: BinnedRows, params: BoostingParams) -> TreeEnsemble:
             tree = _Tree(rows, margins, draw_features(len(rows.features), params, tree_no), params)
             tree.grow()
             margins.add(tree.binned())
-            nodes.extend((tree_no, *row) for row in tree.node_rows())
-            log.debug("tree %d of %d has %d nodes", tree_no, params.rounds, len(tree.nodes))
+            nodes.extend(tree.node_rows(tree_no))
+            log.info("tree %d of %d has %d nodes", tree_no, params.rounds, len(tree.nodes))
     return TreeEnsemble.from_rows(nodes)
 
 
@@ -102,15 +102,15 @@ class _Tree:
         depth = self.nodes[-1].number.bit_length() - 1
         return BinnedTree(depth, feature, successor, np.array([*map(self._value, self.nodes)]))
 
-    def node_rows(self) -> Iterator[tuple]:
-        """The nodes with the columns of ``TREE_NODES`` that follow the tree's number."""
+    def node_rows(self, tree_no: int) -> Iterator[tuple]:
+        """The finished tree's nodes, with thresholds in the features' own units."""
         for node in self.nodes:
             if split := node.split:
                 name = self._rows.features[split.feature]
                 threshold = float(self._rows.edges[split.feature][split.first_right_bin - 1])
-                yield node.number, False, name, threshold, split.missing_left, 0.0
+                yield split_row(tree_no, node.number, name, threshold, split.missing_left)
             else:
-                yield node.number, True, "", 0.0, False, self._value(node)
+                yield leaf_row(tree_no, node.number, self._value(node))
 
     def _value(self, node: _Node) -> float:
         return self._params.leaf_value(*node.sums / self._margins.scale)

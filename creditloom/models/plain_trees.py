@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import input_array
 from creditloom.models.objective import BoostingParams
+from creditloom.models.trees import MAX_NODES, TreeEnsemble, leaf_row, split_row
+from creditloom.operators.frames import collect_bounded
 from creditloom.operators.labels import class_weights
-from creditloom.storage.scratch import enable_checkpoints, materialize
+from creditloom.storage.scratch import enable_checkpoints, scratch_folder
 
 _VECTOR = "_inputs"
-_STAGES = "ARRAY<STRUCT<round_no INT, margin DOUBLE>>"
-
-# Replaying tree by tree lengthens the query plan, so it is cut after this many trees.
-_TREES_PER_PLAN = 50
 
 # A row's Hessian is at most this, which turns a Hessian floor into a number of rows per leaf.
 _LARGEST_HESSIAN = 0.25
@@ -54,24 +52,31 @@ class PlainTrees:
         return scored.withColumn(name, margin).drop(_VECTOR, "_raw", "_probability", "_prediction")
 
     def staged_margins(self, df: DataFrame, keep: Sequence[str], stride: int = 1) -> DataFrame:
-        """One row per input row and ``round_no``, with the ``margin`` of the trees up to there.
-
-        Every ``stride``-th round is given, and always the last.
-        """
-        trees, weights = self.fitted.trees, self.fitted.treeWeights
-        rows = _with_vector(df, self.features).selectExpr(
-            *keep, _VECTOR, "0D AS margin", f"CAST(array() AS {_STAGES}) AS stages"
-        )
-        for round_no, (tree, weight) in enumerate(zip(trees, weights), start=1):
-            rows = tree.setFeaturesCol(_VECTOR).setPredictionCol("_leaf").transform(rows)
-            margin = F.expr(f"margin + {_MARGIN_FACTOR * weight!r}D * _leaf")
-            rows = rows.withColumn("margin", margin).drop("_leaf")
-            if round_no % stride == 0 or round_no == len(trees):
-                stage = f"({round_no} AS round_no, margin)"
-                rows = rows.withColumn("stages", F.expr(f"array_append(stages, {stage})"))
-            if round_no % _TREES_PER_PLAN == 0:
-                rows = materialize(rows)
-        return rows.select(*keep, F.inline("stages"))
+        """The margins after each boosting round; see :meth:`TreeEnsemble.staged_margins`."""
+        return self.to_ensemble(df.sparkSession).staged_margins(df, keep, stride)
+
+    def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:
+        """The same trees as a node table, in which form they can be replayed and explained."""
+        # MLlib shows its nodes to Python only in the files that it saves.
+        folder = scratch_folder(spark)
+        self.write(spark, folder)
+        saved = spark.read.parquet(f"{folder}/mllib/data").select("treeID", "nodeData.*")
+        nodes = collect_bounded(saved, MAX_NODES, "tree nodes").sort_values(["treeID", "id"])
+
+        weights, numbers, rows = self.fitted.treeWeights, {}, []
+        for node in nodes.itertuples():
+            tree, number = node.treeID, numbers.get((node.treeID, node.id), 1)
+            if node.leftChild < 0:
+                value = _MARGIN_FACTOR * weights[tree] * node.prediction
+                rows.append(leaf_row(tree + 1, number, value))
+                continue
+            numbers[tree, node.leftChild] = 2 * number
+            numbers[tree, node.rightChild] = 2 * number + 1
+            # MLlib also sends a value equal to its bound left, and it saw null as 0.
+            (bound,) = node.split["leftCategoriesOrThreshold"]
+            name = self.features[node.split["featureIndex"]]
+            rows.append(split_row(tree + 1, number, name, math.nextafter(bound, math.inf), bound >= 0))
+        return TreeEnsemble.from_rows(rows)
 
 
 def train_gbt(df: DataFrame, features: Sequence[str], params: BoostingParams) -> PlainTrees:
@@ -96,7 +101,8 @@ def train_gbt(df: DataFrame, features: Sequence[str], params: BoostingParams) ->
         seed=params.seed,
     )
     fitted = trainer.fit(_with_vector(weighted, features).select(_VECTOR, "label", "weight"))
-    return PlainTrees(list(features), fitted.setRawPredictionCol("_raw").setProbabilityCol("_probability"))
+    fitted.setRawPredictionCol("_raw").setProbabilityCol("_probability")
+    return PlainTrees(list(features), fitted)
 
 
 def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.inputs import input_array
 from creditloom.models.exact_splits import SplitSearch
 from creditloom.models.objective import Objective
-from creditloom.models.trees import TreeEnsemble
+from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 from creditloom.operators.encoding import Levels
 from creditloom.storage.folders import exists, list_names, read_json, write_json
 
@@ -108,11 +108,11 @@ def as_ensemble(stumps: Sequence[Stump]) -> TreeEnsemble:
     nodes = []
     for tree_no, stump in enumerate(stumps, start=1):
         if stump.feature is None:
-            nodes.append((tree_no, 1, True, "", 0.0, False, stump.left_value))
+            nodes.append(leaf_row(tree_no, 1, stump.left_value))
         else:
-            nodes.append((tree_no, 1, False, stump.feature, stump.threshold, stump.missing_left, 0.0))
-            nodes.append((tree_no, 2, True, "", 0.0, False, stump.left_value))
-            nodes.append((tree_no, 3, True, "", 0.0, False, stump.right_value))
+            nodes.append(split_row(tree_no, 1, stump.feature, stump.threshold, stump.missing_left))
+            nodes.append(leaf_row(tree_no, 2, stump.left_value))
+            nodes.append(leaf_row(tree_no, 3, stump.right_value))
     return TreeEnsemble.from_rows(nodes)
 
 

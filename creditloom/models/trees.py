@@ -19,6 +19,18 @@ from creditloom.schemas import DOUBLE, LONG, TREE_NODES, schema_of
 MAX_NODES = 2**22
 
 
+def leaf_row(tree_no: int, node_no: int, value: float) -> tuple:
+    """A leaf, as a row with the columns of ``TREE_NODES``."""
+    return tree_no, node_no, True, "", 0.0, False, value
+
+
+def split_row(
+    tree_no: int, node_no: int, feature: str, threshold: float, missing_left: bool
+) -> tuple:
+    """An inner node, as a row with the columns of ``TREE_NODES``."""
+    return tree_no, node_no, False, feature, threshold, missing_left, 0.0
+
+
 class Routes(NamedTuple):
     """The ensemble as flat arrays, in which a batch of rows descends a tree in step.
 
@@ -74,7 +86,7 @@ class TreeEnsemble:
 
     @classmethod
     def from_rows(cls, rows: Iterable[tuple]) -> Self:
-        """Build the ensemble from tuples with the columns of ``TREE_NODES``."""
+        """Build the ensemble from the results of :func:`leaf_row` and :func:`split_row`."""
         return cls(pd.DataFrame(rows, columns=TREE_NODES.names))
 
     @classmethod

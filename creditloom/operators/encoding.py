@@ -76,15 +76,18 @@ def one_hot_rows(df: DataFrame, key: str, levels: Levels) -> DataFrame:
     ``unseen`` marks all rows of a column whose code is not among ``levels``, which tells a level
     that a model never met from a missing code.
     """
-    cells = [
-        f"('{indicator_name(column, level)}',"
-        f" {input_sql(indicator_name(column, level), levels)},"
-        f" coalesce({quoted(column)} NOT IN ({', '.join(map(str, codes))}), false))"
-        for column, codes in levels.items()
-        for level in codes
-    ]
-    layout = "ARRAY<STRUCT<indicator STRING, is_set INT, unseen BOOLEAN>>"
-    return df.selectExpr(quoted(key), f"inline(CAST(array({', '.join(cells)}) AS {layout}))")
+    columns = (
+        f"('{name}' AS name, {quoted(name)} AS code,"
+        f" CAST(array({', '.join(map(str, codes))}) AS ARRAY<INT>) AS levels)"
+        for name, codes in levels.items()
+    )
+    per_column = df.selectExpr(quoted(key), f"inline(array({', '.join(columns)}))")
+    return per_column.selectExpr("*", "explode(levels) AS level").selectExpr(
+        quoted(key),
+        "concat(name, '#', level) AS indicator",
+        "int(code <=> level) AS is_set",
+        "coalesce(NOT array_contains(levels, code), false) AS unseen",
+    )
 
 
 def assemble_features(

@@ -81,7 +81,7 @@ def stored_model_scores(
 
 
 STORED_MODEL_SCORES_SQL = scores_sql(FEATURES_SQL)
-LABELLED_SCORES_SQL = f"SELECT * FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({LABELS_SQL}) USING (userid)"
+SCORES_AND_LABELS_SQL = f"SELECT * FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({LABELS_SQL}) USING (userid)"
 
 
 def stored_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ ROC_CURVE_SQL = f"""
     FROM (SELECT DISTINCT margin, sum(label) OVER () AS p, sum(1 - label) OVER () AS n,
                  sum(label) OVER (ORDER BY margin DESC) AS hits,
                  sum(1 - label) OVER (ORDER BY margin DESC) AS false_alarms
-          FROM ({LABELLED_SCORES_SQL}))
+          FROM ({SCORES_AND_LABELS_SQL}))
 """
 
 
@@ -170,7 +170,7 @@ CLASSIFICATION_REPORT_SQL = f"""
                if(support = 0, 0, correct / support) AS recall_score,
                if(correct = 0, 0, 2 / (1 / precision_score + 1 / recall_score)) AS f1_score
         FROM (SELECT label, (probability > 0.5)::INT AS guess, unnest([0, 1]) AS class
-              FROM ({LABELLED_SCORES_SQL}))
+              FROM ({SCORES_AND_LABELS_SQL}))
         GROUP BY class)
     FROM classes UNION ALL
     SELECT 'weighted', {listed("sum({0})::BIGINT", ["support", "predicted", "correct"])},
@@ -191,7 +191,7 @@ SCORE_DECILES_SQL = f"""
                AS captured_share
     FROM (SELECT *, (10 * (row_number() OVER (ORDER BY margin DESC, userid) - 1)
                      // count(*) OVER () + 1)::INT AS decile
-          FROM ({LABELLED_SCORES_SQL}))
+          FROM ({SCORES_AND_LABELS_SQL}))
     GROUP BY decile
 """
 

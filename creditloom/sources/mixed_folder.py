@@ -1,22 +1,25 @@
 """A folder in which the text files of all tables lie side by side.
 
 A file's name up to its first underscore is its source, which decides how its records are read.
-Records are separated by white space, so a line may hold none or many. A very large file may be
-delivered in pieces, as a sub-folder ``file_name=<name>`` of part files.
+Records are separated by white space, so a line may hold none or many. Very large files may instead
+all be delivered in pieces, each as a sub-folder ``file_name=<name>`` of part files.
 """
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from creditloom.functions.records import RECORD_PATTERN, rejection
+from creditloom.functions.records import first_invalid_field, layouts, records_in
 from creditloom.operators.frames import union_all
 from creditloom.schemas import APPLICANT_TABLES, FILE_SCHEMAS
 from creditloom.sources.tables import save_table
 from creditloom.sources.text_records import parse_records
+from creditloom.storage.folders import any_match
 
+Reader = DataFrameReader | DataStreamReader
 Schemas = Mapping[str, StructType]
 
 # The sources that have a schema, and the table that each one feeds. Case matters.
@@ -35,17 +38,21 @@ APPLICANT_SOURCES = {
     if SOURCE_TABLES[source] in APPLICANT_TABLES
 }
 
-PIECES_PREFIX = "file_name="
-
 
 def read_tagged(spark: SparkSession, path: str) -> DataFrame:
     """One row per record in the folder, as :func:`tag_records` describes."""
-    return tag_records(named_lines(spark.read.text(path, recursiveFileLookup=True)))
+    return tag_records(read_lines(spark.read, path, is_in_pieces(spark, path)))
+
+
+def is_in_pieces(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds sub-folders of pieces instead of whole files."""
+    return any_match(spark, f"{path}/file_name=*")
 
 
-def named_lines(scan: DataFrame) -> DataFrame:
-    """``file_name`` and ``line_text`` from a batch or streaming scan of text files."""
-    return scan.select(_file_name(), F.col("value").alias("line_text"))
+def read_lines(reader: Reader, path: str, in_pieces: bool) -> DataFrame:
+    """``file_name`` and ``line_text`` of the folder's lines, as a batch or as a stream."""
+    lines = _scan(reader.format("text"), "value STRING", path, in_pieces)
+    return lines.selectExpr("file_name", "value AS line_text")
 
 
 def tag_records(lines: DataFrame) -> DataFrame:
@@ -54,16 +61,17 @@ def tag_records(lines: DataFrame) -> DataFrame:
     Each record keeps its ``file_name``, ``source`` and ``record_text``. ``user_key`` is the text
     before its first comma and ``payload`` the text after it, which is null without a comma.
     """
-    found = F.regexp_extract_all("line_text", F.lit(RECORD_PATTERN), 0)
-    records = lines.select("file_name", _source(), F.explode(found).alias("record_text"))
+    record = F.explode(records_in(F.col("line_text"))).alias("record_text")
+    records = lines.select("file_name", _source(), record).where("record_text != ''")
     halves = F.split("record_text", ",", 2)
     return records.withColumns({"user_key": F.get(halves, 0), "payload": F.get(halves, 1)})
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The folder's files with their source, size and time of change. No content is read."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.select(_file_name(), "path", "length", "modificationTime").select("*", _source())
+    columns = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+    files = _scan(spark.read.format("binaryFile"), columns, path, is_in_pieces(spark, path))
+    return files.select("file_name", _source(), "path", "length", "modificationTime")
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, int | None]:
@@ -112,10 +120,22 @@ def accepted_tables(
 
 
 def rejected_records(checked: DataFrame, schemas: Schemas = APPLICANT_SOURCES) -> DataFrame:
-    """The other records of :func:`check_records`, each with its ``reason`` and ``bad_column``."""
-    rejected = checked.where("NOT accepted").withColumn("fields", F.split("record_text", ","))
-    verdict = F.inline(F.array(rejection("source", "fields", schemas)))
-    return rejected.select("file_name", "record_text", verdict)
+    """The other records of :func:`check_records`, each with the first ``reason`` that applies.
+
+    For a ``bad_value``, ``bad_column`` names the first invalid column.
+    """
+    rejected = checked.where("NOT accepted").withColumns(
+        {"fields": F.split("record_text", ","), "layout": layouts(schemas)[F.col("source")]}
+    )
+    located = rejected.withColumn("place", first_invalid_field("fields", "layout", schemas))
+    reason = """
+        CASE WHEN size(fields) != size(layout) THEN 'field_count'
+             WHEN fields[0] = '' THEN 'empty_key'
+             WHEN place = 1 THEN 'bad_key'
+             ELSE 'bad_value' END AS reason
+    """
+    bad_column = "if(reason = 'bad_value', layout[place - 1].name, NULL) AS bad_column"
+    return located.selectExpr("file_name", "record_text", reason, bad_column)
 
 
 def route_sources(
@@ -137,17 +157,13 @@ def _source() -> Column:
     return F.substring_index("file_name", "_", 1).alias("source")
 
 
-def _file_name() -> Column:
-    """The name of the scanned file, or of the file that it is a piece of."""
-
-    def unescaped(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
-
-    # Spark reports paths as URIs, and names of partition folders are escaped once more.
-    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    whole, own = f"substring({parent}, {len(PIECES_PREFIX) + 1})", "_metadata.file_name"
-    return F.expr(
-        f"""CASE WHEN startswith({parent}, '{PIECES_PREFIX}')
-            THEN if(contains({parent}, '%'), {unescaped(unescaped(whole))}, {whole})
-            ELSE if(contains({own}, '%'), {unescaped(own)}, {own}) END AS file_name"""
-    )
+def _scan(reader: Reader, columns: str, path: str, in_pieces: bool) -> DataFrame:
+    """Load ``columns`` and a ``file_name`` on which Spark can prune whole files."""
+    if in_pieces:
+        pieces = reader.option("recursiveFileLookup", False).schema(f"{columns}, file_name STRING")
+        return pieces.load(path).fillna("", "file_name")
+    # Spark reports a name as it would stand in a URI.
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    files = reader.option("recursiveFileLookup", True).load(path)
+    return files.withColumn("file_name", F.when(name.contains("%"), decoded).otherwise(name))

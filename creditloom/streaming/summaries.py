@@ -21,7 +21,7 @@ from creditloom.schemas import (
 from creditloom.sources.mixed_folder import (
     accepted_tables,
     check_records,
-    named_lines,
+    read_lines,
     rejected_records,
     tag_records,
 )
@@ -43,10 +43,10 @@ def stream_applicant_tables(
 
 
 def stream_mixed_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, in_pieces: bool = False
 ) -> DataFrame:
-    """The tagged records of the text files that land in a mixed folder."""
-    return tag_records(named_lines(file_stream(spark, files_per_batch).text(folder)))
+    """The tagged records of the text files that land in a mixed folder, whole or in pieces."""
+    return tag_records(read_lines(file_stream(spark, files_per_batch), folder, in_pieces))
 
 
 class WideTable(StreamJob):
