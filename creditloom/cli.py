@@ -9,10 +9,11 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.objective import QUICK, BoostingParams
+from creditloom.models.trainers import MODEL_KINDS
 from creditloom.operators.ordering import preview
 from creditloom.plans import folder_jobs, scoring
 from creditloom.plans.features import MODES, FeatureOptions
-from creditloom.plans.scoring import MODEL_KINDS, PRODUCTION, ScoringSettings
+from creditloom.plans.scoring import PRODUCTION, ScoringSettings
 from creditloom.session import build_session
 from creditloom.sources import mixed_folder, split_files
 from creditloom.sources.tables import save_table

@@ -1,5 +1,6 @@
 """Small expressions over time codes, scores and labels."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,6 +17,17 @@ def names_of(columns: str | Iterable[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles. ``F.lit`` would call the JVM once per element."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings, made like :func:`double_array`."""
+    literals = ("'" + re.sub(r"(['\\])", r"\\\1", value) + "'" for value in values)
+    return F.expr(f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)")
+
+
 def known_time(name: str) -> Column:
     """The time code, or null where it is 0 or less, which the sources use for "unknown"."""
     return F.expr(f"CASE WHEN {quoted(name)} > 0 THEN {quoted(name)} END")

@@ -26,6 +26,11 @@ def indicator_name(column: str, level: int) -> str:
     return f"{column}#{level}"
 
 
+def is_binary_input(name: str, columns: Collection[str]) -> bool:
+    """Whether the input is an indicator or a flag, and so can only be 0 or 1."""
+    return name not in columns
+
+
 def input_sql(name: str, columns: Collection[str]) -> str:
     """SQL that computes the input ``name`` from a table with the given columns."""
     if name in columns:

@@ -1,7 +1,9 @@
 """Moving between Arrow batches and NumPy arrays inside tasks."""
 
+import gc
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +12,10 @@ from pyspark.sql.types import BinaryType
 
 from creditloom.schemas import schema_of
 
-# At most this many partial sums meet in one place.
+# At most this many partial results meet in one place.
 FAN_IN = 32
 
-_PARTIAL_SUM = schema_of(total=BinaryType())
+_PARTIAL = schema_of(partial=BinaryType())
 
 
 def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -27,34 +29,38 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def sum_over_batches(
+def reduce_batches(
     df: DataFrame,
     partitions: int,
     summarize: Callable[[pa.RecordBatch], np.ndarray],
-    shape: tuple[int, ...],
-    dtype: type,
+    empty: Callable[[], np.ndarray],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """Add up the fixed-size arrays that ``summarize`` makes of the batches of ``df``.
+    """Combine the fixed-size arrays that ``summarize`` makes of the batches of ``df``.
 
-    Each of the table's ``partitions`` yields one partial sum. On a large table these are merged
-    through a tree of shuffles, so no process receives more than ``FAN_IN`` of them.
+    ``empty`` gives the summary of no rows. Each of the table's ``partitions`` yields one partial
+    result. On a large table these are merged through a tree of shuffles, so that no process
+    receives more than ``FAN_IN`` of them.
     """
 
-    def add_up(term: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
+    def folding(term: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape, dtype)
-            for batch in batches:
-                total += term(batch)
-            yield pa.record_batch({"total": [total.tobytes()]})
+            # A worker collects garbage after every task. Exempting its imported modules from that
+            # takes a third off the many short passes of a training run.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            partial = reduce(combine, map(term, batches), empty())
+            yield pa.record_batch({"partial": [partial.tobytes()]})
 
         return task
 
     def merge(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
-        arrays = (np.frombuffer(one.as_buffer(), dtype).reshape(shape) for one in partials["total"])
-        return sum(arrays, np.zeros(shape, dtype))
+        start = empty()
+        flat = (np.frombuffer(one.as_buffer(), start.dtype) for one in partials["partial"])
+        return reduce(combine, (array.reshape(start.shape) for array in flat), start)
 
-    sums = df.mapInArrow(add_up(summarize), _PARTIAL_SUM)
+    partials = df.mapInArrow(folding(summarize), _PARTIAL)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        sums = sums.repartition(partitions).mapInArrow(add_up(merge), _PARTIAL_SUM)
-    return merge(sums.toArrow())
+        partials = partials.repartition(partitions).mapInArrow(folding(merge), _PARTIAL)
+    return merge(partials.toArrow())

@@ -6,21 +6,32 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.inputs import input_array
+from creditloom.functions.columns import double_array
+from creditloom.functions.inputs import is_binary_input
 from creditloom.operators.frames import collect_bounded, feature_name, stack_features
 from creditloom.operators.ordering import exact_quantiles
 
 
-def quantile_edges(df: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
-    """Each input's distinct quantiles, from its minimum to its maximum.
+def input_edges(df: DataFrame, inputs: Sequence[str], bins: int, exact: bool) -> list[np.ndarray]:
+    """The distinct, ascending quantiles of each model input.
 
-    They are exact because a sketch would vary with the partitioning, and the trees with it.
+    Exact ones run from the minimum to the maximum. They cost a sort, but unlike a sketch they do
+    not vary with the partitioning.
     """
-    inputs = input_array(features, df.columns, missing="keep")
-    values = df.select(F.posexplode(inputs).alias("feature_no", "value"))
-    quantiles = exact_quantiles(values, "value", bins, by=["feature_no"])
-    found = collect_bounded(quantiles, len(features) * (bins + 1), "bin edges")
-    return [np.unique(found.value[found.feature_no == number]) for number in range(len(features))]
+    columns = df.columns
+    numeric = [name for name in inputs if not is_binary_input(name, columns)]
+    edges = dict.fromkeys(inputs, np.array([0.0, 1.0]))
+    if numeric:
+        listed = (exact_edges if exact else approximate_edges)(df, numeric, bins)
+        found = collect_bounded(listed, len(numeric) * (bins + 1), "bin edges")
+        edges |= {name: np.unique(found.edge[found.feature == name]) for name in numeric}
+    return [edges[name] for name in inputs]
+
+
+def exact_edges(df: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """The edges of ``bins`` equally filled bins per feature, both outer ones included."""
+    quantiles = exact_quantiles(stack_features(df, features), "value", bins, by=["feature_no"])
+    return quantiles.select(feature_name(features).alias("feature"), F.col("value").alias("edge"))
 
 
 def approximate_edges(
@@ -28,9 +39,9 @@ def approximate_edges(
 ) -> DataFrame:
     """The inner edges of ``bins`` equally filled bins per feature, from one pass without a sort.
 
-    An edge is one of the feature's values; its rank is off by at most ``rank_error`` of their count.
+    An edge is one of the values, and its rank is off by at most ``rank_error`` of their count.
     """
-    shares = [number / bins for number in range(1, bins)]
+    shares = double_array(number / bins for number in range(1, bins))
     edges = F.percentile_approx("value", shares, round(1 / rank_error))
     values = stack_features(df, features).dropna(subset="value")
     sketched = values.groupBy("feature_no").agg(

@@ -90,8 +90,8 @@ class _Tree:
     def binned(self) -> BinnedTree:
         """The tree so far, in the form that tasks route rows through."""
         bins = np.arange(self._rows.bin_count)
-        feature = np.zeros(len(self.nodes), np.int64)
-        successor = np.empty((len(self.nodes), len(bins)), np.int32)
+        feature = np.zeros(len(self.nodes), np.intp)
+        successor = np.empty((len(self.nodes), len(bins)), np.intp)
         for node in self.nodes:
             successor[node.place] = node.place
             if split := node.split:

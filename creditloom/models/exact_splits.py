@@ -1,36 +1,48 @@
 """Find the best split among all distinct values of every feature, without sorting the rows.
 
-One pass sums G and H over a few hundred value ranges per feature, called cells. That gives the
+One Spark job sums G and H over a few hundred value ranges per feature, called cells. That gives the
 exact gain of a threshold at the start of each cell, and an upper bound for any threshold inside
-it. Only cells whose bound could beat the best gain are cut finer, by further passes that shuffle
-just those cells' sums, until no such cell is left.
+it. Only cells whose bound could beat the best gain are cut finer, by further jobs of the same
+kind, until no such cell is left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from creditloom.models.batches import as_lists, as_matrix
-from creditloom.models.binning import quantile_edges
-from creditloom.models.objective import Objective, fixed_point_scale
-from creditloom.operators.encoding import assemble_features
-from creditloom.operators.frames import collect_bounded, small_frame
-from creditloom.schemas import DOUBLE, INT, schema_of
-from creditloom.storage.scratch import ScratchTable
+from creditloom.functions.inputs import input_sql
+from creditloom.models.batches import reduce_batches
+from creditloom.models.binning import input_edges
+from creditloom.models.objective import Objective, derivatives, fixed_point_scale
+from creditloom.models.trees import TreeEnsemble
+from creditloom.storage.scratch import CachedTable
+
+# For each feature's number, the ascending values at which its cells begin.
+Starts = Mapping[int, np.ndarray]
 
 # Gains that are this close, relative to the best one, count as equal.
 GAIN_TOLERANCE = 1e-9
 
+# One pass cuts at most this many cells, the most promising first.
+MAX_CELLS_CUT = 512
+
+# What is known of a cell, and how two parts of it combine. Its rise is the sum of the positive
+# gradients. The cell of a feature's nulls has NaN for its lowest and highest value.
+_CELL_FIELDS = {
+    "users": (np.int64, np.add),
+    "gradient": (np.int64, np.add),
+    "hessian": (np.int64, np.add),
+    "rise": (np.int64, np.add),
+    "low": (np.float64, np.fmin),
+    "high": (np.float64, np.fmax),
+}
 _SUMS = ["users", "gradient", "hessian"]
-_MIN_PIECES = 16
-_CELL_RANGE = schema_of(feature_no=INT, bucket=INT, low=DOUBLE, high=DOUBLE)
 
 
 class Sums(NamedTuple):
@@ -54,38 +66,23 @@ class Split:
 
 
 class SplitSearch:
-    """Exact split finding over one set of labelled rows, under changing margins.
+    """Exact split finding over one set of labelled rows, on top of any model so far.
 
-    A margin is SQL over ``inputs``, the array of :attr:`features` with NaN for null. Ties go to
-    the first feature by name, then to the lowest threshold, then to sending nulls right.
-    ``buckets`` and ``cells_per_pass`` size the passes and have no effect on the result.
+    Ties go to the first feature by name, then to the lowest threshold, then to sending nulls
+    right. A pass divides a feature or a cell into ``pieces``, which has no effect on the result.
     """
 
     def __init__(
-        self,
-        df: DataFrame,
-        features: Sequence[str],
-        objective: Objective,
-        buckets: int = 256,
-        cells_per_pass: int = 2**18,
+        self, df: DataFrame, features: Sequence[str], objective: Objective, pieces: int = 256
     ) -> None:
-        self.features = sorted(features)
-        self._objective, self._cells_per_pass = objective, cells_per_pass
+        self._features, self._objective, self._pieces = sorted(features), objective, pieces
         labelled = df.where("label IN (0, 1)")
+        inputs = (input_sql(name, df.columns) for name in self._features)
+        numbered = (f"{sql} AS input_{number}" for number, sql in enumerate(inputs))
+        self._table = CachedTable(labelled.selectExpr("label", *numbered))
         self._scale = fixed_point_scale(labelled.count())
-        edges = quantile_edges(labelled, self.features, buckets)
-        self._first_cells = sum(2 * len(found) + 2 for found in edges)
-
-        @F.arrow_udf(ArrayType(INT))
-        def bucketize(inputs: pa.Array) -> pa.Array:
-            # Each edge gets a bucket to itself, so a very common value never shares one.
-            pairs = zip(edges, as_matrix(inputs, len(edges)).T)
-            found = [e.searchsorted(v, "left") + e.searchsorted(v, "right") for e, v in pairs]
-            return as_lists(np.column_stack(found).astype(np.int32))
-
-        inputs = assemble_features(labelled, self.features, missing="keep")
-        self._table = ScratchTable(inputs.select("label", "inputs", bucketize("inputs").alias("buckets")))
-        self._table.rows.persist()
+        edges = input_edges(labelled, self._features, pieces, exact=False)
+        self._first_starts = dict(enumerate(map(_isolate, edges)))
 
     def __enter__(self) -> Self:
         return self
@@ -93,62 +90,86 @@ class SplitSearch:
     def __exit__(self, *error: object) -> None:
         self._table.discard()
 
-    def best_overall(self, margin: str = "0D") -> tuple[Split | None, Sums]:
+    def best_overall(self, model: TreeEnsemble | None = None) -> tuple[Split | None, Sums]:
         """The best allowed split of any feature, if there is one, and the sums over all rows."""
-        splits, total = self._search(margin, per_feature=False)
+        splits, total = self._search(model, per_feature=False)
         return next(iter(splits), None), total
 
-    def best_per_feature(self, margin: str = "0D") -> list[Split]:
+    def best_per_feature(self, model: TreeEnsemble | None = None) -> list[Split]:
         """The best allowed split of every feature that has one, even if its gain is negative."""
-        return self._search(margin, per_feature=True)[0]
-
-    def _search(self, margin: str, per_feature: bool) -> tuple[list[Split], Sums]:
-        rows = self._table.rows.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS p").selectExpr(
-            "inputs",
-            "buckets",
-            f"bigint(rint((p - label) * {self._scale!r}D)) AS g",
-            f"bigint(rint(p * (1 - p) * {self._scale!r}D)) AS h",
-        )
-        cells = self._first_pass(rows)
-        while not cells.empty:
+        return self._search(model, per_feature=True)[0]
+
+    def _search(self, model: TreeEnsemble | None, per_feature: bool) -> tuple[list[Split], Sums]:
+        cells = self._measure(self._first_starts, model)
+        if cells.empty:
+            return [], Sums(0, 0.0, 0.0)
+        while True:
             rating = _Rating(cells, self._scale, self._objective, per_feature)
-            undecided = rating.undecided_cells()[: self._cells_per_pass // _MIN_PIECES]
-            if not len(undecided):
-                return rating.winners(self.features), rating.total
-            finer = self._refine(rows, cells.loc[undecided])
-            cells = pd.concat([cells.drop(undecided), finer], ignore_index=True)
-        return [], Sums(0, 0.0, 0.0)
-
-    def _first_pass(self, rows: DataFrame) -> pd.DataFrame:
-        values = rows.selectExpr("inputs", "g", "h", "posexplode(buckets) AS (feature_no, bucket)")
-        return _sum_cells(values.selectExpr("*", "inputs[feature_no] AS value"), [], self._first_cells)
-
-    def _refine(self, rows: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-        """Cut each cell into pieces of equal width; its lowest and highest value always part."""
-        pieces = self._cells_per_pass // len(cells)
-        numbers = ", ".join(map(str, cells.feature_no.unique()))
-        values = rows.selectExpr("*", f"explode(array({numbers})) AS feature_no").selectExpr(
-            "g", "h", "feature_no", "buckets[feature_no] AS bucket", "inputs[feature_no] AS value"
-        )
-        ranges = F.broadcast(small_frame(rows.sparkSession, cells, _CELL_RANGE))
-        inside = values.join(ranges, ["feature_no", "bucket"]).where("value BETWEEN low AND high")
-        cut = inside.selectExpr(
-            "*", "low AS cell", f"width_bucket(value, low, high, {pieces - 1}) AS piece"
-        )
-        return _sum_cells(cut, ["cell", "piece"], self._cells_per_pass)
-
-
-def _sum_cells(values: DataFrame, finer_keys: list[str], limit: int) -> pd.DataFrame:
-    aggregates = (
-        "min(value) + 0D AS low",
-        "max(value) AS high",
-        "count(*) AS users",
-        "sum(g) AS gradient",
-        "sum(h) AS hessian",
-        "sum(greatest(g, 0)) AS rise",
-    )
-    cells = values.groupBy("feature_no", "bucket", *finer_keys).agg(*map(F.expr, aggregates))
-    return collect_bounded(cells, limit, "value ranges").drop(columns=finer_keys)
+            undecided = cells.loc[rating.undecided_cells()[:MAX_CELLS_CUT]]
+            if undecided.empty:
+                return rating.winners(self._features), rating.total
+            starts = {
+                number: np.union1d(cells.low[cells.feature_no == number], _cut(own, self._pieces))
+                for number, own in undecided.groupby("feature_no")
+            }
+            unchanged = cells[~cells.feature_no.isin(starts)]
+            cells = pd.concat([unchanged, self._measure(starts, model)], ignore_index=True)
+
+    def _measure(self, starts: Starts, model: TreeEnsemble | None) -> pd.DataFrame:
+        """One Spark job: the occupied cells of some features, given the values that start them."""
+        routes, scale = model.routes if model else None, self._scale
+        model_inputs = [self._features.index(name) for name in model.features] if model else []
+        sizes = [len(values) for values in starts.values()]
+
+        def summarize(batch: pa.RecordBatch) -> np.ndarray:
+            def values(number: int) -> np.ndarray:
+                # Adding 0.0 makes every input a double, and turns -0.0 into 0.0.
+                return batch[f"input_{number}"].to_numpy(zero_copy_only=False) + 0.0
+
+            known = np.reshape([*map(values, model_inputs)], (-1, batch.num_rows)).T
+            margins = routes.margins(known) if routes else np.zeros(batch.num_rows)
+            g, h = derivatives(margins, batch["label"].to_numpy(), scale).astype(np.int64)
+            return np.concatenate([_tally(values(no), starts[no], g, h) for no in starts])
+
+        needed = (f"input_{number}" for number in sorted({*starts, *model_inputs}))
+        rows, empty = self._table.rows.selectExpr("label", *needed), partial(_no_cells, sum(sizes))
+        cells = pd.DataFrame(reduce_batches(rows, self._table.partitions, summarize, empty, _unite))
+        cells["feature_no"] = np.repeat(list(starts), sizes)
+        return cells[cells.users > 0]
+
+
+def _isolate(edges: np.ndarray) -> np.ndarray:
+    """Starts that give each edge, each infinity and NaN a cell, so no common value shares one."""
+    points = np.append(edges, [-np.inf, np.inf, np.nan])
+    return np.union1d(points, np.nextafter(points, np.inf))
+
+
+def _cut(cells: pd.DataFrame, pieces: int) -> np.ndarray:
+    """Evenly spaced starts within the cells; a cell's lowest and highest value always part."""
+    low, high = cells[["low"]].to_numpy(), cells[["high"]].to_numpy()
+    share = np.linspace(0, 1, pieces + 1)
+    return np.clip(low * (1 - share) + high * share, low, high)
+
+
+def _no_cells(size: int) -> np.ndarray:
+    cells = np.zeros(size, [(name, kind) for name, (kind, _) in _CELL_FIELDS.items()])
+    cells["low"] = cells["high"] = np.nan
+    return cells
+
+
+def _tally(values: np.ndarray, starts: np.ndarray, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+    cells, place = _no_cells(len(starts)), starts.searchsorted(values, "right") - 1
+    terms = (1, g, h, np.maximum(g, 0), values, values)
+    for (name, (_, combine)), term in zip(_CELL_FIELDS.items(), terms):
+        combine.at(cells[name], place, term)
+    return cells
+
+
+def _unite(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    cells = np.empty_like(first)
+    for name, (_, combine) in _CELL_FIELDS.items():
+        cells[name] = combine(first[name], second[name])
+    return cells
 
 
 class _Rating:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from creditloom.models.batches import as_matrix, sum_over_batches
+from creditloom.models.batches import as_matrix, reduce_batches
 from creditloom.models.trees import Routes, TreeEnsemble
 from creditloom.operators.frames import feature_name, small_frame
 from creditloom.schemas import DOUBLE, KEY, LONG, TEXT, schema_of
@@ -124,4 +124,5 @@ def _sum_over_inputs(
     shape: tuple[int, ...],
 ) -> np.ndarray:
     inputs = df.select(model.inputs(df).alias("inputs"))
-    return sum_over_batches(inputs, inputs.rdd.getNumPartitions(), count, shape, np.int64)
+    partitions = inputs.rdd.getNumPartitions()
+    return reduce_batches(inputs, partitions, count, lambda: np.zeros(shape, np.int64))

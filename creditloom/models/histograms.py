@@ -6,6 +6,7 @@ so far to the blocks and gets back G and H per node, feature and bin. The rows a
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,20 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
-from creditloom.models.batches import as_matrix, sum_over_batches
-from creditloom.models.binning import quantile_edges
-from creditloom.models.objective import fixed_point_scale
+from creditloom.models.batches import as_matrix, reduce_batches
+from creditloom.models.binning import input_edges
+from creditloom.models.objective import derivatives, fixed_point_scale
 from creditloom.operators.encoding import assemble_features
 from creditloom.schemas import schema_of
-from creditloom.storage.scratch import ScratchTable
+from creditloom.storage.scratch import CachedTable
 
 # Any other bin b holds the values from edge b (counted from 1) up to the next edge.
 MISSING_BIN = 0
 
 BLOCK_ROWS = 2**14
 
-# Margins are written back after this many trees; until then each pass replays the newer trees.
-TREES_PER_CHECKPOINT = 10
+# Until the margins are written back, every pass replays the newer trees. They are written once that
+# has cost as much as writing does, which is this many steps down a tree per row and per task.
+_WRITE_STEPS_PER_ROW = 150
+_WRITE_STEPS_PER_TASK = 20_000_000
 
 _BLOCK_SCHEMA = schema_of(bins=BinaryType(), labels=BinaryType(), margins=BinaryType())
 _EXACT_FLOAT_BITS = 53
@@ -43,10 +46,10 @@ class BinnedTree(NamedTuple):
     def reach(self, bins: np.ndarray) -> np.ndarray:
         """The leaf in which each column of ``bins`` ends up."""
         size, width = bins.shape[1], self.successor.shape[1]
-        cells, feature_starts, rows = bins.ravel(), self.feature * size, np.arange(size)
-        node = np.zeros(size, np.int32)
+        feature_start, rows = self.feature * size, np.arange(size)
+        node = np.zeros(size, np.intp)
         for _ in range(self.depth):
-            node = self.successor.take(node * width + cells[feature_starts.take(node) + rows])
+            node = self.successor.take(node * width + bins.take(feature_start.take(node) + rows))
         return node
 
 
@@ -61,7 +64,8 @@ class _Block(NamedTuple):
 
 def _decode(batch: pa.RecordBatch, newer_trees: Sequence[BinnedTree]) -> Iterator[_Block]:
     for stored in batch.to_pylist():
-        labels, margins = np.frombuffer(stored["labels"], np.uint8), np.frombuffer(stored["margins"])
+        labels = np.frombuffer(stored["labels"], np.uint8)
+        margins = np.frombuffer(stored["margins"], np.float64)
         bins = np.frombuffer(stored["bins"], np.uint8).reshape(-1, len(labels))
         for tree in newer_trees:
             margins = margins + tree.leaf_value.take(tree.reach(bins))
@@ -75,13 +79,13 @@ class BinnedRows:
     features: list[str]
     edges: list[np.ndarray]
     row_count: int
-    blocks: ScratchTable
+    blocks: CachedTable
 
     @classmethod
     def build(cls, df: DataFrame, features: Sequence[str], max_bins: int) -> Self:
         """Bin the named inputs of the rows whose ``label`` is 0 or 1."""
         labelled = df.where("label IN (0, 1)")
-        edges = quantile_edges(labelled, features, max_bins)
+        edges = input_edges(labelled, features, max_bins, exact=True)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -94,8 +98,7 @@ class BinnedRows:
                     yield _Block(bins.astype(np.uint8), labels, np.zeros(len(labels))).encode()
 
         inputs = assemble_features(labelled, features, missing="keep").select("inputs", "label")
-        blocks = ScratchTable(inputs.mapInArrow(pack, _BLOCK_SCHEMA))
-        blocks.rows.persist()
+        blocks = CachedTable(inputs.mapInArrow(pack, _BLOCK_SCHEMA))
         return cls(list(features), edges, labelled.count(), blocks)
 
     @property
@@ -116,8 +119,8 @@ class Margins:
     def __init__(self, rows: BinnedRows, positive_weight: float) -> None:
         self._rows = rows
         self._blocks = rows.blocks
-        self._partitions = rows.blocks.rows.rdd.getNumPartitions()
         self._newer_trees: list[BinnedTree] = []
+        self._replayed_steps = 0
         heaviest = max(1.0, positive_weight)
         self.scale = min(
             fixed_point_scale(rows.row_count * heaviest),
@@ -129,46 +132,47 @@ class Margins:
         """Add a finished tree's leaf values to the margins."""
         self._newer_trees.append(tree)
 
-    def histograms(self, tree: BinnedTree, nodes: Sequence[int], features: np.ndarray) -> np.ndarray:
+    def histograms(self, tree: BinnedTree, nodes: list[int], features: np.ndarray) -> np.ndarray:
         """Integer G and H, in units of ``1 / scale``, for some leaves of a growing tree.
 
         The axes are node, feature, bin and (G, H).
         """
-        if len(self._newer_trees) >= TREES_PER_CHECKPOINT:
-            self._checkpoint()
+        self._checkpoint_if_due()
         newer_trees, scaled_weights = list(self._newer_trees), self._scaled_weights
         node_count, bin_count = len(nodes), self._rows.bin_count
-        shape = (node_count, len(features), bin_count, 2)
+        empty = partial(np.zeros, (node_count, len(features), bin_count, 2), np.int64)
         first_cell = np.full(len(tree.leaf_value), -1)
-        first_cell[list(nodes)] = np.arange(node_count) * bin_count
+        first_cell[nodes] = np.arange(node_count) * bin_count
 
         def summarize(batch: pa.RecordBatch) -> np.ndarray:
-            sums = np.zeros(shape, np.int64)
+            sums = empty()
             for block in _decode(batch, newer_trees):
                 starts = first_cell.take(tree.reach(block.bins))
                 rows = np.flatnonzero(starts >= 0)
-                starts, labels = starts[rows], block.labels[rows]
-                weights, p = scaled_weights.take(labels), 1 / (1 + np.exp(-block.margins[rows]))
-                derivatives = np.rint(weights * (p - labels)), np.rint(weights * p * (1 - p))
+                starts, labels = starts.take(rows), block.labels.take(rows)
+                terms = derivatives(block.margins.take(rows), labels, scaled_weights.take(labels))
                 for place, feature in enumerate(features):
-                    cells = starts + block.bins[feature][rows]
-                    for order, terms in enumerate(derivatives):
-                        totals = np.bincount(cells, terms, node_count * bin_count)
+                    cells = starts + block.bins[feature].take(rows)
+                    for order, term in enumerate(terms):
+                        totals = np.bincount(cells, term, node_count * bin_count)
                         sums[:, place, :, order] += totals.astype(np.int64).reshape(node_count, -1)
             return sums
 
-        return sum_over_batches(self._blocks.rows, self._partitions, summarize, shape, np.int64)
+        return reduce_batches(self._blocks.rows, self._blocks.partitions, summarize, empty)
 
-    def _checkpoint(self) -> None:
+    def _checkpoint_if_due(self) -> None:
         newer_trees = self._newer_trees
+        self._replayed_steps += sum(1 + tree.depth for tree in newer_trees)
+        surplus = (self._replayed_steps - _WRITE_STEPS_PER_ROW) * self._rows.row_count
+        if surplus <= _WRITE_STEPS_PER_TASK * self._blocks.partitions:
+            return
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (block.encode() for batch in batches for block in _decode(batch, newer_trees))
 
-        advanced = ScratchTable(self._blocks.rows.mapInArrow(advance, _BLOCK_SCHEMA))
+        advanced = CachedTable(self._blocks.rows.mapInArrow(advance, _BLOCK_SCHEMA))
         self._release()
-        self._blocks, self._newer_trees = advanced, []
-        self._partitions = advanced.rows.persist().rdd.getNumPartitions()
+        self._blocks, self._newer_trees, self._replayed_steps = advanced, [], 0
 
     def _release(self) -> None:
         if self._blocks is not self._rows.blocks:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import input_sql
-from creditloom.models.batches import as_matrix, sum_over_batches
+from creditloom.models.batches import as_matrix, reduce_batches
 from creditloom.operators.encoding import assemble_features
 from creditloom.operators.frames import small_frame
 from creditloom.schemas import DOUBLE, TEXT, schema_of
@@ -133,7 +133,7 @@ def _derivatives(
         loss = np.where(labels == 1, loss_if_1, loss_if_0).sum()
         return np.concatenate([[loss], gradient, hessian.ravel()])
 
-    sums = sum_over_batches(rows, partitions, summarize, (1 + size + size**2,), np.float64)
+    sums = reduce_batches(rows, partitions, summarize, lambda: np.zeros(1 + size + size**2))
     return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
 
 

@@ -42,7 +42,9 @@ class Objective:
 
         return (quality(left_g, left_h) + quality(g - left_g, h - left_h) - quality(g, h)) / 2
 
-    def allowed_gain(self, left_g: np.ndarray, left_h: np.ndarray, g: float, h: float) -> np.ndarray:
+    def allowed_gain(
+        self, left_g: np.ndarray, left_h: np.ndarray, g: float, h: float
+    ) -> np.ndarray:
         """:meth:`gain`, or minus infinity where a side is empty or below ``min_child_weight``."""
         lighter = np.minimum(left_h, h - left_h)
         allowed = (lighter >= self.min_child_weight) & (lighter > 0)
@@ -75,6 +77,12 @@ class BoostingParams(Objective):
 QUICK = BoostingParams(rounds=20, max_depth=4, split_penalty=0.0, l2_penalty=0.0)
 
 
+def derivatives(margins: np.ndarray, labels: np.ndarray, scale: np.ndarray | float) -> np.ndarray:
+    """Each row's gradient and Hessian of the logistic loss, times ``scale`` and rounded."""
+    p = 1 / (1 + np.exp(-margins))
+    return np.rint(scale * np.stack([p - labels, p * (1 - p)]))
+
+
 def fixed_point_scale(largest_sum: float, bits: int = 62) -> float:
     """The power of two that stretches ``largest_sum`` to just within ``bits`` bits.
 

@@ -74,8 +74,9 @@ class PlainTrees:
             numbers[tree, node.rightChild] = 2 * number + 1
             # MLlib also sends a value equal to its bound left, and it saw null as 0.
             (bound,) = node.split["leftCategoriesOrThreshold"]
+            threshold, missing_left = math.nextafter(bound, math.inf), bound >= 0
             name = self.features[node.split["featureIndex"]]
-            rows.append(split_row(tree + 1, number, name, math.nextafter(bound, math.inf), bound >= 0))
+            rows.append(split_row(tree + 1, number, name, threshold, missing_left))
         return TreeEnsemble.from_rows(rows)
 
 

@@ -65,7 +65,7 @@ def learning_curve(
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, **details: Any) -> None:
-    """Publish a model with its input order and any JSON ``details``, such as levels and settings."""
+    """Publish a model with its input order and JSON ``details``, such as levels and settings."""
     with publish(spark, folder) as draft:
         model.write(spark, draft)
         description = {"kind": model.kind, "inputs": model.features, **details}

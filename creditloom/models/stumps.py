@@ -6,12 +6,13 @@ the scorecard is the same on every run and every cluster.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import input_array
-from creditloom.models.exact_splits import SplitSearch
+from creditloom.models.exact_splits import Split, SplitSearch, Sums
 from creditloom.models.objective import Objective
 from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 from creditloom.operators.encoding import Levels
@@ -37,14 +38,15 @@ class Stump:
     missing_left: bool | None = None
     gain: float | None = None
 
-    def value_sql(self, features: Sequence[str]) -> str:
-        """SQL for what the stump adds to a margin, given ``inputs`` in the order of ``features``."""
-        if self.feature is None:
-            return f"{self.left_value!r}D"
-        value = f"inputs[{features.index(self.feature)}]"
-        below = f"{value} < double('{self.threshold!r}')"
-        goes_left = f"if(isnan({value}), {self.missing_left}, {below})"
-        return f"if({goes_left}, {self.left_value!r}D, {self.right_value!r}D)"
+    @classmethod
+    def from_split(cls, split: Split | None, total: Sums, objective: Objective) -> Self:
+        """The stump that makes the best split, unless that gains no more than the penalty."""
+        if split is None or split.gain <= objective.split_penalty:
+            value = objective.leaf_value(total.gradient, total.hessian)
+            return cls(value, value)
+        left = objective.leaf_value(split.left.gradient, split.left.hessian)
+        right = objective.leaf_value(split.right.gradient, split.right.hessian)
+        return cls(left, right, split.feature, split.threshold, split.missing_left, split.gain)
 
 
 def boost_stumps(
@@ -56,16 +58,9 @@ def boost_stumps(
         return
     with SplitSearch(df, features, params) as search:
         while len(stumps) < params.rounds:
-            margin = " + ".join(["0D", *(stump.value_sql(search.features) for stump in stumps)])
-            split, total = search.best_overall(margin)
-            if split and split.gain > params.split_penalty:
-                values = (params.leaf_value(s.gradient, s.hessian) for s in (split.left, split.right))
-                stump = Stump(*values, split.feature, split.threshold, split.missing_left, split.gain)
-            else:
-                value = params.leaf_value(total.gradient, total.hessian)
-                stump = Stump(value, value)
-            stumps.append(stump)
-            yield stump
+            split, total = search.best_overall(as_ensemble(stumps) if stumps else None)
+            stumps.append(Stump.from_split(split, total, params))
+            yield stumps[-1]
 
 
 def train_stumps(

@@ -48,21 +48,26 @@ class Routes(NamedTuple):
     def paths(self, values: np.ndarray) -> Iterator[list[np.ndarray]]:
         """For each tree, the node of every row at every depth. NaN in ``values`` means missing."""
         # NaN never goes right and infinity always does; each node reads the copy that suits it.
-        both_ways = np.hstack([values, np.where(np.isnan(values), np.inf, values)])
-        cells, row_starts = both_ways.ravel(), np.arange(len(values)) * both_ways.shape[1]
+        columns = np.ascontiguousarray(values.T)
+        cells = np.concatenate([columns, np.where(np.isnan(columns), np.inf, columns)]).ravel()
+        column_start, rows = self.column * len(values), np.arange(len(values))
         for root, depth in zip(self.roots, self.depths):
             path = [np.full(len(values), root)]
             for _ in range(depth):
                 node = path[-1]
-                goes_right = cells[row_starts + self.column[node]] >= self.threshold[node]
-                path.append(self.left_child[node] + goes_right)
+                goes_right = cells.take(column_start.take(node) + rows) >= self.threshold.take(node)
+                path.append(self.left_child.take(node) + goes_right)
             yield path
 
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """Every row's margin."""
+        return sum(self.leaf_value.take(path[-1]) for path in self.paths(values))
+
     def running_margins(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Every row's margin after each tree."""
         margins = np.zeros(len(values))
         for path in self.paths(values):
-            margins = margins + self.leaf_value[path[-1]]
+            margins = margins + self.leaf_value.take(path[-1])
             yield margins
 
 
@@ -127,11 +132,8 @@ class TreeEnsemble:
 
     def with_margin(self, df: DataFrame, name: str = "margin") -> DataFrame:
         """Add each row's log-odds. Rows are scored where they lie, without a shuffle."""
-
-        def margins(routes: Routes, values: np.ndarray) -> pa.Array:
-            return pa.array(sum(routes.leaf_value[path[-1]] for path in routes.paths(values)))
-
-        return df.withColumn(name, self.map_inputs(df, margins, DOUBLE))
+        margin = self.map_inputs(df, lambda trees, rows: pa.array(trees.margins(rows)), DOUBLE)
+        return df.withColumn(name, margin)
 
     def staged_margins(self, df: DataFrame, keep: Sequence[str], stride: int = 1) -> DataFrame:
         """One row per input row and ``round_no``, with the ``margin`` of the trees up to there.

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.columns import double_array
 from creditloom.operators.ordering import RANGE, running_totals, with_range, with_row_number
 from creditloom.storage.scratch import materialize
 
@@ -27,12 +28,11 @@ _RESAMPLE_BLOCK = 4_096
 
 
 def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """``positives`` and ``negatives`` per group and distinct ``score``; other labels are ignored."""
+    """How many ``positives`` (label 1) and ``negatives`` (label 0) have each distinct ``score``."""
     outcome = F.col(label)
-    return (
-        df.where(outcome.isin(0, 1))
-        .groupBy(*by, F.col(score).alias("score"))
-        .agg(F.count_if(outcome == 1).alias("positives"), F.count_if(outcome == 0).alias("negatives"))
+    per_score = df.where(outcome.isin(0, 1)).groupBy(*by, F.col(score).alias("score"))
+    return per_score.agg(
+        F.count_if(outcome == 1).alias("positives"), F.count_if(outcome == 0).alias("negatives")
     )
 
 
@@ -50,8 +50,8 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 
 def approximate_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """Like :func:`roc_auc`, to within 0.001, from one pass that shuffles only quantile sketches."""
-    shares = ", ".join(f"{(k + 0.5) / _SKETCH_POINTS}D" for k in range(_SKETCH_POINTS))
-    points = F.percentile_approx(score, F.expr(f"array({shares})"), _SKETCH_ACCURACY)
+    shares = double_array((k + 0.5) / _SKETCH_POINTS for k in range(_SKETCH_POINTS))
+    points = F.percentile_approx(score, shares, _SKETCH_ACCURACY)
     per_class = (
         df.where(F.col(label).isin(0, 1))
         .groupBy(F.col(label).alias("label"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
-from creditloom.functions.columns import quoted
+from creditloom.functions.columns import quoted, text_array
 from creditloom.functions.records import is_floating
 from creditloom.schemas import KEY, TIME_COLUMNS
 
@@ -38,12 +38,8 @@ def select_features(
 
 def rewrite_columns(df: DataFrame, columns: Collection[str], template: str) -> DataFrame:
     """Replace each of ``columns`` with a SQL expression, in which ``{0}`` stands for the column."""
-    return df.selectExpr(
-        *(
-            f"{template.format(quoted(name))} AS {quoted(name)}" if name in columns else quoted(name)
-            for name in df.columns
-        )
-    )
+    rewritten = {name: f"{template.format(quoted(name))} AS {quoted(name)}" for name in columns}
+    return df.selectExpr(*(rewritten.get(name, quoted(name)) for name in df.columns))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def stack_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 def feature_name(features: Sequence[str], number: str = "feature_no") -> Column:
     """The name that belongs to a number given by :func:`stack_features`."""
-    return F.split(F.lit("\n".join(features)), "\n")[F.col(number)]
+    return text_array(features)[F.col(number)]
 
 
 def feature_numbers(spark: SparkSession, features: Sequence[str]) -> DataFrame:

@@ -92,7 +92,7 @@ def side_by_side(rollups: Iterable[DataFrame], key: Key = KEY) -> DataFrame:
 
 
 def floor_bills(maxima: DataFrame) -> DataFrame:
-    """Apply the rules of :func:`rollup_max_floored` and :func:`latest_valid_time` to bill maxima."""
+    """Turn true bill maxima into those of :func:`rollup_max_floored`, with only known times."""
     return _at_least(maxima, BILL_VALUES, 0).withColumn(BILL_TIME, known_time(BILL_TIME))
 
 

@@ -16,15 +16,19 @@ MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 100
 
 
-def hot_keys(df: DataFrame, key: str) -> list[Any]:
-    """The keys with too many rows for one task, estimated from a thin probe of the key column.
+def hot_key_rows(df: DataFrame) -> int:
+    """The number of rows from which the session considers a key too heavy for one task."""
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> list[Any]:
+    """The keys with about ``min_rows`` rows or more, estimated from a thin probe of the key column.
 
     The answer only steers how a join is spread over tasks; it never affects a join's result.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, _PROBE_HITS / threshold)
+    share = min(1.0, _PROBE_HITS / min_rows)
     counts = df.select(key).dropna().sample(share, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= threshold * share)
+    heavy = counts.where(F.col("count") >= min_rows * share)
     return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
@@ -35,20 +39,31 @@ def salted_join(
     how: Literal["inner", "left", "full"],
     left_hot: Collection[Any],
     right_hot: Collection[Any] = (),
+    multiplies: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, key, how)``, with each hot key spread over all partitions.
 
     On the side where a key is hot its rows are dealt out over salts, and on the other side they
-    are copied to every salt. All other keys join as usual.
+    are copied to every salt. All other keys join as usual. A join that ``multiplies`` rows is
+    spread even if its input is small enough for one task.
     """
     right_hot = set(right_hot) - set(left_hot)
     if not left_hot and not right_hot:
         return left.join(right, key, how)
-
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(df: DataFrame, dealt: Column, copied: Column, marker: str) -> DataFrame:
+        # The input partition parts even identical rows, and a retried task finds the same salt.
+        origin = F.spark_partition_id() + (F.hash("*") % salts if multiplies else 0)
+        own_salt = F.when(dealt, F.pmod(origin, salts)).otherwise(0)
+        choices = F.when(copied, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array("_salt"))
+        marked = df.withColumns({"_salt": own_salt, marker: F.lit(True)})
+        rows = marked.withColumn("_salt", F.explode(choices))
+        return rows.repartition(salts, key, "_salt") if multiplies else rows
+
     dealt_left, dealt_right = _among(key, left_hot), _among(key, right_hot)
-    joined = _with_salt(left, dealt_left, dealt_right, salts, "_in_left").join(
-        _with_salt(right, dealt_right, dealt_left, salts, "_in_right"), [key, "_salt"], how
+    joined = salted(left, dealt_left, dealt_right, "_in_left").join(
+        salted(right, dealt_right, dealt_left, "_in_right"), [key, "_salt"], how
     )
     # A hot key has rows on its side, so a copy that met none only landed on an unused salt.
     spare = (dealt_left & F.isnull("_in_left")) | (dealt_right & F.isnull("_in_right"))
@@ -57,12 +72,3 @@ def salted_join(
 
 def _among(key: str, keys: Collection[Any]) -> Column:
     return F.col(key).isin(list(keys)).eqNullSafe(True) if keys else F.lit(False)
-
-
-def _with_salt(df: DataFrame, dealt: Column, copied: Column, salts: int, marker: str) -> DataFrame:
-    # The input partition spreads even identical rows, and a retried task arrives at the same salt.
-    own_salt = F.when(dealt, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    choices = F.when(copied, every_salt).otherwise(F.array("_salt"))
-    salted = df.withColumns({"_salt": own_salt, marker: F.lit(True)})
-    return salted.withColumn("_salt", F.explode(choices))

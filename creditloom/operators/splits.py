@@ -123,7 +123,6 @@ def _among_first(
 
     def up_to(size: int) -> Column:
         last = last_tickets[places[size]]
-        last_key = F.lit(last.key).cast(df.schema[key].dataType)
-        return ticket <= F.struct(F.lit(last.draw).cast("long").alias("draw"), last_key.alias("key"))
+        return ticket <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key"))
 
     return [up_to(size) if size else F.lit(False) for size in sizes]

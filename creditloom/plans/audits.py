@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import active_indicators
 from creditloom.operators.derived import derive_features
-from creditloom.operators.frames import union_all
+from creditloom.operators.frames import feature_name, feature_numbers, union_all
 from creditloom.operators.joins import zero_fill
 from creditloom.operators.labels import user_labels, with_labels
 from creditloom.operators.ordering import key_order, with_row_number
-from creditloom.operators.rollups import rollup, side_by_side
+from creditloom.operators.rollups import rollup
 from creditloom.plans.features import STANDARD, applicant_keys, summarize_users
 from creditloom.schemas import CATEGORY_COLUMNS, FILE_SCHEMAS, KEY, LOG_TIMES
 from creditloom.session import run_jobs
@@ -54,7 +54,7 @@ def source_coverage(tables: Tables) -> DataFrame:
 def repeated_keys(tables: Tables) -> DataFrame:
     """Users with identical rows in a log, or with several rows where there should be one.
 
-    Rows are compared on their file columns. Differing rows where there should be one are a conflict.
+    Only file columns are compared. Differing rows where there should be one are a conflict.
     """
 
     def findings(name: str) -> DataFrame:
@@ -82,17 +82,19 @@ def mode_differences(tables: Tables) -> DataFrame:
 
     nullable = featurize(summarize_users(tables)).withColumn("nullable", F.struct(*names))
     both = featurize(zero_fill(nullable))
-    comparisons = (
-        f"('{name}' AS column_name, nullable.{name} <=> {name} AS same,"
-        f" nullable.{name} IS NULL AS was_null, {name} IS NULL AS is_null)"
+    outcomes = (
+        f"CASE WHEN nullable.{name} <=> {name} THEN 'same' WHEN {name} IS NULL THEN 'emptied'"
+        f" WHEN nullable.{name} IS NULL THEN 'filled' ELSE 'changed' END"
         for name in names
     )
-    return both.selectExpr(f"inline(array({', '.join(comparisons)}))").groupBy("column_name").agg(
-        F.expr("count_if(same) AS same_users"),
-        F.expr("count_if(was_null AND NOT is_null) AS filled_users"),
-        F.expr("count_if(is_null AND NOT was_null) AS emptied_users"),
-        F.expr("count_if(NOT (same OR was_null OR is_null)) AS changed_users"),
+    compared = both.selectExpr(f"posexplode(array({', '.join(outcomes)})) AS (feature_no, outcome)")
+    counts = (
+        F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_users")
+        for outcome in ("same", "filled", "emptied", "changed")
     )
+    listed = union_all([compared, feature_numbers(both.sparkSession, names)])
+    report = listed.groupBy("feature_no").agg(*counts)
+    return report.select(feature_name(names).alias("column_name"), "*").drop("feature_no")
 
 
 def label_alignment(tables: Tables, labels: DataFrame) -> DataFrame:

@@ -92,12 +92,12 @@ def single_feature_auc(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return _named(filled.select("feature_no", *CLASS_COUNTS, "auc", *missing), features)
 
 
-def best_split_per_feature(df: DataFrame, features: Sequence[str], objective: Objective) -> DataFrame:
+def best_split_per_feature(df: DataFrame, inputs: Sequence[str], objective: Objective) -> DataFrame:
     """The best cut that each input offers a first boosted tree, over all its distinct values."""
-    with SplitSearch(df, features, objective) as search:
+    with SplitSearch(df, inputs, objective) as search:
         rows = [
-            (one.feature, one.threshold, one.missing_left, one.gain, one.left.users, one.right.users)
-            for one in search.best_per_feature()
+            vars(split) | {"left_users": split.left.users, "right_users": split.right.users}
+            for split in search.best_per_feature()
         ]
     return small_frame(df.sparkSession, pd.DataFrame(rows, columns=_SPLITS.names), _SPLITS)
 
@@ -148,7 +148,9 @@ def population_stability(df: DataFrame, features: Sequence[str], bins: int = 10)
     edges_below = " + ".join(f"if(get(edges, {place}) < value, 1, 0)" for place in range(bins - 1))
     # The broadcast side has one row per feature.
     binned = values.join(F.broadcast(edges), "feature_no", "left").selectExpr(
-        "feature_no", f"if(value IS NULL, {bins}, {edges_below}) AS bin", "label IS NOT NULL AS known"
+        "feature_no",
+        f"if(value IS NULL, {bins}, {edges_below}) AS bin",
+        "label IS NOT NULL AS known",
     )
     empty_bins = feature_numbers(df.sparkSession, features).selectExpr(
         "feature_no", f"explode(sequence(0, {bins})) AS bin", "boolean(NULL) AS known"

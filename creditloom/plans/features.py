@@ -6,7 +6,7 @@ maxima are at least 0, and the greatest ``bank_id`` is a feature too.
 """
 
 from dataclasses import dataclass
-from typing import Literal, Self
+from typing import Literal, Self, get_args
 
 from pyspark.sql import DataFrame
 
@@ -44,7 +44,7 @@ from creditloom.storage.scratch import materialize
 
 Mode = Literal["nullable", "zero_filled"]
 
-MODES = ("nullable", "zero_filled")
+MODES = get_args(Mode)
 DERIVED_FEATURES = ("time", "f3", "f4")
 BANK_FEATURES = ("income", "outcome", "income_tm", "outcome_tm", "f2")
 
@@ -137,19 +137,23 @@ def activity_profile(tables: Tables) -> DataFrame:
     return select_features(both.fillna(0, counts), keep=[*counts, *means])
 
 
-def applicant_features(
-    tables: Tables, options: FeatureOptions = STANDARD, summary: DataFrame | None = None
-) -> DataFrame:
-    """One row per applicant with the numeric features and the category codes, not yet encoded.
+def applicant_features(tables: Tables, options: FeatureOptions = STANDARD) -> DataFrame:
+    """One row per applicant with the numeric features and the category codes, not yet encoded."""
+    summarize = summarize_before_loan if options.point_in_time else summarize_users
+    return features_of_summary(add_bank_flows(summarize(tables), tables, options), options)
 
-    This is a single lazy plan that scans each table once. ``summary`` supplies the rolled-up
-    tables if they are at hand already.
-    """
-    if summary is None:
-        summary = summarize_before_loan(tables) if options.point_in_time else summarize_users(tables)
-    if options.bank:
-        flows = rows_known_at_loan(tables, "bank_detail") if options.point_in_time else tables["bank_detail"]
-        summary = join_bank(summary, bank_flow_means(flows))
+
+def add_bank_flows(summary: DataFrame, tables: Tables, options: FeatureOptions) -> DataFrame:
+    """Extend a per-user summary by the bank flow means, if ``options`` asks for them."""
+    if not options.bank:
+        return summary
+    if options.point_in_time:
+        return join_bank(summary, bank_flow_means(rows_known_at_loan(tables, "bank_detail")))
+    return join_bank(summary, bank_flow_means(tables["bank_detail"]))
+
+
+def features_of_summary(summary: DataFrame, options: FeatureOptions) -> DataFrame:
+    """The last step of :func:`applicant_features`, a projection of each user's summary row."""
     features = derive_features(zero_fill(summary) if options.mode == "zero_filled" else summary)
     if options.bank:
         features = features.transform(bank_time_offset).transform(browse_repay_gap)

@@ -45,7 +45,7 @@ from creditloom.sources.mixed_folder import (
 from creditloom.sources.result_files import read_wide, write_wide
 from creditloom.sources.tables import save_tables, table_path, write_tables
 from creditloom.storage.folders import run_stage
-from creditloom.storage.scratch import ScratchTable, materialize
+from creditloom.storage.scratch import materialize, scratch_scope
 
 _STAGED_SCHEMAS = {"summaries": USER_SUMMARIES, **FILE_SCHEMAS}
 _LABEL_SOURCES = {"overdue": OVERDUE}
@@ -89,6 +89,7 @@ def folder_to_wide(
     return read_wide(spark, f"{output_dir}/result")
 
 
+@scratch_scope()
 def folder_to_scores(
     spark: SparkSession, input_dir: str, output_dir: str, settings: ScoringSettings = PRODUCTION
 ) -> DataFrame:
@@ -110,6 +111,7 @@ def folder_to_scores(
     return read_output(spark, output_dir, "scores")
 
 
+@scratch_scope()
 def folder_to_typed_tables(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the four applicant tables and a quarantine under ``tables``; account for each file.
 
@@ -119,15 +121,20 @@ def folder_to_typed_tables(spark: SparkSession, input_dir: str, output_dir: str)
     tagged = read_tagged(spark, input_dir)
     only_if_rejected = F.expr("CASE WHEN NOT accepted THEN record_text END")
     checked = materialize(check_records(tagged).withColumn("record_text", only_if_rejected))
-    save_tables(
-        {**accepted_tables(checked), "quarantine": rejected_records(checked)}, f"{output_dir}/tables"
-    )
+    skipped = exclude_sources(tagged, APPLICANT_SOURCES)
+    outputs = accepted_tables(checked) | {
+        "quarantine": rejected_records(checked),
+        "files": _account_for(list_files(spark, input_dir), checked, skipped),
+    }
+    return save_tables(outputs, f"{output_dir}/tables")["files"]
+
 
+def _account_for(files: DataFrame, checked: DataFrame, skipped: DataFrame) -> DataFrame:
     file = ["file_name", "source"]
     per_user = checked.groupBy(*file, "accepted", KEY).count()
     tallies = [
-        list_files(spark, input_dir).select(*file),
-        exclude_sources(tagged, APPLICANT_SOURCES).selectExpr(*file, "1L AS skipped"),
+        files.select(*file),
+        skipped.selectExpr(*file, "1L AS skipped"),
         per_user.selectExpr(
             *file,
             "if(accepted, count, 0) AS accepted",
@@ -145,17 +152,17 @@ def folder_to_typed_tables(spark: SparkSession, input_dir: str, output_dir: str)
 def _summarize(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Any]:
     """Run the first stage, and return the description of the input that it stands for."""
 
+    @scratch_scope()
     def build(draft: str) -> None:
-        checked = check_records(read_tagged(spark, input_dir))
-        with ScratchTable(condense_logs(checked)) as condensed:
-            tables = accepted_tables(condensed)
-            outputs = {
-                "summaries": dense_rollup(tables),
-                "user_info": tables["user_info"],
-                "loan_time": tables["loan_time"],
-                "quarantine": rejected_records(condensed),
-            }
-            write_tables(outputs, draft)
+        condensed = materialize(condense_logs(check_records(read_tagged(spark, input_dir))))
+        tables = accepted_tables(condensed)
+        outputs = {
+            "summaries": dense_rollup(tables),
+            "user_info": tables["user_info"],
+            "loan_time": tables["loan_time"],
+            "quarantine": rejected_records(condensed),
+        }
+        write_tables(outputs, draft)
 
     inputs = fingerprint(spark, input_dir)
     run_stage(spark, f"{output_dir}/buf", inputs, build)

@@ -97,10 +97,11 @@ def recent_activity(tables: Tables, windows: Sequence[int] = RECENT_WINDOWS) ->
         name: f"avg(trade_amount) FILTER (WHERE trade_type = {code})"
         for name, code in TRADE_TYPES.items()
     }
+    maxima = each(["account_balance", "repay_state"], "max({0})")
     activity = [
         loans.selectExpr(KEY, each_window),
         recent("browse_history", browse_events="count(*)", **each(BROWSE_VALUES, "sum({0})")),
-        recent("bill_detail", bills="count(*)", **each(["account_balance", "repay_state"], "max({0})")),
+        recent("bill_detail", bills="count(*)", **maxima),
         recent("bank_detail", **flows),
     ]
     return side_by_side(activity, keys).fillna(0, ["browse_events", *BROWSE_VALUES, "bills"])

@@ -23,8 +23,8 @@ from creditloom.sources.tables import Tables
 def auc_by_segment(scores: DataFrame) -> DataFrame:
     """The exact AUC of the segment ``all`` and of each category level, such as ``sex#1``."""
     levels = ", ".join(f"concat('{name}#', {name})" for name in CATEGORY_COLUMNS)
-    memberships = scores.selectExpr("label", "margin", f"explode(array('all', {levels})) AS segment")
-    aucs = roc_auc(memberships.dropna(subset="segment"), "label", "margin", ["segment"])
+    members = scores.selectExpr("label", "margin", f"explode(array('all', {levels})) AS segment")
+    aucs = roc_auc(members.dropna(subset="segment"), "label", "margin", ["segment"])
     always_listed = scores.sparkSession.sql("SELECT 'all' AS segment")
     return side_by_side([always_listed, aucs], "segment").fillna(0, list(CLASS_COUNTS))
 

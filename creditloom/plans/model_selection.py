@@ -18,7 +18,14 @@ from creditloom.operators.auc import roc_auc
 from creditloom.operators.frames import union_all
 from creditloom.operators.labels import attach_labels
 from creditloom.operators.splits import holdout_rule, holdout_split, with_folds
-from creditloom.plans.features import FeatureOptions, FeatureSet, applicant_features, summarize_users
+from creditloom.plans.features import (
+    FeatureOptions,
+    FeatureSet,
+    add_bank_flows,
+    features_of_summary,
+    summarize_users,
+)
+from creditloom.plans.history import summarize_before_loan
 from creditloom.plans.scoring import ScoringSettings, save_trained
 from creditloom.schemas import KEY
 from creditloom.session import run_jobs
@@ -97,7 +104,8 @@ def compare_feature_sets(
 
     def score_version(name: str) -> DataFrame:
         options = versions[name]
-        built = applicant_features(tables, options, None if options.point_in_time else summary)
+        own = summarize_before_loan(tables) if options.point_in_time else summary
+        built = features_of_summary(add_bank_flows(own, tables, options), options)
         features = FeatureSet.prepare(built, options, labelled)
         rows = features.table.dropna(subset="label")
         model = train_regularized_gbt(rows.where(~held_out), features.tree_inputs, params)

@@ -11,15 +11,13 @@ A job publishes one folder, ``scoring``, either whole or not at all:
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
-from typing import Literal
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.models.boosting import train_regularized_gbt
-from creditloom.models.logistic import LogisticModel, train_logistic
+from creditloom.models.logistic import LogisticModel
 from creditloom.models.objective import BoostingParams
-from creditloom.models.plain_trees import train_gbt
 from creditloom.models.prediction import (
     Model,
     learning_curve,
@@ -28,6 +26,7 @@ from creditloom.models.prediction import (
     predict_probability,
     save_model,
 )
+from creditloom.models.trainers import MODEL_KINDS, ModelKind, train
 from creditloom.operators.rollups import rollup_greatest_row
 from creditloom.operators.score_reports import classification_report
 from creditloom.operators.splits import HOLDOUT_FRACTION, with_datasets
@@ -37,6 +36,7 @@ from creditloom.plans.features import (
     FeatureOptions,
     FeatureSet,
     applicant_features,
+    features_of_summary,
 )
 from creditloom.schemas import KEY, OVERDUE, WIDE_TABLE
 from creditloom.session import run_jobs
@@ -45,10 +45,7 @@ from creditloom.sources.split_files import read_split_files
 from creditloom.sources.tables import Tables, save_table
 from creditloom.sources.text_records import Paths, read_table
 from creditloom.storage.folders import publish
-
-ModelKind = Literal["trees", "plain_trees", "logistic"]
-
-MODEL_KINDS = ("trees", "plain_trees", "logistic")
+from creditloom.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -74,19 +71,16 @@ PRODUCTION = ScoringSettings()
 
 def train_model(rows: DataFrame, features: FeatureSet, settings: ScoringSettings) -> Model:
     """Fit the kind of model that ``settings`` asks for to some labelled rows of ``features``."""
-    if settings.model == "trees":
-        return train_regularized_gbt(rows, features.tree_inputs, settings.boosting)
-    if settings.model == "plain_trees":
-        return train_gbt(rows, features.filled_inputs, settings.boosting)
-    return train_logistic(rows, features.filled_inputs, settings.logistic_c)
+    inputs = features.tree_inputs if settings.model == "trees" else features.filled_inputs
+    return train(settings.model, rows, inputs, settings.boosting, settings.logistic_c)
 
 
-def save_trained(model: Model, features: FeatureSet, settings: ScoringSettings, folder: str) -> None:
+def save_trained(model: Model, features: FeatureSet, settings: ScoringSettings, path: str) -> None:
     """Publish a model with all that is needed to repeat its training or to score with it later."""
     save_model(
         features.table.sparkSession,
         model,
-        folder,
+        path,
         feature_options=asdict(features.options),
         levels=features.levels,
         settings=asdict(settings),
@@ -95,9 +89,8 @@ def save_trained(model: Model, features: FeatureSet, settings: ScoringSettings,
 
 def hold_out(features: FeatureSet, settings: ScoringSettings) -> FeatureSet:
     """Mark each applicant as ``train``, ``val`` or, without a label, ``test``."""
-    table = with_datasets(
-        features.table, KEY, settings.holdout_fraction, settings.holdout_seed, settings.exact_holdout
-    )
+    fraction, seed = settings.holdout_fraction, settings.holdout_seed
+    table = with_datasets(features.table, KEY, fraction, seed, settings.exact_holdout)
     return replace(features, table=table)
 
 
@@ -110,7 +103,7 @@ class ScoringRun:
     model: Model
 
     @classmethod
-    def train(cls, labelled: FeatureSet, settings: ScoringSettings) -> "ScoringRun":
+    def train(cls, labelled: FeatureSet, settings: ScoringSettings) -> Self:
         """Draw the holdout and fit the model on the rest."""
         features = hold_out(labelled, settings)
         model = train_model(features.table.where("dataset = 'train'"), features, settings)
@@ -173,10 +166,11 @@ def score_wide(
 ) -> ScoringRun:
     """Train on the features of a wide table. Of a user's repeated rows the greatest counts."""
     summary = rollup_greatest_row(wide, KEY, WIDE_TABLE.names[1:])
-    features = applicant_features({}, ZERO_FILLED, summary)
+    features = features_of_summary(summary, ZERO_FILLED)
     return ScoringRun.train(FeatureSet.prepare(features, ZERO_FILLED, labels), settings)
 
 
+@scratch_scope()
 def score_split_files(
     spark: SparkSession,
     input_dir: str,
@@ -190,6 +184,7 @@ def score_split_files(
     return score_users(tables, tables["overdue"], settings, options).publish(output_dir)
 
 
+@scratch_scope()
 def score_wide_files(
     spark: SparkSession,
     wide_paths: Paths,

@@ -32,7 +32,7 @@ def stage_rollups(tables: Tables, path: str) -> dict[str, DataFrame]:
 
 
 def stage_and_merge(tables: Tables, output_dir: str, single_file: bool = False) -> DataFrame:
-    """Stage the rollups under ``buf``, merge these into wide files under ``result``, and read those."""
+    """Stage the rollups in ``buf``, merge them into wide files in ``result``, and read those."""
     merged = merge_profiles(stage_rollups(tables, f"{output_dir}/buf"))
     write_wide(merged, f"{output_dir}/result", single_file)
     return read_wide(merged.sparkSession, f"{output_dir}/result")

@@ -16,7 +16,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.source_coverage(load_tables(spark, data_dir, FILE_SCHEMAS))
 
 
-_SIGHTINGS_SQL = listed("SELECT '{0}' AS table_name, * FROM {0}", FILE_SCHEMAS, " UNION ALL BY NAME ")
+_ROWS_SQL = listed("SELECT '{0}' AS table_name, * FROM {0}", FILE_SCHEMAS, " UNION ALL BY NAME ")
 _FLAGS_SQL = ", ".join(
     f"bool_or(table_name = '{table}') AS {flag}" for flag, table in audits.COVERAGE_FLAGS.items()
 )
@@ -25,14 +25,14 @@ SOURCE_COVERAGE_SQL = f"""
            count(*) FILTER (label = 1) AS positives, avg(label) AS overdue_rate,
            count(*) FILTER (splits = 2) AS mixed_split_users
     FROM (SELECT userid, {_FLAGS_SQL}, count(DISTINCT split) AS splits
-          FROM ({_SIGHTINGS_SQL}) WHERE userid IS NOT NULL GROUP BY userid)
+          FROM ({_ROWS_SQL}) WHERE userid IS NOT NULL GROUP BY userid)
     LEFT JOIN ({LABELS_SQL}) USING (userid)
     GROUP BY ALL
 """
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated and conflicting rows that would multiply profiles, blur labels or inflate sums."""
+    """Repeated and conflicting rows that would multiply profiles, blur labels or inflate sums."""
     return audits.repeated_keys(load_tables(spark, data_dir, FILE_SCHEMAS))
 
 

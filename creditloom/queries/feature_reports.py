@@ -119,7 +119,7 @@ FEATURE_CORRELATIONS_SQL = f"""
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the applicants to be scored resemble those trained on: a stability index per feature."""
+    """Per feature, how far the applicants to be scored have drifted from those trained on."""
     features = materialize(features_and_labels(spark, data_dir))
     return feature_reports.population_stability(features, STANDARD.numeric)
 

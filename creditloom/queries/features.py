@@ -26,12 +26,14 @@ from creditloom.queries.shared import (
     NUMERIC_VALUES_SQL,
     WIDE_TABLE_SQL,
     features_and_labels,
+    output_path,
 )
 from creditloom.schemas import CATEGORY_COLUMNS, KEY
 from creditloom.sources.tables import load_tables, save_table
-from creditloom.storage.scratch import materialize, new_folder
+from creditloom.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def save_features(
     spark: SparkSession, data_dir: str, options: FeatureOptions, output_dir: str | None
 ) -> DataFrame:
@@ -41,7 +43,7 @@ def save_features(
     ``active_indicators`` instead.
     """
     features = FeatureSet.from_tables(load_tables(spark, data_dir, options.tables), options)
-    saved = features.save_encoded(f"{output_dir or new_folder(spark, 'features')}/features")
+    saved = features.save_encoded(output_path(spark, output_dir, "features"))
     indicators = set_indicators(encoding.indicator_names(features.levels))
     return saved.select(KEY, *options.numeric, indicators.alias("active_indicators"))
 
@@ -55,7 +57,9 @@ def feature_view_sql(rows: str, options: FeatureOptions) -> str:
     """
 
 
-def features_nullable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def features_nullable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The main feature job: one encoded row per applicant, in which missing values stay missing."""
     return save_features(spark, data_dir, STANDARD, output_dir)
 
@@ -74,7 +78,9 @@ ZERO_FILLED_SQL = f"SELECT *, {DERIVED_SQL} FROM ({WIDE_TABLE_SQL})"
 FEATURES_ZERO_FILLED_SQL = feature_view_sql(ZERO_FILLED_SQL, ZERO_FILLED)
 
 
-def features_with_bank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def features_with_bank(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The nullable features plus bank income and spending, also for users only the bank knows."""
     return save_features(spark, data_dir, WITH_BANK, output_dir)
 
@@ -106,11 +112,12 @@ CREDIT_PROFILE_JOIN_SQL = f"""
 """
 
 
+@scratch_scope()
 def category_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The levels that fix the indicator columns and their order, saved as ``levels``."""
     codes = category_codes(load_tables(spark, data_dir, ["user_info", "bill_detail"]))
     levels = encoding.category_levels(codes, CATEGORY_COLUMNS)
-    return save_table(levels, f"{output_dir or new_folder(spark, 'levels')}/levels")
+    return save_table(levels, output_path(spark, output_dir, "levels"))
 
 
 CATEGORY_LEVELS_SQL = f"""
@@ -130,9 +137,10 @@ def encode_with_training_levels(
 
     This keeps the indicators in line with a trained model when new applicants bring new codes.
     """
-    codes = materialize(features_and_labels(spark, data_dir).select(KEY, "label", *CATEGORY_COLUMNS))
+    features = features_and_labels(spark, data_dir)
+    codes = materialize(features.select(KEY, "label", *CATEGORY_COLUMNS))
     learned = encoding.category_levels(codes.where("label IS NOT NULL"), CATEGORY_COLUMNS)
-    saved = save_table(learned, f"{output_dir or new_folder(spark, 'levels')}/levels")
+    saved = save_table(learned, output_path(spark, output_dir, "levels"))
     levels = encoding.collect_levels(saved, CATEGORY_COLUMNS)
     return encoding.one_hot_rows(codes.where("label IS NULL"), KEY, levels)
 
@@ -149,10 +157,13 @@ ENCODE_WITH_TRAINING_LEVELS_SQL = f"""
 """
 
 
-def model_input_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@scratch_scope()
+def model_input_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save one packed, gap-free input row per applicant as ``inputs``; list it cell by cell."""
     features = FeatureSet.from_tables(load_tables(spark, data_dir))
-    packed = features.save_packed(f"{output_dir or new_folder(spark, 'inputs')}/inputs")
+    packed = features.save_packed(output_path(spark, output_dir, "inputs"))
     return packed.select(KEY, F.posexplode("inputs").alias("feature_no", "feature_value")).select(
         KEY,
         F.expr("feature_no + 1 AS input_no"),

@@ -14,7 +14,8 @@ LOAN_TIMES_SQL = """
     WHERE userid IS NOT NULL AND loan_time > 0 GROUP BY userid
 """
 ALL_LOGS_SQL = " UNION ALL BY NAME ".join(
-    f"SELECT '{log}' AS table_name, {time} AS logged, * FROM {log}" for log, time in LOG_TIMES.items()
+    f"SELECT '{log}' AS table_name, {time} AS logged, * FROM {log}"
+    for log, time in LOG_TIMES.items()
 )
 
 
@@ -39,7 +40,8 @@ POINT_IN_TIME_FEATURES_SQL = feature_view_sql(
 
 def latest_bills_before_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's last real bill at the time of the loan, rather than maxima of mixed bills."""
-    return history.latest_bills_before_loan(load_tables(spark, data_dir, ["bill_detail", "loan_time"]))
+    tables = load_tables(spark, data_dir, ["bill_detail", "loan_time"])
+    return history.latest_bills_before_loan(tables)
 
 
 LATEST_BILLS_BEFORE_LOAN_SQL = f"""

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.operators import rollups
 from creditloom.plans import features
 from creditloom.queries.shared import MAXIMUM_SQL, TOTAL_SQL, WIDE_TABLE_SQL, listed
-from creditloom.schemas import BILL_AMOUNTS, BILL_COLUMNS, BILL_TIME, BILL_VALUES, BROWSE_VALUES, KEY
+from creditloom.schemas import (
+    BILL_AMOUNTS,
+    BILL_COLUMNS,
+    BILL_TIME,
+    BILL_VALUES,
+    BROWSE_VALUES,
+    KEY,
+)
 from creditloom.sources.tables import load_table, load_tables
 
 
@@ -94,7 +101,7 @@ BANK_FLOW_MEANS_SQL = """
 
 
 def bill_means_and_browse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How active each user is: counts of bills, banks and browsing actions, and mean bill values."""
+    """Each user's counts of bills, banks and browsing actions, and their mean bill values."""
     tables = load_tables(spark, data_dir, ["bill_detail", "browse_history"])
     return features.activity_profile(tables)
 

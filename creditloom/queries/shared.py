@@ -15,6 +15,12 @@ from creditloom.schemas import (
     PROFILE_COLUMNS,
 )
 from creditloom.sources.tables import load_table, load_tables
+from creditloom.storage.scratch import new_folder
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a query saves ``name``: in ``output_dir``, or without one in a new shared folder."""
+    return f"{output_dir or new_folder(spark, name)}/{name}"
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,9 @@ DERIVED_SQL = """
     browse_data - avaliable_balance AS f4
 """
 
-APPLICANTS_SQL = listed("SELECT userid FROM {0} WHERE userid IS NOT NULL", APPLICANT_TABLES, " UNION ")
+APPLICANTS_SQL = listed(
+    "SELECT userid FROM {0} WHERE userid IS NOT NULL", APPLICANT_TABLES, " UNION "
+)
 LABELS_SQL = """
     SELECT userid, max(label) AS label FROM overdue
     WHERE userid IS NOT NULL AND label IN (0, 1) GROUP BY userid
@@ -92,7 +100,9 @@ WIDE_TABLE_SQL = f"""
            {listed("coalesce({0}, 0) AS {0}", BROWSE_VALUES + PROFILE_COLUMNS)}, loan_time
     FROM ({summary_sql()})
 """
-FEATURES_SQL = f"SELECT *, {DERIVED_SQL} FROM ({summary_sql()}) LEFT JOIN ({LABELS_SQL}) USING (userid)"
+FEATURES_SQL = f"""
+    SELECT *, {DERIVED_SQL} FROM ({summary_sql()}) LEFT JOIN ({LABELS_SQL}) USING (userid)
+"""
 NUMERIC_VALUES_SQL = f"""
     SELECT userid, label, unnest({STANDARD.numeric}) AS feature,
            unnest([{listed("{0}::DOUBLE", STANDARD.numeric)}]) AS value

@@ -18,6 +18,7 @@ from creditloom.queries.shared import (
     features_and_labels,
     listed,
     load_labels,
+    output_path,
     standard_features,
 )
 from creditloom.schemas import KEY
@@ -81,7 +82,7 @@ def stored_model_scores(
 
 
 STORED_MODEL_SCORES_SQL = scores_sql(FEATURES_SQL)
-SCORES_AND_LABELS_SQL = f"SELECT * FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({LABELS_SQL}) USING (userid)"
+SCORES_AND_LABELS_SQL = f"FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({LABELS_SQL}) USING (userid)"
 
 
 def stored_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,11 +214,11 @@ RISKIEST_APPLICANTS_SQL = f"""
 def score_recalibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Probabilities refitted to match observed overdue rates; the fit is saved with the ``model``."""
+    """Probabilities refitted to observed overdue rates; the fit is saved with the ``model``."""
     model = stored_model(spark, data_dir)
     scored = with_scores(model, features_and_labels(spark, data_dir))
     scores = materialize(scored.select(KEY, "label", "probability", "margin"))
-    folder = f"{output_dir or new_folder(spark, 'calibration')}/model"
+    folder = output_path(spark, output_dir, "model")
     return model_reports.recalibrate(model, scores, folder).drop("margin")
 
 
@@ -245,8 +246,8 @@ def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_REASONS_SQL = f"""
     SELECT userid,
-           row_number() OVER (
-               PARTITION BY userid ORDER BY round(sum(credit), 9) DESC, feature)::INT AS reason_rank,
+           row_number() OVER (PARTITION BY userid ORDER BY round(sum(credit), 9) DESC, feature)::INT
+               AS reason_rank,
            feature, sum(credit) AS contribution
     FROM (SELECT *, lead(expected) OVER (PARTITION BY userid, tree_no ORDER BY node_no) - expected
                     AS credit
@@ -261,7 +262,8 @@ SCORE_REASONS_SQL = f"""
 
 def mode_score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each applicant's score moves when the model is fed zero-filled features instead."""
-    return model_reports.mode_score_shift(stored_model(spark, data_dir), load_tables(spark, data_dir))
+    model = stored_model(spark, data_dir)
+    return model_reports.mode_score_shift(model, load_tables(spark, data_dir))
 
 
 MODE_SCORE_SHIFT_SQL = f"""

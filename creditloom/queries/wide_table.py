@@ -13,14 +13,16 @@ from creditloom.plans.wide_table import (
     stage_and_merge,
     wide_table,
 )
-from creditloom.queries.shared import PROFILE_ORDER_SQL, WIDE_TABLE_SQL, listed
+from creditloom.queries.shared import PROFILE_ORDER_SQL, WIDE_TABLE_SQL, listed, output_path
 from creditloom.schemas import APPLICANT_TABLES, KEY, PROFILE_COLUMNS, WIDE_TABLE
 from creditloom.sources.result_files import read_wide_lines, write_wide
 from creditloom.sources.tables import Tables, load_tables
 from creditloom.storage.scratch import new_folder
 
 
-def wide_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wide_table_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stage per-user summaries, merge them into the zero-filled wide file, and read that back."""
     return stage_and_merge(load_tables(spark, data_dir), output_dir or new_folder(spark, "wide"))
 
@@ -44,7 +46,7 @@ def wide_file_export(
     ``text_order`` is the line's place in the files, and ``numeric_order`` the place it would have
     in an export by numeric key.
     """
-    path = f"{output_dir or new_folder(spark, 'wide')}/result"
+    path = output_path(spark, output_dir, "result")
     write_wide(wide_table(load_tables(spark, data_dir)), path, single_file)
     lines = with_row_number(read_wide_lines(spark, path), [KEY], "numeric_order")
     return lines.selectExpr(KEY, "line_no AS text_order", "numeric_order", "line_text")
@@ -57,7 +59,7 @@ def incremental_wide_merge(
 
     Earlier deliveries that the stored table lacks are applied first.
     """
-    store = WideStore(spark, f"{output_dir or new_folder(spark, 'wide')}/wide")
+    store = WideStore(spark, output_path(spark, output_dir, "wide"))
     earlier, newest = _set_newest_delivery_apart(load_tables(spark, data_dir))
     store.apply_deliveries(earlier)
     before = store.read()
@@ -83,8 +85,9 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Each user ends up with the profile and the loan time that arrived last.
     """
-    store = ProfileStore(spark, f"{output_dir or new_folder(spark, 'profiles')}/profiles")
-    for rows in _set_newest_delivery_apart(load_tables(spark, data_dir, ["user_info", "loan_time"])):
+    store = ProfileStore(spark, output_path(spark, output_dir, "profiles"))
+    tables = load_tables(spark, data_dir, ["user_info", "loan_time"])
+    for rows in _set_newest_delivery_apart(tables):
         store.upsert(rows["user_info"], rows["loan_time"])
     return store.read()
 

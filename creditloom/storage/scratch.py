@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,8 @@ from creditloom.storage.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -35,40 +41,53 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create an empty folder in the shared folder, to be removed when the application ends."""
+    """Create an empty folder that lasts for the :func:`scratch_scope`, or else the application."""
     path = new_folder(spark, "scratch")
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    scope = _SCOPE.get(None)
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.callback(file_system.delete, location, True)
     return path
 
 
-class ScratchTable:
-    """Rows written as Parquet to a :func:`scratch_folder` of their own.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block, or a decorated function, when it ends.
 
-    As a context manager it yields the rows and removes the folder at the end of the block.
+    It suits jobs that save their results. No DataFrame that reads scratch may leave the scope.
     """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, so that several jobs can read the same rows."""
+    return _write_and_read(df, scratch_folder(df.sparkSession))
+
+
+class CachedTable:
+    """Rows for an iterative job: cached on the executors, and materialized in case one is lost."""
 
     def __init__(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        path = scratch_folder(spark)
-        self._file_system, self._location = locate(spark, path)
-        rows.write.mode("append").parquet(path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self._folder = scratch_folder(rows.sparkSession)
+        self.rows = _write_and_read(rows, self._folder).persist()
+
+    @cached_property
+    def partitions(self) -> int:
+        """The number of tasks in a pass over the rows."""
+        return self.rows.rdd.getNumPartitions()
 
     def discard(self) -> None:
-        """Free the table's cache and files now. Nothing may read ``rows`` afterwards."""
+        """Free the cache and the files. Nothing may read ``rows`` afterwards."""
         self.rows.unpersist()
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
-
-    def __enter__(self) -> DataFrame:
-        return self.rows
+        file_system, location = locate(self.rows.sparkSession, self._folder)
+        file_system.delete(location, True)
 
-    def __exit__(self, *error: object) -> None:
-        self.discard()
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, so that several jobs can read the same rows."""
-    return ScratchTable(df).rows
+def _write_and_read(df: DataFrame, empty_folder: str) -> DataFrame:
+    df.write.mode("append").parquet(empty_folder)
+    return df.sparkSession.read.schema(df.schema).parquet(empty_folder)

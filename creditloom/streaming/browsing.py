@@ -25,7 +25,7 @@ USER_TOTALS = schema_of(BROWSE_TOTALS, browse_events=LONG)
 DAILY_TOTALS = schema_of(
     day_no=LONG, browse_events=LONG, browse_data=LONG, browse_tag=LONG, late_events=LONG
 )
-ALLOWED_DELAY = 7 * SECONDS_PER_DAY
+MAX_DELAY = 7 * SECONDS_PER_DAY
 
 
 class BrowseTotals(StreamJob):
@@ -64,15 +64,15 @@ class BrowseTotals(StreamJob):
 class DailyBrowsing(StreamJob):
     """Browsing totals per day of event time in ``daily``, with late rows set aside in ``late``.
 
-    A row is late if it is more than ``allowed_delay`` seconds older than the newest row of all
+    A row is late if it is more than ``max_delay`` seconds older than the newest row of all
     lower deliveries. Spark's own watermark moves per batch and drops rows silently, so the job
     keeps each delivery's newest time itself, committed together with the totals. The result does
     not depend on batch sizes. Deliveries have to arrive in ascending order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowed_delay: int = ALLOWED_DELAY) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_delay: int = MAX_DELAY) -> None:
         super().__init__(spark, folder)
-        self._allowed_delay = allowed_delay
+        self._max_delay = max_delay
         self._daily = UpsertTable(spark, f"{folder}/daily", DAILY_TOTALS, self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -110,11 +110,11 @@ class DailyBrowsing(StreamJob):
         arrived = dict(collect_bounded(per_delivery, MAX_DELIVERIES, "deliveries").values.tolist())
         if arrived and newest and min(arrived) < max(newest):
             raise ValueError(f"delivery {min(arrived)} arrived after delivery {max(newest)}")
-        return newest | {number: max(time, newest.get(number, 0)) for number, time in arrived.items()}
+        return newest | {no: max(time, newest.get(no, 0)) for no, time in arrived.items()}
 
     def _deadlines(self, spark: SparkSession, newest: Mapping[int, int]) -> DataFrame:
         """For each delivery, the time below which its rows are late."""
         times = pd.Series(newest, dtype="int64").sort_index()
-        deadlines = times.cummax().shift(fill_value=0) - self._allowed_delay
+        deadlines = times.cummax().shift(fill_value=0) - self._max_delay
         rows = pd.DataFrame({"delivery": times.index, "deadline": deadlines})
         return small_frame(spark, rows, schema_of(delivery=INT, deadline=LONG))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from creditloom.sources.tables import STORED_SCHEMAS
+from creditloom.storage.scratch import scratch_scope
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -48,13 +49,13 @@ class StreamJob(ABC):
         """The job's main table as it is now."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new files every ``interval``, or without one, stop after those that are there."""
+        """Look for new files every ``interval``; without one, stop after those already there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(scratch_scope()(self.apply_batch))
             .trigger(**trigger)
             .start()
         )

@@ -9,7 +9,7 @@ from creditloom.operators.joins import join_per_user, resolve_profiles
 from creditloom.operators.rollups import rollup_max, rollup_sum
 from creditloom.schemas import BILL_COLUMNS, BROWSE_VALUES, DOUBLE, KEY, LOAN_TIME, schema_of
 from creditloom.sources.tables import Tables, save_table
-from creditloom.storage.scratch import ScratchTable
+from creditloom.storage.scratch import materialize
 from creditloom.storage.upserts import append_once, read_appended
 from creditloom.streaming.job import StreamJob
 
@@ -43,13 +43,13 @@ class LoanScores(StreamJob):
         return first_arrivals.unionByName(stream.where(~self._is_complete))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(batch) as rows:
-            append_once(rows.where(~self._is_complete), f"{self.folder}/incomplete", batch_id)
-            loans = rows.where(self._is_complete).select(*LOAN_TIME.names)
-            # For a small batch Spark broadcasts this side, and the history is not shuffled.
-            history = self._history.join(loans.select(KEY).distinct(), KEY, "left_semi")
-            scored = with_scores(self._model, derive_features(join_per_user(loans, history, "left")))
-            append_once(scored.select(*LOAN_SCORES.names), f"{self.folder}/scores", batch_id)
+        rows = materialize(batch)
+        append_once(rows.where(~self._is_complete), f"{self.folder}/incomplete", batch_id)
+        loans = rows.where(self._is_complete).select(*LOAN_TIME.names)
+        # For a small batch Spark broadcasts the keys, and the history is not shuffled.
+        history = self._history.join(loans.select(KEY).distinct(), KEY, "left_semi")
+        scored = with_scores(self._model, derive_features(join_per_user(loans, history, "left")))
+        append_once(scored.select(*LOAN_SCORES.names), f"{self.folder}/scores", batch_id)
 
     def read(self) -> DataFrame:
         return read_appended(self.spark, f"{self.folder}/scores", LOAN_SCORES)

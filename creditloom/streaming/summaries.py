@@ -26,7 +26,7 @@ from creditloom.sources.mixed_folder import (
     tag_records,
 )
 from creditloom.sources.tables import table_path
-from creditloom.storage.scratch import ScratchTable
+from creditloom.storage.scratch import materialize
 from creditloom.storage.upserts import UpsertTable, append_once
 from creditloom.streaming.job import StreamJob, file_stream, stream_table
 
@@ -84,9 +84,9 @@ class FolderIntake(StreamJob):
         return check_records(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(condense_logs(batch)) as condensed:
-            append_once(rejected_records(condensed), f"{self.folder}/quarantine", batch_id)
-            self._summaries.upsert(dense_rollup(accepted_tables(condensed)), [batch_id])
+        condensed = materialize(condense_logs(batch))
+        append_once(rejected_records(condensed), f"{self.folder}/quarantine", batch_id)
+        self._summaries.upsert(dense_rollup(accepted_tables(condensed)), [batch_id])
 
     def read(self) -> DataFrame:
         return self._summaries.read()

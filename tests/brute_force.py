@@ -1,6 +1,6 @@
 """Slow, obvious versions of what the library computes, for small inputs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -60,7 +60,7 @@ def margins(nodes: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 
 def all_splits(
-    rows: pd.DataFrame, features: Sequence[str], g: np.ndarray, h: np.ndarray, l2: float, floor: float
+    rows: pd.DataFrame, features: list[str], g: np.ndarray, h: np.ndarray, l2: float, floor: float
 ) -> Iterator[tuple[float, str, float, bool]]:
     """Gain, feature, threshold and side for nulls of every allowed split, in tie-break order."""
 
@@ -77,7 +77,7 @@ def all_splits(
                     yield gain, name, threshold, missing_left
 
 
-def stumps(rows: pd.DataFrame, features: Sequence[str], count: int) -> tuple[list[tuple], np.ndarray]:
+def stumps(rows: pd.DataFrame, features: list[str], count: int) -> tuple[list[tuple], np.ndarray]:
     """The default scorecard's lines, each ending in the log loss, and the final margins."""
     labels, total, lines = rows.label.to_numpy(), np.zeros(len(rows)), []
     for _ in range(count):
@@ -98,9 +98,10 @@ def stumps(rows: pd.DataFrame, features: Sequence[str], count: int) -> tuple[lis
     return lines, total
 
 
-def design_matrix(rows: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
+def design_matrix(rows: pd.DataFrame, features: list[str]) -> np.ndarray:
     """The inputs with null as 0, and a last column of ones."""
-    return np.nan_to_num(np.column_stack([*(values_of(rows, f) for f in features), np.ones(len(rows))]))
+    columns = [values_of(rows, name) for name in features]
+    return np.nan_to_num(np.column_stack([*columns, np.ones(len(rows))]))
 
 
 def logistic_objective(x: np.ndarray, y: np.ndarray, coefficients: np.ndarray, c: float) -> float:

@@ -135,7 +135,8 @@ def write_dirty_tables(folder: Path) -> str:
                 values = random.choice([1, 50, 240, 2**31 - 1], size, p=[0.4, 0.3, 0.25, 0.05])
             elif field.dataType == DOUBLE:
                 odd = random.choice([np.nan, -0.0, 0.0, 2.5e7], size)
-                values = np.where(random.random(size) < 0.2, odd, random.normal(5, 40, size).round(1))
+                usual = random.normal(5, 40, size).round(1)
+                values = np.where(random.random(size) < 0.2, odd, usual)
             elif field.dataType == LONG:
                 values = random.integers(-10, 120, size) * SECONDS_PER_DAY
             else:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models import batches, stumps
+from creditloom.models import batches, exact_splits, histograms, stumps
 from creditloom.models.boosting import draw_features, train_regularized_gbt
 from creditloom.models.exact_splits import SplitSearch
 from creditloom.models.objective import BoostingParams, Objective
@@ -68,7 +68,7 @@ def test_every_node_takes_its_best_split_and_every_leaf_replays(sample, model):
         g, h = weights * (p - sample.label.to_numpy()), weights * p * (1 - p)
         drawn = [TRAINING_FEATURES[number] for number in draw_features(8, SMALL, tree_no)]
         members = {node.node_no: mask for node, mask in brute_force.node_members(tree, sample)}
-        quality = {number: g[mask].sum() ** 2 / (h[mask].sum() + 1) for number, mask in members.items()}
+        quality = {no: g[mask].sum() ** 2 / (h[mask].sum() + 1) for no, mask in members.items()}
         for node in tree.itertuples():
             mask, left = members[node.node_no], 2 * node.node_no
             splits = brute_force.all_splits(sample[mask], drawn, g[mask], h[mask], 1, 2.01)
@@ -82,10 +82,12 @@ def test_every_node_takes_its_best_split_and_every_leaf_replays(sample, model):
                 assert node.feature in drawn and gain > 0.2 and gain == pytest.approx(best)
 
 
-def test_trees_do_not_depend_on_row_order_or_on_how_sums_are_merged(
+def test_trees_do_not_depend_on_row_order_merging_or_checkpoints(
     spark, sample, model, many_partitions, monkeypatch
 ):
     monkeypatch.setattr(batches, "FAN_IN", 2)
+    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_ROW", 5)
+    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_TASK", 0)
     shuffled = to_spark(spark, sample).orderBy(F.rand(5))
     again = train_regularized_gbt(shuffled, TRAINING_FEATURES, replace(SMALL, rounds=3))
     assert again.nodes.equals(model.nodes[model.nodes.tree_no <= 3])
@@ -113,7 +115,8 @@ def test_learning_curve_follows_the_trees(spark, sample, model, many_partitions)
         group = sample[sample.code == line.code]
         margins = brute_force.margins(model.nodes[model.nodes.tree_no <= line.round_no], group)
         assert line.auc == pytest.approx(brute_force.auc(group.label, margins))
-        assert line.log_loss == pytest.approx(np.mean(np.logaddexp(0, margins) - group.label * margins))
+        losses = np.logaddexp(0, margins) - group.label * margins
+        assert line.log_loss == pytest.approx(losses.mean())
 
 
 @pytest.mark.parametrize(
@@ -150,9 +153,13 @@ def test_saved_models_score_exactly_as_fresh_ones(spark, sample, model, tmp_path
     assert brute_force.auc(scored.label, scored.margin) > 0.8
 
 
-@pytest.mark.parametrize(("buckets", "cells_per_pass"), [(256, 2**18), (2, 256)])
-def test_exact_search_finds_the_best_split_however_coarse_its_passes(spark, buckets, cells_per_pass):
-    table = training_rows(400).assign(twin=lambda t: t.signal, wild=lambda t: 10.0 ** (60 * t.noise))
+@pytest.mark.parametrize(("pieces", "cells_cut"), [(256, 512), (2, 16)])
+def test_exact_search_finds_the_best_split_however_coarse_its_passes(
+    spark, monkeypatch, pieces, cells_cut
+):
+    monkeypatch.setattr(exact_splits, "MAX_CELLS_CUT", cells_cut)
+    table = training_rows(400)
+    table = table.assign(twin=table.signal, wild=10.0 ** (60 * table.noise))
     features = [*TRAINING_FEATURES, "twin", "wild"]
     g, h = 0.5 - table.label.to_numpy(), np.full(len(table), 0.25)
     splits = pd.DataFrame(
@@ -162,7 +169,7 @@ def test_exact_search_finds_the_best_split_however_coarse_its_passes(spark, buck
     expected = splits.loc[splits.groupby("feature").gain.idxmax()]
 
     objective = Objective(l2_penalty=1)
-    with SplitSearch(to_spark(spark, table), features, objective, buckets, cells_per_pass) as search:
+    with SplitSearch(to_spark(spark, table), features, objective, pieces) as search:
         found, (overall, total) = search.best_per_feature(), search.best_overall()
     assert [(s.gain, s.feature, s.threshold, s.missing_left) for s in found] == [
         pytest.approx(tuple(line)) for line in expected.itertuples(index=False)

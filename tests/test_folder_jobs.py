@@ -96,7 +96,7 @@ def test_typed_tables_account_for_every_file(spark, mixed_dir, tmp_path):
 def test_scoring_stage_reruns_only_under_new_settings(spark, mixed_dir, tmp_path):
     output, settings = tmp_path / "out", ScoringSettings(boosting=replace(QUICK, rounds=1))
     scores = folder_to_scores(spark, str(mixed_dir), str(output), settings)
-    assert rows(scores.select("userid", "label")) == [(1, 0), (2, 1), (10, 0), (11, None), (12, None)]
+    assert dict(rows(scores.select("userid", "label"))) == {1: 0, 2: 1, 10: 0, 11: None, 12: None}
     first = files_of(output)
 
     folder_to_scores(spark, str(mixed_dir), str(output), settings)

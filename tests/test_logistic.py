@@ -58,7 +58,8 @@ def test_calibration_matches_the_observed_rate_and_is_saved(spark, dirty_dir, tm
 
     saved = json.loads((tmp_path / "model" / "model.json").read_text())["calibration"]
     assert saved == pytest.approx({"slope": slope, "offset": offset})
-    np.testing.assert_allclose(scores.calibrated, brute_force.sigmoid(slope * scores.margin + offset))
+    expected = brute_force.sigmoid(slope * scores.margin + offset)
+    np.testing.assert_allclose(scores.calibrated, expected)
     assert labelled.calibrated.mean() == pytest.approx(labelled.label.mean(), abs=1e-10)
 
 

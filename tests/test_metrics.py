@@ -104,7 +104,7 @@ def test_bin_edges_lie_at_their_ranks(spark, dirty_dir, data_root):
 
 
 def test_heavy_users_are_found_behind_a_long_tail(spark):
-    keys = "CASE WHEN id < 500 THEN -1 WHEN id % 200 = 7 THEN -2 WHEN id >= 99000 THEN -3 ELSE id END"
+    keys = "if(id < 500, -1, if(id % 200 = 7, -2, if(id >= 99000, -3, id)))"
     log = spark.range(0, 100_000, numPartitions=6).selectExpr(f"{keys} AS userid")
     assert rows(heavy_users({"log": log, "empty": log.limit(0)})) == [
         ("log", -3, 995, 100_000),

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators.joins import join_profiles
 from creditloom.operators.ordering import (
     exact_quantiles,
     order_by_key,
@@ -14,7 +15,7 @@ from creditloom.operators.ordering import (
     running_totals,
     with_row_number,
 )
-from creditloom.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, salted_join
+from creditloom.operators.skew import hot_keys, salted_join
 from tests.comparison import rows
 from tests.samples import frame, to_spark
 
@@ -69,10 +70,16 @@ def test_salting_does_not_change_a_join(spark, how):
 
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
-    configure(HOT_KEY_ROWS_SETTING, 2_000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     log = spark.range(0, 48_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id")
-    assert hot_keys(log, "id") == [0]
+    assert hot_keys(log, "id", 2_000) == [0]
     joined = salted_join(log, spark.range(48_000), "id", "inner", [0])
     loads = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert loads.sum() == 48_000 and loads.max() < 12_000
+
+
+def test_the_pairs_of_one_users_profiles_and_loans_are_spread(spark):
+    many = spark.range(0, 300, numPartitions=1).selectExpr("7L AS userid", "id")
+    joined = join_profiles({"user_info": many, "loan_time": many.toDF("userid", "loan_time")})
+    loads = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert loads.sum() == 300 * 300 and loads.max() < loads.sum() / 2

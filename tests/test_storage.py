@@ -10,10 +10,11 @@ from creditloom.operators.rollups import rollup_sum
 from creditloom.plans.current_profiles import ProfileStore
 from creditloom.plans.wide_table import WideStore, wide_table
 from creditloom.schemas import LONG, schema_of
+from creditloom.session import run_jobs
 from creditloom.sources.tables import load_tables, save_table
 from creditloom.storage import upserts
 from creditloom.storage.folders import exists, write_json
-from creditloom.storage.scratch import ScratchTable, shared_folder
+from creditloom.storage.scratch import materialize, scratch_scope, shared_folder
 from creditloom.storage.upserts import UpsertTable, Version, append_once, read_appended
 from tests.comparison import rows
 from tests.samples import frame
@@ -53,12 +54,15 @@ def test_documents_are_never_overwritten(spark, tmp_path):
         write_json(spark, str(tmp_path / "a.json"), 2)
 
 
-def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
-    with ScratchTable(spark.range(5)) as table:
+def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (table,) = run_jobs(spark, materialize, [spark.range(5)])
         files = table.inputFiles()
         assert table.count() == 5
         assert all(shared_folder(spark).removeprefix("file:") in name for name in files)
     assert not any(exists(spark, name) for name in files)
+    assert outside.count() == 3
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
@@ -110,7 +114,7 @@ def test_appending_a_batch_twice_adds_it_once(spark, tmp_path):
     assert rows(read_appended(spark, path, COUNTS)) == [(0, 1), (1, 1)]
 
 
-def test_wide_store_takes_deliveries_in_any_order_and_any_number_of_times(spark, dirty_dir, tmp_path):
+def test_wide_store_takes_deliveries_in_any_order_and_repeatedly(spark, dirty_dir, tmp_path):
     raw, store = load_tables(spark, dirty_dir), WideStore(spark, str(tmp_path))
     for condition in ["delivery = 3", "delivery < 1", "delivery = 3", "delivery >= 0"]:
         store.apply_deliveries({name: table.where(condition) for name, table in raw.items()})

@@ -113,13 +113,14 @@ def test_streamed_wide_table_equals_the_batch_one(spark, dirty_dir, tmp_path):
 def test_folder_intake_equals_the_batch_summaries(spark, mixed_dir, tmp_path):
     # The malformed records are made up for the test.
     write_files(mixed_dir, {"bill_memo.txt": "junk junk", "notes.txt": "77,1"})
-    job, stream = FolderIntake(spark, str(tmp_path / "out")), stream_mixed_folder(spark, str(mixed_dir))
+    job = FolderIntake(spark, str(tmp_path / "out"))
+    stream = stream_mixed_folder(spark, str(mixed_dir))
     stop_after_writing_a_batch(job, stream)
 
     write_files(mixed_dir, {"browse_old.txt": "1,90,100,1 x,1,1,1 13,1,,2", "loan_2.txt": "1,300"})
     os.utime(mixed_dir / "browse_old.txt", (10**9, 10**9))
     job.catch_up(stream)
-    assert rows(job.read()) == rows(summarize_folder(spark, str(mixed_dir), str(tmp_path / "batch")))
+    assert rows(job.read()) == rows(summarize_folder(spark, str(mixed_dir), str(tmp_path)))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert rows(quarantine.select("record_text")) == [("junk",), ("junk",), ("x,1,1,1",)]
 

@@ -113,7 +113,8 @@ def test_files_in_pieces_keep_their_names(spark, tmp_path):
 
 def test_every_record_is_either_accepted_or_quarantined_with_its_reason(spark, tmp_path):
     text = " ".join([*ACCEPTED_BANK_RECORDS, *REJECTED_BANK_RECORDS])
-    folder = str(write_files(tmp_path / "in", {"bank_1": text, "Bank_2": "junk", "users_3": "junk"}))
+    files = {"bank_1": text, "Bank_2": "junk", "users_3": "junk"}
+    folder = str(write_files(tmp_path / "in", files))
     quarantine = validate_folder(spark, folder, str(tmp_path))
     assert rows(quarantine) == sorted(
         ("bank_1", record, *verdict) for record, verdict in REJECTED_BANK_RECORDS.items()
@@ -139,7 +140,8 @@ def test_wide_files_are_in_key_order_and_read_back(
     write_wide(wide, str(tmp_path / "text"), single_file)
     write_wide(wide, str(tmp_path / "numeric"), single_file, as_text=False)
     assert read_lines(tmp_path / "text") == FIVE_USERS_WIDE
-    assert [int(line.split(",")[0]) for line in read_lines(tmp_path / "numeric")] == [1, 2, 10, 11, 12]
+    numeric_keys = [line.split(",")[0] for line in read_lines(tmp_path / "numeric")]
+    assert numeric_keys == ["1", "2", "10", "11", "12"]
     assert (len(list((tmp_path / "text").glob("part-*"))) == 1) == single_file
     assert rows(read_wide(spark, str(tmp_path / "text"))) == rows(wide)
 
