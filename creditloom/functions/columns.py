@@ -38,11 +38,6 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def softplus(margin: Column) -> Column:
-    """``ln(1 + exp(margin))`` without overflow: the log loss of ``margin`` when the label is 0."""
-    return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-
-
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is 0 where it would be undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -23,12 +23,6 @@ def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The inverse of :func:`as_matrix`."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
 def reduce_batches(
     df: DataFrame,
     partitions: int,

@@ -51,10 +51,6 @@ class PlainTrees:
         margin = _MARGIN_FACTOR * vector_to_array(F.col("_raw"))[1]
         return scored.withColumn(name, margin).drop(_VECTOR, "_raw", "_probability", "_prediction")
 
-    def staged_margins(self, df: DataFrame, keep: Sequence[str], stride: int = 1) -> DataFrame:
-        """The margins after each boosting round; see :meth:`TreeEnsemble.staged_margins`."""
-        return self.to_ensemble(df.sparkSession).staged_margins(df, keep, stride)
-
     def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:
         """The same trees as a node table, in which form they can be replayed and explained."""
         # MLlib shows its nodes to Python only in the files that it saves.

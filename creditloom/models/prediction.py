@@ -1,4 +1,4 @@
-"""What every model can do: predict, be followed round by round, be saved and be loaded."""
+"""What every model can do: predict, be saved and be loaded."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -6,16 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import sigmoid, softplus
+from creditloom.functions.columns import sigmoid
 from creditloom.models.logistic import LogisticModel
 from creditloom.models.plain_trees import PlainTrees
 from creditloom.models.trees import TreeEnsemble
-from creditloom.operators.auc import auc_of_counts, score_counts
 from creditloom.schemas import KEY
 from creditloom.storage.folders import publish, read_json, write_json
 
-BoostedModel = TreeEnsemble | PlainTrees
-Model = BoostedModel | LogisticModel
+Model = TreeEnsemble | PlainTrees | LogisticModel
 
 DECISION_THRESHOLD = 0.5
 
@@ -46,24 +44,6 @@ def predict_class(
     return with_prediction(predict_probability(model, df, key, keep))
 
 
-def learning_curve(
-    model: BoostedModel, df: DataFrame, by: Sequence[str] = (), stride: int = 1
-) -> DataFrame:
-    """The exact ``auc`` and mean ``log_loss`` of the labelled rows after each boosting round.
-
-    All rounds and all groups of ``by``, such as train and validation, come from one replay of the
-    trees. Its cost grows with rows times rounds; ``stride`` thins out the rounds.
-    """
-    groups = ["round_no", *by]
-    staged = model.staged_margins(df.where("label IN (0, 1)"), [*by, "label"], stride)
-    margin = F.col("score")
-    loss = F.col("positives") * softplus(-margin) + F.col("negatives") * softplus(margin)
-    counts = score_counts(staged, "label", "margin", groups).withColumn("log_loss", loss)
-    return auc_of_counts(counts, groups).withColumn(
-        "log_loss", F.expr("log_loss / (positives + negatives)")
-    )
-
-
 def save_model(spark: SparkSession, model: Model, folder: str, **details: Any) -> None:
     """Publish a model with its input order and JSON ``details``, such as levels and settings."""
     with publish(spark, folder) as draft:

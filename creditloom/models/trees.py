@@ -1,6 +1,6 @@
 """A boosted tree ensemble, and scoring with it."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -8,10 +8,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 from creditloom.functions.inputs import input_array
-from creditloom.models.batches import as_lists, as_matrix
+from creditloom.models.batches import as_matrix
 from creditloom.operators.frames import collect_bounded, small_frame
 from creditloom.schemas import DOUBLE, LONG, TREE_NODES, schema_of
 
@@ -135,23 +135,6 @@ class TreeEnsemble:
         margin = self.map_inputs(df, lambda trees, rows: pa.array(trees.margins(rows)), DOUBLE)
         return df.withColumn(name, margin)
 
-    def staged_margins(self, df: DataFrame, keep: Sequence[str], stride: int = 1) -> DataFrame:
-        """One row per input row and ``round_no``, with the ``margin`` of the trees up to there.
-
-        Every ``stride``-th round is given, and always the last.
-        """
-        rounds = len(self.tree_numbers)
-
-        def stages(routes: Routes, values: np.ndarray) -> pa.Array:
-            numbered = enumerate(routes.running_margins(values), start=1)
-            kept = [margins for no, margins in numbered if no % stride == 0 or no == rounds]
-            return as_lists(np.column_stack(kept))
-
-        staged = df.select(*keep, self.map_inputs(df, stages, ArrayType(DOUBLE)).alias("margins"))
-        return staged.selectExpr(*keep, "posexplode(margins) AS (stage, margin)").selectExpr(
-            *keep, f"least((stage + 1) * {stride}, {rounds}) AS round_no", "margin"
-        )
-
 
 def _lay_out(nodes: pd.DataFrame, features: list[str]) -> Routes:
     """Check that the sorted nodes form whole trees and link them by position."""

@@ -40,7 +40,17 @@ def auc_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``auc`` from :func:`score_counts`. Any further columns are summed on the way."""
     tied = counts.withColumn("ordered_pairs", F.expr("0.5D * positives * negatives"))
     per_range = _merge_stretches(with_range(tied, [*by, "score"]), [*by, RANGE], "score")
-    return _with_auc(_merge_stretches(per_range, by, RANGE))
+    return auc_of_stretches(per_range, by, RANGE)
+
+
+def auc_of_stretches(stretches: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Each group's ``auc`` from stretches of its score order, which ``order`` ranks.
+
+    A stretch has its ``positives``, its ``negatives`` and the ``ordered_pairs`` within it.
+    """
+    totals = _merge_stretches(stretches, by, order).fillna(0, list(CLASS_COUNTS))
+    auc = F.expr("try_divide(ordered_pairs, double(positives) * negatives)")
+    return totals.withColumn("auc", auc).drop("ordered_pairs")
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -100,7 +110,7 @@ def bootstrap_auc(
     layout = "resample LONG, block_no LONG, positives LONG, negatives LONG, ordered_pairs DOUBLE"
     blocks = counts.withColumn("block_no", F.expr(f"row_no DIV {_RESAMPLE_BLOCK}"))
     drawn = blocks.groupBy("block_no").applyInArrow(resample, layout)
-    resampled = _with_auc(_merge_stretches(drawn, ["resample"], "block_no"))
+    resampled = auc_of_stretches(drawn, ["resample"], "block_no")
     observed = auc_of_counts(counts.drop("row_no"))
     both = observed.unionByName(resampled.selectExpr("auc AS drawn"), allowMissingColumns=True)
     return both.selectExpr(
@@ -145,8 +155,3 @@ def _merge_stretches(stretches: DataFrame, by: Sequence[str], order: str) -> Dat
     )
     sums = (F.sum(name).alias(name) for name in paired.columns if name not in (*by, order))
     return paired.groupBy(*by).agg(*sums)
-
-
-def _with_auc(totals: DataFrame) -> DataFrame:
-    auc = F.expr("try_divide(ordered_pairs, double(positives) * negatives)")
-    return totals.fillna(0, list(CLASS_COUNTS)).withColumn("auc", auc).drop("ordered_pairs")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import sigmoid
 from creditloom.models.calibration import fit_calibration
-from creditloom.models.prediction import learning_curve, save_model
+from creditloom.models.curves import learning_curve
+from creditloom.models.prediction import save_model
 from creditloom.models.trees import TreeEnsemble
 from creditloom.operators.auc import CLASS_COUNTS, roc_auc
 from creditloom.operators.derived import derive_features

@@ -16,11 +16,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom.models.curves import learning_curve
 from creditloom.models.logistic import LogisticModel
 from creditloom.models.objective import BoostingParams
 from creditloom.models.prediction import (
     Model,
-    learning_curve,
     load_model,
     predict_class,
     predict_probability,

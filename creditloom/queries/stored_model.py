@@ -112,8 +112,8 @@ AUC_BY_SEGMENT_SQL = auc_sql(
 
 def auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the model tree by tree, to see how many trees are worth keeping."""
-    model = stored_model(spark, data_dir)
-    return model_reports.auc_by_tree(model, features_and_labels(spark, data_dir))
+    labelled, _ = attach_labels(standard_features(spark, data_dir), load_labels(spark, data_dir))
+    return model_reports.auc_by_tree(stored_model(spark, data_dir), materialize(labelled))
 
 
 AUC_BY_ROUND_SQL = f"""

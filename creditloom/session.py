@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job runs more than the default of 100 distinct stages, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

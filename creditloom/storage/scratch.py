@@ -89,5 +89,6 @@ class CachedTable:
 
 
 def _write_and_read(df: DataFrame, empty_folder: str) -> DataFrame:
-    df.write.mode("append").parquet(empty_folder)
+    # Scratch is mostly keys and measurements, for which building dictionaries is wasted work.
+    df.write.option("parquet.enable.dictionary", False).mode("append").parquet(empty_folder)
     return df.sparkSession.read.schema(df.schema).parquet(empty_folder)

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 
 from creditloom.models import batches, exact_splits, histograms, stumps
 from creditloom.models.boosting import draw_features, train_regularized_gbt
+from creditloom.models.curves import learning_curve
 from creditloom.models.exact_splits import SplitSearch
 from creditloom.models.objective import BoostingParams, Objective
 from creditloom.models.plain_trees import train_gbt
-from creditloom.models.prediction import (
-    learning_curve,
-    load_model,
-    predict_probability,
-    save_model,
-)
+from creditloom.models.prediction import load_model, predict_probability, save_model
 from creditloom.models.stumps import StumpParams, boost_stumps, train_stumps
 from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 from creditloom.queries import training
@@ -109,10 +105,11 @@ def test_training_without_anything_to_split_on(spark, points):
 
 
 def test_learning_curve_follows_the_trees(spark, sample, model, many_partitions):
-    curve = learning_curve(model, to_spark(spark, sample), by=["code"], stride=5).collect()
+    table = to_spark(spark, sample).repartition(3).withColumn("part", F.expr("nullif(code, 0)"))
+    curve = learning_curve(model, table, by=["part"], stride=5).collect()
     assert sorted({line.round_no for line in curve}) == [5, 10, 12] and len(curve) == 9
     for line in curve:
-        group = sample[sample.code == line.code]
+        group = sample[sample.code == (line.part or 0)]
         margins = brute_force.margins(model.nodes[model.nodes.tree_no <= line.round_no], group)
         assert line.auc == pytest.approx(brute_force.auc(group.label, margins))
         losses = np.logaddexp(0, margins) - group.label * margins
