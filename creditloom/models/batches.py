@@ -12,8 +12,9 @@ from pyspark.sql.types import BinaryType
 
 from creditloom.schemas import schema_of
 
-# At most this many partial results meet in one place.
+# About this many partial results meet in one place; fewer if together they would exceed the bytes.
 FAN_IN = 32
+FAN_IN_BYTES = 128 * 2**20
 
 _PARTIAL = schema_of(partial=BinaryType())
 
@@ -33,8 +34,8 @@ def reduce_batches(
     """Combine the fixed-size arrays that ``summarize`` makes of the batches of ``df``.
 
     ``empty`` gives the summary of no rows. Each of the table's ``partitions`` yields one partial
-    result. On a large table these are merged through a tree of shuffles, so that no process
-    receives more than ``FAN_IN`` of them.
+    result. On a large table these are merged through a tree of shuffles, so that every process
+    receives only a few of them.
     """
 
     def folding(term: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
@@ -54,7 +55,8 @@ def reduce_batches(
         return reduce(combine, (array.reshape(start.shape) for array in flat), start)
 
     partials = df.mapInArrow(folding(summarize), _PARTIAL)
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
+    fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // empty().nbytes))
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
         partials = partials.repartition(partitions).mapInArrow(folding(merge), _PARTIAL)
     return merge(partials.toArrow())

@@ -1,6 +1,6 @@
 """Which features a tree ensemble relies on, overall and for each applicant."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from creditloom.models.batches import as_matrix, reduce_batches
+from creditloom.models.batches import as_matrix
 from creditloom.models.trees import Routes, TreeEnsemble
-from creditloom.operators.frames import feature_name, small_frame
+from creditloom.operators.frames import collect_bounded, feature_name, small_frame
+from creditloom.operators.rollups import rollup_sum
 from creditloom.schemas import DOUBLE, KEY, LONG, TEXT, schema_of
 
 # A smaller contribution is not a reason, and closer contributions than the tolerance are equal.
@@ -31,17 +32,16 @@ def feature_usage(model: TreeEnsemble, df: DataFrame) -> DataFrame:
     """
     routes, width, size = model.routes, len(model.features), len(model.nodes)
 
-    def count_visits(batch: pa.RecordBatch) -> np.ndarray:
-        values = as_matrix(batch["inputs"], width)
+    def count_visits(values: np.ndarray) -> np.ndarray:
         is_missing = np.tile(np.isnan(values), 2).ravel()
         row_starts = np.arange(len(values)) * 2 * width
         counts = np.zeros(2 * size, np.int64)
         for path in routes.paths(values):
             for node in path[:-1]:
                 np.add.at(counts, 2 * node + is_missing[row_starts + routes.column[node]], 1)
-        return counts.reshape(size, 2)
+        return counts
 
-    present, missing = _sum_over_inputs(model, df, count_visits, (size, 2)).T
+    present, missing = _sum_over_inputs(model, df, count_visits, 2 * size).reshape(size, 2).T
     nodes = model.nodes.assign(visits=present + missing, missing_visits=missing)
     usage = nodes[~nodes.is_leaf].groupby("feature", as_index=False).agg(
         splits=("node_no", "size"),
@@ -56,15 +56,15 @@ def feature_usage(model: TreeEnsemble, df: DataFrame) -> DataFrame:
 
 def node_expectations(model: TreeEnsemble, df: DataFrame) -> np.ndarray:
     """For every node, the mean leaf value of the rows that pass it; 0 if there are none."""
-    routes, width, size = model.routes, len(model.features), len(model.nodes)
+    routes, size = model.routes, len(model.nodes)
 
-    def count_arrivals(batch: pa.RecordBatch) -> np.ndarray:
+    def count_arrivals(values: np.ndarray) -> np.ndarray:
         counts = np.zeros(size, np.int64)
-        for path in routes.paths(as_matrix(batch["inputs"], width)):
+        for path in routes.paths(values):
             np.add.at(counts, path[-1], 1)
         return counts
 
-    arrivals = _sum_over_inputs(model, df, count_arrivals, (size,))
+    arrivals = _sum_over_inputs(model, df, count_arrivals, size)
     totals = np.stack([arrivals, arrivals * routes.leaf_value])
     inner = np.flatnonzero(~model.nodes.is_leaf)
     left = routes.left_child[inner]
@@ -118,11 +118,19 @@ def _largest(contributions: np.ndarray, top: int) -> pa.ListArray:
 
 
 def _sum_over_inputs(
-    model: TreeEnsemble,
-    df: DataFrame,
-    count: Callable[[pa.RecordBatch], np.ndarray],
-    shape: tuple[int, ...],
+    model: TreeEnsemble, df: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int
 ) -> np.ndarray:
+    """Add up the ``size`` counters that ``count`` fills from each batch's matrix of inputs."""
+    width = len(model.features)
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_batch = (count(as_matrix(batch["inputs"], width)) for batch in batches)
+        counts = sum(per_batch, np.zeros(size, np.int64))
+        yield pa.record_batch({"counter": np.flatnonzero(counts), "n": counts[counts > 0]})
+
     inputs = df.select(model.inputs(df).alias("inputs"))
-    partitions = inputs.rdd.getNumPartitions()
-    return reduce_batches(inputs, partitions, count, lambda: np.zeros(shape, np.int64))
+    partial = inputs.mapInArrow(count_partition, schema_of(counter=LONG, n=LONG))
+    found = collect_bounded(rollup_sum(partial, "counter", ["n"]), size, "counters")
+    totals = np.zeros(size, np.int64)
+    totals[found.counter] = found.n
+    return totals

@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom.models.calibration import Calibration
 from creditloom.models.curves import learning_curve
 from creditloom.models.logistic import LogisticModel
 from creditloom.models.objective import BoostingParams
@@ -25,6 +26,7 @@ from creditloom.models.prediction import (
     predict_class,
     predict_probability,
     save_model,
+    with_scores,
 )
 from creditloom.models.trainers import MODEL_KINDS, ModelKind, train
 from creditloom.operators.rollups import rollup_greatest_row
@@ -200,8 +202,14 @@ def score_wide_files(
 def score_with_saved_model(
     spark: SparkSession, model_dir: str, input_dir: str, output_dir: str, single_file: bool = False
 ) -> None:
-    """Score all applicants in raw train and test files with a saved model, into ``result``."""
+    """Score all applicants in raw train and test files with a saved model, into ``result``.
+
+    If a calibration was saved with the model, the probabilities are the calibrated ones.
+    """
     model, description = load_model(spark, model_dir)
-    options = FeatureOptions(**description["feature_options"])
+    options = FeatureOptions(**description.get("feature_options", {}))
     features = applicant_features(read_split_files(spark, input_dir, options.tables), options)
-    write_scores(predict_probability(model, features), f"{output_dir}/result", single_file)
+    scores = with_scores(model, features)
+    if calibration := description.get("calibration"):
+        scores = scores.withColumn("probability", Calibration(**calibration).probability())
+    write_scores(scores, f"{output_dir}/result", single_file)

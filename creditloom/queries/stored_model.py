@@ -71,11 +71,19 @@ PATHS_SQL = paths_sql(FEATURES_SQL)
 
 
 def stored_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score every applicant, saving the table ``scores`` and the score file ``result``."""
+    """Score every applicant, saving the table ``scores`` and the score file ``result``.
+
+    ``model_dir`` names a saved tree model to use instead of the one among the tables.
+    """
     folder = output_dir or new_folder(spark, "scores")
-    scored = with_scores(stored_model(spark, data_dir), standard_features(spark, data_dir))
+    model = stored_model(spark, model_dir or data_dir)
+    scored = with_scores(model, standard_features(spark, data_dir))
     saved = save_table(scored.select(KEY, "margin", "probability"), f"{folder}/scores")
     write_scores(saved, f"{folder}/result", single_file)
     return saved

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A job runs more than the default of 100 distinct stages, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state has a row per user, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

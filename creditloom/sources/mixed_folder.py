@@ -17,7 +17,7 @@ from creditloom.operators.frames import union_all
 from creditloom.schemas import APPLICANT_TABLES, FILE_SCHEMAS
 from creditloom.sources.tables import save_table
 from creditloom.sources.text_records import parse_records
-from creditloom.storage.folders import any_match
+from creditloom.storage.folders import count_matches
 
 Reader = DataFrameReader | DataStreamReader
 Schemas = Mapping[str, StructType]
@@ -46,7 +46,10 @@ def read_tagged(spark: SparkSession, path: str) -> DataFrame:
 
 def is_in_pieces(spark: SparkSession, path: str) -> bool:
     """Whether the folder holds sub-folders of pieces instead of whole files."""
-    return any_match(spark, f"{path}/file_name=*")
+    pieced = count_matches(spark, f"{path}/file_name=*")
+    if pieced and pieced < count_matches(spark, f"{path}/[!_.]*"):
+        raise ValueError(f"{path} holds both whole files and files in pieces")
+    return pieced > 0
 
 
 def read_lines(reader: Reader, path: str, in_pieces: bool) -> DataFrame:

@@ -28,10 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches any file or folder."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob pattern matches."""
     file_system, location = locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or ())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

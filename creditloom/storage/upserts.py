@@ -19,12 +19,6 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
             rows.write.parquet(draft)
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows that :func:`append_once` has added so far."""
-    folders = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
-
-
 @dataclass(frozen=True)
 class Version:
     """One committed state of an :class:`UpsertTable`."""
@@ -54,8 +48,9 @@ class UpsertTable:
 
     An upsert writes only the changed keys, as a new Parquet part, and then commits a small version
     file that lists the live parts. Readers therefore see the old table or the new one, never a
-    mix. ``merge`` reduces rows of the same key to one; it is applied on reading, and to fold the
-    parts into one when there are more than ``max_parts``. A table has one writer at a time.
+    mix. ``merge`` reduces rows of the same key to one; it is applied on reading, and to fold every
+    ``fan_in`` parts of one generation into a part of the next. Both the number of parts and how
+    often a row is rewritten thus grow with the logarithm of the upserts. A table has one writer.
     """
 
     def __init__(
@@ -64,10 +59,10 @@ class UpsertTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        fan_in: int = 8,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._merge, self._max_parts = merge, max_parts
+        self._merge, self._fan_in = merge, fan_in
         committed = list_names(spark, f"{path}/versions")
         self._number = int(committed[-1].removesuffix(".json")) if committed else 0
 
@@ -94,9 +89,7 @@ class UpsertTable:
             raise ValueError(f"the rows mix new batches with the applied batches {applied}")
         if applied:
             return
-        parts = [*current.parts, self._write_part(rows)]
-        if len(parts) > self._max_parts:
-            parts = [self._write_part(self._read_parts(parts))]
+        parts = self._compact([*current.parts, self._write_part(rows)], current.number + 1)
         following = Version(current.number + 1, parts, current.ranges_with(batch_ids), notes)
         write_json(self._spark, self._version_file(following.number), asdict(following))
 
@@ -106,6 +99,15 @@ class UpsertTable:
         names = list_names(self._spark, f"{self._path}/parts")
         return [self._part_folder(name) for name in names if name not in live]
 
+    def _compact(self, parts: list[str], upserts: int) -> list[str]:
+        """Fold the newest parts whenever counting the upserts in base ``fan_in`` carries over."""
+        due = 1
+        while upserts % self._fan_in == 0:
+            upserts, due = upserts // self._fan_in, due + self._fan_in - 1
+        if due == 1:
+            return parts
+        return [*parts[:-due], self._write_part(self._read_parts(parts[-due:]))]
+
     def _write_part(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         rows.select(*self._schema.names).to(self._schema).write.parquet(self._part_folder(name))

@@ -10,7 +10,7 @@ from creditloom.operators.rollups import rollup_max, rollup_sum
 from creditloom.schemas import BILL_COLUMNS, BROWSE_VALUES, DOUBLE, KEY, LOAN_TIME, schema_of
 from creditloom.sources.tables import Tables, save_table
 from creditloom.storage.scratch import materialize
-from creditloom.storage.upserts import append_once, read_appended
+from creditloom.storage.upserts import UpsertTable, append_once
 from creditloom.streaming.job import StreamJob
 
 LOAN_SCORES = schema_of(LOAN_TIME, margin=DOUBLE, probability=DOUBLE)
@@ -30,26 +30,27 @@ class LoanScores(StreamJob):
     """One row in ``scores`` per distinct user and loan time, however often or late it arrives.
 
     A loan is scored against the user's row in ``history`` (see :func:`save_history`), or with
-    nulls if there is none. Rows without a user or a loan time go to ``incomplete``.
+    nulls if there is none. Repeats are recognized in the stored scores, so the stream holds no
+    state that would grow forever. Rows without a user or a loan time go to ``incomplete``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, model: Model) -> None:
         super().__init__(spark, folder)
         self._history, self._model = history, model
-        self._is_complete = F.expr(f"{KEY} IS NOT NULL AND loan_time IS NOT NULL")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        first_arrivals = stream.where(self._is_complete).dropDuplicates(LOAN_TIME.names)
-        return first_arrivals.unionByName(stream.where(~self._is_complete))
+        # Only new loans are ever added, so there is nothing to merge.
+        self._scores = UpsertTable(spark, f"{folder}/scores", LOAN_SCORES, lambda rows: rows)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        append_once(rows.where(~self._is_complete), f"{self.folder}/incomplete", batch_id)
-        loans = rows.where(self._is_complete).select(*LOAN_TIME.names)
-        # For a small batch Spark broadcasts the keys, and the history is not shuffled.
+        is_complete = F.expr(f"{KEY} IS NOT NULL AND loan_time IS NOT NULL")
+        append_once(batch.where(~is_complete), f"{self.folder}/incomplete", batch_id)
+        loans = materialize(batch.where(is_complete).select(*LOAN_TIME.names).distinct())
+
+        # Spark broadcasts a batch that is small enough, and the two large tables stay in place.
         history = self._history.join(loans.select(KEY).distinct(), KEY, "left_semi")
-        scored = with_scores(self._model, derive_features(join_per_user(loans, history, "left")))
-        append_once(scored.select(*LOAN_SCORES.names), f"{self.folder}/scores", batch_id)
+        repeats = self._scores.read().join(loans, LOAN_TIME.names, "left_semi")
+
+        new = join_per_user(loans, history, "left").join(repeats, LOAN_TIME.names, "left_anti")
+        self._scores.upsert(with_scores(self._model, derive_features(new)), [batch_id])
 
     def read(self) -> DataFrame:
-        return read_appended(self.spark, f"{self.folder}/scores", LOAN_SCORES)
+        return self._scores.read()

@@ -89,6 +89,20 @@ def test_trees_do_not_depend_on_row_order_merging_or_checkpoints(
     assert again.nodes.equals(model.nodes[model.nodes.tree_no <= 3])
 
 
+def test_training_survives_the_loss_of_every_cached_block(spark, sample, model, monkeypatch):
+    def after_losing_the_cache(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return batches.reduce_batches(*arguments)
+
+    monkeypatch.setattr(histograms, "reduce_batches", after_losing_the_cache)
+    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_ROW", 0)
+    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_TASK", 0)
+    params = replace(SMALL, rounds=3)
+    again = train_regularized_gbt(to_spark(spark, sample), TRAINING_FEATURES, params)
+    assert again.nodes.equals(model.nodes[model.nodes.tree_no <= 3])
+
+
 def test_each_tree_draws_a_fifth_of_the_features_rounded_down():
     draws = {tuple(draw_features(49, BoostingParams(), tree_no)) for tree_no in range(1, 21)}
     assert len(draws) == 20 and {len(set(draw)) for draw in draws} == {9}

@@ -9,11 +9,14 @@ import pytest
 from creditloom.models.calibration import fit_calibration
 from creditloom.models.logistic import train_logistic
 from creditloom.models.prediction import load_model, predict_class, save_model
+from creditloom.plans.features import applicant_features
+from creditloom.plans.scoring import score_with_saved_model
 from creditloom.queries.shared import training_set
-from creditloom.queries.stored_model import score_recalibration
+from creditloom.queries.stored_model import score_recalibration, stored_model
 from creditloom.queries.training import logistic_coefficients
+from creditloom.sources.split_files import read_split_files
 from tests import brute_force
-from tests.samples import TRAINING_FEATURES, frame, to_spark, training_rows
+from tests.samples import TRAINING_FEATURES, frame, read_lines, to_spark, training_rows
 
 
 @pytest.mark.parametrize("c", [1.0, 0.01])
@@ -49,7 +52,7 @@ def test_published_coefficients_have_the_least_objective(spark, data_root, dirty
     assert reached == pytest.approx(least)
 
 
-def test_calibration_matches_the_observed_rate_and_is_saved(spark, dirty_dir, tmp_path):
+def test_calibration_matches_the_observed_rate_and_is_saved(spark, dirty_dir, split_dir, tmp_path):
     scores = score_recalibration(spark, dirty_dir, str(tmp_path)).toPandas()
     scores["margin"] = np.log(scores.probability / (1 - scores.probability))
     labelled = scores.dropna(subset="label")
@@ -62,6 +65,12 @@ def test_calibration_matches_the_observed_rate_and_is_saved(spark, dirty_dir, tm
     np.testing.assert_allclose(scores.calibrated, expected)
     assert labelled.calibrated.mean() == pytest.approx(labelled.label.mean(), abs=1e-10)
 
+    score_with_saved_model(spark, str(tmp_path / "model"), str(split_dir), str(tmp_path), True)
+    written = [float(line.split(",")[1]) for line in read_lines(tmp_path / "result")[1:]]
+    new = applicant_features(read_split_files(spark, str(split_dir))).orderBy("userid").toPandas()
+    margins = brute_force.margins(stored_model(spark, dirty_dir).nodes, new)
+    np.testing.assert_allclose(written, brute_force.sigmoid(slope * margins + offset))
+
 
 @pytest.mark.parametrize(
     "scores",

@@ -136,6 +136,13 @@ def test_plain_trees_rank_their_training_users(spark, folder):
     assert brute_force.auc(scores.label, scores.probability) > 0.75
 
 
+def test_plain_trees_learn_round_by_round(spark, folder):
+    curve = training.plain_training_curve(spark, folder).toPandas().sort_values("round_no")
+    train, val = (curve[curve.dataset == name] for name in ("train", "val"))
+    assert train.round_no.tolist() == val.round_no.tolist() == list(range(1, 11))
+    assert train.auc.iloc[-1] > train.auc.iloc[0] and val.auc.iloc[-1] > 0.7
+
+
 def test_cross_validation(spark, folder, labelled):
     scores = training.cross_validated_scores(spark, folder).toPandas()
     assert sorted(scores.userid) == sorted(labelled.userid)

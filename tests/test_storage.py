@@ -15,17 +15,15 @@ from creditloom.sources.tables import load_tables, save_table
 from creditloom.storage import upserts
 from creditloom.storage.folders import exists, write_json
 from creditloom.storage.scratch import materialize, scratch_scope, shared_folder
-from creditloom.storage.upserts import UpsertTable, Version, append_once, read_appended
+from creditloom.storage.upserts import UpsertTable, Version, append_once
 from tests.comparison import rows
 from tests.samples import frame
 
 COUNTS = schema_of(userid=LONG, n=LONG)
 
 
-def counter(spark, folder, max_parts=16):
-    return UpsertTable(
-        spark, str(folder), COUNTS, lambda df: rollup_sum(df, "userid", ["n"]), max_parts
-    )
+def counter(spark, folder):
+    return UpsertTable(spark, str(folder), COUNTS, lambda df: rollup_sum(df, "userid", ["n"]), 2)
 
 
 def counts(spark, *pairs):
@@ -73,12 +71,12 @@ def test_a_cluster_has_to_name_its_shared_folder():
 
 def test_batches_count_once_through_replays_and_compaction(spark, tmp_path):
     assert rows(counter(spark, tmp_path).read()) == []
-    for batch_id in [3, 0, 3, 1, 0, 2]:
+    for batch_id in [3, 0, 3, 1, 0, 2, 7]:
         batch = counts(spark, (9, 1), (batch_id, 5))
-        counter(spark, tmp_path, max_parts=2).upsert(batch, [batch_id])
+        counter(spark, tmp_path).upsert(batch, [batch_id])
     table = counter(spark, tmp_path)
-    assert rows(table.read()) == [(0, 5), (1, 5), (2, 5), (3, 5), (9, 4)]
-    assert len(table.version().parts) == 2 and len(table.unused_parts()) == 3
+    assert rows(table.read()) == [(0, 5), (1, 5), (2, 5), (3, 5), (7, 5), (9, 5)]
+    assert len(table.version().parts) == 2 and len(table.unused_parts()) == 5
     with pytest.raises(ValueError, match="applied batches"):
         table.upsert(counts(spark), [3, 4])
 
@@ -108,10 +106,9 @@ def test_batch_ranges_hold_exactly_the_applied_ids(commits):
 
 def test_appending_a_batch_twice_adds_it_once(spark, tmp_path):
     path = str(tmp_path / "log")
-    assert rows(read_appended(spark, path, COUNTS)) == []
     for batch_id in [0, 1, 0]:
         append_once(counts(spark, (batch_id, 1)), path, batch_id)
-    assert rows(read_appended(spark, path, COUNTS)) == [(0, 1), (1, 1)]
+    assert rows(spark.read.parquet(path)) == [(0, 1, 0), (1, 1, 1)]
 
 
 def test_wide_store_takes_deliveries_in_any_order_and_repeatedly(spark, dirty_dir, tmp_path):

@@ -110,6 +110,10 @@ def test_files_in_pieces_keep_their_names(spark, tmp_path):
     tagged = read_tagged(spark, str(tmp_path / "pieces"))
     assert rows(tagged.groupBy("file_name").count()) == [(name, 3) for name in sorted(names)]
 
+    write_files(tmp_path / "pieces", {"loan_2.txt": "3,4"})
+    with pytest.raises(ValueError, match="both whole files and files in pieces"):
+        read_tagged(spark, str(tmp_path / "pieces"))
+
 
 def test_every_record_is_either_accepted_or_quarantined_with_its_reason(spark, tmp_path):
     text = " ".join([*ACCEPTED_BANK_RECORDS, *REJECTED_BANK_RECORDS])
