@@ -1,12 +1,12 @@
 """What a well-formed comma-separated record is.
 
-Every text reader uses these rules, so "malformed" means the same in a strict load and in a
-quarantine. Every comma separates fields and nothing is trimmed or unquoted. Spark's CSV reader is
-too forgiving for this: it takes ``12d`` or full-width digits for numbers and does not look at
-columns that a query prunes.
+Every comma separates fields, and nothing is trimmed or unquoted. Spark's CSV reader is too
+forgiving for this: it takes ``12d`` or full-width digits for numbers and does not look at columns
+that a query prunes.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -14,40 +14,55 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
-# How fields are spelled. Fields of any other type are judged by Spark's cast alone.
-INTEGER_PATTERN = "[+-]?+[0-9]++"
-AMOUNT_PATTERN = "[+-]?+[0-9]++(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN"
-OTHER_PATTERN = "[^,]++"
+# The parts of a number. A second + after a quantifier spares the matcher from backtracking.
+SIGN, DIGITS = "[+-]?+", "[0-9]++"
+EXPONENT = f"(?:[eE]{SIGN}{DIGITS})?+"
 
 # What separates the records of a mixed folder. Other white space does not.
 RECORD_SEPARATORS = " \t\r\n\f"
 
 
-def records_in(line: Column) -> Column:
-    """The records of a line, as an array; an empty line gives one empty string."""
-    # Nearly every line is a single record, which is found much faster without a pattern.
-    is_divided = reduce(or_, map(line.contains, RECORD_SEPARATORS))
-    runs = F.regexp_extract_all(line, F.lit(f"[^{RECORD_SEPARATORS}]++"), 0)
-    return F.when(is_divided, runs).otherwise(F.array(line))
-
-
 def is_floating(data_type: DataType) -> bool:
     """Whether values of this type can be NaN or infinite."""
     return isinstance(data_type, (DoubleType, FloatType))
 
 
-def field_pattern(data_type: DataType) -> str:
-    """The regular expression that a non-empty field of this type has to match."""
-    if isinstance(data_type, IntegralType):
-        return INTEGER_PATTERN
-    return AMOUNT_PATTERN if is_floating(data_type) else OTHER_PATTERN
+@dataclass(frozen=True)
+class RecordRules:
+    """How the fields of a record have to be spelled. Any field after the key may be empty."""
+
+    key_required: bool
+    amount_pattern: str
+
+    def field_pattern(self, data_type: DataType) -> str:
+        """The pattern of a non-empty field. Types other than numbers are left to Spark's cast."""
+        if isinstance(data_type, IntegralType):
+            return SIGN + DIGITS
+        return self.amount_pattern if is_floating(data_type) else "[^,]++"
 
+    def record_pattern(self, schema: StructType) -> str:
+        """One pattern that checks a record's field count and every field's spelling."""
+        key, *others = (f"(?:{self.field_pattern(field.dataType)})" for field in schema)
+        fields = [key if self.key_required else f"{key}?+", *(f"{other}?+" for other in others)]
+        return rf"\A{','.join(fields)}\z"
 
-def record_pattern(schema: StructType, key_required: bool) -> str:
-    """One regular expression that checks a record's field count and every field's spelling."""
-    key, *others = (f"(?:{field_pattern(field.dataType)})" for field in schema)
-    fields = [key if key_required else f"{key}?+", *(f"{other}?+" for other in others)]
-    return rf"\A{','.join(fields)}\z"
+
+# A mixed folder has a quarantine, so anything unusual is sent there.
+MIXED_FOLDER_RULES = RecordRules(True, f"{SIGN}{DIGITS}(?:[.]{DIGITS})?+{EXPONENT}|NaN")
+
+# In a table's own file one bad record fails the job, so what export tools commonly write is
+# accepted as well: rows without a key, and amounts such as .5, 5. and nan.
+TABLE_FILE_RULES = RecordRules(
+    False, f"{SIGN}(?:{DIGITS}[.]?+[0-9]*+|[.]{DIGITS}){EXPONENT}|(?i:nan)"
+)
+
+
+def records_in(line: Column) -> Column:
+    """The records of a mixed folder's line, as an array; an empty line gives one empty string."""
+    # Nearly every line is a single record, which is found much faster without a pattern.
+    is_divided = reduce(or_, map(line.contains, RECORD_SEPARATORS))
+    runs = F.regexp_extract_all(line, F.lit(f"[^{RECORD_SEPARATORS}]++"), 0)
+    return F.when(is_divided, runs).otherwise(F.array(line))
 
 
 def field_value_sql(text: str, data_type: DataType) -> str:
@@ -73,11 +88,13 @@ def layouts(schemas: Mapping[str, StructType]) -> Column:
     return F.expr(f"map({', '.join(entries)})")
 
 
-def first_invalid_field(fields: str, layout: str, schemas: Mapping[str, StructType]) -> Column:
+def first_invalid_field(
+    fields: str, layout: str, schemas: Mapping[str, StructType], rules: RecordRules
+) -> Column:
     """The place, from 1, of the first of ``fields`` that is invalid under ``layout``; else 0."""
     checks = []
     for data_type in dict.fromkeys(f.dataType for schema in schemas.values() for f in schema):
-        spelled = rf"text RLIKE r'\A(?:{field_pattern(data_type)})?\z'"
+        spelled = rf"text RLIKE r'\A(?:{rules.field_pattern(data_type)})?\z'"
         fits = field_fits_sql("text", field_value_sql("text", data_type), data_type)
         checks.append(f"WHEN '{data_type.simpleString()}' THEN {spelled} AND {fits}")
     valid = f"zip_with({fields}, {layout}, (text, field) -> CASE field.type {' '.join(checks)} END)"

@@ -28,6 +28,11 @@ def attach_labels(
     return features.join(known, key), features.join(known, key, "left_anti")
 
 
+def has_both_classes(df: DataFrame) -> bool:
+    """Whether the rows include both an overdue and a repaid loan."""
+    return bool(df.selectExpr("any(label = 0) AND any(label = 1)").first()[0])
+
+
 def with_label_status(df: DataFrame) -> DataFrame:
     """Add ``dataset``, which is ``labelled`` or ``unlabelled``."""
     return df.withColumn("dataset", F.expr("if(label IS NULL, 'unlabelled', 'labelled')"))

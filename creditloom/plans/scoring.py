@@ -9,6 +9,7 @@ A job publishes one folder, ``scoring``, either whole or not at all:
 ``evaluation``  train and validation AUC per boosting round, or the logistic model's class report
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
@@ -29,6 +30,7 @@ from creditloom.models.prediction import (
     with_scores,
 )
 from creditloom.models.trainers import MODEL_KINDS, ModelKind, train
+from creditloom.operators.labels import has_both_classes
 from creditloom.operators.rollups import rollup_greatest_row
 from creditloom.operators.score_reports import classification_report
 from creditloom.operators.splits import HOLDOUT_FRACTION, with_datasets
@@ -49,6 +51,8 @@ from creditloom.sources.text_records import Paths, read_table
 from creditloom.storage.folders import publish
 from creditloom.storage.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ScoringSettings:
@@ -73,6 +77,8 @@ PRODUCTION = ScoringSettings()
 
 def train_model(rows: DataFrame, features: FeatureSet, settings: ScoringSettings) -> Model:
     """Fit the kind of model that ``settings`` asks for to some labelled rows of ``features``."""
+    if not has_both_classes(rows):
+        log.warning("The training rows lack a class, so the model cannot rank. Do the keys match?")
     inputs = features.tree_inputs if settings.model == "trees" else features.filled_inputs
     return train(settings.model, rows, inputs, settings.boosting, settings.logistic_c)
 

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from creditloom.functions.records import first_invalid_field, layouts, records_in
+from creditloom.functions.records import (
+    MIXED_FOLDER_RULES,
+    first_invalid_field,
+    layouts,
+    records_in,
+)
 from creditloom.operators.frames import union_all
 from creditloom.schemas import APPLICANT_TABLES, FILE_SCHEMAS
 from creditloom.sources.tables import save_table
@@ -104,7 +109,7 @@ def check_records(
         parse_records(
             records.where(F.col("source") == source).withColumn("source", F.lit(source)),
             schema,
-            key_required=True,
+            MIXED_FOLDER_RULES,
             failure=failure if strict else None,
         )
         for source, schema in schemas.items()
@@ -130,7 +135,8 @@ def rejected_records(checked: DataFrame, schemas: Schemas = APPLICANT_SOURCES) -
     rejected = checked.where("NOT accepted").withColumns(
         {"fields": F.split("record_text", ","), "layout": layouts(schemas)[F.col("source")]}
     )
-    located = rejected.withColumn("place", first_invalid_field("fields", "layout", schemas))
+    place = first_invalid_field("fields", "layout", schemas, MIXED_FOLDER_RULES)
+    located = rejected.withColumn("place", place)
     reason = """
         CASE WHEN size(fields) != size(layout) THEN 'field_count'
              WHEN fields[0] = '' THEN 'empty_key'

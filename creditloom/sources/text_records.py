@@ -8,24 +8,25 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.columns import names_of, quoted
 from creditloom.functions.records import (
+    TABLE_FILE_RULES,
+    RecordRules,
     field_fits_sql,
     field_value_sql,
     is_floating,
-    record_pattern,
 )
 
 Paths = str | Sequence[str]
 
 
 def parse_records(
-    records: DataFrame, schema: StructType, key_required: bool, failure: Column | None = None
+    records: DataFrame, schema: StructType, rules: RecordRules, failure: Column | None = None
 ) -> DataFrame:
     """Add ``accepted`` and the schema's columns to rows that hold a ``record_text``.
 
     Empty and NaN fields become null. The columns of a record that is not accepted mean nothing.
     If a ``failure`` message is given, such a record fails the job with it.
     """
-    well_spelled = F.col("record_text").rlike(record_pattern(schema, key_required))
+    well_spelled = F.col("record_text").rlike(rules.record_pattern(schema))
     values, checks, columns = [], ["_fields IS NOT NULL"], []
     for place, field in enumerate(schema):
         text, value = f"_fields[{place}]", f"_value_{place}"
@@ -52,4 +53,4 @@ def read_table(spark: SparkSession, paths: Paths, schema: StructType) -> DataFra
     lines = spark.read.text(names_of(paths)).where("trim(value) != ''")
     records = lines.selectExpr("value AS record_text", "_metadata.file_path")
     failure = F.format_string("Malformed record in %s: %s", "file_path", "record_text")
-    return parse_records(records, schema, key_required=False, failure=failure).select(*schema.names)
+    return parse_records(records, schema, TABLE_FILE_RULES, failure).select(*schema.names)

@@ -54,9 +54,10 @@ REJECTED_BANK_RECORDS = {
 
 
 def test_strict_reader_types_fields_and_keeps_keyless_rows(spark, tmp_path):
-    text = "\r\n".join([*ACCEPTED_BANK_RECORDS, "", ",,,,"])
+    text = "\r\n".join([*ACCEPTED_BANK_RECORDS, "", ",,,nan,", ",,,-.5,", ",,,5.,"])
     folder = write_files(tmp_path, {"bank.txt": text})
-    expected = [*ACCEPTED_BANK_RECORDS.values(), (None,) * 5]
+    keyless = [(None, None, None, amount, None) for amount in (None, -0.5, 5.0)]
+    expected = [*ACCEPTED_BANK_RECORDS.values(), *keyless]
     assert set(rows(read_table(spark, str(folder), BANK_DETAIL))) == set(expected)
 
 
