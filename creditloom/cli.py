@@ -1,7 +1,7 @@
 """Build credit-risk features, train overdue models and score applicants with Spark."""
 
-import importlib
 import logging
+import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -81,8 +81,10 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, such as audits.source_coverage, on a folder of typed tables."""
-    module, _, name = args.name.rpartition(".")
-    run = getattr(importlib.import_module(f"creditloom.queries.{module}"), name)
+    try:
+        run = pkgutil.resolve_name(f"creditloom.queries.{args.name}")
+    except AttributeError:
+        raise SystemExit(f"there is no query {args.name!r}; name one as module.function") from None
     save_table(run(spark, args.input), args.output).show()
 
 

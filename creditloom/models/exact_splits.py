@@ -117,7 +117,8 @@ class SplitSearch:
 
     def _measure(self, starts: Starts, model: TreeEnsemble | None) -> pd.DataFrame:
         """One Spark job: the occupied cells of some features, given the values that start them."""
-        routes, scale = model.routes if model else None, self._scale
+        scale = self._scale
+        routes = model.routes if model else None
         model_inputs = [self._features.index(name) for name in model.features] if model else []
         sizes = [len(values) for values in starts.values()]
 
@@ -180,8 +181,8 @@ class _Rating:
     ) -> None:
         self._objective, self._scale = objective, scale
         units = np.array([1, scale, scale])
-        users, *derivatives = cells.loc[cells.feature_no == 0, _SUMS].sum().to_numpy() / units
-        self.total = Sums(int(users), *derivatives)
+        users, g, h = cells.loc[cells.feature_no == 0, _SUMS].sum().to_numpy() / units
+        self.total = Sums(int(users), g, h)
 
         self._cells = cells[cells.low.notna()].sort_values(["feature_no", "low"])
         feature_no = self._cells.feature_no.to_numpy()
@@ -189,7 +190,7 @@ class _Rating:
         missing = nulls.reindex(feature_no, fill_value=0).to_numpy()
         below = (self._cells.groupby("feature_no")[_SUMS].cumsum() - self._cells[_SUMS]).to_numpy()
         self._left = np.stack([below, below + missing], axis=1) / units
-        self._gains = objective.allowed_gain(self._left[..., 1], self._left[..., 2], *derivatives)
+        self._gains = objective.allowed_gain(self._left[..., 1], self._left[..., 2], g, h)
 
         self._rivals = feature_no if per_feature else np.zeros_like(feature_no)
         best = pd.Series(self._gains.max(axis=1)).groupby(self._rivals).transform("max").to_numpy()

@@ -1,8 +1,8 @@
 """L2 logistic regression on inputs in their own units, fitted by Newton's method.
 
 Time codes in the billions stand next to 0/1 flags, and several features are differences of
-others. First-order solvers need hundreds of passes over such data and still stop short. Newton's
-method needs about ten, each a Spark job that sums the loss, its gradient and its Hessian.
+others. That slows gradient methods down, but not Newton's method, which needs about ten passes.
+Each is a Spark job that sums the loss, its gradient and its Hessian.
 """
 
 from collections.abc import Sequence

@@ -68,6 +68,27 @@ def rollup_mean(df: DataFrame, keys: Key, cols: Sequence[str]) -> DataFrame:
     return rollup(df, keys, **each(cols, "avg({0})"))
 
 
+def rollup_counts(df: DataFrame, key: str, rows: str, /, **distinct: str) -> DataFrame:
+    """Each key's number of ``rows``, and the exact numbers of ``distinct`` codes in named columns.
+
+    Integer codes are first gathered into words of 64 bits, one bit per code. That shuffles a few
+    words per key where ``count(DISTINCT ...)`` would shuffle every code.
+    """
+    listed = ", ".join(map(quoted, distinct.values()))
+    codes = df.selectExpr(quoted(key), f"posexplode(array({listed})) AS (column_no, code)")
+    words = rollup(
+        codes.selectExpr("*", "shiftright(code, 6) AS word_no"),
+        [key, "column_no", "word_no"],
+        n="count(*)",
+        bits="bit_or(shiftleft(1L, int(code & 63)))",
+    )
+    counts = {
+        name: f"coalesce(sum(bit_count(bits)) FILTER (WHERE column_no = {number}), 0)"
+        for number, name in enumerate(distinct)
+    }
+    return rollup(words, key, **{rows: "sum(n) FILTER (WHERE column_no = 0)"}, **counts)
+
+
 def greatest_row_sql(cols: Sequence[str]) -> str:
     """SQL for the greatest whole row, comparing ``cols`` in turn with null lowest."""
     return f"max(struct({', '.join(map(quoted, cols))}))"

@@ -31,9 +31,8 @@ def with_position_split(df: DataFrame, key: str, n: int) -> DataFrame:
 
 def split_at(df: DataFrame, key: str, n: int) -> tuple[DataFrame, DataFrame]:
     """The first ``n`` rows in key order, and the rest."""
-    numbered = with_row_number(df, [key], "_row_no")
-    in_head = F.col("_row_no") <= n
-    return numbered.where(in_head).drop("_row_no"), numbered.where(~in_head).drop("_row_no")
+    marked, in_head = with_position_split(df, key, n), F.col("dataset") == "train"
+    return marked.where(in_head).select(*df.columns), marked.where(~in_head).select(*df.columns)
 
 
 def holdout_rule(

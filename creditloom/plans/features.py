@@ -24,6 +24,7 @@ from creditloom.operators.labels import with_labels
 from creditloom.operators.rollups import (
     pivot_bank,
     rollup,
+    rollup_counts,
     rollup_max,
     rollup_mean,
     rollup_sum,
@@ -123,18 +124,15 @@ def credit_profiles(tables: Tables) -> DataFrame:
 def activity_profile(tables: Tables) -> DataFrame:
     """Counts of each user's bills, banks and browsing actions, and the mean of each bill value."""
     bills, browsing = tables["bill_detail"], tables["browse_history"]
-    means = {f"mean_{name}": f"avg({name})" for name in BILL_AMOUNTS}
-    bill_counts = {"bills": "count(*)", "banks": "count(DISTINCT bank_id)"}
-    browse_counts = {
-        "browse_events": "count(*)",
-        "distinct_actions": "count(DISTINCT browse_data)",
-        "distinct_tags": "count(DISTINCT browse_tag)",
-    }
-    both = side_by_side(
-        [rollup(bills, KEY, **bill_counts, **means), rollup(browsing, KEY, **browse_counts)]
+    variety = {"distinct_actions": "browse_data", "distinct_tags": "browse_tag"}
+    profile = side_by_side(
+        [
+            rollup_counts(bills, KEY, "bills", banks="bank_id"),
+            rollup_counts(browsing, KEY, "browse_events", **variety),
+            rollup(bills, KEY, **{f"mean_{name}": f"avg({name})" for name in BILL_AMOUNTS}),
+        ]
     )
-    counts = [*bill_counts, *browse_counts]
-    return select_features(both.fillna(0, counts), keep=[*counts, *means])
+    return profile.fillna(0, ["bills", "banks", "browse_events", *variety])
 
 
 def applicant_features(tables: Tables, options: FeatureOptions = STANDARD) -> DataFrame:

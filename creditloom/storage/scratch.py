@@ -13,6 +13,10 @@ from creditloom.storage.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Scratch is mostly keys and measurements, for which dictionaries are wasted work. Small row groups
+# bound what a task has to hold when the rows themselves are large, as training blocks are.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 32 * 2**20}
+
 _SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
@@ -89,6 +93,5 @@ class CachedTable:
 
 
 def _write_and_read(df: DataFrame, empty_folder: str) -> DataFrame:
-    # Scratch is mostly keys and measurements, for which building dictionaries is wasted work.
-    df.write.option("parquet.enable.dictionary", False).mode("append").parquet(empty_folder)
+    df.write.options(**_WRITE_OPTIONS).mode("append").parquet(empty_folder)
     return df.sparkSession.read.schema(df.schema).parquet(empty_folder)

@@ -10,10 +10,9 @@ from creditloom.storage.scratch import scratch_scope
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that picks up new files at any depth, oldest first, and each of them once."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """A reader that picks up new files oldest first, and each of them once."""
     # By default Spark would skip a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

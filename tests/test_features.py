@@ -9,6 +9,7 @@ from creditloom.operators import encoding
 from creditloom.operators.encoding import assemble_features, one_hot, one_hot_rows
 from creditloom.operators.frames import fill_defaults, select_features, union_splits
 from creditloom.operators.labels import attach_labels, class_weights
+from creditloom.operators.rollups import rollup_counts
 from creditloom.plans.features import (
     POINT_IN_TIME,
     ZERO_FILLED,
@@ -99,6 +100,13 @@ def test_sums_pass_32_bits_nan_is_skipped_and_long_ids_stay_apart(spark):
     assert rows(features) == [(LONG_ID, 2**31, -2.0), (LONG_ID + 1, 0, None)]
 
 
+def test_distinct_codes_are_counted_across_word_boundaries(spark):
+    codes = [-(2**31), -65, -64, -1, 0, 63, 64, 127, 2**31 - 1]
+    actions = frame(spark, [(1, 5, code) for code in [*codes, *codes, None]], "browse_history")
+    counts = rollup_counts(actions, "userid", "n", actions="browse_data", tags="browse_tag")
+    assert rows(counts) == [(1, 19, 9, 0)]
+
+
 def test_rows_after_the_loan_do_not_change_point_in_time_features(spark):
     known = [(1, 100, 3, 1), (2, 50, 4, 1)]
     later = [(1, 101, 70, 7), (1, 0, 70, 7), (1, None, 70, 7)]
