@@ -171,6 +171,7 @@ def _add_training_options(parser: ArgumentParser) -> None:
     )
     boosting = parser.add_argument_group("boosting", "Single settings override the preset.")
     boosting.add_argument("--preset", choices=PRESETS, default="production", help="base settings")
+    boosting.add_argument("--journal", help="folder that saves each tree, to resume a stopped run")
     for setting in fields(BoostingParams):
         boosting.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type)
 
@@ -186,6 +187,7 @@ def _settings(args: Namespace) -> ScoringSettings:
         exact_holdout=not args.stable_holdout,
         curve_stride=args.curve_stride,
         single_file=args.single_file,
+        journal_dir=args.journal,
     )
 
 

@@ -7,42 +7,51 @@ grow level by level, and each level is one Spark job (see :mod:`creditloom.model
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from creditloom.models.histograms import MISSING_BIN, BinnedRows, BinnedTree, Margins
+from creditloom.models.histograms import BinnedRows, Margins
+from creditloom.models.journal import TrainingJournal
 from creditloom.models.objective import BoostingParams
-from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
+from creditloom.models.trees import NodeRow, TreeEnsemble, leaf_row, split_row
 
 log = logging.getLogger(__name__)
 
 
 def train_regularized_gbt(
-    df: DataFrame, features: Sequence[str], params: BoostingParams
+    df: DataFrame, features: Sequence[str], params: BoostingParams, journal_dir: str | None = None
 ) -> TreeEnsemble:
     """Train on the rows whose ``label`` is 0 or 1, for all rounds, without early stopping.
 
-    The trees depend only on the rows and the settings, not on row order or partitioning.
+    The trees depend only on the rows and the settings, not on row order or partitioning. With a
+    ``journal_dir`` each tree is saved as it is finished, and a stopped run continues from there.
     """
+    journal = TrainingJournal(journal_dir, df, features, params) if journal_dir else None
     with BinnedRows.build(df, features, params.max_bins) as rows:
-        return boost(rows, params)
+        return boost(rows, params, journal)
 
 
-def boost(rows: BinnedRows, params: BoostingParams) -> TreeEnsemble:
+def boost(
+    rows: BinnedRows, params: BoostingParams, journal: TrainingJournal | None = None
+) -> TreeEnsemble:
     """Like :func:`train_regularized_gbt`, on rows that are binned already."""
-    nodes = []
+    saved = journal.finished_trees() if journal else []
+    trees = [[NodeRow(*node) for node in tree] for tree in saved]
     with Margins(rows, params.positive_weight) as margins:
-        for tree_no in range(1, params.rounds + 1):
-            tree = _Tree(rows, margins, draw_features(len(rows.features), params, tree_no), params)
-            tree.grow()
-            margins.add(tree.binned())
-            nodes.extend(tree.node_rows(tree_no))
-            log.info("tree %d of %d has %d nodes", tree_no, params.rounds, len(tree.nodes))
-    return TreeEnsemble.from_rows(nodes)
+        for tree in trees:
+            margins.add(rows.bin_tree(tree))
+        for tree_no in range(len(trees) + 1, params.rounds + 1):
+            tree = _Tree(tree_no, rows, margins, params).grow()
+            trees.append(tree)
+            margins.add(rows.bin_tree(tree))
+            if journal:
+                journal.record(tree_no, tree)
+            log.info("tree %d of %d has %d nodes", tree_no, params.rounds, len(tree))
+    return TreeEnsemble.from_rows(node for tree in trees for node in tree)
 
 
 def draw_features(feature_count: int, params: BoostingParams, tree_no: int) -> np.ndarray:
@@ -52,68 +61,47 @@ def draw_features(feature_count: int, params: BoostingParams, tree_no: int) -> n
     return np.sort(random.choice(feature_count, size, replace=False))
 
 
-@dataclass(frozen=True)
-class _Split:
-    feature: int
-    first_right_bin: int
-    missing_left: bool
-    left_child: int
-
-
 @dataclass
 class _Node:
-    place: int
     number: int
     sums: np.ndarray
     histogram: np.ndarray | None = None
-    split: _Split | None = None
+    split: NodeRow | None = None
 
 
 class _Tree:
-    """One growing tree. Nodes are listed level by level; their sums are fixed-point integers."""
+    """One growing tree. The sums of its nodes are fixed-point integers."""
 
     def __init__(
-        self, rows: BinnedRows, margins: Margins, features: np.ndarray, params: BoostingParams
+        self, tree_no: int, rows: BinnedRows, margins: Margins, params: BoostingParams
     ) -> None:
-        self._rows, self._margins, self._features, self._params = rows, margins, features, params
-        self.nodes = [_Node(place=0, number=1, sums=np.zeros(2, np.int64))]
-
-    def grow(self) -> None:
-        root = self.nodes[0]
-        (root.histogram,) = self._margins.histograms(self.binned(), [root.place], self._features)
+        self._tree_no, self._rows, self._margins, self._params = tree_no, rows, margins, params
+        self._features = draw_features(len(rows.features), params, tree_no)
+        self._nodes = {1: _Node(1, np.zeros(2, np.int64))}
+
+    def grow(self) -> list[NodeRow]:
+        """Split level by level, as long as it pays, and return the finished tree."""
+        root = self._nodes[1]
+        (root.histogram,) = self._measure([root])
         root.sums = root.histogram[0].sum(axis=0)
         level = [root]
         for depth in range(1, self._params.max_depth + 1):
             parents = [node for node in level if self._try_split(node)]
             level = self._measure_children(parents) if depth < self._params.max_depth else []
+        return self._node_rows()
+
+    def _node_rows(self) -> list[NodeRow]:
+        def as_leaf(node: _Node) -> NodeRow:
+            value = self._params.leaf_value(*node.sums / self._margins.scale)
+            return leaf_row(self._tree_no, node.number, value)
+
+        return [node.split or as_leaf(node) for _, node in sorted(self._nodes.items())]
 
-    def binned(self) -> BinnedTree:
-        """The tree so far, in the form that tasks route rows through."""
-        bins = np.arange(self._rows.bin_count)
-        feature = np.zeros(len(self.nodes), np.intp)
-        successor = np.empty((len(self.nodes), len(bins)), np.intp)
-        for node in self.nodes:
-            successor[node.place] = node.place
-            if split := node.split:
-                goes_right = bins >= split.first_right_bin
-                goes_right[MISSING_BIN] = not split.missing_left
-                feature[node.place] = split.feature
-                successor[node.place] = split.left_child + goes_right
-        depth = self.nodes[-1].number.bit_length() - 1
-        return BinnedTree(depth, feature, successor, np.array([*map(self._value, self.nodes)]))
-
-    def node_rows(self, tree_no: int) -> Iterator[tuple]:
-        """The finished tree's nodes, with thresholds in the features' own units."""
-        for node in self.nodes:
-            if split := node.split:
-                name = self._rows.features[split.feature]
-                threshold = float(self._rows.edges[split.feature][split.first_right_bin - 1])
-                yield split_row(tree_no, node.number, name, threshold, split.missing_left)
-            else:
-                yield leaf_row(tree_no, node.number, self._value(node))
-
-    def _value(self, node: _Node) -> float:
-        return self._params.leaf_value(*node.sums / self._margins.scale)
+    def _measure(self, leaves: list[_Node]) -> np.ndarray:
+        """One Spark job: the histograms of some leaves of the tree so far."""
+        places = np.searchsorted(sorted(self._nodes), [leaf.number for leaf in leaves])
+        tree = self._rows.bin_tree(self._node_rows())
+        return self._margins.histograms(tree, places, self._features)
 
     def _try_split(self, node: _Node) -> bool:
         """Give the node its best split and two children, if the gain exceeds the penalty."""
@@ -127,11 +115,12 @@ class _Tree:
         if gains[best] <= self._params.split_penalty:
             return False
 
-        drawn, threshold, side = map(int, best)
-        place = len(self.nodes)
-        node.split = _Split(int(self._features[drawn]), threshold + 1, bool(side), place)
-        self.nodes.append(_Node(place, 2 * node.number, left[best].copy()))
-        self.nodes.append(_Node(place + 1, 2 * node.number + 1, node.sums - left[best]))
+        drawn, edge_no, side = best
+        feature = self._features[drawn]
+        name, threshold = self._rows.features[feature], float(self._rows.edges[feature][edge_no])
+        node.split = split_row(self._tree_no, node.number, name, threshold, bool(side))
+        for child, sums in enumerate([left[best].copy(), node.sums - left[best]], 2 * node.number):
+            self._nodes[child] = _Node(child, sums)
         return True
 
     def _measure_children(self, parents: list[_Node]) -> list[_Node]:
@@ -142,15 +131,14 @@ class _Tree:
         splittable = 2 * self._params.min_child_weight * self._margins.scale
         families = []
         for parent in parents:
-            children = self.nodes[parent.split.left_child : parent.split.left_child + 2]
+            children = self._nodes[2 * parent.number], self._nodes[2 * parent.number + 1]
             lighter, heavier = sorted(children, key=lambda child: child.sums[1])
             if heavier.sums[1] >= splittable:
                 families.append((parent, lighter, heavier))
         if not families:
             return []
 
-        places = [lighter.place for _, lighter, _ in families]
-        measured = self._margins.histograms(self.binned(), places, self._features)
+        measured = self._measure([lighter for _, lighter, _ in families])
         for (parent, lighter, heavier), histogram in zip(families, measured):
             lighter.histogram, heavier.histogram = histogram, parent.histogram - histogram
         return [child for _, *children in families for child in children]

@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType
 from creditloom.models.batches import as_matrix, reduce_batches
 from creditloom.models.binning import input_edges
 from creditloom.models.objective import derivatives, fixed_point_scale
+from creditloom.models.trees import NodeRow
 from creditloom.operators.encoding import assemble_features
 from creditloom.schemas import schema_of
 from creditloom.storage.scratch import CachedTable
@@ -31,6 +32,9 @@ BLOCK_ROWS = 2**14
 _WRITE_STEPS_PER_ROW = 150
 _WRITE_STEPS_PER_TASK = 20_000_000
 
+# The newer trees are sent to every task, so there are never more than this many.
+_MAX_NEWER_TREES = 50
+
 _BLOCK_SCHEMA = schema_of(bins=BinaryType(), labels=BinaryType(), margins=BinaryType())
 _EXACT_FLOAT_BITS = 53
 
@@ -106,6 +110,21 @@ class BinnedRows:
         """The number of bins of the most varied feature, the missing bin included."""
         return 1 + max(1, *map(len, self.edges))
 
+    def bin_tree(self, nodes: Sequence[NodeRow]) -> BinnedTree:
+        """Restate a tree over the bins. Its nodes are in ascending order and split at edges."""
+        places = {node.node_no: place for place, node in enumerate(nodes)}
+        feature = np.zeros(len(nodes), np.intp)
+        successor = np.repeat(np.arange(len(nodes))[:, None], self.bin_count, axis=1)
+        for place, node in enumerate(nodes):
+            if not node.is_leaf:
+                feature[place] = self.features.index(node.feature)
+                first_right_bin = self.edges[feature[place]].searchsorted(node.threshold, "right")
+                goes_right = np.arange(self.bin_count) >= first_right_bin
+                goes_right[MISSING_BIN] = not node.missing_left
+                successor[place] = places[2 * node.node_no] + goes_right
+        depth = nodes[-1].node_no.bit_length() - 1
+        return BinnedTree(depth, feature, successor, np.array([node.leaf_value for node in nodes]))
+
     def __enter__(self) -> Self:
         return self
 
@@ -131,8 +150,10 @@ class Margins:
     def add(self, tree: BinnedTree) -> None:
         """Add a finished tree's leaf values to the margins."""
         self._newer_trees.append(tree)
+        if len(self._newer_trees) >= _MAX_NEWER_TREES:
+            self._checkpoint()
 
-    def histograms(self, tree: BinnedTree, nodes: list[int], features: np.ndarray) -> np.ndarray:
+    def histograms(self, tree: BinnedTree, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Integer G and H, in units of ``1 / scale``, for some leaves of a growing tree.
 
         The axes are node, feature, bin and (G, H).
@@ -161,11 +182,13 @@ class Margins:
         return reduce_batches(self._blocks.rows, self._blocks.partitions, summarize, empty)
 
     def _checkpoint_if_due(self) -> None:
-        newer_trees = self._newer_trees
-        self._replayed_steps += sum(1 + tree.depth for tree in newer_trees)
+        self._replayed_steps += sum(1 + tree.depth for tree in self._newer_trees)
         surplus = (self._replayed_steps - _WRITE_STEPS_PER_ROW) * self._rows.row_count
-        if surplus <= _WRITE_STEPS_PER_TASK * self._blocks.partitions:
-            return
+        if surplus > _WRITE_STEPS_PER_TASK * self._blocks.partitions:
+            self._checkpoint()
+
+    def _checkpoint(self) -> None:
+        newer_trees = self._newer_trees
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (block.encode() for batch in batches for block in _decode(batch, newer_trees))

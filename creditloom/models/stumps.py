@@ -9,14 +9,12 @@ from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.functions.inputs import input_array
 from creditloom.models.exact_splits import Split, SplitSearch, Sums
+from creditloom.models.journal import TrainingJournal
 from creditloom.models.objective import Objective
 from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 from creditloom.operators.encoding import Levels
-from creditloom.storage.folders import exists, list_names, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -76,25 +74,13 @@ def train_stumps(
     A run that ends early, by failure or at ``stop_after`` stumps, is finished by calling this
     again. It is an error to continue with other settings, features, levels or training rows.
     """
-    spark = df.sparkSession
-    run = {
-        "settings": asdict(params),
-        "features": list(features),
-        "levels": {name: list(codes) for name, codes in levels.items()},
-        "training_rows": _fingerprint(df, features),
-    }
-    if not exists(spark, f"{folder}/run.json"):
-        write_json(spark, f"{folder}/run.json", run)
-    started = read_json(spark, f"{folder}/run.json")
-    if changed := [name for name in run if run[name] != started[name]]:
-        raise ValueError(f"cannot resume the run in {folder}: its {', '.join(changed)} differ")
-
-    saved = list_names(spark, f"{folder}/stumps")
-    stumps = [Stump(**read_json(spark, f"{folder}/stumps/{name}")) for name in saved]
+    known_levels = {name: list(codes) for name, codes in levels.items()}
+    journal = TrainingJournal(folder, df, features, params, levels=known_levels)
+    stumps = [Stump(**saved) for saved in journal.finished_trees()]
     last = params.rounds if stop_after is None else min(stop_after, params.rounds)
     for stump in boost_stumps(df, features, replace(params, rounds=last), stumps):
         stumps.append(stump)
-        write_json(spark, f"{folder}/stumps/{len(stumps):06d}.json", asdict(stump))
+        journal.record(len(stumps), asdict(stump))
     return stumps
 
 
@@ -109,8 +95,3 @@ def as_ensemble(stumps: Sequence[Stump]) -> TreeEnsemble:
             nodes.append(leaf_row(tree_no, 2, stump.left_value))
             nodes.append(leaf_row(tree_no, 3, stump.right_value))
     return TreeEnsemble.from_rows(nodes)
-
-
-def _fingerprint(df: DataFrame, features: Sequence[str]) -> list[int | None]:
-    row_hash = F.hash("label", input_array(features, df.columns, missing="keep"))
-    return list(df.where("label IN (0, 1)").agg(F.count("*"), F.sum(row_hash)).first())

@@ -19,16 +19,28 @@ from creditloom.schemas import DOUBLE, LONG, TREE_NODES, schema_of
 MAX_NODES = 2**22
 
 
-def leaf_row(tree_no: int, node_no: int, value: float) -> tuple:
-    """A leaf, as a row with the columns of ``TREE_NODES``."""
-    return tree_no, node_no, True, "", 0.0, False, value
+class NodeRow(NamedTuple):
+    """One node, with the columns of ``TREE_NODES``."""
+
+    tree_no: int
+    node_no: int
+    is_leaf: bool
+    feature: str
+    threshold: float
+    missing_left: bool
+    leaf_value: float
+
+
+def leaf_row(tree_no: int, node_no: int, value: float) -> NodeRow:
+    """A leaf that adds ``value`` to the margin."""
+    return NodeRow(tree_no, node_no, True, "", 0.0, False, value)
 
 
 def split_row(
     tree_no: int, node_no: int, feature: str, threshold: float, missing_left: bool
-) -> tuple:
-    """An inner node, as a row with the columns of ``TREE_NODES``."""
-    return tree_no, node_no, False, feature, threshold, missing_left, 0.0
+) -> NodeRow:
+    """An inner node."""
+    return NodeRow(tree_no, node_no, False, feature, threshold, missing_left, 0.0)
 
 
 class Routes(NamedTuple):
@@ -90,8 +102,8 @@ class TreeEnsemble:
         self.routes = _lay_out(self.nodes, self.features)
 
     @classmethod
-    def from_rows(cls, rows: Iterable[tuple]) -> Self:
-        """Build the ensemble from the results of :func:`leaf_row` and :func:`split_row`."""
+    def from_rows(cls, rows: Iterable[NodeRow]) -> Self:
+        """Build the ensemble from its nodes, in any order."""
         return cls(pd.DataFrame(rows, columns=TREE_NODES.names))
 
     @classmethod

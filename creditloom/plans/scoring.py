@@ -66,6 +66,7 @@ class ScoringSettings:
     exact_holdout: bool = True
     curve_stride: int = 1
     single_file: bool = False
+    journal_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.model not in MODEL_KINDS:
@@ -80,7 +81,9 @@ def train_model(rows: DataFrame, features: FeatureSet, settings: ScoringSettings
     if not has_both_classes(rows):
         log.warning("The training rows lack a class, so the model cannot rank. Do the keys match?")
     inputs = features.tree_inputs if settings.model == "trees" else features.filled_inputs
-    return train(settings.model, rows, inputs, settings.boosting, settings.logistic_c)
+    return train(
+        settings.model, rows, inputs, settings.boosting, settings.logistic_c, settings.journal_dir
+    )
 
 
 def save_trained(model: Model, features: FeatureSet, settings: ScoringSettings, path: str) -> None:

@@ -84,11 +84,11 @@ class DailyBrowsing(StreamJob):
             return
         newest = self._advance(dict(stored.notes or []), batch)
         # The broadcast side has one row per delivery.
-        judged = batch.join(F.broadcast(self._deadlines(batch.sparkSession, newest)), "delivery")
-        judged = judged.withColumn("late", F.expr("tm_encode_2 < deadline"))
+        marked = batch.join(F.broadcast(self._deadlines(batch.sparkSession, newest)), "delivery")
+        marked = marked.withColumn("late", F.expr("tm_encode_2 < deadline"))
 
-        append_once(judged.where("late").select(*batch.columns), f"{self.folder}/late", batch_id)
-        contributions = judged.selectExpr(
+        append_once(marked.where("late").select(*batch.columns), f"{self.folder}/late", batch_id)
+        contributions = marked.selectExpr(
             f"tm_encode_2 DIV {SECONDS_PER_DAY} AS day_no",
             "int(NOT late) AS browse_events",
             *(f"if(late, 0, {name}) AS {name}" for name in BROWSE_VALUES),

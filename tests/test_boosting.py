@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models import batches, exact_splits, histograms, stumps
+from creditloom.models import batches, boosting, exact_splits, histograms, stumps
 from creditloom.models.boosting import draw_features, train_regularized_gbt
 from creditloom.models.curves import learning_curve
 from creditloom.models.exact_splits import SplitSearch
@@ -103,6 +103,24 @@ def test_training_survives_the_loss_of_every_cached_block(spark, sample, model,
     assert again.nodes.equals(model.nodes[model.nodes.tree_no <= 3])
 
 
+def test_a_stopped_run_continues_from_its_journal(spark, sample, model, tmp_path, monkeypatch):
+    grown = []
+
+    def stop_at_the_eighth_tree_once(feature_count, params, tree_no):
+        grown.append(tree_no)
+        if len(grown) == 8:
+            raise RuntimeError("stopped")
+        return draw_features(feature_count, params, tree_no)
+
+    monkeypatch.setattr(boosting, "draw_features", stop_at_the_eighth_tree_once)
+    monkeypatch.setattr(histograms, "_MAX_NEWER_TREES", 5)
+    run = (to_spark(spark, sample), TRAINING_FEATURES, SMALL, str(tmp_path))
+    with pytest.raises(RuntimeError, match="stopped"):
+        train_regularized_gbt(*run)
+    assert train_regularized_gbt(*run).nodes.equals(model.nodes)
+    assert grown == [*range(1, 9), *range(8, 13)]
+
+
 def test_each_tree_draws_a_fifth_of_the_features_rounded_down():
     draws = {tuple(draw_features(49, BoostingParams(), tree_no)) for tree_no in range(1, 21)}
     assert len(draws) == 20 and {len(set(draw)) for draw in draws} == {9}

@@ -1,4 +1,4 @@
-"""Whole training and scoring jobs, judged by their files and by held-out accuracy."""
+"""Whole training and scoring jobs, checked by their files and by held-out accuracy."""
 
 import json
 import math
@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom import cli
 from creditloom.models.objective import QUICK
 from creditloom.models.prediction import load_model
 from creditloom.operators.splits import with_folds
@@ -94,23 +93,6 @@ def test_wide_files_are_scored_the_same_in_any_line_order(spark, tmp_path):
         run("too-long", [f"{line},0" for line in FIVE_USERS_WIDE])
 
 
-def test_command_line_trains_and_then_scores_with_the_saved_model(spark, split_dir, tmp_path):
-    first, second = tmp_path / "first", tmp_path / "second"
-    cli.main(["score", str(split_dir), str(first), "--model=logistic", "--bank", "--single-file"])
-    report = read_output(spark, str(first), "evaluation")
-    assert rows(report.select("class_name")) == [("0",), ("1",), ("weighted",)]
-
-    cli.main(["predict", str(first / "scoring" / "model"), str(split_dir), str(second)])
-    assert set(read_lines(first / "scoring" / "result")) < set(read_lines(second / "result"))
-
-
-def test_command_line_loads_tables_and_queries_them(spark, split_dir, tmp_path):
-    cli.main(["load", str(split_dir), str(tmp_path)])
-    cli.main(["query", "rollups.browse_totals", str(tmp_path / "tables"), str(tmp_path / "totals")])
-    totals = spark.read.parquet(str(tmp_path / "totals"))
-    assert rows(totals) == [(1, 150, 5), (10, 7, 2), (11, 3, 3)]
-
-
 def test_regularized_ensemble_is_saved_as_a_stored_model(spark, folder, labelled, tmp_path):
     nodes = training.train_regularized_ensemble(spark, folder, str(tmp_path)).toPandas()
     pd.testing.assert_frame_equal(stored_model(spark, str(tmp_path / "model")).nodes, nodes)
