@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,13 @@ from creditloom import queries
 from creditloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_matches_sql
 
+# Under these settings tiny tables get the plans of large ones: many ranges, shuffles and salts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_ROWS_SETTING: "50",
+}
+
 
 def queries_with_sql():
     for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
@@ -16,22 +24,29 @@ def queries_with_sql():
         for name, query in vars(module).items():
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=name)
+                yield query, sql
+
+
+SQL_OF = dict(queries_with_sql())
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+@pytest.fixture(scope="module", params=["generated", "dirty"])
+def comparisons(request, spark, data_root, dirty_dir):
+    """All comparisons on one set of tables, run side by side since each leaves most cores idle."""
+    session, folder = spark.newSession(), str(data_root / "sf0.001")
+    if request.param == "dirty":
+        folder = dirty_dir
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
 
+    def compare(query) -> None:
+        assert_matches_sql(query(session, folder), SQL_OF[query], folder)
 
-@each_query
-def test_on_generated_tables(spark, data_root, query, sql):
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in SQL_OF}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_dirty_tables_with_the_plans_of_large_ones(
-    spark, dirty_dir, configure, many_partitions, query, sql
-):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(HOT_KEY_ROWS_SETTING, 50)
-    assert_matches_sql(query(spark, dirty_dir), sql, dirty_dir)
+@pytest.mark.parametrize("query", SQL_OF)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
