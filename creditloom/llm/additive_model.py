@@ -14,13 +14,12 @@ from creditloom.llm.arrays import sigmoid
 
 @dataclass(frozen=True)
 class AdditiveParams:
-    """How the tables are learned. A pair's table has one cell per ``pair_stride`` bins each way."""
+    """How the tables are learned: the bins of a feature, the cycles over all tables, the trees."""
 
     bins: int = 64
     cycles: int = 60
     pairs: int = 6
     pair_cycles: int = 30
-    pair_stride: int = 2
     depth: int = 2
     learning_rate: float = 0.15
     l2: float = 1.0
@@ -30,12 +29,11 @@ class Term(NamedTuple):
     """A look-up table of log-odds over the bins of one feature or of two."""
 
     features: tuple[int, ...]
-    stride: int
     table: np.ndarray
 
     def cells(self, bins: np.ndarray) -> np.ndarray:
         """The flat cell of each row, given the bins of all features by row."""
-        return np.ravel_multi_index(bins[list(self.features)] // self.stride, self.table.shape)
+        return np.ravel_multi_index(bins[list(self.features)], self.table.shape)
 
 
 @dataclass(frozen=True)
@@ -68,15 +66,15 @@ def fit_additive_model(
         return AdditiveModel(edges, intercept, [])
     bins, margins = _bin(features, edges), np.full(len(labels), intercept)
 
-    def blank(chosen: tuple[int, ...], stride: int) -> Term:
-        return Term(chosen, stride, np.zeros([len(edges[f]) // stride + 1 for f in chosen]))
+    def blank(*chosen: int) -> Term:
+        return Term(chosen, np.zeros([len(edges[feature]) + 1 for feature in chosen]))
 
-    singles = [blank((feature,), 1) for feature in range(len(features))]
+    singles = [blank(feature) for feature in range(len(features))]
     _boost(singles, bins, labels, margins, params.cycles, params)
 
     slopes = _slopes(labels, margins)
-    pairs = [blank(pair, params.pair_stride) for pair in combinations(range(len(features)), 2)]
-    pairs.sort(key=lambda pair: -_quadrant_gain(_sums(pair, pair.cells(bins), slopes), params.l2))
+    pairs = [blank(*pair) for pair in combinations(range(len(features)), 2)]
+    pairs.sort(key=lambda pair: -_crosses(_sums(pair, pair.cells(bins), slopes), params.l2).max())
     pairs = pairs[: params.pairs]
     _boost(pairs, bins, labels, margins, params.pair_cycles, params)
     return AdditiveModel(edges, intercept, singles + pairs)
@@ -101,13 +99,16 @@ def _boost(
 
 
 def _tree(sums: np.ndarray, depth: int, l2: float) -> np.ndarray:
-    """The Newton step of the best greedy tree over a grid of cells, for every cell."""
+    """The Newton step of a greedy tree over a grid of cells, for every cell."""
     axes = range(1, sums.ndim)
     total = sums.sum(axis=tuple(axes))
     best_gain, best_cut = _gain(total, l2), None
     for axis in axes if depth else ():
         left = sums.sum(axis=tuple(other for other in axes if other != axis)).cumsum(axis=1)[:, :-1]
         gains = _gain(left, l2) + _gain(total[:, None] - left, l2)
+        if len(axes) == 2 and depth > 1:
+            # A pure interaction shows in neither feature alone, so the first cut looks ahead.
+            gains = _crosses(sums, l2).max(axis=2 - axis)[:-1]
         if gains.max(initial=0) > best_gain:
             best_gain, best_cut = gains.max(), (axis, int(gains.argmax()) + 1)
     if best_cut is None:
@@ -117,12 +118,12 @@ def _tree(sums: np.ndarray, depth: int, l2: float) -> np.ndarray:
     return np.concatenate(halves, axis - 1)
 
 
-def _quadrant_gain(sums: np.ndarray, l2: float) -> float:
-    """How much the best cross of one cut on each feature would lower the loss."""
+def _crosses(sums: np.ndarray, l2: float) -> np.ndarray:
+    """For each cell, how much a cut after it on both features would lower the loss."""
     corner = sums.cumsum(axis=1).cumsum(axis=2)
     upper, left, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
     quadrants = corner, upper - corner, left - corner, total - upper - left + corner
-    return float(sum(_gain(quadrant, l2) for quadrant in quadrants).max())
+    return sum(_gain(quadrant, l2) for quadrant in quadrants)
 
 
 def _gain(sums: np.ndarray, l2: float) -> np.ndarray:

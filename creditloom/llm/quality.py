@@ -34,7 +34,6 @@ class QualityModel:
         terms = [
             {
                 "features": [FEATURE_NAMES[feature] for feature in term.features],
-                "stride": term.stride,
                 "log_odds": term.table.tolist(),
             }
             for term in self.tables.terms
@@ -47,11 +46,7 @@ class QualityModel:
         """Read what :meth:`save` wrote."""
         saved = read_json(spark, path)
         terms = [
-            Term(
-                tuple(map(FEATURE_NAMES.index, term["features"])),
-                term["stride"],
-                np.array(term["log_odds"]),
-            )
+            Term(tuple(map(FEATURE_NAMES.index, term["features"])), np.array(term["log_odds"]))
             for term in saved["terms"]
         ]
         edges = [np.array(saved["edges"][name]) for name in FEATURE_NAMES]
