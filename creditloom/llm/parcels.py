@@ -7,19 +7,25 @@ takes about a third of the space of plain rows.
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from creditloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts
 
 
 def parcel_schema(*fields: str) -> str:
     """The Spark schema of parcels with these fields."""
-    return ", ".join(["bucket long", "records long", *(f"{name} binary" for name in fields)])
+    return ", ".join(["bucket int", "records long", *(f"{name} binary" for name in fields)])
+
+
+def by_bucket(parcels: DataFrame, buckets: int) -> GroupedData:
+    """Shuffle each bucket to a task of its own, whatever number of partitions the session sets."""
+    return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
 
 
 def pack(buckets: np.ndarray, **fields: np.ndarray | None) -> pa.RecordBatch:
     """One parcel per bucket. A field holds hashes (uint64) or integers, or is absent (None)."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int64)
+    buckets = buckets[order].astype(np.int32)
     starts = run_starts(buckets)
     bounds = np.append(starts, len(buckets))
     columns = {"bucket": buckets[starts], "records": np.diff(bounds)}

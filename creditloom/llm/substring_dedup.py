@@ -18,7 +18,7 @@ from creditloom.llm.corpus import (
     settle,
     whole_text,
 )
-from creditloom.llm.parcels import pack, parcel_schema, unpack_hashes, unpack_integers
+from creditloom.llm.parcels import by_bucket, pack, parcel_schema, unpack_hashes, unpack_integers
 from creditloom.llm.windows import hash_windows
 
 WINDOW_WORDS = 20
@@ -80,11 +80,11 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     windows = texts.mapInArrow(
         partial(_send_windows, window, buckets), parcel_schema("hashes", "doc_ids", "starts")
     )
-    repeats = windows.groupBy("bucket").applyInArrow(
+    repeats = by_bucket(windows, buckets).applyInArrow(
         find_repeats, parcel_schema("doc_ids", "starts")
     )
     return settle(
-        repeats.groupBy("bucket").applyInArrow(merge, f"doc_id long, removed {_INTERVALS}")
+        by_bucket(repeats, buckets).applyInArrow(merge, f"doc_id long, removed {_INTERVALS}")
     )
 
 
