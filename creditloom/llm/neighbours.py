@@ -3,6 +3,7 @@
 Amato and Savino, "Approximate Similarity Search in Metric Spaces using Inverted Files", 2008.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +20,10 @@ FIT_ROWS = 4096
 
 # One task searches a shard of about this many vectors for a block of this many queries.
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 8192
 
-# The first round of reranking takes this many candidates per neighbour wanted.
-FIRST_ROUND = 8
+# The first round of reranking takes this many candidates per neighbour wanted, and some more.
+FIRST_ROUND, FIRST_ROUND_EXTRA = 8, 256
 
 _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 
@@ -66,14 +67,18 @@ def build_index(
     usable = settle(usable_vectors(vectors))
     sample = bounded_sample(usable, "vec_id", fit_rows).toArrow().sort_by("vec_id")
     chosen = _draw_pivots(_matrix(sample["embedding"]), pivots)
-    shards = max(1, -(-usable.count() // shard_rows))
+    shards = max(1, math.ceil(usable.count() / shard_rows))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     rows = usable.withColumns({"signature": _signature(chosen, signature_pivots), "shard": shard})
     return PermutationIndex(chosen, signature_pivots, shards, settle(rows))
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int,
+    block_queries: int = BLOCK_QUERIES,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each usable query, the ``k`` best rows found.
 
@@ -84,11 +89,13 @@ def search(
     per pivot, and the files of a query's own pivots give its footrule distance to every row. Rows
     are reranked in that order, in rounds that double in size until one no longer improves the
     result. So there is no fixed number of candidates: a hard query reads on, up to the whole shard.
+    An ``exhaustive`` search always does, and is exact.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries = usable_vectors(queries)
-    blocks = max(1, -(-queries.count() // block_queries))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(queries.count() / block_queries, cores / index.shards))
     visitors = queries.select(
         F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1))).alias("shard"),
         F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(blocks)).cast("int").alias("block"),
@@ -99,7 +106,8 @@ def search(
     pivots, length = index.pivots, index.signature_pivots
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, pivots, length, k)
+        first_round = len(shard) if exhaustive else FIRST_ROUND * k + FIRST_ROUND_EXTRA
+        return _search_shard(block, shard, pivots, length, k, first_round)
 
     cells = visitors.groupBy("shard", "block").cogroup(hosts.groupBy("shard", "block"))
     found = cells.applyInArrow(search_shard, _FOUND).select(
@@ -108,8 +116,9 @@ def search(
     return _best(found, k)
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the pairs ``query_id, vec_id`` of ``exact`` that were found; 1 if it is empty."""
+def measure_recall(index: PermutationIndex, queries: DataFrame, k: int) -> float:
+    """The share of the true ``k`` nearest that :func:`search` finds; 1 if there are none."""
+    found, exact = search(index, queries, k), search(index, queries, k, exhaustive=True)
     pair = ["query_id", "vec_id"]
     marked = exact.select(pair).join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
     share = marked.select(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
@@ -174,7 +183,7 @@ class _InvertedFiles:
 
 
 def _search_shard(
-    block: pa.Table, shard: pa.Table, pivots: np.ndarray, length: int, k: int
+    block: pa.Table, shard: pa.Table, pivots: np.ndarray, length: int, k: int, first_round: int
 ) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
@@ -189,8 +198,9 @@ def _search_shard(
     ):
         # Signatures know directions only. The root of their agreement is close to the cosine.
         promise = norms * np.sqrt(1 - files.footrule(signature))
-        order = np.argsort(-promise)
-        rows, scores = _rerank(order[ids[order] != query_id], vectors[:, :width], query[:width], k)
+        order = np.argsort(-promise, kind="stable")
+        order = order[ids[order] != query_id]
+        rows, scores = _rerank(order, vectors[:, :width], query[:width], k, first_round)
         found_ids.append(ids[rows])
         found_scores.append(scores)
     offsets = np.cumsum([len(found) for found in found_ids])
@@ -199,11 +209,11 @@ def _search_shard(
 
 
 def _rerank(
-    order: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int
+    order: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, first_round: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` rows and their scores, after the first round that adds none to them."""
     best, scores = order[:0], np.empty(0)
-    start, end = 0, FIRST_ROUND * k
+    start, end = 0, first_round
     while start < len(order):
         fresh, earlier = order[start:end], len(best)
         # A plain sum gives equal vectors equal scores, which a matrix product does not promise.

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from creditloom.llm import neighbours
-from creditloom.llm.neighbours import build_index, recall, search
+from creditloom.llm.neighbours import build_index, measure_recall, search
 from tests.comparison import rows
 from tests.samples import frame
 
@@ -38,10 +38,12 @@ def test_recall_and_exact_scores(spark, shape):
 
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
     index = build_index(vectors, fit_rows=500, shard_rows=4_000)
-    found = search(index, vectors.where("vec_id % 100 = 0"), 10, block_queries=25)
+    queries = vectors.where("vec_id % 100 = 0")
+    found = search(index, queries, 10, block_queries=25)
     assert index.rows.count() == 6_000 and index.shards == 2
-    assert recall(found, frame(spark, best, "query_id LONG, vec_id LONG")) >= 0.9
     table = found.toPandas().sort_values(["query_id", "rank"])
+    recall = len(set(best) & set(zip(table.query_id, table.vec_id))) / len(best)
+    assert recall >= 0.9 and measure_recall(index, queries, 10) == pytest.approx(recall)
     assert table["rank"].tolist() == list(range(1, 11)) * 60
     assert table.groupby("query_id").score.is_monotonic_decreasing.all()
     np.testing.assert_allclose(table.score, products[table.query_id // 100, table.vec_id], 1e-12)
