@@ -118,7 +118,7 @@ def _choose_terms(candidates: pd.DataFrame, named: pa.Table, n_clean: int) -> di
         return toxic, toxic * np.log(rate / base) + clean * np.log((1 - rate) / (1 - base))
 
     # Chance gives about this much evidence to the luckiest of the words that the examples hold.
-    luck = math.log(100 * (n_clean + len(shares)))
+    luck = math.log(10 * (n_clean + len(shares)))
     spellings = candidates["term"].str.removesuffix(STEM_MARK).to_numpy().astype(str)
     strengths = {}
     while True:
