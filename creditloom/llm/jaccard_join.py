@@ -1,5 +1,7 @@
 """An exact Jaccard self-join of word-shingle sets by prefix trees."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ SIMILARITY_PERCENT = 80
 BLOCK_WEIGHT = 2**19
 SET_WEIGHT = 512
 
+_TILE = ("group", "tile_row", "tile_column")
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -42,16 +46,9 @@ def near_duplicates(
     A null or empty text has an empty set and no link. Of rows that share an id, the one with the
     greatest text is the document. Rows without id take no part.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("words must be positive and percent between 1 and 100")
-    texts = one_row_per_id(identified_texts(docs))
     result_folder = scratch_folder(docs.sparkSession)
     with scratch_scope():
-        sizes = measure_sets(texts, words)
-        all_sets = ordered_sets(texts, sizes, words, percent)
-        sets, copies = _merge_equal_sets(all_sets)
-        members = settle(_group_members(sets, percent))
-        dealt = settle(_deal(members, block_weight))
+        sizes, sets, copies, dealt = _prepare(docs, words, percent, block_weight)
         stars = connected_components(_join_tiles(_within_blocks(dealt), sets, percent))
         heavy = dealt.where(F.col("blocks") > 1)
         if not heavy.isEmpty():
@@ -68,6 +65,35 @@ def near_duplicates(
         return settle(result, result_folder)
 
 
+def link_counts(
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    block_weight: int = BLOCK_WEIGHT,
+) -> DataFrame:
+    """``doc_id, n_links``: how many documents each is linked with, as in :func:`near_duplicates`.
+
+    Links are counted in the tasks and never listed. Every link has to be found for that, so all
+    blocks of a heavy group meet, and a mass of near copies costs more than its components do.
+    """
+    result_folder = scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        sizes, sets, copies, dealt = _prepare(docs, words, percent, block_weight)
+        members = dealt.withColumn("component", F.col("doc_id"))
+        groups = dealt.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
+        tiles = _meetings(members, "blocks", members).join(groups, "doc_id").join(sets, "doc_id")
+
+        def count(tile: pa.Table) -> pa.Table:
+            return _count_links(tile, percent)
+
+        found = tiles.groupBy(*_TILE).applyInArrow(count, "doc_id long, n long")
+        twins = sets.select("doc_id", F.col("documents") - 1)
+        totals = settle(found.union(twins).groupBy("doc_id").agg(F.sum("n").alias("n_links")))
+        of_copies = copies.join(totals.withColumnRenamed("doc_id", "original"), "original")
+        counted = totals.union(of_copies.drop("original"))
+        return settle(sizes.select("doc_id").join(counted, "doc_id", "left").fillna(0), result_folder)
+
+
 def drop_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -78,11 +104,24 @@ def drop_near_duplicates(
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+def _prepare(
+    docs: DataFrame, words: int, percent: int, block_weight: int
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The sizes of all sets, the distinct ones that can be linked, their copies and their groups."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("words must be positive and percent between 1 and 100")
+    texts = one_row_per_id(identified_texts(docs))
+    sizes = measure_sets(texts, words)
+    sets, copies = _merge_equal_sets(ordered_sets(texts, sizes, words, percent))
+    return sizes, sets, copies, settle(_deal(settle(_group_members(sets, percent)), block_weight))
+
+
 def _merge_equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct sets under their first ids, and ``doc_id, original`` for the other ids."""
     distinct = settle(
         sets.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("documents"),
             F.any_value("n_shingles").alias("n_shingles"),
             F.any_value("elements").alias("elements"),
         )
@@ -151,18 +190,22 @@ def _across_blocks(heavy: DataFrame, stars: DataFrame, block_weight: int) -> Dat
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer_blocks"),
     )
     members = members.join(cores.where(F.col("outer_blocks") > 0), "group")
+    return _meetings(members.where(F.col("component") != F.col("core")), "outer_blocks", members)
 
-    def side(rows: DataFrame, row: Column, column: Column, stored: bool) -> DataFrame:
+
+def _meetings(stored: DataFrame, stored_blocks: str, probing: DataFrame) -> DataFrame:
+    """A tile for each block of a group's ``stored`` members and each block of the ``probing``."""
+
+    def side(rows: DataFrame, row: Column, column: Column, is_stored: bool) -> DataFrame:
         places = row.alias("tile_row"), column.alias("tile_column")
-        roles = F.lit(stored).alias("stored"), F.lit(not stored).alias("probing")
+        roles = F.lit(is_stored).alias("stored"), F.lit(not is_stored).alias("probing")
         return rows.select("group", *places, "doc_id", "component", *roles)
 
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    outsiders = members.where(F.col("component") != F.col("core"))
-    stored = side(outsiders, _block("outer_blocks", F.lit(0)), every("blocks"), True)
-    return stored.union(side(members, every("outer_blocks"), _block("blocks", F.lit(0)), False))
+    tries = side(stored, _block(stored_blocks, F.lit(0)), every("blocks"), True)
+    return tries.union(side(probing, every(stored_blocks), _block("blocks", F.lit(0)), False))
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,23 +214,41 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def join(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    by_tile = tiles.join(sets, "doc_id").groupBy("group", "tile_row", "tile_column")
+    by_tile = tiles.join(sets, "doc_id").groupBy(*_TILE)
     return by_tile.applyInArrow(join, "doc_id long, parent long")
 
 
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
+def _links(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Stored rows of a tile, each with probing rows that are linked with it or are the same set."""
     sets = [
         OrderedSet(size, elements.values.to_numpy())
         for size, elements in zip(tile["n_shingles"].to_pylist(), tile["elements"])
     ]
     stored, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("stored", "probing"))
-    components, component_of = np.unique(tile["component"].to_numpy(), return_inverse=True)
-    parents = components.copy()
-    if len(stored) and len(components) > 1:
+    if len(stored):
         trie = SetTrie([sets[row] for row in stored])
         for index, found in trie.matches([sets[row] for row in probing], percent):
-            met = parents[component_of[np.append(probing[found], stored[index])]]
-            if met.min() < met.max():
-                parents[np.isin(parents, met)] = met.min()
+            yield stored[index], probing[found]
+
+
+def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
+    components, component_of = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    parents = components.copy()
+    for row, partners in _links(tile, percent):
+        met = parents[component_of[np.append(partners, row)]]
+        if met.min() < met.max():
+            parents[np.isin(parents, met)] = met.min()
     moved = parents < components
     return pa.table({"doc_id": components[moved], "parent": parents[moved]})
+
+
+def _count_links(tile: pa.Table, percent: int) -> pa.Table:
+    """The links of each probing set. Sets that are in several groups together count in the first."""
+    doc_ids, documents = tile["doc_id"].to_numpy(), tile["documents"].to_numpy()
+    group = tile["group"][0].as_py()
+    earlier = [{other for other in groups if other < group} for groups in tile["groups"].to_pylist()]
+    counts = np.zeros(len(tile), np.int64)
+    for row, partners in _links(tile, percent):
+        others = partners[doc_ids[partners] != doc_ids[row]].tolist()
+        counts[[one for one in others if earlier[row].isdisjoint(earlier[one])]] += documents[row]
+    return pa.table({"doc_id": doc_ids, "n": counts}).filter(counts > 0)

@@ -42,17 +42,26 @@ def kept_words(corpus: list[Document], window: int) -> dict[int, list[tuple[str,
     return judged
 
 
-def near_duplicates(corpus: list[Document], size: int, percent: int) -> list[tuple[int, int, int]]:
-    """Id, set size and component of each document, from all pairs."""
-    sets = {}
-    for doc_id, text in sorted(corpus):
-        words = words_in(ascii_lower(text))
-        starts = range(max(len(words) - size + 1, bool(words)))
-        sets[doc_id] = {tuple(words[start : start + size]) for start in starts}
-    component = {doc_id: doc_id for doc_id in sets}
+def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
+    words = words_in(ascii_lower(text))
+    starts = range(max(len(words) - size + 1, bool(words)))
+    return {tuple(words[start : start + size]) for start in starts}
+
+
+def links(corpus: list[Document], size: int, percent: int) -> list[tuple[int, int]]:
+    """The similar pairs among all pairs."""
+    sets, found = {doc_id: shingles(text, size) for doc_id, text in corpus}, []
     for one, other in combinations(sets, 2):
         common = len(sets[one] & sets[other])
         if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            low, high = sorted([component[one], component[other]])
-            component = {doc_id: low if old == high else old for doc_id, old in component.items()}
-    return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
+            found.append((one, other))
+    return found
+
+
+def near_duplicates(corpus: list[Document], size: int, percent: int) -> list[tuple[int, int, int]]:
+    """Id, set size and component of each document."""
+    component = {doc_id: doc_id for doc_id, _ in corpus}
+    for pair in links(corpus, size, percent):
+        low, high = sorted(map(component.get, pair))
+        component = {doc_id: low if old == high else old for doc_id, old in component.items()}
+    return [(key, len(shingles(text, size)), component[key]) for key, text in sorted(corpus)]

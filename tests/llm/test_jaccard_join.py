@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from creditloom.llm import shingle_sets
 from creditloom.llm.components import connected_components
-from creditloom.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from creditloom.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicates
 from creditloom.llm.set_trie import OrderedSet, SetTrie
 from tests.comparison import rows
 from tests.llm import brute_force
@@ -56,6 +57,14 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
     assert rows(near_duplicates(documents(spark, corpus), 3, 90, block_weight=3_000)) == expected
 
 
+def test_each_link_is_counted_once_through_copies_groups_and_blocks(spark):
+    text = prose(3, 60)
+    corpus = [(n, edited(text, n, n % 3, spare_words=1)) for n in range(60)] + [(60, None), (61, "")]
+    ends = Counter(doc_id for pair in brute_force.links(corpus, 3, 85) for doc_id in pair)
+    counts = link_counts(documents(spark, corpus), 3, 85, block_weight=5_000)
+    assert rows(counts) == [(doc_id, ends[doc_id]) for doc_id, _ in corpus]
+
+
 def test_one_document_of_each_group_stays_and_so_do_rows_without_id(spark):
     text = prose(4, 200)
     corpus = [(5, text), (5, text), (6, edited(text, 0, 1)), (None, text), (7, None), (8, None)]
