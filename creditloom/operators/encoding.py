@@ -9,12 +9,10 @@ from creditloom.functions.columns import quoted
 from creditloom.functions.inputs import MissingPolicy, indicator_name, input_array, input_sql
 from creditloom.operators.frames import collect_bounded, feature_name
 from creditloom.operators.ordering import with_row_number
+from creditloom.settings import MAX_LEVELS
 
 Levels = Mapping[str, Sequence[int]]
 
-# Every level becomes a column. More than this means that a column does not hold category codes.
-MAX_LEVELS = 4_096
-
 
 def count_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per category column and non-null ``level_code``, with its number of ``users``."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType, StructType
 from creditloom.functions.columns import quoted, text_array
 from creditloom.functions.records import is_floating
 from creditloom.schemas import KEY, TIME_COLUMNS
+from creditloom.settings import Setting
 
 
 def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -73,11 +74,14 @@ def feature_numbers(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     return spark.range(len(features), numPartitions=1).selectExpr("CAST(id AS INT) AS feature_no")
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> pd.DataFrame:
+def collect_bounded(df: DataFrame, limit: int | Setting, what: str) -> pd.DataFrame:
     """Collect a table that has to be small. A larger one is an error, never a partial result."""
+    advice = ""
+    if isinstance(limit, Setting):
+        limit, advice = limit.of(df.sparkSession), f"; raise {limit.name} to allow that"
     rows = df.limit(limit + 1).toArrow()
     if rows.num_rows > limit:
-        raise ValueError(f"found more than {limit:,} {what}")
+        raise ValueError(f"found more than {limit:,} {what}{advice}")
     return rows.to_pandas()
 
 

@@ -1,8 +1,6 @@
 """Bring an applicant's profile, summaries and loan time together."""
 
-import math
 from collections.abc import Mapping
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +11,7 @@ from creditloom.operators.rollups import (
     rollup_max,
     side_by_side,
 )
-from creditloom.operators.skew import hot_key_rows, hot_keys, salted_join
+from creditloom.operators.skew import outer_join
 from creditloom.schemas import KEY, PROFILE_COLUMNS, TIME_COLUMNS, WIDE_TABLE
 
 # Tables that are meant to have one row per user, but arrive with repeats and revisions.
@@ -26,17 +24,9 @@ def join_profiles(tables: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
     A user with p profiles and l loans gets p * l rows; absent sources give nulls. Every table but
     ``user_info`` and ``loan_time`` has to be a summary with one row per user.
     """
-    joined, joined_hot = None, []
-    for name, table in tables.items():
-        keyed, multiplies = table.dropna(subset=key), name in UNREDUCED_TABLES
-        # A product of two row counts is heavy once either reaches the square root of the limit.
-        hot = hot_keys(keyed, key, math.isqrt(hot_key_rows(table))) if multiplies else []
-        if joined is None:
-            joined = keyed
-        else:
-            joined = salted_join(joined, keyed, key, "full", joined_hot, hot, multiplies)
-        joined_hot = [*joined_hot, *hot]
-    return joined
+    keyed = [table.where(table[key].isNotNull()) for table in tables.values()]
+    repeating = [place for place, name in enumerate(tables) if name in UNREDUCED_TABLES]
+    return outer_join(keyed, key, repeating)
 
 
 def resolve_profiles(tables: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
@@ -68,11 +58,3 @@ def merge_profiles(tables: Mapping[str, DataFrame], key: str = KEY) -> DataFrame
 def join_bank(profile: DataFrame, bank: DataFrame, key: str = KEY) -> DataFrame:
     """Add bank flow means to one-row-per-user profiles; a user on either side is kept."""
     return side_by_side([profile, bank], key)
-
-
-def join_per_user(
-    log: DataFrame, per_user: DataFrame, how: Literal["inner", "left"], key: str = KEY
-) -> DataFrame:
-    """Give every row of a log the columns of its user, however many rows one user has."""
-    keyed = log.dropna(subset=key)
-    return salted_join(keyed, per_user, key, how, hot_keys(keyed, key, hot_key_rows(log)))

@@ -139,12 +139,17 @@ def pivot_bank(means: DataFrame, key: str = KEY) -> DataFrame:
 
     Other trade types are ignored, and a type that a user lacks gives nulls.
     """
+    return rollup_by_trade_type(means, "max", key)
+
+
+def rollup_by_trade_type(df: DataFrame, aggregate: str, key: str = KEY) -> DataFrame:
+    """A SQL ``aggregate`` of amounts and times in the columns of :func:`pivot_bank`, in one step."""
     columns = {
-        f"{name}{suffix}": f"max({measure}) FILTER (WHERE trade_type = {code})"
+        f"{name}{suffix}": f"{aggregate}({measure}) FILTER (WHERE trade_type = {code})"
         for suffix, measure in (("", "trade_amount"), ("_tm", "tm_encode"))
         for name, code in TRADE_TYPES.items()
     }
-    return rollup(means.where(F.col("trade_type").isin(*TRADE_TYPES.values())), key, **columns)
+    return rollup(df.where(F.col("trade_type").isin(*TRADE_TYPES.values())), key, **columns)
 
 
 def _at_least(df: DataFrame, cols: Sequence[str], floor: int) -> DataFrame:

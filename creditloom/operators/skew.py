@@ -1,74 +1,137 @@
-"""Joins that stay balanced when a few keys hold much of a table."""
+"""Joins that stay balanced when a few keys hold much of a table.
 
-from collections.abc import Collection
+Ordinary keys are joined plainly, so filters reach their scans and later steps reuse their shuffle.
+Only the hot keys take another path.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.creditloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-# Only this many keys can each hold a thousandth of a table, so no really heavy key is missed.
-MAX_HOT_KEYS = 1_000
+from creditloom.functions.columns import quoted
+from creditloom.operators.frames import union_all
+from creditloom.settings import BROADCAST_KEYS, HOT_KEY_ROWS
+from creditloom.storage.scratch import materialize
 
 # The probe expects to see this many rows of a key that is just hot.
 _PROBE_HITS = 100
 
 
-def hot_key_rows(df: DataFrame) -> int:
-    """The number of rows from which the session considers a key too heavy for one task."""
-    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def hot_keys(df: DataFrame, key: str, min_rows: int) -> list[Any]:
-    """The keys with about ``min_rows`` rows or more, estimated from a thin probe of the key column.
+    """All keys with about ``min_rows`` rows or more, estimated from a thin probe of the key column.
 
+    In a very large table a key also needs one part in ``spark.creditloom.broadcastKeys`` of the
+    rows, since a lighter one is far from filling a task. That bounds the list without cutting it.
     The answer only steers how a join is spread over tasks; it never affects a join's result.
     """
+    keys = df.select(key).dropna()
+    min_rows = max(min_rows, df.count() / BROADCAST_KEYS.of(df.sparkSession))
     share = min(1.0, _PROBE_HITS / min_rows)
-    counts = df.select(key).dropna().sample(share, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= min_rows * share)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    counts = keys.sample(share, seed=0).groupBy(key).count()
+    return sorted(counts.where(F.col("count") >= min_rows * share).toArrow()[key].to_pylist())
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
+def lookup_join(
+    log: DataFrame,
+    per_key: DataFrame,
     key: str,
-    how: Literal["inner", "left", "full"],
-    left_hot: Collection[Any],
-    right_hot: Collection[Any] = (),
-    multiplies: bool = False,
+    how: Literal["inner", "left"],
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
 ) -> DataFrame:
-    """The rows of ``left.join(right, key, how)``, with each hot key spread over all partitions.
+    """``then`` of the join of a log's keyed rows with a table that has at most one row per key.
 
-    On the side where a key is hot its rows are dealt out over salts, and on the other side they
-    are copied to every salt. All other keys join as usual. A join that ``multiplies`` rows is
-    spread even if its input is small enough for one task.
+    The rows of hot keys are not shuffled at all: their few partners are broadcast to them. ``then``
+    is applied to them and to the others apart, so it has to treat each key by itself.
+    """
+    hot = hot_keys(log, key, HOT_KEY_ROWS.of(log.sparkSession))
+    keyed = log.where(F.col(key).isNotNull())
+    if not hot:
+        return then(keyed.join(per_key, key, how))
+    is_hot = _among(key, hot)
+    ordinary = keyed.where(~is_hot).join(per_key, key, how)
+    in_place = keyed.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, how)
+    return then(ordinary).unionByName(then(in_place))
+
+
+def outer_join(tables: Sequence[DataFrame], key: str, repeating: Collection[int]) -> DataFrame:
+    """The full outer join of tables without null keys, with no task making too many rows of one key.
+
+    A key may repeat in the tables whose places are in ``repeating``. If the product of its row
+    counts is heavy, it gets as many salts as that takes. Its rows in the table where it has the
+    most are dealt out over them, and its rows in the other tables are copied to each.
     """
-    right_hot = set(right_hot) - set(left_hot)
-    if not left_hot and not right_hot:
-        return left.join(right, key, how)
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def salted(df: DataFrame, dealt: Column, copied: Column, marker: str) -> DataFrame:
-        # The input partition parts even identical rows, and a retried task finds the same salt.
-        origin = F.spark_partition_id() + (F.hash("*") % salts if multiplies else 0)
-        own_salt = F.when(dealt, F.pmod(origin, salts)).otherwise(0)
-        choices = F.when(copied, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array("_salt"))
-        marked = df.withColumns({"_salt": own_salt, marker: F.lit(True)})
-        rows = marked.withColumn("_salt", F.explode(choices))
-        return rows.repartition(salts, key, "_salt") if multiplies else rows
-
-    dealt_left, dealt_right = _among(key, left_hot), _among(key, right_hot)
-    joined = salted(left, dealt_left, dealt_right, "_in_left").join(
-        salted(right, dealt_right, dealt_left, "_in_right"), [key, "_salt"], how
+    heavy = _heavy_keys(tables, key, repeating) if repeating else None
+    if heavy is None:
+        return _chain(tables, [key])
+    ordinary = _chain([table.join(heavy, key, "left_anti") for table in tables], [key])
+    salted = [_salt(table, heavy, key, place) for place, table in enumerate(tables)]
+    # A copy that met no dealt row only landed on an unused salt.
+    marks = [f"_dealt_{place}" for place in range(len(tables))]
+    spread = _chain(salted, [key, "_salt"]).where(F.coalesce(*marks))
+    return ordinary.unionByName(spread.drop("_salt", *marks))
+
+
+def _chain(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    return reduce(lambda joined, table: joined.join(table, keys, "full"), tables)
+
+
+def _heavy_keys(
+    tables: Sequence[DataFrame], key: str, repeating: Collection[int]
+) -> DataFrame | None:
+    """Each heavy key with its number of ``_salts`` and the place of its ``_largest`` table."""
+    spark = tables[0].sparkSession
+    rows = union_all(tables[place].select(key, F.lit(place).alias("place")) for place in repeating)
+    counts = {place: f"greatest(count_if(place = {place}), 1D)" for place in repeating}
+    largest = f"greatest((0D, -1), {', '.join(f'({n}, {place})' for place, n in counts.items())})"
+    tasks = f"ceil({' * '.join(counts.values())} / {HOT_KEY_ROWS.of(spark)})"
+    heavy = (
+        rows.groupBy(key)
+        .agg(
+            F.expr(f"int(least({tasks}, {largest}.col1, {_partitions(tables[0])})) AS _salts"),
+            F.expr(f"{largest}.col2 AS _largest"),
+        )
+        .where("_salts > 1")
     )
-    # A hot key has rows on its side, so a copy that met none only landed on an unused salt.
-    spare = (dealt_left & F.isnull("_in_left")) | (dealt_right & F.isnull("_in_right"))
-    return joined.where(~spare).drop("_salt", "_in_left", "_in_right")
+    limit = BROADCAST_KEYS.of(spark)
+    found = heavy.limit(limit + 1).toArrow()
+    if found.num_rows > limit:
+        return materialize(heavy)
+    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+
+
+def _salt(table: DataFrame, heavy: DataFrame, key: str, place: int) -> DataFrame:
+    """A table's rows of heavy keys, each with a ``_salt``."""
+    columns = [quoted(name) for name in table.columns]
+    rows = table.join(heavy, key)
+    copied = rows.where(F.col("_largest") != place).selectExpr(
+        *columns, "explode(sequence(0, _salts - 1)) AS _salt"
+    )
+    # No hash parts identical rows, so they are counted and handed out to consecutive salts.
+    dealt = (
+        rows.where(F.col("_largest") == place)
+        .groupBy(*columns, "_salts")
+        .agg(F.count("*").alias("_rows"))
+        .selectExpr("*", "explode(sequence(0, int(least(_rows, _salts)) - 1)) AS _turn")
+        .selectExpr("*", "explode(sequence(_turn, _rows - 1, _salts)) AS _row")
+        .selectExpr(
+            *columns,
+            f"(pmod(hash({', '.join(columns)}), _salts) + _turn) % _salts AS _salt",
+            f"true AS _dealt_{place}",
+        )
+    )
+    # The input is small next to what the join makes of it, so Spark must not merge its partitions.
+    return union_all([dealt, copied]).repartition(_partitions(table), key, "_salt")
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _among(key: str, keys: Collection[Any]) -> Column:
-    return F.col(key).isin(list(keys)).eqNullSafe(True) if keys else F.lit(False)
+def _among(key: str, keys: Sequence[Any]) -> Column:
+    if all(isinstance(one, int) for one in keys):
+        # Column.isin would call the JVM once per key.
+        return F.expr(f"{quoted(key)} IN ({', '.join(map(str, keys))})")
+    return F.col(key).isin(keys)

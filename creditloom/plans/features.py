@@ -22,15 +22,14 @@ from creditloom.operators.frames import select_features
 from creditloom.operators.joins import join_bank, join_profiles, resolve_profiles, zero_fill
 from creditloom.operators.labels import with_labels
 from creditloom.operators.rollups import (
-    pivot_bank,
     rollup,
+    rollup_by_trade_type,
     rollup_counts,
     rollup_max,
-    rollup_mean,
     rollup_sum,
     side_by_side,
 )
-from creditloom.plans.history import rows_known_at_loan, summarize_before_loan
+from creditloom.plans.history import roll_up_known_at_loan, summarize_before_loan
 from creditloom.schemas import (
     APPLICANT_TABLES,
     BILL_AMOUNTS,
@@ -113,7 +112,7 @@ def category_codes(tables: Tables) -> DataFrame:
 
 def bank_flow_means(transactions: DataFrame) -> DataFrame:
     """Mean amount and mean time of each user's income and of their spending, side by side."""
-    return pivot_bank(rollup_mean(transactions, [KEY, "trade_type"], ["trade_amount", "tm_encode"]))
+    return rollup_by_trade_type(transactions, "avg")
 
 
 def credit_profiles(tables: Tables) -> DataFrame:
@@ -146,7 +145,7 @@ def add_bank_flows(summary: DataFrame, tables: Tables, options: FeatureOptions)
     if not options.bank:
         return summary
     if options.point_in_time:
-        return join_bank(summary, bank_flow_means(rows_known_at_loan(tables, "bank_detail")))
+        return join_bank(summary, roll_up_known_at_loan(tables, "bank_detail", bank_flow_means))
     return join_bank(summary, bank_flow_means(tables["bank_detail"]))
 
 

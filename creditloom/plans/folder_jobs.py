@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.columns import text_array
 from creditloom.operators.frames import union_all
 from creditloom.operators.joins import merge_profiles
 from creditloom.operators.rollups import dense_rollup, each
@@ -41,6 +42,7 @@ from creditloom.sources.mixed_folder import (
     read_tagged,
     rejected_records,
     route_sources,
+    unreadable_files,
 )
 from creditloom.sources.result_files import read_wide, write_wide
 from creditloom.sources.tables import save_tables, table_path, write_tables
@@ -116,15 +118,18 @@ def folder_to_typed_tables(spark: SparkSession, input_dir: str, output_dir: str)
     """Publish the four applicant tables and a quarantine under ``tables``; account for each file.
 
     Every record of a file is ``accepted``, ``rejected`` or, in other sources, ``skipped``.
-    ``users`` counts the distinct users of the accepted ones.
+    ``users`` counts the distinct users of the accepted ones. Files that Spark cannot open are listed
+    in the table ``unread_files``.
     """
     tagged = read_tagged(spark, input_dir)
     only_if_rejected = F.expr("CASE WHEN NOT accepted THEN record_text END")
     checked = materialize(check_records(tagged).withColumn("record_text", only_if_rejected))
     skipped = exclude_sources(tagged, APPLICANT_SOURCES)
+    unread = unreadable_files(spark, input_dir)
     outputs = accepted_tables(checked) | {
         "quarantine": rejected_records(checked),
         "files": _account_for(list_files(spark, input_dir), checked, skipped),
+        "unread_files": spark.range(1).select(F.explode(text_array(unread)).alias("file_name")),
     }
     return save_tables(outputs, f"{output_dir}/tables")["files"]
 

@@ -4,13 +4,13 @@ The standard features use a user's whole history, including rows dated after the
 compare every log row with its user's loan time, so they are free of that leakage or measure it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import union_all
-from creditloom.operators.joins import join_per_user, resolve_profiles
+from creditloom.operators.joins import resolve_profiles
 from creditloom.operators.rollups import (
     each,
     latest_valid_time,
@@ -20,6 +20,7 @@ from creditloom.operators.rollups import (
     rollup_sum,
     side_by_side,
 )
+from creditloom.operators.skew import lookup_join
 from creditloom.schemas import (
     BILL_COLUMNS,
     BILL_DETAIL,
@@ -29,6 +30,7 @@ from creditloom.schemas import (
     KEY,
     LOG_TIMES,
     SECONDS_PER_DAY,
+    SECONDS_PER_MONTH,
     TRADE_TYPES,
 )
 from creditloom.sources.tables import Tables
@@ -41,9 +43,15 @@ def loan_times(tables: Tables) -> DataFrame:
     return latest_valid_time(tables["loan_time"], KEY, "loan_time").dropna()
 
 
-def rows_known_at_loan(tables: Tables, log: str) -> DataFrame:
-    """The rows of a log that are dated at or before their user's loan, with its ``loan_time``."""
-    return join_per_user(tables[log], loan_times(tables), "inner").where(_known_at_loan(log))
+def roll_up_known_at_loan(
+    tables: Tables, log: str, roll_up: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A per-user rollup of the log rows dated at or before the loan, given its ``loan_time``."""
+
+    def of_known(dated: DataFrame) -> DataFrame:
+        return roll_up(dated.where(_known_at_loan(log)))
+
+    return lookup_join(tables[log], loan_times(tables), KEY, "inner", of_known)
 
 
 def summarize_before_loan(tables: Tables) -> DataFrame:
@@ -53,14 +61,16 @@ def summarize_before_loan(tables: Tables) -> DataFrame:
     """
     loans = loan_times(tables)
 
-    def dated(log: str) -> DataFrame:
-        return join_per_user(tables[log], loans, "left")
+    def summarize(log: str, roll_up: Callable[..., DataFrame], cols: Sequence[str]) -> DataFrame:
+        def of_known(dated: DataFrame) -> DataFrame:
+            return roll_up(dated, KEY, cols, _known_at_loan(log))
+
+        return lookup_join(tables[log], loans, KEY, "left", of_known)
 
-    bills, browsing = "bill_detail", "browse_history"
     return resolve_profiles(
         {
-            bills: rollup_max(dated(bills), KEY, BILL_COLUMNS, _known_at_loan(bills)),
-            browsing: rollup_sum(dated(browsing), KEY, BROWSE_VALUES, _known_at_loan(browsing)),
+            "bill_detail": summarize("bill_detail", rollup_max, BILL_COLUMNS),
+            "browse_history": summarize("browse_history", rollup_sum, BROWSE_VALUES),
             "user_info": tables["user_info"],
             "loan_time": tables["loan_time"],
         }
@@ -72,11 +82,13 @@ def latest_bills_before_loan(tables: Tables) -> DataFrame:
 
     Of bills with the same time, the later delivery wins and then the greater values.
     """
-    known = rows_known_at_loan(tables, "bill_detail").dropna(subset="bank_id")
-    values = [name for name in BILL_VALUES if name != "bank_id"]
-    latest = rollup_greatest_row(
-        known, [KEY, "bank_id"], [BILL_TIME, "delivery", *values, "loan_time"]
-    )
+    order = [BILL_TIME, "delivery", *(name for name in BILL_VALUES if name != "bank_id")]
+
+    def last_per_card(bills: DataFrame) -> DataFrame:
+        of_cards = bills.where("bank_id IS NOT NULL")
+        return rollup_greatest_row(of_cards, [KEY, "bank_id"], [*order, "loan_time"])
+
+    latest = roll_up_known_at_loan(tables, "bill_detail", last_per_card)
     return latest.selectExpr(*BILL_DETAIL.names, f"loan_time - {BILL_TIME} AS age_seconds")
 
 
@@ -89,9 +101,12 @@ def recent_activity(tables: Tables, windows: Sequence[int] = RECENT_WINDOWS) ->
     each_window = f"explode(array({', '.join(map(str, windows))})) AS window_days"
 
     def recent(log: str, **aggregates: str) -> DataFrame:
-        known = rows_known_at_loan(tables, log)
         in_window = f"loan_time - {LOG_TIMES[log]} < {SECONDS_PER_DAY}L * window_days"
-        return rollup(known.selectExpr("*", each_window).where(in_window), keys, **aggregates)
+
+        def per_window(known: DataFrame) -> DataFrame:
+            return rollup(known.selectExpr("*", each_window).where(in_window), keys, **aggregates)
+
+        return roll_up_known_at_loan(tables, log, per_window)
 
     flows = {
         name: f"avg(trade_amount) FILTER (WHERE trade_type = {code})"
@@ -116,20 +131,41 @@ def post_loan_leakage(tables: Tables) -> DataFrame:
         tables[log].selectExpr(f"{number} AS log_no", KEY, f"{time} AS logged")
         for number, (log, time) in enumerate(LOG_TIMES.items())
     )
-    dated = join_per_user(times, loan_times(tables), "left").selectExpr(
-        KEY, "log_no", "CASE WHEN logged > 0 THEN logged - loan_time END AS seconds_after"
-    )
-    audit = rollup(
-        dated,
-        [KEY, "log_no"],
-        before_rows="count_if(seconds_after <= 0)",
-        after_rows="count_if(seconds_after > 0)",
-        undated_rows="count_if(seconds_after IS NULL)",
-        max_seconds_after="max(seconds_after) FILTER (WHERE seconds_after > 0)",
-    )
+
+    def count_rows(dated: DataFrame) -> DataFrame:
+        after = "CASE WHEN logged > 0 THEN logged - loan_time END AS seconds_after"
+        return rollup(
+            dated.selectExpr(KEY, "log_no", after),
+            [KEY, "log_no"],
+            before_rows="count_if(seconds_after <= 0)",
+            after_rows="count_if(seconds_after > 0)",
+            undated_rows="count_if(seconds_after IS NULL)",
+            max_seconds_after="max(seconds_after) FILTER (WHERE seconds_after > 0)",
+        )
+
+    audit = lookup_join(times, loan_times(tables), KEY, "left", count_rows)
     table_name = F.lit(list(LOG_TIMES))[F.col("log_no")]
     return audit.select(table_name.alias("table_name"), "*").drop("log_no")
 
 
+def roll_rates(bills: DataFrame) -> DataFrame:
+    """How often cards move from one repayment state to another from one month to the next.
+
+    A card is a user and a bank, and its state in a month is the highest of its dated bills there.
+    Nothing bridges a month without a state. The rates of each ``from_state`` add up to 1.
+    """
+    dated = bills.where(f"bank_id IS NOT NULL AND {BILL_TIME} > 0 AND repay_state IS NOT NULL")
+    monthly = dated.withColumn("month_no", F.expr(f"{BILL_TIME} DIV {SECONDS_PER_MONTH}"))
+    states = rollup(monthly, [KEY, "bank_id", "month_no"], to_state="max(repay_state)")
+    # This window sees one row per month of one card.
+    month_before = Window.partitionBy(KEY, "bank_id").orderBy("month_no").rangeBetween(-1, -1)
+    moves = states.withColumn("from_state", F.max("to_state").over(month_before)).dropna()
+    counts = moves.groupBy("from_state", "to_state").agg(
+        F.count("*").alias("moves"), F.count_distinct(KEY).alias("users")
+    )
+    leaving = F.sum("moves").over(Window.partitionBy("from_state"))
+    return counts.withColumn("roll_rate", F.col("moves") / leaving)
+
+
 def _known_at_loan(log: str) -> str:
     return f"{LOG_TIMES[log]} > 0 AND {LOG_TIMES[log]} <= loan_time"

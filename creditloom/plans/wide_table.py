@@ -1,6 +1,6 @@
 """The zero-filled 23-column wide table: build it, preview it, export it and keep it current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import collect_bounded, select_features, union_all
@@ -12,12 +12,14 @@ from creditloom.schemas import (
     APPLICANT_TABLES,
     BILL_COLUMNS,
     BROWSE_VALUES,
+    FILE_SCHEMAS,
     KEY,
     PROFILE_COLUMNS,
     WIDE_TABLE,
 )
+from creditloom.settings import MAX_DELIVERIES
 from creditloom.sources.result_files import read_wide, write_wide
-from creditloom.sources.tables import MAX_DELIVERIES, Tables, save_tables
+from creditloom.sources.tables import Tables, save_tables
 from creditloom.storage.upserts import UpsertTable
 
 
@@ -70,24 +72,55 @@ class WideStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.summaries = UpsertTable(spark, path, WIDE_TABLE, merge_summaries)
+        self.summaries = UpsertTable(spark, path, WIDE_TABLE, merge_summaries, key=KEY)
 
     def read(self) -> DataFrame:
         """The wide table as it is now."""
         return zero_fill(self.summaries.read())
 
+    def lacks(self) -> Column:
+        """Whether a row's ``delivery`` is new, as ranges by which a scan can skip whole files."""
+        ranges = self.summaries.version().batch_ranges
+        outside = (f"(delivery < {first} OR delivery > {last})" for first, last in ranges)
+        return F.expr(" AND ".join(["true", *outside]))
+
     def apply_deliveries(self, tables: Tables) -> None:
         """Merge in the rows of every ``delivery`` that is new, in one atomic step.
 
-        A delivery has to be passed whole. Passing it again changes nothing.
+        A delivery has to be passed whole. Passing it again changes nothing, and passing other rows
+        under its number is an error.
+        """
+        applied, offered = dict(self.summaries.version().notes or []), _digests(tables)
+        if changed := [no for no, digest in offered.items() if applied.get(no, digest) != digest]:
+            raise ValueError(f"deliveries {sorted(changed)} were applied before, with other rows")
+        if new := sorted(offered.keys() - applied.keys()):
+            unseen = {name: df.where(self.lacks()) for name, df in tables.items()}
+            notes = sorted((applied | offered).items())
+            self.summaries.upsert(summarize_users(unseen), new, notes)
+
+    def changes(self, delivery: int) -> DataFrame:
+        """The wide table with the ``change_type`` that an applied delivery made to each row.
+
+        Only the users of that delivery are merged and compared.
         """
-        numbers = union_all(tables[name].select("delivery") for name in APPLICANT_TABLES).distinct()
-        offered = collect_bounded(numbers, MAX_DELIVERIES, "deliveries").delivery.tolist()
-        stored = self.summaries.version()
-        new = [number for number in offered if not stored.includes(number)]
-        if new:
-            unseen = {name: df.where(F.col("delivery").isin(new)) for name, df in tables.items()}
-            self.summaries.upsert(summarize_users(unseen), new)
+        others, arrived = self.summaries.read_apart(delivery)
+        before = others.join(arrived, KEY, "left_semi")
+        after = merge_summaries(before.unionByName(arrived)).select(*WIDE_TABLE.names)
+        untouched = zero_fill(others.join(arrived, KEY, "left_anti"))
+        return untouched.withColumn("change_type", F.lit("unchanged")).unionByName(
+            describe_changes(zero_fill(before), zero_fill(after))
+        )
+
+
+def _digests(tables: Tables) -> dict[int, list[int]]:
+    """Each delivery's number of rows and a checksum of them that ignores their order."""
+    hashed = union_all(
+        tables[name].select("delivery", F.hash(F.lit(name), *FILE_SCHEMAS[name].names).alias("hash"))
+        for name in APPLICANT_TABLES
+    )
+    sums = hashed.groupBy("delivery").agg(F.count("*"), F.sum("hash"))
+    found = collect_bounded(sums, MAX_DELIVERIES, "deliveries")
+    return {number: digest for number, *digest in found.values.tolist()}
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from creditloom.plans.features import POINT_IN_TIME
 from creditloom.queries.features import feature_view_sql, save_features
 from creditloom.queries.shared import DERIVED_SQL, MAXIMUM_SQL, TOTAL_SQL, listed, summary_sql
 from creditloom.schemas import BILL_AMOUNTS, BROWSE_VALUES, LOG_TIMES
-from creditloom.sources.tables import load_tables
+from creditloom.sources.tables import load_table, load_tables
 
 LOAN_TIMES_SQL = """
     SELECT userid, max(loan_time) AS granted FROM loan_time
@@ -89,3 +89,21 @@ POST_LOAN_LEAKAGE_AUDIT_SQL = f"""
     FROM ({ALL_LOGS_SQL}) LEFT JOIN ({LOAN_TIMES_SQL}) USING (userid)
     WHERE userid IS NOT NULL GROUP BY table_name, userid
 """
+
+
+def repay_state_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cards fall behind, stay behind or recover from one month to the next."""
+    return history.roll_rates(load_table(spark, data_dir, "bill_detail"))
+
+
+REPAY_STATE_ROLL_RATES_SQL = """
+    WITH states AS (
+        SELECT userid, bank_id, tm_encode_3 // 2592000 AS month_no, max(repay_state) AS state
+        FROM bill_detail WHERE tm_encode_3 > 0 AND repay_state IS NOT NULL GROUP BY ALL)
+    SELECT a.state AS from_state, b.state AS to_state, count(*) AS moves,
+           count(DISTINCT a.userid) AS users,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.state) AS roll_rate
+    FROM states a JOIN states b
+      ON a.userid = b.userid AND a.bank_id = b.bank_id AND a.month_no + 1 = b.month_no
+    GROUP BY a.state, b.state
+"""

@@ -100,6 +100,14 @@ BANK_FLOW_MEANS_SQL = """
 """
 
 
+def pivoted_trade_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of :func:`bank_flow_means`, made by pivoting :func:`trade_type_means`."""
+    return rollups.pivot_bank(trade_type_means(spark, data_dir))
+
+
+PIVOTED_TRADE_TYPE_MEANS_SQL = BANK_FLOW_MEANS_SQL
+
+
 def bill_means_and_browse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's counts of bills, banks and browsing actions, and their mean bill values."""
     tables = load_tables(spark, data_dir, ["bill_detail", "browse_history"])

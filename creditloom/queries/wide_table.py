@@ -1,18 +1,12 @@
 """The wide table and the other stored per-user tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import union_all
 from creditloom.operators.ordering import with_row_number
 from creditloom.plans.current_profiles import ProfileStore
-from creditloom.plans.wide_table import (
-    WideStore,
-    describe_changes,
-    preview_wide,
-    stage_and_merge,
-    wide_table,
-)
+from creditloom.plans.wide_table import WideStore, preview_wide, stage_and_merge, wide_table
 from creditloom.queries.shared import PROFILE_ORDER_SQL, WIDE_TABLE_SQL, listed, output_path
 from creditloom.schemas import APPLICANT_TABLES, KEY, PROFILE_COLUMNS, WIDE_TABLE
 from creditloom.sources.result_files import read_wide_lines, write_wide
@@ -47,7 +41,7 @@ def wide_file_export(
     in an export by numeric key.
     """
     path = output_path(spark, output_dir, "result")
-    write_wide(wide_table(load_tables(spark, data_dir)), path, single_file)
+    write_wide(wide_table(load_tables(spark, data_dir)), path, single_file, ordered=True)
     lines = with_row_number(read_wide_lines(spark, path), [KEY], "numeric_order")
     return lines.selectExpr(KEY, "line_no AS text_order", "numeric_order", "line_text")
 
@@ -57,14 +51,19 @@ def incremental_wide_merge(
 ) -> DataFrame:
     """Merge the newest delivery into the stored table ``wide`` and say what changed for whom.
 
-    Earlier deliveries that the stored table lacks are applied first.
+    Earlier deliveries that the stored table lacks are applied first; the others are not read. A
+    repeated run changes nothing and gives the same report.
     """
     store = WideStore(spark, output_path(spark, output_dir, "wide"))
-    earlier, newest = _set_newest_delivery_apart(load_tables(spark, data_dir))
-    store.apply_deliveries(earlier)
-    before = store.read()
-    store.apply_deliveries(newest)
-    return describe_changes(before, store.read())
+    tables = load_tables(spark, data_dir)
+    applied = max((last for _, last in store.summaries.version().batch_ranges), default=None)
+    recent = F.lit(True) if applied is None else F.col("delivery") >= applied
+    newest = _newest_delivery(_where(tables, recent))
+    if newest is None:
+        newest = _newest_delivery(tables) or 0
+    store.apply_deliveries(_where(tables, (F.col("delivery") < newest) & store.lacks()))
+    store.apply_deliveries(_where(tables, F.col("delivery") == newest))
+    return store.changes(newest)
 
 
 INCREMENTAL_WIDE_MERGE_SQL = f"""
@@ -87,7 +86,8 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     store = ProfileStore(spark, output_path(spark, output_dir, "profiles"))
     tables = load_tables(spark, data_dir, ["user_info", "loan_time"])
-    for rows in _set_newest_delivery_apart(tables):
+    is_newest = F.col("delivery") == _newest_delivery(tables)
+    for rows in (_where(tables, ~is_newest), _where(tables, is_newest)):
         store.upsert(rows["user_info"], rows["loan_time"])
     return store.read()
 
@@ -106,10 +106,10 @@ PROFILE_UPSERT_SQL = f"""
 """
 
 
-def _set_newest_delivery_apart(tables: Tables) -> tuple[Tables, Tables]:
+def _newest_delivery(tables: Tables) -> int | None:
     deliveries = union_all(table.select("delivery") for table in tables.values())
-    is_newest = F.col("delivery") == deliveries.agg(F.max("delivery")).first()[0]
-    return (
-        {name: table.where(~is_newest) for name, table in tables.items()},
-        {name: table.where(is_newest) for name, table in tables.items()},
-    )
+    return deliveries.agg(F.max("delivery")).first()[0]
+
+
+def _where(tables: Tables, condition: Column) -> Tables:
+    return {name: table.where(condition) for name, table in tables.items()}

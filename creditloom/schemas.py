@@ -16,6 +16,7 @@ TEXT, BOOLEAN = StringType(), BooleanType()
 
 KEY = "userid"
 SECONDS_PER_DAY = 86_400
+SECONDS_PER_MONTH = 30 * SECONDS_PER_DAY
 
 
 def schema_of(*parts: StructType, **columns: DataType) -> StructType:

@@ -20,10 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A job runs more than the default of 100 distinct stages, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state has a row per user, which is too much for the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -32,7 +28,7 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``.
 
-    The library works in any session and never changes the SQL settings of the one it is given.
+    The library works in any session and leaves the SQL settings of the one it is given as they were.
     """
     builder = SparkSession.builder.appName("creditloom").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -5,6 +5,7 @@ Records are separated by white space, so a line may hold none or many. Very larg
 all be delivered in pieces, each as a sub-folder ``file_name=<name>`` of part files.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,9 +23,10 @@ from creditloom.operators.frames import union_all
 from creditloom.schemas import APPLICANT_TABLES, FILE_SCHEMAS
 from creditloom.sources.tables import save_table
 from creditloom.sources.text_records import parse_records
-from creditloom.storage.folders import count_matches
+from creditloom.storage.folders import count_matches, matching_files
+
+log = logging.getLogger(__name__)
 
-Reader = DataFrameReader | DataStreamReader
 Schemas = Mapping[str, StructType]
 
 # The sources that have a schema, and the table that each one feeds. Case matters.
@@ -43,10 +45,25 @@ APPLICANT_SOURCES = {
     if SOURCE_TABLES[source] in APPLICANT_TABLES
 }
 
+# How Spark spells an empty name in a sub-folder's.
+_UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_tagged(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record in the folder, as :func:`tag_records` describes."""
-    return tag_records(read_lines(spark.read, path, is_in_pieces(spark, path)))
+    """One row per record in the folder, as :func:`tag_records` describes.
+
+    A warning names the :func:`unreadable_files`, if there are any.
+    """
+    if names := unreadable_files(spark, path):
+        log.warning("Spark cannot read these files in %s: %s", path, ", ".join(names))
+    lines = _scan(spark.read.format("text"), "value STRING", path, is_in_pieces(spark, path))
+    return tag_records(lines.selectExpr("file_name", "value AS line_text"))
+
+
+def unreadable_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark hides for beginning with ``_`` or ``.``. No such source has a schema."""
+    hidden = matching_files(spark, f"{path}/[_.]*")
+    return [name for name in hidden if name != "_SUCCESS" and not name.endswith(".crc")]
 
 
 def is_in_pieces(spark: SparkSession, path: str) -> bool:
@@ -57,10 +74,17 @@ def is_in_pieces(spark: SparkSession, path: str) -> bool:
     return pieced > 0
 
 
-def read_lines(reader: Reader, path: str, in_pieces: bool) -> DataFrame:
-    """``file_name`` and ``line_text`` of the folder's lines, as a batch or as a stream."""
-    lines = _scan(reader.format("text"), "value STRING", path, in_pieces)
-    return lines.selectExpr("file_name", "value AS line_text")
+def stream_lines(reader: DataStreamReader, path: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the lines that land in the folder.
+
+    A stream cannot know what will arrive, so each file's own path tells whether it is a piece.
+    """
+    folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
+    # The name is escaped once as a folder's, and once more as part of a URI.
+    of_piece = F.when(folder == _UNNAMED_FOLDER, "").otherwise(_unescape(_unescape(folder)))
+    name = F.when(folder == "", _unescape(F.col("_metadata.file_name"))).otherwise(of_piece)
+    lines = reader.option("recursiveFileLookup", True).text(path)
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def tag_records(lines: DataFrame) -> DataFrame:
@@ -166,13 +190,16 @@ def _source() -> Column:
     return F.substring_index("file_name", "_", 1).alias("source")
 
 
-def _scan(reader: Reader, columns: str, path: str, in_pieces: bool) -> DataFrame:
+def _scan(reader: DataFrameReader, columns: str, path: str, in_pieces: bool) -> DataFrame:
     """Load ``columns`` and a ``file_name`` on which Spark can prune whole files."""
     if in_pieces:
         pieces = reader.option("recursiveFileLookup", False).schema(f"{columns}, file_name STRING")
         return pieces.load(path).fillna("", "file_name")
-    # Spark reports a name as it would stand in a URI.
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     files = reader.option("recursiveFileLookup", True).load(path)
-    return files.withColumn("file_name", F.when(name.contains("%"), decoded).otherwise(name))
+    return files.withColumn("file_name", _unescape(F.col("_metadata.file_name")))
+
+
+def _unescape(name: Column) -> Column:
+    """Undo the percent escapes with which Spark reports a name."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

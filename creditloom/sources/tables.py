@@ -25,9 +25,6 @@ STORED_SCHEMAS = {
     "tree_nodes": TREE_NODES,
 }
 
-# Incremental jobs keep a note per delivery, so they refuse tables with more than this.
-MAX_DELIVERIES = 1_000_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of typed tables keeps the table ``name``."""

@@ -34,6 +34,13 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files, but not the folders, that a glob pattern matches."""
+    file_system, location = locate(spark, pattern)
+    entries = file_system.globStatus(location) or ()
+    return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder does not exist."""
     file_system, location = locate(spark, folder)

@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of executors."""
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -19,17 +19,16 @@ _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 32 *
 
 _SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    """The folder that every executor can reach. The session has to name it."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -68,6 +67,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each action in the block as soon as it ends.
+
+    It would otherwise keep them until a garbage collection. The setting is put back afterwards.
+    """
+    with _RELEASE_LOCK:
+        was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _RELEASE_LOCK:
+                spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, so that several jobs can read the same rows."""
     return _write_and_read(df, scratch_folder(df.sparkSession))

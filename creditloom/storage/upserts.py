@@ -21,12 +21,13 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of an :class:`UpsertTable`."""
+    """One committed state of an :class:`UpsertTable`. ``added`` is the part that made it."""
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     batch_ranges: list[list[int]] = field(default_factory=list)
     notes: Any = None
+    added: str | None = None
 
     def includes(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
@@ -51,6 +52,9 @@ class UpsertTable:
     mix. ``merge`` reduces rows of the same key to one; it is applied on reading, and to fold every
     ``fan_in`` parts of one generation into a part of the next. Both the number of parts and how
     often a row is rewritten thus grow with the logarithm of the upserts. A table has one writer.
+
+    With a ``key``, ``merge`` sees only the keys that later parts have, and the rest of the oldest
+    part, which is most of a table that changes slowly, passes through untouched.
     """
 
     def __init__(
@@ -60,9 +64,10 @@ class UpsertTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
+        key: str | None = None,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._merge, self._fan_in = merge, fan_in
+        self._merge, self._fan_in, self._key = merge, fan_in, key
         committed = list_names(spark, f"{path}/versions")
         self._number = int(committed[-1].removesuffix(".json")) if committed else 0
 
@@ -70,14 +75,23 @@ class UpsertTable:
         """The latest committed version."""
         while exists(self._spark, self._version_file(self._number + 1)):
             self._number += 1
-        if self._number == 0:
-            return Version()
-        return Version(**read_json(self._spark, self._version_file(self._number)))
+        return self._load(self._number)
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key. Later upserts do not change the result."""
         return self._read_parts(self.version().parts)
 
+    def read_apart(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The table without the upsert that applied a batch, and the rows of that upsert.
+
+        It reads the parts of the versions since then, which therefore must not have been cleared.
+        """
+        version, since = self.version(), []
+        while version.includes(batch_id):
+            since.insert(0, version.added)
+            version = self._load(version.number - 1)
+        return self._read_parts(version.parts + since[1:]), self._read_parts(since[:1])
+
     def upsert(self, rows: DataFrame, batch_ids: Collection[int] = (), notes: Any = None) -> None:
         """Merge in ``rows``, which hold one row per key, unless ``batch_ids`` were applied before.
 
@@ -89,13 +103,15 @@ class UpsertTable:
             raise ValueError(f"the rows mix new batches with the applied batches {applied}")
         if applied:
             return
-        parts = self._compact([*current.parts, self._write_part(rows)], current.number + 1)
-        following = Version(current.number + 1, parts, current.ranges_with(batch_ids), notes)
+        added = self._write_part(rows)
+        parts = self._compact([*current.parts, added], current.number + 1)
+        following = Version(current.number + 1, parts, current.ranges_with(batch_ids), notes, added)
         write_json(self._spark, self._version_file(following.number), asdict(following))
 
     def unused_parts(self) -> list[str]:
-        """Folders that the latest version does not read, for a retention job to clear."""
-        live = self.version().parts
+        """Folders that neither the table nor a repeat of its last upsert needs any more."""
+        latest = self.version()
+        live = {*latest.parts, latest.added, *self._load(latest.number - 1).parts}
         names = list_names(self._spark, f"{self._path}/parts")
         return [self._part_folder(name) for name in names if name not in live]
 
@@ -114,8 +130,23 @@ class UpsertTable:
         return name
 
     def _read_parts(self, parts: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._part_folder, parts))
-        return self._merge(rows).select(*self._schema.names) if len(parts) > 1 else rows
+        names = self._schema.names
+        if len(parts) <= 1:
+            return self._scan(parts)
+        if self._key is None:
+            return self._merge(self._scan(parts)).select(*names)
+        oldest, later = self._scan(parts[:1]), self._scan(parts[1:])
+        touched = oldest.join(later, self._key, "left_semi").unionByName(later)
+        untouched = oldest.join(later, self._key, "left_anti")
+        return untouched.select(*names).union(self._merge(touched).select(*names))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._part_folder, parts))
+
+    def _load(self, number: int) -> Version:
+        if number < 1:
+            return Version()
+        return Version(**read_json(self._spark, self._version_file(number)))
 
     def _part_folder(self, name: str) -> str:
         return f"{self._path}/parts/{name}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import collect_bounded, small_frame
-from creditloom.operators.rollups import each, rollup, rollup_greatest_row, rollup_max, rollup_sum
+from creditloom.operators.rollups import rollup_max, rollup_sum
 from creditloom.schemas import (
     BROWSE_TOTALS,
     BROWSE_VALUES,
@@ -17,7 +17,7 @@ from creditloom.schemas import (
     SECONDS_PER_DAY,
     schema_of,
 )
-from creditloom.sources.tables import MAX_DELIVERIES
+from creditloom.settings import MAX_DELIVERIES
 from creditloom.storage.upserts import UpsertTable, append_once
 from creditloom.streaming.job import StreamJob
 
@@ -31,34 +31,23 @@ MAX_DELAY = 7 * SECONDS_PER_DAY
 class BrowseTotals(StreamJob):
     """Each user's browsing sums and number of actions, in the stored table ``totals``.
 
-    Spark's state store holds the running totals, without a watermark, so any row counts however
-    late it is. Each batch upserts just the users that it changed.
+    Each batch's sums are added to that table, and the stream itself holds no state. So a total is
+    stored once, and any row counts however late it is.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._totals = UpsertTable(spark, f"{folder}/totals", USER_TOTALS, self._newest)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        sums = each(BROWSE_VALUES, "sum(coalesce({0}, 0))")
-        return rollup(stream, KEY, **sums, browse_events="count(*)")
+        self._totals = UpsertTable(spark, f"{folder}/totals", USER_TOTALS, self._add_up)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._totals.version().includes(batch_id):
-            # A replayed batch still has to be computed, or the state store would not advance.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._totals.upsert(batch, [batch_id])
+        self._totals.upsert(self._add_up(batch.withColumn("browse_events", F.lit(1))), [batch_id])
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
     @staticmethod
-    def _newest(totals: DataFrame) -> DataFrame:
-        # A user's count rises with every update, so the row with the highest one is the newest.
-        return rollup_greatest_row(totals, KEY, ["browse_events", *BROWSE_VALUES])
+    def _add_up(totals: DataFrame) -> DataFrame:
+        return rollup_sum(totals, KEY, USER_TOTALS.names[1:])
 
 
 class DailyBrowsing(StreamJob):
@@ -67,7 +56,8 @@ class DailyBrowsing(StreamJob):
     A row is late if it is more than ``max_delay`` seconds older than the newest row of all
     lower deliveries. Spark's own watermark moves per batch and drops rows silently, so the job
     keeps each delivery's newest time itself, committed together with the totals. The result does
-    not depend on batch sizes. Deliveries have to arrive in ascending order.
+    not depend on batch sizes. Deliveries are expected in ascending order. Rows that arrive after
+    a higher delivery was counted would change what was late since, so they go to ``out_of_order``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = MAX_DELAY) -> None:
@@ -82,7 +72,13 @@ class DailyBrowsing(StreamJob):
         stored = self._daily.version()
         if stored.includes(batch_id):
             return
-        newest = self._advance(dict(stored.notes or []), batch)
+        newest, arrived = dict(stored.notes or []), self._newest_times(batch)
+        if newest and arrived and min(arrived) < max(newest):
+            is_stray = F.col("delivery") < max(newest)
+            append_once(batch.where(is_stray), f"{self.folder}/out_of_order", batch_id)
+            batch = batch.where(~is_stray)
+            arrived = {number: time for number, time in arrived.items() if number >= max(newest)}
+        newest |= {number: max(time, newest.get(number, 0)) for number, time in arrived.items()}
         # The broadcast side has one row per delivery.
         marked = batch.join(F.broadcast(self._deadlines(batch.sparkSession, newest)), "delivery")
         marked = marked.withColumn("late", F.expr("tm_encode_2 < deadline"))
@@ -104,13 +100,9 @@ class DailyBrowsing(StreamJob):
         return rollup_sum(days, "day_no", DAILY_TOTALS.names[1:])
 
     @staticmethod
-    def _advance(newest: dict[int, int], batch: DataFrame) -> dict[int, int]:
-        """Each delivery's newest time once the batch is taken in."""
+    def _newest_times(batch: DataFrame) -> dict[int, int]:
         per_delivery = rollup_max(batch, "delivery", ["tm_encode_2"])
-        arrived = dict(collect_bounded(per_delivery, MAX_DELIVERIES, "deliveries").values.tolist())
-        if arrived and newest and min(arrived) < max(newest):
-            raise ValueError(f"delivery {min(arrived)} arrived after delivery {max(newest)}")
-        return newest | {no: max(time, newest.get(no, 0)) for no, time in arrived.items()}
+        return dict(collect_bounded(per_delivery, MAX_DELIVERIES, "deliveries").values.tolist())
 
     def _deadlines(self, spark: SparkSession, newest: Mapping[int, int]) -> DataFrame:
         """For each delivery, the time below which its rows are late."""

@@ -30,8 +30,6 @@ class StreamJob(ABC):
     the ids it has taken, so no row is lost or counted twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
@@ -52,8 +50,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(scratch_scope()(self.apply_batch))
             .trigger(**trigger)
             .start()

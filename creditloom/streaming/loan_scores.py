@@ -1,56 +1,112 @@
 """Score each loan as it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.models.prediction import Model, with_scores
 from creditloom.operators.derived import derive_features
-from creditloom.operators.joins import join_per_user, resolve_profiles
+from creditloom.operators.joins import resolve_profiles
 from creditloom.operators.rollups import rollup_max, rollup_sum
-from creditloom.schemas import BILL_COLUMNS, BROWSE_VALUES, DOUBLE, KEY, LOAN_TIME, schema_of
-from creditloom.sources.tables import Tables, save_table
+from creditloom.schemas import (
+    BILL_COLUMNS,
+    BILL_DETAIL,
+    BROWSE_TOTALS,
+    BROWSE_VALUES,
+    DOUBLE,
+    INT,
+    KEY,
+    LOAN_TIME,
+    USER_INFO,
+    schema_of,
+)
+from creditloom.sources.tables import Tables
+from creditloom.storage.folders import publish, read_json, write_json
 from creditloom.storage.scratch import materialize
 from creditloom.storage.upserts import UpsertTable, append_once
 from creditloom.streaming.job import StreamJob
 
 LOAN_SCORES = schema_of(LOAN_TIME, margin=DOUBLE, probability=DOUBLE)
 
+_HISTORY = schema_of(USER_INFO, BILL_DETAIL, BROWSE_TOTALS, bucket=INT)
+
+
+class History:
+    """Each user's profile, bill maxima and browsing sums, stored to be looked up by user.
+
+    A hash of the user names the row's sub-folder, and the files there are sorted by user.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._buckets = read_json(spark, f"{path}/_layout.json")["buckets"]
+        self._rows = spark.read.schema(_HISTORY).parquet(path)
 
-def save_history(tables: Tables, path: str) -> DataFrame:
-    """Roll profiles, bills and browsing up once, so that no batch has to read the logs."""
-    history = {
-        "user_info": tables["user_info"],
-        "bill_detail": rollup_max(tables["bill_detail"], KEY, BILL_COLUMNS),
-        "browse_history": rollup_sum(tables["browse_history"], KEY, BROWSE_VALUES),
-    }
-    return save_table(resolve_profiles(history), path)
+    @classmethod
+    def save(cls, tables: Tables, path: str, buckets: int | None = None) -> Self:
+        """Roll the logs up once, into as many ``buckets`` as shuffle partitions by default."""
+        rollups = {
+            "user_info": tables["user_info"],
+            "bill_detail": rollup_max(tables["bill_detail"], KEY, BILL_COLUMNS),
+            "browse_history": rollup_sum(tables["browse_history"], KEY, BROWSE_VALUES),
+        }
+        spark = tables["user_info"].sparkSession
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = resolve_profiles(rollups).withColumn("bucket", _bucket(buckets))
+        with publish(spark, path) as draft:
+            in_order = rows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", KEY)
+            in_order.write.partitionBy("bucket").parquet(draft)
+            write_json(spark, f"{draft}/_layout.json", {"buckets": buckets})
+        return cls(spark, path)
+
+    def of_users(self, users: DataFrame) -> DataFrame:
+        """The rows of these users. Only their buckets are opened, and only their range is read."""
+        buckets, lowest, highest = users.agg(
+            F.collect_set(_bucket(self._buckets)), F.min(KEY), F.max(KEY)
+        ).first()
+        in_buckets = f"bucket IN ({', '.join(map(str, buckets or [-1]))})"
+        nearby = self._rows.where(in_buckets).where(F.col(KEY).between(lowest, highest))
+        return nearby.drop("bucket").join(users.select(KEY).distinct(), KEY, "left_semi")
 
 
 class LoanScores(StreamJob):
     """One row in ``scores`` per distinct user and loan time, however often or late it arrives.
 
-    A loan is scored against the user's row in ``history`` (see :func:`save_history`), or with
-    nulls if there is none. Repeats are recognized in the stored scores, so the stream holds no
-    state that would grow forever. Rows without a user or a loan time go to ``incomplete``.
+    A loan is scored against the user's row in ``history``, or with nulls if there is none. Repeats
+    are recognized in the stored scores, so the stream holds no state that would grow forever; a
+    batch skips the scores outside its own span of loan times and users. Rows without a user or a
+    loan time go to ``incomplete``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, model: Model) -> None:
+    def __init__(self, spark: SparkSession, folder: str, history: History, model: Model) -> None:
         super().__init__(spark, folder)
         self._history, self._model = history, model
-        # Only new loans are ever added, so there is nothing to merge.
-        self._scores = UpsertTable(spark, f"{folder}/scores", LOAN_SCORES, lambda rows: rows)
+        # Only new loans are ever added, so merging parts only keeps them in order.
+        self._scores = UpsertTable(spark, f"{folder}/scores", LOAN_SCORES, _by_time)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_complete = F.expr(f"{KEY} IS NOT NULL AND loan_time IS NOT NULL")
         append_once(batch.where(~is_complete), f"{self.folder}/incomplete", batch_id)
         loans = materialize(batch.where(is_complete).select(*LOAN_TIME.names).distinct())
 
+        earlier = self._scores.read()
+        spans = loans.agg(*(F.array(F.min(name), F.max(name)) for name in LOAN_TIME.names)).first()
+        for name, span in zip(LOAN_TIME.names, spans):
+            earlier = earlier.where(F.col(name).between(*span))
         # Spark broadcasts a batch that is small enough, and the two large tables stay in place.
-        history = self._history.join(loans.select(KEY).distinct(), KEY, "left_semi")
-        repeats = self._scores.read().join(loans, LOAN_TIME.names, "left_semi")
-
-        new = join_per_user(loans, history, "left").join(repeats, LOAN_TIME.names, "left_anti")
-        self._scores.upsert(with_scores(self._model, derive_features(new)), [batch_id])
+        repeats = earlier.join(loans, LOAN_TIME.names, "left_semi")
+        new = loans.join(repeats, LOAN_TIME.names, "left_anti")
+        known = derive_features(new.join(self._history.of_users(loans), KEY, "left"))
+        scores = with_scores(self._model, known).select(*LOAN_SCORES.names)
+        self._scores.upsert(_by_time(scores), [batch_id])
 
     def read(self) -> DataFrame:
         return self._scores.read()
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
+
+
+def _by_time(scores: DataFrame) -> DataFrame:
+    return scores.sortWithinPartitions("loan_time")

@@ -21,8 +21,8 @@ from creditloom.schemas import (
 from creditloom.sources.mixed_folder import (
     accepted_tables,
     check_records,
-    read_lines,
     rejected_records,
+    stream_lines,
     tag_records,
 )
 from creditloom.sources.tables import table_path
@@ -43,10 +43,10 @@ def stream_applicant_tables(
 
 
 def stream_mixed_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, in_pieces: bool = False
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The tagged records of the text files that land in a mixed folder, whole or in pieces."""
-    return tag_records(read_lines(file_stream(spark, files_per_batch), folder, in_pieces))
+    return tag_records(stream_lines(file_stream(spark, files_per_batch), folder))
 
 
 class WideTable(StreamJob):

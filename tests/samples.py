@@ -86,6 +86,17 @@ def tables(spark: SparkSession, **rows: Iterable[tuple | dict]) -> dict[str, Dat
     return {name: frame(spark, rows.get(name, []), name) for name in STORED_SCHEMAS}
 
 
+def write_tables(folder: Path, **rows: Iterable[tuple | dict]) -> str:
+    """Write all stored tables; rows are in the train split and delivery 1 unless they say."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in STORED_SCHEMAS.items():
+        given = rows.get(name, [])
+        named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
+        table = arrow_table([{"split": "train", "delivery": 1} | row for row in named], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def training_rows(size: int = 600, seed: int = 3) -> pd.DataFrame:
     """Labelled rows with ties, outliers, a category and nulls that carry signal."""
     random = np.random.default_rng(seed)

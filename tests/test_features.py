@@ -5,8 +5,7 @@ import math
 
 import pytest
 
-from creditloom.operators import encoding
-from creditloom.operators.encoding import assemble_features, one_hot, one_hot_rows
+from creditloom.operators.encoding import assemble_features, learn_levels, one_hot, one_hot_rows
 from creditloom.operators.frames import fill_defaults, select_features, union_splits
 from creditloom.operators.labels import attach_labels, class_weights
 from creditloom.operators.rollups import rollup_counts
@@ -20,6 +19,7 @@ from creditloom.plans.features import (
 )
 from creditloom.queries.features import features_nullable, model_input_matrix
 from creditloom.schemas import PROFILE_COLUMNS
+from creditloom.settings import MAX_LEVELS
 from creditloom.sources.split_files import read_split_files
 from tests.comparison import rows
 from tests.samples import LONG_ID, frame, tables
@@ -130,9 +130,11 @@ def test_one_hot_gives_zeros_for_null_and_unseen_codes(spark):
     ]
 
 
-def test_too_many_levels_are_an_error_rather_than_cut_off(spark):
-    codes = spark.range(encoding.MAX_LEVELS + 1).selectExpr("int(id) AS sex")
-    with pytest.raises(ValueError, match="category levels"):
+def test_too_many_levels_are_an_error_rather_than_cut_off(spark, configure):
+    codes = spark.range(5_000).selectExpr("int(id) AS sex")
+    assert learn_levels(codes, ["sex"]) == {"sex": list(range(5_000))}
+    configure(MAX_LEVELS.name, 4_999)
+    with pytest.raises(ValueError, match="category levels; raise spark.creditloom.maxLevels"):
         one_hot(codes, ["sex"])
 
 

@@ -38,7 +38,7 @@ def test_both_stages_give_the_wide_file(spark, mixed_dir, tmp_path):
     lazy = rows(build_wide(spark, str(mixed_dir)))
     write_files(mixed_dir, CLUTTER)
     assert rows(folder_to_wide(spark, str(mixed_dir), str(tmp_path / "out"))) == lazy
-    assert read_lines(tmp_path / "out" / "result") == FIVE_USERS_WIDE
+    assert sorted(read_lines(tmp_path / "out" / "result")) == FIVE_USERS_WIDE
 
 
 def test_first_stage_keeps_repeated_loans_and_repeated_rejects(spark, mixed_dir, tmp_path):
@@ -62,7 +62,7 @@ def test_failed_first_stage_stops_the_job_and_is_redone(spark, mixed_dir, tmp_pa
 
     write_files(output / "buf", {"part-0": "left by a killed run"})
     folder_to_wide(spark, str(mixed_dir), str(output))
-    assert read_lines(output / "result") == FIVE_USERS_WIDE
+    assert sorted(read_lines(output / "result")) == FIVE_USERS_WIDE
 
 
 def test_restart_reuses_the_first_stage_until_the_input_changes(
@@ -76,7 +76,7 @@ def test_restart_reuses_the_first_stage_until_the_input_changes(
 
     folder_to_wide(spark, str(mixed_dir), str(output))
     assert files_of(output / "buf") == staged
-    assert read_lines(output / "result") == FIVE_USERS_WIDE
+    assert sorted(read_lines(output / "result")) == FIVE_USERS_WIDE
 
     write_files(mixed_dir, {"loan_time_new.txt": "13,1"})
     assert folder_to_wide(spark, str(mixed_dir), str(output)).count() == 6
@@ -93,6 +93,13 @@ def test_typed_tables_account_for_every_file(spark, mixed_dir, tmp_path):
     assert rows(browsing) == [(1, 90, 100, 1), (1, 95, 50, 4), (10, 80, 7, 2), (11, 70, 3, 3)]
 
 
+def test_files_that_spark_hides_are_reported(spark, mixed_dir, tmp_path, caplog):
+    write_files(mixed_dir, {"_notes": "1,2", ".memo": "3,4", "_SUCCESS": ""})
+    folder_to_typed_tables(spark, str(mixed_dir), str(tmp_path))
+    unread = spark.read.parquet(str(tmp_path / "tables" / "unread_files.parquet"))
+    assert rows(unread) == [(".memo",), ("_notes",)] and ".memo, _notes" in caplog.text
+
+
 def test_scoring_stage_reruns_only_under_new_settings(spark, mixed_dir, tmp_path):
     output, settings = tmp_path / "out", ScoringSettings(boosting=replace(QUICK, rounds=1))
     scores = folder_to_scores(spark, str(mixed_dir), str(output), settings)

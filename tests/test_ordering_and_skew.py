@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators import skew
 from creditloom.operators.joins import join_profiles
 from creditloom.operators.ordering import (
     exact_quantiles,
@@ -15,7 +16,8 @@ from creditloom.operators.ordering import (
     running_totals,
     with_row_number,
 )
-from creditloom.operators.skew import hot_keys, salted_join
+from creditloom.operators.skew import hot_keys, lookup_join, outer_join
+from creditloom.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from tests.comparison import rows
 from tests.samples import frame, to_spark
 
@@ -61,25 +63,52 @@ def test_quantiles_are_the_values_at_their_ranks(spark, parts):
     ]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "full"])
-def test_salting_does_not_change_a_join(spark, how):
-    left = frame(spark, enumerate([1] * 9 + [2] * 9 + [3] * 9 + [4, 6, None]), "a INT, k INT")
-    right = frame(spark, enumerate([1, 1] + [2] * 9 + [4] * 9 + [5] * 9 + [None]), "b INT, k INT")
-    salted = salted_join(left.repartition(3), right.repartition(2), "k", how, [1, 2, 3], [2, 4, 5])
-    assert rows(salted) == rows(left.join(right, "k", how))
+@pytest.mark.parametrize("broadcast_keys", [1, 100])
+def test_salting_does_not_change_an_outer_join(spark, configure, broadcast_keys):
+    configure(HOT_KEY_ROWS.name, 3)
+    configure(BROADCAST_KEYS.name, broadcast_keys)
+    left = frame(spark, enumerate([1] * 9 + [2] * 9 + [3] * 9 + [4, 6]), "a INT, k INT")
+    right = frame(spark, enumerate([1, 1] + [2] * 9 + [4] * 9 + [5] * 9), "b INT, k INT")
+    left = left.withColumn("a", F.expr("nullif(a % 3, 0)"))
+    single = frame(spark, enumerate([1, 5, 7]), "c INT, k INT")
+    salted = outer_join([left.repartition(3), single, right.repartition(2)], "k", [0, 2])
+    assert rows(salted) == rows(left.join(single, "k", "full").join(right, "k", "full"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_do_not_change_a_lookup(spark, configure, how):
+    configure(HOT_KEY_ROWS.name, 5)
+    log = frame(spark, enumerate([1] * 9 + [2] * 9 + [3, 4, None]), "a INT, k INT")
+    per_key = frame(spark, enumerate([1, 3, 5, None]), "b INT, k INT")
+    assert rows(lookup_join(log, per_key, "k", how)) == rows(log.dropna().join(per_key, "k", how))
+
+
+def test_no_hot_key_is_missed_however_many_there_are(spark):
+    log = spark.range(100_000).selectExpr("if(id < 90000, id % 1500, id) AS id")
+    assert hot_keys(log, "id", 50) == list(range(1_500))
 
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(HOT_KEY_ROWS.name, 2_000)
     log = spark.range(0, 48_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id")
     assert hot_keys(log, "id", 2_000) == [0]
-    joined = salted_join(log, spark.range(48_000), "id", "inner", [0])
+    joined = lookup_join(log, spark.range(48_000), "id", "inner")
     loads = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert loads.sum() == 48_000 and loads.max() < 12_000
 
 
-def test_the_pairs_of_one_users_profiles_and_loans_are_spread(spark):
-    many = spark.range(0, 300, numPartitions=1).selectExpr("7L AS userid", "id")
+@pytest.mark.parametrize("value", ["id", "1L AS id"])
+def test_the_pairs_of_one_users_profiles_and_loans_are_spread(spark, configure, value):
+    configure(HOT_KEY_ROWS.name, 10_000)
+    many = spark.range(0, 300, numPartitions=1).selectExpr("7L AS userid", value)
     joined = join_profiles({"user_info": many, "loan_time": many.toDF("userid", "loan_time")})
     loads = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert loads.sum() == 300 * 300 and loads.max() < loads.sum() / 2
+
+
+def test_a_key_that_is_hot_on_both_sides_has_its_smaller_side_copied(spark):
+    sides = [spark.range(size).selectExpr("7 AS k", f"id AS v{size}") for size in (40, 5_000)]
+    heavy = skew._heavy_keys(sides, "k", [0, 1])
+    shuffled = [skew._salt(side, heavy, "k", place).count() for place, side in enumerate(sides)]
+    assert shuffled == [4 * 40, 5_000]

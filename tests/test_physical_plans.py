@@ -6,8 +6,11 @@ import pytest
 
 from creditloom.plans.features import WITH_BANK, ZERO_FILLED, applicant_features, applicant_keys
 from creditloom.plans.folder_jobs import build_wide
+from creditloom.queries.history import latest_bills_before_loan, recent_activity_features
+from creditloom.queries.rollups import bank_flow_means
 from creditloom.queries.stored_model import stored_model_decisions
 from creditloom.queries.wide_table import wide_table_preview
+from creditloom.settings import HOT_KEY_ROWS
 from creditloom.sources.tables import load_tables
 from tests.samples import write_files
 
@@ -57,3 +60,24 @@ def test_files_of_skipped_sources_are_not_opened(spark, mixed_dir):
     # This made-up file is not the archive that its name promises, so reading it would fail.
     write_files(mixed_dir, {"bank_detail_archive.gz": "not an archive"})
     assert build_wide(spark, str(mixed_dir)).count() == 5
+
+
+def test_bank_flows_take_one_shuffle(spark, dirty_dir, plan_of):
+    assert operators(plan_of(bank_flow_means(spark, dirty_dir))).count("Exchange") == 1
+
+
+def test_filters_reach_the_log_scans_when_a_user_is_hot(spark, dirty_dir, configure, plan_of):
+    configure(HOT_KEY_ROWS.name, 50)
+    pushed = re.findall("PushedFilters: (.*)", plan_of(recent_activity_features(spark, dirty_dir)))
+    ordinary, hot = (line for line in pushed if "GreaterThan(tm_encode_2,0)" in line)
+    assert "Not(EqualTo(userid,7))" in ordinary and " EqualTo(userid,7)" in hot
+
+
+def test_ordinary_users_bills_are_shuffled_once_and_a_hot_users_never(
+    spark, dirty_dir, configure, plan_of
+):
+    configure(HOT_KEY_ROWS.name, 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(latest_bills_before_loan(spark, dirty_dir))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("prior_account" in columns for columns in shuffled) == 1

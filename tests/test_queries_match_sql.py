@@ -7,14 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from creditloom import queries
-from creditloom.operators.skew import HOT_KEY_ROWS_SETTING
+from creditloom.settings import CURVE_ROUNDS, HOT_KEY_ROWS
 from tests.comparison import assert_matches_sql
 
 # Under these settings tiny tables get the plans of large ones: many ranges, shuffles and salts.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    HOT_KEY_ROWS_SETTING: "50",
+    HOT_KEY_ROWS.name: "50",
+    CURVE_ROUNDS.name: "4",
 }
 
 

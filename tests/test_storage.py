@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from creditloom.operators.rollups import rollup_sum
 from creditloom.plans.current_profiles import ProfileStore
@@ -63,8 +64,8 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_session_has_to_name_its_shared_folder():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -119,6 +120,14 @@ def test_wide_store_takes_deliveries_in_any_order_and_repeatedly(spark, dirty_di
     assert store.summaries.version().number == 3
 
 
+def test_other_rows_under_a_known_delivery_number_are_refused(spark, dirty_dir, tmp_path):
+    raw, store = load_tables(spark, dirty_dir), WideStore(spark, str(tmp_path))
+    store.apply_deliveries(raw)
+    altered = raw["loan_time"].withColumn("loan_time", F.expr("loan_time + int(delivery = 2)"))
+    with pytest.raises(ValueError, match=r"deliveries \[2\] were applied before, with other rows"):
+        store.apply_deliveries(raw | {"loan_time": altered})
+
+
 def test_replaying_an_old_delivery_does_not_undo_a_newer_profile(spark, tmp_path):
     def delivery(number, sex, granted):
         profile = {"userid": 1, "sex": sex, "delivery": number}

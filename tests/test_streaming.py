@@ -15,7 +15,7 @@ from creditloom.schemas import APPLICANT_TABLES, SECONDS_PER_DAY
 from creditloom.sources.tables import STORED_SCHEMAS, load_tables
 from creditloom.streaming.browsing import BrowseTotals, DailyBrowsing
 from creditloom.streaming.job import stream_table
-from creditloom.streaming.loan_scores import LoanScores, save_history
+from creditloom.streaming.loan_scores import History, LoanScores
 from creditloom.streaming.summaries import (
     FolderIntake,
     WideTable,
@@ -23,7 +23,7 @@ from creditloom.streaming.summaries import (
     stream_mixed_folder,
 )
 from tests.comparison import rows
-from tests.samples import arrow_table, tables, write_files
+from tests.samples import arrow_table, frame, tables, write_files
 
 DAY = SECONDS_PER_DAY
 
@@ -93,9 +93,18 @@ def test_lateness_depends_on_deliveries_and_not_on_batches(spark, tmp_path, file
     late = spark.read.parquet(str(tmp_path / "out" / "late")).select("tm_encode_2", "delivery")
     assert rows(late) == [(13 * DAY - 1, 2), (20 * DAY, 5)]
 
-    land_rows(landing, "browse_history", [(1, 90 * DAY, 1, 1, "train", 3)])
-    with pytest.raises(StreamingQueryException, match="delivery 3 arrived after delivery 5"):
+
+def test_a_stray_delivery_is_set_aside_once_and_the_stream_goes_on(spark, tmp_path):
+    landing, job = tmp_path / "in", DailyBrowsing(spark, str(tmp_path / "out"))
+    for delivery in (2, 1, 3):
+        land_rows(landing, "browse_history", [(1, delivery * DAY, 10, 1, "train", delivery)])
+        stream = stream_table(spark, str(landing), "browse_history")
+        if delivery == 1:
+            stop_after_writing_a_batch(job, stream)
         job.catch_up(stream)
+    assert rows(job.read()) == [(2, 1, 10, 1, 0), (3, 1, 10, 1, 0)]
+    strays = spark.read.parquet(str(tmp_path / "out" / "out_of_order"))
+    assert rows(strays.select("tm_encode_2", "delivery")) == [(DAY, 1)]
 
 
 def test_streamed_wide_table_equals_the_batch_one(spark, dirty_dir, tmp_path):
@@ -126,7 +135,7 @@ def test_folder_intake_equals_the_batch_summaries(spark, mixed_dir, tmp_path):
 
 
 def test_each_distinct_loan_is_scored_once(spark, tmp_path):
-    history = save_history(tables(spark, bill_detail=[(1, 100)]), str(tmp_path / "history"))
+    history = History.save(tables(spark, bill_detail=[(1, 100)]), str(tmp_path / "history"))
     model = TreeEnsemble.from_rows(
         [split_row(1, 1, "time", 50.0, False), leaf_row(1, 2, -1.0), leaf_row(1, 3, 1.0)]
     )
@@ -140,3 +149,14 @@ def test_each_distinct_loan_is_scored_once(spark, tmp_path):
     assert rows(job.read().drop("probability")) == [(1, 120, -1), (1, 150, 1), (2, 120, 1)]
     incomplete = spark.read.parquet(str(tmp_path / "out" / "incomplete"))
     assert rows(incomplete.select("userid", "loan_time")) == [(None, 5), (None, 5), (1, None)]
+
+
+def test_looking_up_a_user_opens_only_their_bucket(spark, tmp_path):
+    bills = tables(spark, bill_detail=[(user, user) for user in range(40)])
+    history = History.save(bills, str(tmp_path / "history"), buckets=4)
+    for file in tmp_path.glob("history/bucket=*/*.parquet"):
+        if 7 not in pq.read_table(file)["userid"].to_pylist():
+            # Corrupted on purpose, so that opening it would fail.
+            file.write_bytes(b"not a table")
+    found = history.of_users(frame(spark, [(7,)], "userid LONG"))
+    assert rows(found.select("userid", "tm_encode_3")) == [(7, 7)]

@@ -142,8 +142,8 @@ def test_wide_files_are_in_key_order_and_read_back(
     spark, split_dir, tmp_path, many_partitions, single_file
 ):
     wide = wide_table(read_split_files(spark, str(split_dir)))
-    write_wide(wide, str(tmp_path / "text"), single_file)
-    write_wide(wide, str(tmp_path / "numeric"), single_file, as_text=False)
+    write_wide(wide, str(tmp_path / "text"), single_file, ordered=True)
+    write_wide(wide, str(tmp_path / "numeric"), single_file, ordered=True, as_text=False)
     assert read_lines(tmp_path / "text") == FIVE_USERS_WIDE
     numeric_keys = [line.split(",")[0] for line in read_lines(tmp_path / "numeric")]
     assert numeric_keys == ["1", "2", "10", "11", "12"]
