@@ -1,5 +1,6 @@
 """Build credit-risk features, train overdue models and score applicants with Spark."""
 
+import inspect
 import logging
 import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
@@ -17,6 +18,7 @@ from creditloom.plans.scoring import PRODUCTION, ScoringSettings
 from creditloom.session import build_session
 from creditloom.sources import mixed_folder, split_files
 from creditloom.sources.tables import save_table
+from creditloom.storage.scratch import SHARED_FOLDER_SETTING
 from creditloom.streaming.browsing import BrowseTotals, DailyBrowsing
 from creditloom.streaming.job import stream_table
 from creditloom.streaming.summaries import (
@@ -80,12 +82,22 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query, such as audits.source_coverage, on a folder of typed tables."""
+    """Run a ready-made query, such as audits.source_coverage, on a folder of typed tables.
+
+    Its rows are saved as "answer" in the output folder, beside any model or table that it keeps.
+    """
     try:
         run = pkgutil.resolve_name(f"creditloom.queries.{args.name}")
     except AttributeError:
         raise SystemExit(f"there is no query {args.name!r}; name one as module.function") from None
-    save_table(run(spark, args.input), args.output).show()
+    accepted, options = inspect.signature(run).parameters, {}
+    if "output_dir" in accepted:
+        options["output_dir"] = args.output
+    if "params" in accepted:
+        options["params"] = _boosting(args, accepted["params"].default)
+    elif args.preset or _overrides(args):
+        raise SystemExit(f"{args.name} takes no boosting settings")
+    save_table(run(spark, args.input, **options), f"{args.output}/answer").show()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +115,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     """The command line, with one sub-command per job."""
     parser = ArgumentParser(prog="creditloom", description=__doc__)
+    parser.add_argument("--shared-dir", help=f"scratch folder, if {SHARED_FOLDER_SETTING} is unset")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *positionals: str) -> ArgumentParser:
@@ -136,9 +149,9 @@ def build_parser() -> ArgumentParser:
         "--strict", action="store_true", help="fail on a malformed record"
     )
     add(load, "input", "output").add_argument(
-        "--delivery", type=int, default=1, help="number to stamp the rows with"
+        "--delivery", type=int, required=True, help="a new number to stamp the rows with"
     )
-    add(query, "name", "input", "output")
+    _add_boosting_options(add(query, "name", "input", "output"))
 
     watcher = add(watch, "input", "output")
     watcher.add_argument("--table", choices=["summaries", "wide", "totals", "daily"], required=True)
@@ -152,7 +165,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    shared = {SHARED_FOLDER_SETTING: args.shared_dir} if args.shared_dir else {}
+    args.command(build_session(settings=shared), args)
 
 
 def _add_training_options(parser: ArgumentParser) -> None:
@@ -163,28 +177,41 @@ def _add_training_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--stable-holdout", action="store_true", help="keep users on their side as the data grows"
     )
+    parser.add_argument("--exact-curve", action="store_true", help="replay the trees for exact AUCs")
     parser.add_argument(
-        "--curve-stride", type=int, default=PRODUCTION.curve_stride, help="trees per AUC report"
+        "--curve-stride", type=int, default=PRODUCTION.curve_stride, help="trees per exact AUC"
     )
     parser.add_argument(
         "--logistic-c", type=float, default=PRODUCTION.logistic_c, help="inverse L2 strength"
     )
+    parser.add_argument("--journal", help="folder that saves each tree and its AUCs, to resume from")
+    _add_boosting_options(parser)
+
+
+def _add_boosting_options(parser: ArgumentParser) -> None:
     boosting = parser.add_argument_group("boosting", "Single settings override the preset.")
-    boosting.add_argument("--preset", choices=PRESETS, default="production", help="base settings")
-    boosting.add_argument("--journal", help="folder that saves each tree, to resume a stopped run")
+    boosting.add_argument("--preset", choices=PRESETS, help="base settings, if not the job's own")
     for setting in fields(BoostingParams):
         boosting.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type)
 
 
-def _settings(args: Namespace) -> ScoringSettings:
+def _overrides(args: Namespace) -> dict[str, float]:
     given = {setting.name: getattr(args, setting.name) for setting in fields(BoostingParams)}
-    overrides = {name: value for name, value in given.items() if value is not None}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _boosting(args: Namespace, default: BoostingParams) -> BoostingParams:
+    return replace(PRESETS.get(args.preset, default), **_overrides(args))
+
+
+def _settings(args: Namespace) -> ScoringSettings:
     return ScoringSettings(
         model=args.model,
-        boosting=replace(PRESETS[args.preset], **overrides),
+        boosting=_boosting(args, PRODUCTION.boosting),
         logistic_c=args.logistic_c,
         holdout_fraction=args.holdout,
         exact_holdout=not args.stable_holdout,
+        exact_curve=args.exact_curve,
         curve_stride=args.curve_stride,
         single_file=args.single_file,
         journal_dir=args.journal,

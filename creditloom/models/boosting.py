@@ -1,8 +1,8 @@
 """Boosted trees with the regularisation that MLlib lacks.
 
 Leaves carry an L2 penalty, splits have to earn a minimum gain and leave a minimum Hessian on both
-sides, each tree draws its own share of the features, and every split learns where nulls go. Trees
-grow level by level, and each level is one Spark job (see :mod:`creditloom.models.histograms`).
+sides, each tree draws its own share of the features and rows, and every split learns where nulls go.
+Trees grow level by level, and each level is one Spark job (see :mod:`creditloom.models.histograms`).
 """
 
 import logging
@@ -10,48 +10,139 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Any, NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from creditloom.models.histograms import BinnedRows, Margins
+from creditloom.models.histograms import BinnedRows, HistogramRequest, Margins, Measured, RowDraw
 from creditloom.models.journal import TrainingJournal
+from creditloom.models.monitoring import DatasetReport, RankingReport
 from creditloom.models.objective import BoostingParams
 from creditloom.models.trees import NodeRow, TreeEnsemble, leaf_row, split_row
+from creditloom.operators.frames import small_frame
+from creditloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
+_CURVE = schema_of(
+    round_no=INT, dataset=TEXT, positives=LONG, negatives=LONG, log_loss=DOUBLE, auc=DOUBLE
+)
+
+
+class Round(NamedTuple):
+    """A finished tree, the number of rows that taught it, and how the model ranks with it."""
+
+    nodes: list[NodeRow]
+    drawn_rows: int
+    ranking: RankingReport
+
+    def to_document(self) -> dict[str, Any]:
+        """The round as JSON values, with the figures named."""
+        named = {"train": self.ranking.train._asdict(), "val": self.ranking.val._asdict()}
+        return self.ranking._asdict() | named | {"drawn_rows": self.drawn_rows, "nodes": self.nodes}
+
+    @classmethod
+    def from_document(cls, saved: dict[str, Any]) -> Self:
+        """The inverse of :meth:`to_document`."""
+        train, val = DatasetReport(**saved["train"]), DatasetReport(**saved["val"])
+        ranking = RankingReport(train, val, saved["lowest"], saved["highest"])
+        return cls([NodeRow(*node) for node in saved["nodes"]], saved["drawn_rows"], ranking)
+
+
+@dataclass(frozen=True)
+class BoostingRun:
+    """The rounds of a run, in order."""
+
+    rounds: list[Round]
+
+    @property
+    def best_round(self) -> int:
+        """The first round, from 1, with the highest validation AUC; 1 if there is no such AUC."""
+        return 1 + int(np.argmax([one.ranking.val.auc or 0 for one in self.rounds]))
+
+    def model(self, rounds: int | None = None) -> TreeEnsemble:
+        """The trees of the first ``rounds`` rounds, by default of all."""
+        return TreeEnsemble.from_rows(node for one in self.rounds[:rounds] for node in one.nodes)
+
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """Log loss and AUC, the latter to within 0.001, per round and ``dataset`` that has rows."""
+        lines = [
+            (round_no, name, *report)
+            for round_no, one in enumerate(self.rounds, start=1)
+            for name, report in (("train", one.ranking.train), ("val", one.ranking.val))
+            if report.log_loss is not None
+        ]
+        return small_frame(spark, pd.DataFrame(lines, columns=_CURVE.names), _CURVE)
+
+    def is_finished(self, params: BoostingParams) -> bool:
+        """Whether all rounds are done, or validation has stalled for as long as ``params`` allow."""
+        done = len(self.rounds)
+        stalled = done > 0 and 0 < params.patience <= done - self.best_round
+        return stalled or done >= params.rounds
+
 
 def train_regularized_gbt(
     df: DataFrame, features: Sequence[str], params: BoostingParams, journal_dir: str | None = None
 ) -> TreeEnsemble:
-    """Train on the rows whose ``label`` is 0 or 1, for all rounds, without early stopping.
-
-    The trees depend only on the rows and the settings, not on row order or partitioning. With a
-    ``journal_dir`` each tree is saved as it is finished, and a stopped run continues from there.
+    """The model of :func:`run_boosting` on all labelled rows."""
+    return run_boosting(df, features, params, journal_dir=journal_dir).model()
+
+
+def run_boosting(
+    df: DataFrame,
+    features: Sequence[str],
+    params: BoostingParams,
+    held_out: Column | None = None,
+    journal_dir: str | None = None,
+) -> BoostingRun:
+    """Train on the rows whose ``label`` is 0 or 1, and validate on those of them ``held_out``.
+
+    The trees depend only on the rows and the settings, not on row order or partitioning. Each
+    round's AUCs are logged as it ends. With a ``journal_dir`` they are also saved, together with
+    the tree, and a stopped run continues from there.
     """
-    journal = TrainingJournal(journal_dir, df, features, params) if journal_dir else None
-    with BinnedRows.build(df, features, params.max_bins) as rows:
+    if params.patience and held_out is None:
+        raise ValueError("stopping early needs held-out rows")
+    journal = TrainingJournal(journal_dir, df, features, params, held_out) if journal_dir else None
+    with BinnedRows.build(df, features, params.max_bins, held_out) as rows:
         return boost(rows, params, journal)
 
 
 def boost(
     rows: BinnedRows, params: BoostingParams, journal: TrainingJournal | None = None
-) -> TreeEnsemble:
-    """Like :func:`train_regularized_gbt`, on rows that are binned already."""
-    saved = journal.finished_trees() if journal else []
-    trees = [[NodeRow(*node) for node in tree] for tree in saved]
-    with Margins(rows, params.positive_weight) as margins:
-        for tree in trees:
-            margins.add(rows.bin_tree(tree))
-        for tree_no in range(len(trees) + 1, params.rounds + 1):
-            tree = _Tree(tree_no, rows, margins, params).grow()
-            trees.append(tree)
-            margins.add(rows.bin_tree(tree))
+) -> BoostingRun:
+    """Like :func:`run_boosting`, on rows that are binned already."""
+    run = BoostingRun(list(map(Round.from_document, journal.finished_trees() if journal else [])))
+    with Margins(rows, params) as margins:
+        for saved in run.rounds:
+            margins.add(rows.bin_tree(saved.nodes))
+        tree, root = _Tree(len(run.rounds) + 1, rows, margins, params), None
+        while not run.is_finished(params):
+            root = root or margins.histograms(tree.request_root())
+            nodes, drawn_rows = tree.grow(root), root.rows
+            margins.add(rows.bin_tree(nodes))
+
+            # The pass that measures this round also measures the root of the next tree.
+            lowest, highest = run.rounds[-1].ranking[2:] if run.rounds else (0.0, 0.0)
+            leaves = [node.leaf_value for node in nodes if node.is_leaf]
+            tree = _Tree(len(run.rounds) + 2, rows, margins, params)
+            root, ranking = margins.histograms_and_ranking(
+                tree.request_root(), lowest + min(leaves), highest + max(leaves)
+            )
+            run.rounds.append(Round(nodes, drawn_rows, ranking))
             if journal:
-                journal.record(tree_no, tree)
-            log.info("tree %d of %d has %d nodes", tree_no, params.rounds, len(tree))
-    return TreeEnsemble.from_rows(node for tree in trees for node in tree)
+                journal.record(len(run.rounds), run.rounds[-1].to_document())
+            aucs = (report.auc and round(report.auc, 4) for report in (ranking.train, ranking.val))
+            log.info("tree %d: train AUC %s, val AUC %s", len(run.rounds), *aucs)
+    return run
+
+
+def draw_rows(params: BoostingParams, tree_no: int) -> RowDraw:
+    """The seeded share of the training rows that one tree learns from."""
+    random = np.random.default_rng([params.seed, tree_no, 1])
+    return RowDraw(params.subsample, random.integers(2**64, dtype=np.uint64))
 
 
 def draw_features(feature_count: int, params: BoostingParams, tree_no: int) -> np.ndarray:
@@ -77,12 +168,17 @@ class _Tree:
     ) -> None:
         self._tree_no, self._rows, self._margins, self._params = tree_no, rows, margins, params
         self._features = draw_features(len(rows.features), params, tree_no)
+        self._draw = draw_rows(params, tree_no)
         self._nodes = {1: _Node(1, np.zeros(2, np.int64))}
 
-    def grow(self) -> list[NodeRow]:
+    def request_root(self) -> HistogramRequest:
+        """What has to be measured before the tree can grow."""
+        return self._request([self._nodes[1]])
+
+    def grow(self, measured_root: Measured) -> list[NodeRow]:
         """Split level by level, as long as it pays, and return the finished tree."""
         root = self._nodes[1]
-        (root.histogram,) = self._measure([root])
+        (root.histogram,) = measured_root.histograms
         root.sums = root.histogram[0].sum(axis=0)
         level = [root]
         for depth in range(1, self._params.max_depth + 1):
@@ -97,11 +193,10 @@ class _Tree:
 
         return [node.split or as_leaf(node) for _, node in sorted(self._nodes.items())]
 
-    def _measure(self, leaves: list[_Node]) -> np.ndarray:
-        """One Spark job: the histograms of some leaves of the tree so far."""
+    def _request(self, leaves: list[_Node]) -> HistogramRequest:
         places = np.searchsorted(sorted(self._nodes), [leaf.number for leaf in leaves])
         tree = self._rows.bin_tree(self._node_rows())
-        return self._margins.histograms(tree, places, self._features)
+        return HistogramRequest(tree, places, self._features, self._draw)
 
     def _try_split(self, node: _Node) -> bool:
         """Give the node its best split and two children, if the gain exceeds the penalty."""
@@ -112,7 +207,8 @@ class _Tree:
         left_g, left_h = np.moveaxis(left / self._margins.scale, -1, 0)
         gains = self._params.allowed_gain(left_g, left_h, *node.sums / self._margins.scale)
         best = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best] <= self._params.split_penalty:
+        # The penalty is set against the whole rise in G^2 / (H + L), which is twice the gain.
+        if 2 * gains[best] <= self._params.split_penalty:
             return False
 
         drawn, edge_no, side = best
@@ -138,7 +234,7 @@ class _Tree:
         if not families:
             return []
 
-        measured = self._measure([lighter for _, lighter, _ in families])
-        for (parent, lighter, heavier), histogram in zip(families, measured):
+        measured = self._margins.histograms(self._request([lighter for _, lighter, _ in families]))
+        for (parent, lighter, heavier), histogram in zip(families, measured.histograms):
             lighter.histogram, heavier.histogram = histogram, parent.histogram - histogram
         return [child for _, *children in families for child in children]

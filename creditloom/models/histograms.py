@@ -1,25 +1,28 @@
 """The distributed side of boosting: binned training rows and the passes over them.
 
-Rows are stored in blocks, as one byte per feature plus a label and a margin. A pass sends the tree
-so far to the blocks and gets back G and H per node, feature and bin. The rows are never shuffled.
+Rows are stored in blocks, with one column per feature that holds a byte per row. A pass sends the
+tree so far to the blocks, reads only the features that it needs, and gets back G and H per node,
+feature and bin. The rows are never shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.models.batches import as_matrix, reduce_batches
+from creditloom.functions.inputs import input_array
+from creditloom.models.batches import as_matrix, reduce_batches, scramble
 from creditloom.models.binning import input_edges
-from creditloom.models.objective import derivatives, fixed_point_scale
+from creditloom.models.monitoring import MarginTally, RankingReport, measure_ranking
+from creditloom.models.objective import BoostingParams, derivatives, fixed_point_scale
 from creditloom.models.trees import NodeRow
-from creditloom.operators.encoding import assemble_features
-from creditloom.schemas import schema_of
+from creditloom.schemas import KEY
+from creditloom.settings import CHECKPOINT_ROUNDS
 from creditloom.storage.scratch import CachedTable
 
 # Any other bin b holds the values from edge b (counted from 1) up to the next edge.
@@ -27,53 +30,91 @@ MISSING_BIN = 0
 
 BLOCK_ROWS = 2**14
 
-# Until the margins are written back, every pass replays the newer trees. They are written once that
-# has cost as much as writing does, which is this many steps down a tree per row and per task.
-_WRITE_STEPS_PER_ROW = 150
-_WRITE_STEPS_PER_TASK = 20_000_000
+# Until the cached margins are brought up to date, every pass replays the newer trees. That is done
+# once replaying has cost as much, which is this many steps down a tree per row and per task.
+_UPDATE_STEPS_PER_ROW = 100
+_UPDATE_STEPS_PER_TASK = 10_000_000
 
-# The newer trees are sent to every task, so there are never more than this many.
-_MAX_NEWER_TREES = 50
-
-_BLOCK_SCHEMA = schema_of(bins=BinaryType(), labels=BinaryType(), margins=BinaryType())
+# A row's role is its label, plus this if the row is held out.
+_HELD_OUT = 2
 _EXACT_FLOAT_BITS = 53
 
 
 class BinnedTree(NamedTuple):
-    """A tree over bins. Row ``n`` of ``successor`` says where node ``n`` sends each bin."""
+    """A tree over bins, as arrays by node. A leaf has the feature -1 and is its own left child."""
 
     depth: int
     feature: np.ndarray
-    successor: np.ndarray
+    first_right_bin: np.ndarray
+    missing_right: np.ndarray
+    left_child: np.ndarray
     leaf_value: np.ndarray
 
-    def reach(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf in which each column of ``bins`` ends up."""
-        size, width = bins.shape[1], self.successor.shape[1]
-        feature_start, rows = self.feature * size, np.arange(size)
+    def reach(self, block: "_Block") -> np.ndarray:
+        """The leaf in which each row of the block ends up."""
+        size, width = len(block.margins), block.bin_count
+        goes_right = np.arange(width) >= self.first_right_bin[:, None]
+        goes_right[:, MISSING_BIN] = self.missing_right
+        successor = self.left_child[:, None] + goes_right
+        feature_start, rows = block.features.searchsorted(self.feature) * size, np.arange(size)
         node = np.zeros(size, np.intp)
         for _ in range(self.depth):
-            node = self.successor.take(node * width + bins.take(feature_start.take(node) + rows))
+            node = successor.take(node * width + block.bins.take(feature_start.take(node) + rows))
         return node
 
 
 class _Block(NamedTuple):
+    """What a pass has read of a block. ``bins`` has a row for each of the ascending ``features``."""
+
+    features: np.ndarray
+    bin_count: int
     bins: np.ndarray
-    labels: np.ndarray
     margins: np.ndarray
+    roles: np.ndarray
+    tickets: np.ndarray
+
+
+class _Reading(NamedTuple):
+    """The features that a pass reads, and the trees that the stored margins still lack."""
+
+    features: np.ndarray
+    bin_count: int
+    newer_trees: list[BinnedTree]
+    with_tickets: bool
+
+    def column(self) -> Column:
+        tickets = "tickets" if self.with_tickets else "X''"
+        names = ["margins", "roles", tickets, *(f"bins_{number}" for number in self.features)]
+        return F.expr(f"array({', '.join(names)})")
+
+    def decode(self, stored: pa.ListArray) -> Iterator[_Block]:
+        for parts in stored:
+            margins, roles, tickets, *bins = (part.as_buffer() for part in parts.values)
+            block = _Block(
+                self.features,
+                self.bin_count,
+                np.frombuffer(b"".join(bins), np.uint8).reshape(len(bins), roles.size),
+                np.frombuffer(margins, np.float64).copy(),
+                np.frombuffer(roles, np.uint8),
+                np.frombuffer(tickets, np.uint64),
+            )
+            for tree in self.newer_trees:
+                block.margins[:] += tree.leaf_value.take(tree.reach(block))
+            yield block
 
-    def encode(self) -> pa.RecordBatch:
-        return pa.record_batch({name: [array.tobytes()] for name, array in self._asdict().items()})
 
+class RowDraw(NamedTuple):
+    """The training rows of one tree: each is kept with probability ``share``, by its ticket."""
 
-def _decode(batch: pa.RecordBatch, newer_trees: Sequence[BinnedTree]) -> Iterator[_Block]:
-    for stored in batch.to_pylist():
-        labels = np.frombuffer(stored["labels"], np.uint8)
-        margins = np.frombuffer(stored["margins"], np.float64)
-        bins = np.frombuffer(stored["bins"], np.uint8).reshape(-1, len(labels))
-        for tree in newer_trees:
-            margins = margins + tree.leaf_value.take(tree.reach(bins))
-        yield _Block(bins, labels, margins)
+    share: float
+    salt: np.uint64
+
+    def keeps(self, block: _Block) -> np.ndarray:
+        """Whether each row of the block teaches the tree."""
+        trains = block.roles < _HELD_OUT
+        if self.share == 1:
+            return trains
+        return trains & (scramble(block.tickets ^ self.salt) < int(self.share * 2**64))
 
 
 @dataclass(frozen=True)
@@ -83,13 +124,21 @@ class BinnedRows:
     features: list[str]
     edges: list[np.ndarray]
     row_count: int
+    train_count: int
     blocks: CachedTable
 
     @classmethod
-    def build(cls, df: DataFrame, features: Sequence[str], max_bins: int) -> Self:
-        """Bin the named inputs of the rows whose ``label`` is 0 or 1."""
+    def build(
+        cls, df: DataFrame, features: Sequence[str], max_bins: int, held_out: Column | None = None
+    ) -> Self:
+        """Bin the named inputs of the rows whose ``label`` is 0 or 1.
+
+        The ``held_out`` rows are carried along to be measured. They shape neither bins nor trees.
+        """
+        held_out = F.lit(False) if held_out is None else held_out
         labelled = df.where("label IN (0, 1)")
-        edges = input_edges(labelled, features, max_bins, exact=True)
+        edges = input_edges(labelled.where(~held_out), features, max_bins, exact=True)
+        names = ["margins", "roles", "tickets", *(f"bins_{no}" for no in range(len(features)))]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -98,12 +147,19 @@ class BinnedRows:
                     values = as_matrix(rows["inputs"], len(edges)).T
                     bins = np.array([e.searchsorted(v, "right") for e, v in zip(edges, values)])
                     bins[np.isnan(values)] = MISSING_BIN
-                    labels = rows["label"].to_numpy().astype(np.uint8)
-                    yield _Block(bins.astype(np.uint8), labels, np.zeros(len(labels))).encode()
-
-        inputs = assemble_features(labelled, features, missing="keep").select("inputs", "label")
-        blocks = CachedTable(inputs.mapInArrow(pack, _BLOCK_SCHEMA))
-        return cls(list(features), edges, labelled.count(), blocks)
+                    roles, tickets = rows["role"].to_numpy(), rows["ticket"].to_numpy()
+                    arrays = [np.zeros(len(rows)), roles, tickets, *bins.astype(np.uint8)]
+                    yield pa.record_batch([[array.tobytes()] for array in arrays], names)
+
+        inputs = input_array(features, df.columns, missing="keep")
+        packable = labelled.select(
+            inputs.alias("inputs"),
+            (F.col("label") + _HELD_OUT * held_out.cast("int")).cast("byte").alias("role"),
+            F.xxhash64(KEY if KEY in df.columns else inputs).alias("ticket"),
+        )
+        schema = ", ".join(f"{name} BINARY" for name in names)
+        counts = labelled.agg(F.count("*"), F.count_if(~held_out)).first()
+        return cls(list(features), edges, *counts, CachedTable(packable.mapInArrow(pack, schema)))
 
     @property
     def bin_count(self) -> int:
@@ -113,17 +169,21 @@ class BinnedRows:
     def bin_tree(self, nodes: Sequence[NodeRow]) -> BinnedTree:
         """Restate a tree over the bins. Its nodes are in ascending order and split at edges."""
         places = {node.node_no: place for place, node in enumerate(nodes)}
-        feature = np.zeros(len(nodes), np.intp)
-        successor = np.repeat(np.arange(len(nodes))[:, None], self.bin_count, axis=1)
+        tree = BinnedTree(
+            depth=nodes[-1].node_no.bit_length() - 1,
+            feature=np.full(len(nodes), -1, np.int32),
+            first_right_bin=np.full(len(nodes), self.bin_count, np.int16),
+            missing_right=np.zeros(len(nodes), bool),
+            left_child=np.arange(len(nodes)),
+            leaf_value=np.array([node.leaf_value for node in nodes]),
+        )
         for place, node in enumerate(nodes):
             if not node.is_leaf:
-                feature[place] = self.features.index(node.feature)
-                first_right_bin = self.edges[feature[place]].searchsorted(node.threshold, "right")
-                goes_right = np.arange(self.bin_count) >= first_right_bin
-                goes_right[MISSING_BIN] = not node.missing_left
-                successor[place] = places[2 * node.node_no] + goes_right
-        depth = nodes[-1].node_no.bit_length() - 1
-        return BinnedTree(depth, feature, successor, np.array([node.leaf_value for node in nodes]))
+                tree.feature[place] = number = self.features.index(node.feature)
+                tree.first_right_bin[place] = self.edges[number].searchsorted(node.threshold, "right")
+                tree.missing_right[place] = not node.missing_left
+                tree.left_child[place] = places[2 * node.node_no]
+        return tree
 
     def __enter__(self) -> Self:
         return self
@@ -132,74 +192,155 @@ class BinnedRows:
         self.blocks.discard()
 
 
+class HistogramRequest(NamedTuple):
+    """Some leaves of a growing tree, by their places in it, and what the tree has drawn."""
+
+    tree: BinnedTree
+    nodes: np.ndarray
+    features: np.ndarray
+    draw: RowDraw
+
+    def measure(self, block: _Block, scaled_weights: np.ndarray) -> np.ndarray:
+        """The number of the block's rows in these leaves, followed by their flat histograms."""
+        node_count, bin_count = len(self.nodes), block.bin_count
+        first_cell = np.full(len(self.tree.leaf_value), -1)
+        first_cell[self.nodes] = np.arange(node_count) * bin_count
+        starts = first_cell.take(self.tree.reach(block))
+        rows = np.flatnonzero((starts >= 0) & self.draw.keeps(block))
+        starts, labels = starts.take(rows), block.roles.take(rows)
+        terms = derivatives(block.margins.take(rows), labels, scaled_weights.take(labels))
+        sums = np.zeros((node_count, len(self.features), bin_count, 2), np.int64)
+        for place, row in enumerate(block.features.searchsorted(self.features)):
+            cells = starts + block.bins[row].take(rows)
+            for order, term in enumerate(terms):
+                totals = np.bincount(cells, term, node_count * bin_count)
+                sums[:, place, :, order] = totals.reshape(node_count, -1)
+        return np.append(len(rows), sums)
+
+
+class Measured(NamedTuple):
+    """The answer to a request: its rows, and integer sums by node, feature, bin and (G, H)."""
+
+    rows: int
+    histograms: np.ndarray
+
+
 class Margins:
-    """The margins of one boosting run over :class:`BinnedRows`, as trees are added."""
+    """The margins of one boosting run over :class:`BinnedRows`, as trees are added.
+
+    They are kept up to date in the executors' caches. Only every
+    ``spark.creditloom.checkpointRounds`` trees are the blocks written to the shared folder again,
+    which bounds what has to be replayed when an executor is lost.
+    """
 
-    def __init__(self, rows: BinnedRows, positive_weight: float) -> None:
-        self._rows = rows
-        self._blocks = rows.blocks
+    def __init__(self, rows: BinnedRows, params: BoostingParams) -> None:
+        self._rows, self._subsampled = rows, params.subsample < 1
+        self._durable, self._current = rows.blocks, rows.blocks.rows
+        self._checkpoint_rounds = CHECKPOINT_ROUNDS.of(self._current.sparkSession)
         self._newer_trees: list[BinnedTree] = []
-        self._replayed_steps = 0
-        heaviest = max(1.0, positive_weight)
+        self._replayed_steps = self._unsaved_trees = 0
+        heaviest = max(1.0, params.positive_weight)
         self.scale = min(
-            fixed_point_scale(rows.row_count * heaviest),
+            fixed_point_scale(rows.train_count * heaviest),
             fixed_point_scale(BLOCK_ROWS * heaviest, _EXACT_FLOAT_BITS),
         )
-        self._scaled_weights = np.array([1.0, positive_weight]) * self.scale
+        self._scaled_weights = np.array([1.0, params.positive_weight]) * self.scale
 
     def add(self, tree: BinnedTree) -> None:
         """Add a finished tree's leaf values to the margins."""
         self._newer_trees.append(tree)
-        if len(self._newer_trees) >= _MAX_NEWER_TREES:
-            self._checkpoint()
-
-    def histograms(self, tree: BinnedTree, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Integer G and H, in units of ``1 / scale``, for some leaves of a growing tree.
-
-        The axes are node, feature, bin and (G, H).
-        """
-        self._checkpoint_if_due()
-        newer_trees, scaled_weights = list(self._newer_trees), self._scaled_weights
-        node_count, bin_count = len(nodes), self._rows.bin_count
-        empty = partial(np.zeros, (node_count, len(features), bin_count, 2), np.int64)
-        first_cell = np.full(len(tree.leaf_value), -1)
-        first_cell[nodes] = np.arange(node_count) * bin_count
+        self._unsaved_trees += 1
+
+    def histograms(self, request: HistogramRequest) -> Measured:
+        """One pass, which gives G and H in units of ``1 / scale``."""
+        measure = partial(request.measure, scaled_weights=self._scaled_weights)
+        empty = partial(np.zeros, self._answer_size(request), np.int64)
+        return self._unpack(request, self._reduce(request.features, measure, empty, np.add))
+
+    def histograms_and_ranking(
+        self, request: HistogramRequest, lowest: float, highest: float
+    ) -> tuple[Measured, RankingReport]:
+        """:meth:`histograms`, and from the same pass how well the margins, all in this range, rank."""
+        size, weights = self._answer_size(request), self._scaled_weights
+        answers = []
+
+        def count(tally: MarginTally) -> np.ndarray:
+            def measure(block: _Block) -> np.ndarray:
+                sums = request.measure(block, weights)
+                return np.append(sums, tally.count(block.margins, block.roles))
+
+            def empty() -> np.ndarray:
+                return np.append(np.zeros(size, np.int64), tally.empty())
+
+            answers.append(self._reduce(request.features, measure, empty, tally.combine))
+            return answers[-1][size:]
+
+        ranking = measure_ranking(count, lowest, highest, self._rows.row_count)
+        return self._unpack(request, answers[0][:size]), ranking
+
+    def _answer_size(self, request: HistogramRequest) -> int:
+        return 1 + len(request.nodes) * len(request.features) * self._rows.bin_count * 2
+
+    def _unpack(self, request: HistogramRequest, flat: np.ndarray) -> Measured:
+        shape = len(request.nodes), len(request.features), self._rows.bin_count, 2
+        return Measured(int(flat[0]), flat[1:].reshape(shape))
+
+    def _reduce(
+        self,
+        features: np.ndarray,
+        measure: Callable[[_Block], np.ndarray],
+        empty: Callable[[], np.ndarray],
+        combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ) -> np.ndarray:
+        self._update_if_due()
+        reading = self._reading(features)
 
         def summarize(batch: pa.RecordBatch) -> np.ndarray:
-            sums = empty()
-            for block in _decode(batch, newer_trees):
-                starts = first_cell.take(tree.reach(block.bins))
-                rows = np.flatnonzero(starts >= 0)
-                starts, labels = starts.take(rows), block.labels.take(rows)
-                terms = derivatives(block.margins.take(rows), labels, scaled_weights.take(labels))
-                for place, feature in enumerate(features):
-                    cells = starts + block.bins[feature].take(rows)
-                    for order, term in enumerate(terms):
-                        totals = np.bincount(cells, term, node_count * bin_count)
-                        sums[:, place, :, order] += totals.astype(np.int64).reshape(node_count, -1)
-            return sums
-
-        return reduce_batches(self._blocks.rows, self._blocks.partitions, summarize, empty)
-
-    def _checkpoint_if_due(self) -> None:
-        self._replayed_steps += sum(1 + tree.depth for tree in self._newer_trees)
-        surplus = (self._replayed_steps - _WRITE_STEPS_PER_ROW) * self._rows.row_count
-        if surplus > _WRITE_STEPS_PER_TASK * self._blocks.partitions:
-            self._checkpoint()
+            total = empty()
+            for block in reading.decode(batch.column(0)):
+                total = combine(total, measure(block))
+            return total
 
-    def _checkpoint(self) -> None:
-        newer_trees = self._newer_trees
+        blocks = self._current.select(reading.column())
+        return reduce_batches(blocks, self._durable.partitions, summarize, empty, combine)
 
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (block.encode() for batch in batches for block in _decode(batch, newer_trees))
+    def _reading(self, features: Iterable[int] = ()) -> _Reading:
+        used = np.unique(np.concatenate([[-1, *features], *(t.feature for t in self._newer_trees)]))
+        return _Reading(used[1:], self._rows.bin_count, list(self._newer_trees), self._subsampled)
 
-        advanced = CachedTable(self._blocks.rows.mapInArrow(advance, _BLOCK_SCHEMA))
-        self._release()
-        self._blocks, self._newer_trees, self._replayed_steps = advanced, [], 0
+    def _update_if_due(self) -> None:
+        self._replayed_steps += sum(1 + tree.depth for tree in self._newer_trees)
+        surplus = (self._replayed_steps - _UPDATE_STEPS_PER_ROW) * self._rows.row_count
+        durably = self._unsaved_trees >= self._checkpoint_rounds
+        if durably or surplus > _UPDATE_STEPS_PER_TASK * self._durable.partitions:
+            self._update(durably)
+
+    def _update(self, durably: bool) -> None:
+        reading = self._reading()
+
+        @F.arrow_udf("binary")
+        def advance(stored: pa.Array) -> pa.Array:
+            return pa.array([block.margins.tobytes() for block in reading.decode(stored)], "binary")
+
+        advanced = self._current.withColumn("margins", advance(reading.column()))
+        if durably:
+            saved = CachedTable(advanced)
+            self._release()
+            self._durable, self._current, self._unsaved_trees = saved, saved.rows, 0
+        else:
+            advanced.persist().count()
+            self._release_cached_update()
+            self._current = advanced
+        self._newer_trees, self._replayed_steps = [], 0
+
+    def _release_cached_update(self) -> None:
+        if self._current is not self._durable.rows:
+            self._current.unpersist()
 
     def _release(self) -> None:
-        if self._blocks is not self._rows.blocks:
-            self._blocks.discard()
+        self._release_cached_update()
+        if self._durable is not self._rows.blocks:
+            self._durable.discard()
 
     def __enter__(self) -> Self:
         return self

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import input_array
@@ -20,13 +20,20 @@ class TrainingJournal:
     """
 
     def __init__(
-        self, folder: str, df: DataFrame, features: Sequence[str], params: Objective, **details: Any
+        self,
+        folder: str,
+        df: DataFrame,
+        features: Sequence[str],
+        params: Objective,
+        held_out: Column | None = None,
+        **details: Any,
     ) -> None:
         self._spark, self._trees = df.sparkSession, f"{folder}/trees"
         run = {
             "settings": asdict(params),
             "features": list(features),
             "training_rows": _fingerprint(df, features),
+            "held_out_rows": None if held_out is None else _fingerprint(df.where(held_out), features),
             **details,
         }
         if not exists(self._spark, f"{folder}/run.json"):

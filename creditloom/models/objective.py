@@ -10,7 +10,8 @@ import numpy as np
 
 from creditloom.operators.labels import POSITIVE_WEIGHT
 
-MAX_DEPTH = 12
+# Node numbers are 32-bit integers, and a row's bin is one byte.
+MAX_DEPTH = 30
 MAX_BINS = 254
 
 
@@ -53,11 +54,17 @@ class Objective:
 
 @dataclass(frozen=True)
 class BoostingParams(Objective):
-    """Settings of a boosting run. The defaults are the production model's."""
+    """Settings of a boosting run. The defaults are the production model's.
+
+    Each tree learns from a fresh draw of ``subsample`` of the rows. With a ``patience`` above 0,
+    the run ends that many rounds after the best validation AUC so far.
+    """
 
     rounds: int = 1000
     max_depth: int = 10
     feature_fraction: float = 0.2
+    subsample: float = 1.0
+    patience: int = 0
     positive_weight: float = POSITIVE_WEIGHT
     max_bins: int = 64
     seed: int = 0
@@ -66,8 +73,10 @@ class BoostingParams(Objective):
         super().__post_init__()
         if self.rounds < 1 or self.positive_weight <= 0:
             raise ValueError("rounds and positive_weight must be positive")
-        if not 0 < self.feature_fraction <= 1:
-            raise ValueError("feature_fraction must be above 0 and at most 1")
+        if not (0 < self.feature_fraction <= 1 and 0 < self.subsample <= 1):
+            raise ValueError("feature_fraction and subsample must be above 0 and at most 1")
+        if self.patience < 0:
+            raise ValueError("patience must not be negative")
         if not (1 <= self.max_depth <= MAX_DEPTH and 2 <= self.max_bins <= MAX_BINS):
             raise ValueError(f"max_depth must be 1 to {MAX_DEPTH} and max_bins 2 to {MAX_BINS}")
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.inputs import input_array
 from creditloom.models.objective import BoostingParams
-from creditloom.models.trees import MAX_NODES, TreeEnsemble, leaf_row, split_row
+from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 from creditloom.operators.frames import collect_bounded
 from creditloom.operators.labels import class_weights
+from creditloom.settings import MAX_NODES
 from creditloom.storage.scratch import enable_checkpoints, scratch_folder
 
 _VECTOR = "_inputs"
@@ -80,10 +81,20 @@ def train_gbt(df: DataFrame, features: Sequence[str], params: BoostingParams) ->
     """Train on the rows whose ``label`` is 0 or 1, for all rounds, without early stopping.
 
     Nulls enter as 0, so ``features`` should list missing flags. MLlib has no leaf or split
-    penalty, and draws its share of the features per split instead of per tree.
+    penalty, and draws its share of the features per split instead of per tree. Without any
+    labelled row, the model gives everybody a probability of one half.
     """
+    if params.patience:
+        raise ValueError("only the regularized trees can stop early")
     enable_checkpoints(df.sparkSession)
     weighted = class_weights(df.where("label IN (0, 1)"), positive=params.positive_weight)
+    examples = _with_vector(weighted, features).select(_VECTOR, "label", "weight")
+    if examples.isEmpty():
+        # MLlib refuses an empty table. One blank example of each class teaches it as little.
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features))).alias(_VECTOR)
+        classes = df.sparkSession.range(2).withColumnRenamed("id", "label")
+        examples = classes.select(blank, "label", F.lit(1.0).alias("weight"))
+        params = replace(params, rounds=1, subsample=1.0)
     trainer = GBTClassifier(
         featuresCol=_VECTOR,
         weightCol="weight",
@@ -95,9 +106,10 @@ def train_gbt(df: DataFrame, features: Sequence[str], params: BoostingParams) ->
         maxBins=params.max_bins,
         minInstancesPerNode=max(1, math.ceil(params.min_child_weight / _LARGEST_HESSIAN)),
         featureSubsetStrategy=str(float(params.feature_fraction)),
+        subsamplingRate=params.subsample,
         seed=params.seed,
     )
-    fitted = trainer.fit(_with_vector(weighted, features).select(_VECTOR, "label", "weight"))
+    fitted = trainer.fit(examples)
     fitted.setRawPredictionCol("_raw").setProbabilityCol("_probability")
     return PlainTrees(list(features), fitted)
 

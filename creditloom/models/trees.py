@@ -14,9 +14,7 @@ from creditloom.functions.inputs import input_array
 from creditloom.models.batches import as_matrix
 from creditloom.operators.frames import collect_bounded, small_frame
 from creditloom.schemas import DOUBLE, LONG, TREE_NODES, schema_of
-
-# A model is sent to every task. This admits 2,000 full trees of depth 10, about 130 MB.
-MAX_NODES = 2**22
+from creditloom.settings import MAX_NODES
 
 
 class NodeRow(NamedTuple):
@@ -75,6 +73,10 @@ class Routes(NamedTuple):
         """Every row's margin."""
         return sum(self.leaf_value.take(path[-1]) for path in self.paths(values))
 
+    def of_trees(self, places: np.ndarray | slice) -> Self:
+        """The routes of only some of the trees, chosen by their places."""
+        return self._replace(roots=self.roots[places], depths=self.depths[places])
+
     def running_margins(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Every row's margin after each tree."""
         margins = np.zeros(len(values))
@@ -96,8 +98,8 @@ class TreeEnsemble:
         ordered = nodes[TREE_NODES.names].drop_duplicates().sort_values(["tree_no", "node_no"])
         self.nodes = ordered.reset_index(drop=True)
         self.tree_numbers: list[int] = self.nodes.tree_no.unique().tolist()
-        if not 0 < len(self.nodes) <= MAX_NODES:
-            raise ValueError(f"a model needs 1 to {MAX_NODES:,} nodes, not {len(self.nodes):,}")
+        if self.nodes.empty:
+            raise ValueError("a model needs at least one node")
         self.features: list[str] = sorted(self.nodes.feature[~self.nodes.is_leaf].unique())
         self.routes = _lay_out(self.nodes, self.features)
 
@@ -129,15 +131,20 @@ class TreeEnsemble:
         """The features that the trees split on, as one array. An unknown feature is an error."""
         return input_array(self.features, df.columns, missing="keep")
 
+    def share(self, spark: SparkSession) -> Callable[[], Routes]:
+        """Broadcast the routes, and return the function with which a task gets them."""
+        shared = spark.sparkContext.broadcast(tuple(self.routes))
+        return lambda: Routes(*shared.value)
+
     def map_inputs(
         self, df: DataFrame, compute: Callable[[Routes, np.ndarray], pa.Array], result: DataType
     ) -> Column:
         """A column that ``compute`` makes from the trees and each batch's matrix of inputs."""
-        routes, width = self.routes, len(self.features)
+        routes, width = self.share(df.sparkSession), len(self.features)
 
         @F.arrow_udf(result)
         def apply_trees(inputs: pa.Array) -> pa.Array:
-            return compute(routes, as_matrix(inputs, width))
+            return compute(routes(), as_matrix(inputs, width))
 
         # This stops the optimizer from copying the call into filters and scoring every row twice.
         return apply_trees.asNondeterministic()(self.inputs(df))

@@ -7,7 +7,7 @@ features in the same passes.
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
@@ -33,8 +33,8 @@ _SPLITS = schema_of(
     right_users=LONG,
 )
 
-# Every bin of the stability index starts with this many users, so that no share is 0.
-_PSI_PRIOR = 0.5
+# Where two groups are compared bin by bin, each bin starts with this many users of both.
+_BIN_PRIOR = 0.5
 
 
 def feature_statistics(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -138,19 +138,8 @@ def population_stability(df: DataFrame, features: Sequence[str], bins: int = 10)
 
     The bins are the labelled users' exact quantiles, plus one for nulls. ``df`` is read twice.
     """
-    values = stack_features(df, features, keep=["label"])
-    quantiles = exact_quantiles(values.dropna(subset="label"), "value", bins, ["feature_no"])
-    edges = (
-        quantiles.where(F.col("quantile_no").between(1, bins - 1))
-        .groupBy("feature_no")
-        .agg(F.collect_list("value").alias("edges"))
-    )
-    edges_below = " + ".join(f"if(get(edges, {place}) < value, 1, 0)" for place in range(bins - 1))
-    # The broadcast side has one row per feature.
-    binned = values.join(F.broadcast(edges), "feature_no", "left").selectExpr(
-        "feature_no",
-        f"if(value IS NULL, {bins}, {edges_below}) AS bin",
-        "label IS NOT NULL AS known",
+    binned = _quantile_bins(df, features, bins).selectExpr(
+        "feature_no", f"coalesce(bin, {bins}) AS bin", "label IS NOT NULL AS known"
     )
     empty_bins = feature_numbers(df.sparkSession, features).selectExpr(
         "feature_no", f"explode(sequence(0, {bins})) AS bin", "boolean(NULL) AS known"
@@ -159,11 +148,7 @@ def population_stability(df: DataFrame, features: Sequence[str], bins: int = 10)
         F.count_if("known").alias("labelled"), F.count_if(~F.col("known")).alias("unlabelled")
     )
 
-    feature = Window.partitionBy("feature_no")
-    a, b = (
-        (F.col(group) + _PSI_PRIOR) / F.sum(F.col(group) + _PSI_PRIOR).over(feature)
-        for group in ("labelled", "unlabelled")
-    )
+    a, b = _smoothed_share("labelled"), _smoothed_share("unlabelled")
     drift = counts.withColumn("term", (a - b) * F.log(a / b)).groupBy("feature_no").agg(
         F.sum("labelled").alias("labelled_users"),
         F.sum("unlabelled").alias("unlabelled_users"),
@@ -172,5 +157,60 @@ def population_stability(df: DataFrame, features: Sequence[str], bins: int = 10)
     return _named(drift, features)
 
 
+def information_value(
+    df: DataFrame, numeric: Sequence[str], categories: Sequence[str], bins: int = 10
+) -> DataFrame:
+    """The weight of evidence of each bin that has labelled users, and its feature's total value.
+
+    A numeric feature is binned at its exact quantiles and a category by its code. ``woe`` is
+    positive where repaid loans are overrepresented, and null if a class is absent altogether.
+    ``df`` is read more than once.
+    """
+    labelled = df.dropna(subset="label")
+    codes = stack_features(labelled, categories, keep=["label"]).withColumns(
+        {"feature_no": F.col("feature_no") + len(numeric), "bin": F.col("value").cast("int")}
+    )
+    counts = (
+        _quantile_bins(labelled, numeric, bins)
+        .unionByName(codes)
+        .groupBy("feature_no", F.expr("coalesce(string(bin), 'missing') AS bin_name"))
+        .agg(
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.sum("label").alias("positives"),
+            F.sum(1 - F.col("label")).alias("negatives"),
+        )
+    )
+    feature = Window.partitionBy("feature_no")
+    a, b = _smoothed_share("negatives"), _smoothed_share("positives")
+    has_both = F.least(*(F.sum(name).over(feature) for name in CLASS_COUNTS)) > 0
+    weighed = counts.withColumns({"woe": F.when(has_both, F.log(a / b)), "gap": a - b})
+    total = F.sum(F.col("gap") * F.col("woe")).over(feature)
+    report = weighed.withColumn("information_value", total).drop("gap")
+    return _named(report, [*numeric, *categories])
+
+
+def _quantile_bins(df: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """Stacked features with their ``bin``: how many of the labelled rows' quantiles lie below."""
+    values = stack_features(df, features, keep=["label"])
+    quantiles = exact_quantiles(values.dropna(subset="label"), "value", bins, ["feature_no"])
+    edges = (
+        quantiles.where(F.col("quantile_no").between(1, bins - 1))
+        .groupBy("feature_no")
+        .agg(F.collect_list("value").alias("edges"))
+    )
+    edges_below = " + ".join(f"if(get(edges, {place}) < value, 1, 0)" for place in range(bins - 1))
+    # The broadcast side has one row per feature.
+    return values.join(F.broadcast(edges), "feature_no", "left").selectExpr(
+        "feature_no", "label", "value", f"if(value IS NULL, NULL, {edges_below}) AS bin"
+    )
+
+
+def _smoothed_share(users: str) -> Column:
+    """A bin's share of its feature's ``users``, which the prior keeps above 0."""
+    smoothed = F.col(users) + _BIN_PRIOR
+    return smoothed / F.sum(smoothed).over(Window.partitionBy("feature_no"))
+
+
 def _named(report: DataFrame, features: Sequence[str]) -> DataFrame:
     return report.select(feature_name(features).alias("feature"), "*").drop("feature_no")

@@ -11,13 +11,28 @@ from creditloom.models.calibration import fit_calibration
 from creditloom.models.curves import learning_curve
 from creditloom.models.prediction import save_model
 from creditloom.models.trees import TreeEnsemble
-from creditloom.operators.auc import CLASS_COUNTS, roc_auc
+from creditloom.operators.auc import CLASS_COUNTS, auc_of_counts, roc_auc
 from creditloom.operators.derived import derive_features
 from creditloom.operators.frames import small_frame
 from creditloom.operators.joins import zero_fill
-from creditloom.operators.rollups import side_by_side
+from creditloom.operators.rollups import (
+    greatest_row_sql,
+    rollup,
+    rollup_max,
+    rollup_sum,
+    side_by_side,
+)
 from creditloom.plans.features import summarize_users
-from creditloom.schemas import CATEGORY_COLUMNS, INT, KEY, schema_of
+from creditloom.schemas import (
+    BILL_COLUMNS,
+    BROWSE_VALUES,
+    CATEGORY_COLUMNS,
+    INT,
+    KEY,
+    PROFILE_COLUMNS,
+    SECONDS_PER_MONTH,
+    schema_of,
+)
 from creditloom.sources.tables import Tables
 
 
@@ -67,3 +82,61 @@ def mode_score_shift(model: TreeEnsemble, tables: Tables) -> DataFrame:
         F.expr("zero_filled - nullable AS margin_shift"),
         F.expr("(zero_filled > 0) != (nullable > 0) AS decision_flips"),
     )
+
+
+def vintage_report(scores: DataFrame) -> DataFrame:
+    """Outcomes, mean scores and AUC per 30-day month of the loan; month -1 holds the undated."""
+    month = F.expr(f"if(loan_time > 0, loan_time DIV {SECONDS_PER_MONTH}, -1) AS month_no")
+    is_labelled = F.col("label").isNotNull()
+    counts = scores.groupBy(month, F.when(is_labelled, F.col("margin")).alias("score")).agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
+        F.count("*").alias("users"),
+        F.sum("probability").alias("risk"),
+        F.sum(F.when(is_labelled, F.col("probability"))).alias("labelled_risk"),
+    )
+    return auc_of_counts(counts, ["month_no"]).selectExpr(
+        "month_no",
+        "users",
+        "positives + negatives AS labelled_users",
+        "positives",
+        "try_divide(positives, labelled_users) AS overdue_rate",
+        "risk / users AS mean_probability",
+        "try_divide(labelled_risk, labelled_users) AS labelled_mean_probability",
+        "auc",
+    )
+
+
+def score_history(model: TreeEnsemble, tables: Tables) -> DataFrame:
+    """Each score that an applicant has had, from the delivery that brought it to the next change.
+
+    The logs are rolled up once, per user and delivery. Running maxima and sums over these few rows
+    then give the user's features as of each delivery.
+    """
+    keys = [KEY, "delivery"]
+    arrivals = side_by_side(
+        [
+            rollup(tables["user_info"], keys, profile=greatest_row_sql(PROFILE_COLUMNS)),
+            rollup_max(tables["bill_detail"], keys, BILL_COLUMNS),
+            rollup_sum(tables["browse_history"], keys, BROWSE_VALUES),
+            rollup_max(tables["loan_time"], keys, ["loan_time"]),
+        ],
+        keys,
+    )
+    # This window sees one row per delivery of one user.
+    in_order = Window.partitionBy(KEY).orderBy("delivery")
+    so_far = {name: F.max(name).over(in_order) for name in ("profile", *BILL_COLUMNS, "loan_time")}
+    so_far |= {name: F.sum(name).over(in_order) for name in BROWSE_VALUES}
+    states = arrivals.withColumns(so_far).select("*", "profile.*").drop("profile")
+    margins = model.with_margin(derive_features(states)).select(*keys, "margin")
+
+    change = F.col("margin") - F.lag("margin").over(in_order)
+    changes = margins.withColumn("margin_change", change).where("NOT margin_change <=> 0")
+    return changes.select(
+        KEY,
+        F.col("delivery").alias("from_delivery"),
+        F.lead("delivery").over(in_order).alias("to_delivery"),
+        "margin",
+        sigmoid(F.col("margin")).alias("probability"),
+        "margin_change",
+    )

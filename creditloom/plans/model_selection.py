@@ -68,7 +68,7 @@ def search_parameters(
         for depth, penalty in product(depths, l2_penalties)
     }
     with BinnedRows.build(train, features.tree_inputs, params.max_bins) as rows:
-        trained = run_jobs(spark, lambda candidate: boost(rows, candidate), candidates.values())
+        trained = run_jobs(spark, lambda chosen: boost(rows, chosen).model(), candidates.values())
     models = dict(zip(candidates, trained))
 
     scores = materialize(

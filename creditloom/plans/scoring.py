@@ -15,8 +15,10 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.models.boosting import BoostingRun, run_boosting
 from creditloom.models.calibration import Calibration
 from creditloom.models.curves import learning_curve
 from creditloom.models.logistic import LogisticModel
@@ -53,10 +55,16 @@ from creditloom.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+_ONE_CLASS = "The training rows lack a class, so the model cannot rank. Do the keys match?"
+
 
 @dataclass(frozen=True)
 class ScoringSettings:
-    """Everything about a scoring job other than its features. The defaults are for production."""
+    """Everything about a scoring job other than its features. The defaults are for production.
+
+    The AUC per round is the one measured during training, to within 0.001. ``exact_curve`` replays
+    the trees afterwards instead, which shuffles a margin per user for every ``curve_stride`` rounds.
+    """
 
     model: ModelKind = "trees"
     boosting: BoostingParams = field(default_factory=BoostingParams)
@@ -64,6 +72,7 @@ class ScoringSettings:
     holdout_fraction: float = HOLDOUT_FRACTION
     holdout_seed: int = 0
     exact_holdout: bool = True
+    exact_curve: bool = False
     curve_stride: int = 1
     single_file: bool = False
     journal_dir: str | None = None
@@ -79,14 +88,16 @@ PRODUCTION = ScoringSettings()
 def train_model(rows: DataFrame, features: FeatureSet, settings: ScoringSettings) -> Model:
     """Fit the kind of model that ``settings`` asks for to some labelled rows of ``features``."""
     if not has_both_classes(rows):
-        log.warning("The training rows lack a class, so the model cannot rank. Do the keys match?")
+        log.warning(_ONE_CLASS)
     inputs = features.tree_inputs if settings.model == "trees" else features.filled_inputs
     return train(
         settings.model, rows, inputs, settings.boosting, settings.logistic_c, settings.journal_dir
     )
 
 
-def save_trained(model: Model, features: FeatureSet, settings: ScoringSettings, path: str) -> None:
+def save_trained(
+    model: Model, features: FeatureSet, settings: ScoringSettings, path: str, **details: object
+) -> None:
     """Publish a model with all that is needed to repeat its training or to score with it later."""
     save_model(
         features.table.sparkSession,
@@ -95,6 +106,7 @@ def save_trained(model: Model, features: FeatureSet, settings: ScoringSettings,
         feature_options=asdict(features.options),
         levels=features.levels,
         settings=asdict(settings),
+        **details,
     )
 
 
@@ -112,13 +124,25 @@ class ScoringRun:
     features: FeatureSet
     settings: ScoringSettings
     model: Model
+    boosting: BoostingRun | None = None
 
     @classmethod
     def train(cls, labelled: FeatureSet, settings: ScoringSettings) -> Self:
         """Draw the holdout and fit the model on the rest."""
-        features = hold_out(labelled, settings)
-        model = train_model(features.table.where("dataset = 'train'"), features, settings)
-        return cls(features, settings, model)
+        return cls.fit(hold_out(labelled, settings), settings)
+
+    @classmethod
+    def fit(cls, features: FeatureSet, settings: ScoringSettings) -> Self:
+        """Fit the model on features whose ``dataset`` is marked already."""
+        table = features.table
+        if settings.model != "trees":
+            model = train_model(table.where("dataset = 'train'"), features, settings)
+            return cls(features, settings, model)
+        is_val, journal_dir = F.col("dataset") == "val", settings.journal_dir
+        run = run_boosting(table, features.tree_inputs, settings.boosting, is_val, journal_dir)
+        if run.rounds[0].ranking.train.auc is None:
+            log.warning(_ONE_CLASS)
+        return cls(features, settings, run.model(), run)
 
     def scores(self) -> DataFrame:
         """``userid``, ``label``, ``dataset`` and ``probability`` of every applicant."""
@@ -130,6 +154,8 @@ class ScoringRun:
         if isinstance(self.model, LogisticModel):
             decisions = predict_class(self.model, table.where("dataset = 'val'"), keep=["label"])
             return classification_report(decisions, "label", "prediction")
+        if self.boosting and not self.settings.exact_curve:
+            return self.boosting.curve(table.sparkSession)
         return learning_curve(self.model, table, ["dataset"], self.settings.curve_stride)
 
     def write(self, folder: str) -> None:

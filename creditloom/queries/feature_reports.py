@@ -148,3 +148,38 @@ TRAIN_TEST_DRIFT_SQL = f"""
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate edges of 32 equally filled bins per numeric feature, as split candidates."""
     return approximate_edges(standard_features(spark, data_dir), STANDARD.numeric, bins=32)
+
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of evidence per bin and information value per feature, for scorecard review."""
+    features = materialize(features_and_labels(spark, data_dir).dropna(subset="label"))
+    return feature_reports.information_value(features, STANDARD.numeric, CATEGORY_COLUMNS)
+
+
+FEATURE_INFORMATION_VALUE_SQL = f"""
+    WITH numbers AS (FROM ({NUMERIC_VALUES_SQL}) WHERE label IS NOT NULL),
+    edges AS (
+        SELECT feature, [ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)] AS edges
+        FROM (SELECT feature, list(value ORDER BY value) AS ordered
+              FROM numbers WHERE value IS NOT NULL GROUP BY feature)),
+    binned AS (
+        SELECT feature, label, value,
+               if(value IS NULL, NULL, len([e FOR e IN edges IF e < value])) AS bin
+        FROM numbers LEFT JOIN edges USING (feature)
+        UNION ALL
+        SELECT column_name, label, level_code, level_code
+        FROM ({CATEGORY_CODES_SQL}) WHERE label IS NOT NULL),
+    counts AS (
+        SELECT feature, coalesce(bin::VARCHAR, 'missing') AS bin_name, min(value) AS min_value,
+               max(value) AS max_value, sum(label)::BIGINT AS positives,
+               sum(1 - label)::BIGINT AS negatives
+        FROM binned GROUP BY ALL),
+    shares AS (
+        SELECT *, (negatives + 0.5) / sum(negatives + 0.5) OVER own AS a,
+               (positives + 0.5) / sum(positives + 0.5) OVER own AS b,
+               sum(negatives) OVER own * sum(positives) OVER own > 0 AS has_both
+        FROM counts WINDOW own AS (PARTITION BY feature))
+    SELECT * EXCLUDE (a, b, has_both), if(has_both, ln(a / b), NULL) AS woe,
+           sum((a - b) * woe) OVER (PARTITION BY feature) AS information_value
+    FROM shares
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models import explanation
+from creditloom.models import explanation, response
 from creditloom.models.prediction import predict_class, with_prediction, with_scores
 from creditloom.models.trees import TreeEnsemble
 from creditloom.operators import auc, score_reports
@@ -280,3 +280,39 @@ MODE_SCORE_SHIFT_SQL = f"""
            (zeros.margin > 0) <> (gaps.margin > 0) AS decision_flips
     FROM ({STORED_MODEL_SCORES_SQL}) gaps JOIN ({scores_sql(ZERO_FILLED_SQL)}) zeros USING (userid)
 """
+
+
+def loan_vintage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue rate, mean score and AUC per month of the loan, to see the model age."""
+    scores = with_scores(stored_model(spark, data_dir), features_and_labels(spark, data_dir))
+    return model_reports.vintage_report(scores)
+
+
+_VINTAGES_SQL = f"""
+    SELECT if(loan_time > 0, loan_time // 2592000, -1) AS month_no, label, probability,
+           margin AS score
+    FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({FEATURES_SQL}) USING (userid)
+"""
+LOAN_VINTAGE_REPORT_SQL = f"""
+    WITH vintages AS MATERIALIZED ({_VINTAGES_SQL})
+    SELECT month_no, count(*) AS users, count(label) AS labelled_users,
+           count(*) FILTER (label = 1) AS positives, avg(label) AS overdue_rate,
+           avg(probability) AS mean_probability,
+           avg(probability) FILTER (label IS NOT NULL) AS labelled_mean_probability,
+           max(auc) AS auc
+    FROM vintages LEFT JOIN ({auc_sql("FROM vintages WHERE label IS NOT NULL", by="month_no")})
+         USING (month_no)
+    GROUP BY month_no
+"""
+
+
+def score_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the model would have said after every delivery, saved as the table ``score_history``."""
+    trail = model_reports.score_history(stored_model(spark, data_dir), load_tables(spark, data_dir))
+    return save_table(trail, output_path(spark, output_dir, "score_history"))
+
+
+def feature_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean predicted risk as each numeric feature rises through its deciles or goes missing."""
+    features = materialize(standard_features(spark, data_dir))
+    return response.response_curves(stored_model(spark, data_dir), features, STANDARD.numeric)

@@ -1,5 +1,6 @@
 """The tree trainers, against exhaustive searches on small tables."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -7,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models import batches, boosting, exact_splits, histograms, stumps
-from creditloom.models.boosting import draw_features, train_regularized_gbt
+from creditloom.models import batches, boosting, exact_splits, histograms, monitoring, stumps
+from creditloom.models.boosting import draw_features, run_boosting, train_regularized_gbt
 from creditloom.models.curves import learning_curve
 from creditloom.models.exact_splits import SplitSearch
 from creditloom.models.objective import BoostingParams, Objective
@@ -18,6 +19,8 @@ from creditloom.models.stumps import StumpParams, boost_stumps, train_stumps
 from creditloom.models.trees import TreeEnsemble, leaf_row, split_row
 from creditloom.queries import training
 from creditloom.queries.shared import training_set
+from creditloom.settings import CHECKPOINT_ROUNDS, CURVE_ROUNDS
+from creditloom.storage import scratch
 from tests import brute_force
 from tests.comparison import rows
 from tests.samples import TRAINING_FEATURES, frame, to_spark, training_rows
@@ -71,19 +74,19 @@ def test_every_node_takes_its_best_split_and_every_leaf_replays(sample, model):
             best = max((gain for gain, *_ in splits), default=0)
             if node.is_leaf:
                 assert node.leaf_value == pytest.approx(-0.1 * g[mask].sum() / (h[mask].sum() + 1))
-                assert best <= 0.2 or node.node_no >= 8
+                assert 2 * best <= 0.2 or node.node_no >= 8
                 margins = margins + mask * node.leaf_value
             else:
                 gain = (quality[left] + quality[left + 1] - quality[node.node_no]) / 2
-                assert node.feature in drawn and gain > 0.2 and gain == pytest.approx(best)
+                assert node.feature in drawn and 2 * gain > 0.2 and gain == pytest.approx(best)
 
 
 def test_trees_do_not_depend_on_row_order_merging_or_checkpoints(
     spark, sample, model, many_partitions, monkeypatch
 ):
     monkeypatch.setattr(batches, "FAN_IN", 2)
-    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_ROW", 5)
-    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_TASK", 0)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_ROW", 5)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_TASK", 0)
     shuffled = to_spark(spark, sample).orderBy(F.rand(5))
     again = train_regularized_gbt(shuffled, TRAINING_FEATURES, replace(SMALL, rounds=3))
     assert again.nodes.equals(model.nodes[model.nodes.tree_no <= 3])
@@ -96,31 +99,87 @@ def test_training_survives_the_loss_of_every_cached_block(spark, sample, model,
         return batches.reduce_batches(*arguments)
 
     monkeypatch.setattr(histograms, "reduce_batches", after_losing_the_cache)
-    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_ROW", 0)
-    monkeypatch.setattr(histograms, "_WRITE_STEPS_PER_TASK", 0)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_ROW", 0)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_TASK", 0)
     params = replace(SMALL, rounds=3)
     again = train_regularized_gbt(to_spark(spark, sample), TRAINING_FEATURES, params)
     assert again.nodes.equals(model.nodes[model.nodes.tree_no <= 3])
 
 
-def test_a_stopped_run_continues_from_its_journal(spark, sample, model, tmp_path, monkeypatch):
-    grown = []
+def test_a_stopped_run_has_saved_its_aucs_and_continues_from_its_journal(
+    spark, sample, tmp_path, monkeypatch, configure
+):
+    run = (to_spark(spark, sample), TRAINING_FEATURES, SMALL, F.expr("userid % 5 = 0"))
+    unbroken, grow, grown = run_boosting(*run), boosting._Tree.grow, []
 
-    def stop_at_the_eighth_tree_once(feature_count, params, tree_no):
-        grown.append(tree_no)
+    def stop_at_the_eighth_tree_once(tree, root):
+        grown.append(tree._tree_no)
         if len(grown) == 8:
             raise RuntimeError("stopped")
-        return draw_features(feature_count, params, tree_no)
+        return grow(tree, root)
 
-    monkeypatch.setattr(boosting, "draw_features", stop_at_the_eighth_tree_once)
-    monkeypatch.setattr(histograms, "_MAX_NEWER_TREES", 5)
-    run = (to_spark(spark, sample), TRAINING_FEATURES, SMALL, str(tmp_path))
+    monkeypatch.setattr(boosting._Tree, "grow", stop_at_the_eighth_tree_once)
+    configure(CHECKPOINT_ROUNDS.name, 5)
     with pytest.raises(RuntimeError, match="stopped"):
-        train_regularized_gbt(*run)
-    assert train_regularized_gbt(*run).nodes.equals(model.nodes)
+        run_boosting(*run, str(tmp_path))
+    saved = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("trees/*.json"))]
+    assert len(saved) == 7
+    for round_no, record in enumerate(saved, start=1):
+        for is_val, users in sample.groupby(sample.userid % 5 == 0):
+            margins = brute_force.margins(unbroken.model(round_no).nodes, users)
+            report = record["val" if is_val else "train"]
+            assert report["auc"] == pytest.approx(brute_force.auc(users.label, margins), abs=0.001)
+            losses = np.logaddexp(0, margins) - users.label * margins
+            assert report["log_loss"] == pytest.approx(losses.mean())
+    assert run_boosting(*run, str(tmp_path)) == unbroken
     assert grown == [*range(1, 9), *range(8, 13)]
 
 
+def test_margins_that_share_a_bin_are_told_apart_if_it_matters():
+    margins, roles = np.array([-9, 1, 1 + 1e-12, 1 + 1e-12, 9]), np.array([0, 0, 1, 0, 1], np.uint8)
+    report = monitoring.measure_ranking(lambda tally: tally.count(margins, roles), -9, 9, 5)
+    assert report.train.auc == 5.5 / 6 and report.val == (0, 0, None, None)
+
+
+def test_a_long_run_seldom_rewrites_its_rows_and_reads_only_the_drawn_features(
+    spark, sample, model, configure, monkeypatch
+):
+    writes, widths = [], []
+
+    class CountedTable(scratch.CachedTable):
+        def __init__(self, blocks):
+            writes.append(blocks)
+            super().__init__(blocks)
+
+    def note_the_columns(blocks, *rest):
+        widths.append(blocks.columns[0].count("bins_"))
+        return batches.reduce_batches(blocks, *rest)
+
+    configure(CHECKPOINT_ROUNDS.name, 5)
+    monkeypatch.setattr(histograms, "CachedTable", CountedTable)
+    monkeypatch.setattr(histograms, "reduce_batches", note_the_columns)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_ROW", 0)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_TASK", 0)
+    again = train_regularized_gbt(to_spark(spark, sample), TRAINING_FEATURES, SMALL)
+    assert again.nodes.equals(model.nodes)
+    assert len(writes) == 1 + 12 // 5 and set(widths) == {4}
+
+
+def test_each_tree_learns_from_a_fresh_draw_of_the_rows(spark):
+    table, params = to_spark(spark, training_rows(2_000)), replace(SMALL, rounds=3, subsample=0.8)
+    run = run_boosting(table, TRAINING_FEATURES, params)
+    drawn = [one.drawn_rows for one in run.rounds]
+    assert len(set(drawn)) > 1 and all(abs(size - 1_600) < 60 for size in drawn)
+    assert run_boosting(table.orderBy(F.rand(1)).repartition(3), TRAINING_FEATURES, params) == run
+
+
+def test_plain_trees_without_labels_score_one_half(spark, sample):
+    table = to_spark(spark, sample).withColumn("label", F.lit(None).cast("int"))
+    blank = train_gbt(table, TRAINING_FEATURES, SMALL)
+    assert {probability for _, probability in rows(predict_probability(blank, table))} == {0.5}
+    assert learning_curve(blank, table).isEmpty()
+
+
 def test_each_tree_draws_a_fifth_of_the_features_rounded_down():
     draws = {tuple(draw_features(49, BoostingParams(), tree_no)) for tree_no in range(1, 21)}
     assert len(draws) == 20 and {len(set(draw)) for draw in draws} == {9}
@@ -136,7 +195,8 @@ def test_training_without_anything_to_split_on(spark, points):
     assert (stump.feature, stump.left_value, stump.right_value) == (None, 0, 0)
 
 
-def test_learning_curve_follows_the_trees(spark, sample, model, many_partitions):
+def test_learning_curve_follows_the_trees(spark, sample, model, many_partitions, configure):
+    configure(CURVE_ROUNDS.name, 2)
     table = to_spark(spark, sample).repartition(3).withColumn("part", F.expr("nullif(code, 0)"))
     curve = learning_curve(model, table, by=["part"], stride=5).collect()
     assert sorted({line.round_no for line in curve}) == [5, 10, 12] and len(curve) == 9
@@ -154,7 +214,7 @@ def test_learning_curve_follows_the_trees(spark, sample, model, many_partitions)
         ([split_row(1, 1, "x", 0.0, True), leaf_row(1, 2, 1.0)], "tree 1 lacks node 3"),
         ([leaf_row(1, 1, 1.0), leaf_row(2, 2, 1.0)], "tree 2 lacks node 1"),
         ([leaf_row(1, 1, 1.0), leaf_row(1, 1, 2.0)], "more than one node 1"),
-        ([], "needs 1 to"),
+        ([], "needs at least one node"),
     ],
 )
 def test_broken_models_are_rejected(nodes, complaint):

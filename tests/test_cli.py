@@ -5,10 +5,12 @@ import json
 import pytest
 
 from creditloom import cli
+from creditloom.models.prediction import load_model
+from creditloom.plans.folder_jobs import summarize_folder
 from creditloom.plans.scoring import read_output
 from creditloom.streaming.summaries import FolderIntake
 from tests.comparison import rows
-from tests.samples import FIVE_USERS_WIDE, read_lines, write_files
+from tests.samples import FIVE_USERS, FIVE_USERS_WIDE, read_lines, write_files
 
 
 def test_trains_and_then_scores_with_the_saved_model(spark, split_dir, tmp_path):
@@ -22,16 +24,16 @@ def test_trains_and_then_scores_with_the_saved_model(spark, split_dir, tmp_path)
 
 
 def test_loads_tables_and_queries_them(spark, split_dir, tmp_path):
-    cli.main(["load", str(split_dir), str(tmp_path)])
+    cli.main(["load", str(split_dir), str(tmp_path), "--delivery=1"])
     cli.main(["query", "rollups.browse_totals", str(tmp_path / "tables"), str(tmp_path / "totals")])
-    totals = spark.read.parquet(str(tmp_path / "totals"))
+    totals = spark.read.parquet(str(tmp_path / "totals" / "answer"))
     assert rows(totals) == [(1, 150, 5), (10, 7, 2), (11, 3, 3)]
 
 
 def test_scores_a_mixed_folder_with_overridden_production_settings(spark, mixed_dir, tmp_path):
     journal = tmp_path / "journal"
     cli.main(["score-folder", str(mixed_dir), str(tmp_path), "--rounds=2", f"--journal={journal}"])
-    assert read_lines(tmp_path / "result") == FIVE_USERS_WIDE
+    assert sorted(read_lines(tmp_path / "result")) == FIVE_USERS_WIDE
     assert len(list(journal.glob("trees/*.json"))) == 2
     used = json.loads((journal / "run.json").read_text())["settings"]
     assert (used["rounds"], used["max_depth"], used["l2_penalty"]) == (2, 10, 300)
@@ -49,3 +51,35 @@ def test_validates_and_watches_a_mixed_folder(spark, mixed_dir, tmp_path, capsys
 def test_an_unknown_query_is_reported(spark, tmp_path):
     with pytest.raises(SystemExit, match="no query 'rollups.nothing'"):
         cli.main(["query", "rollups.nothing", str(tmp_path), str(tmp_path / "out")])
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_watching_equals_the_batch_job_in_both_layouts(spark, tmp_path, in_pieces):
+    landing = tmp_path / "landing"
+    # The last file is made up, with an awkward name and a malformed record.
+    for name, text in (FIVE_USERS | {"loan_50% a+b.txt": "u7,1"}).items():
+        pieces = landing / f"file_name={name.replace('%', '%25')}"
+        write_files(*((pieces, {"part-0": text}) if in_pieces else (landing, {name: text})))
+    cli.main(["watch", str(landing), str(tmp_path / "live"), "--table=summaries"])
+    streamed = rows(FolderIntake(spark, str(tmp_path / "live")).read())
+    assert streamed == rows(summarize_folder(spark, str(landing), str(tmp_path))) != []
+    quarantine = spark.read.parquet(str(tmp_path / "live" / "quarantine"))
+    assert rows(quarantine.select("file_name")) == [("loan_50% a+b.txt",)]
+
+
+def test_a_query_keeps_its_store_in_the_output_folder_and_reuses_it(spark, dirty_dir, tmp_path):
+    answers = []
+    for _ in range(2):
+        cli.main(["query", "wide_table.incremental_wide_merge", dirty_dir, str(tmp_path)])
+        answers.append(rows(spark.read.parquet(str(tmp_path / "answer"))))
+        assert len(list(tmp_path.glob("wide/versions/*.json"))) == 2
+    assert answers[0] == answers[1]
+
+
+def test_a_training_query_takes_overrides_and_saves_its_model(spark, dirty_dir, tmp_path):
+    name = "training.train_regularized_ensemble"
+    cli.main(["query", name, dirty_dir, str(tmp_path), "--rounds=2"])
+    used = load_model(spark, str(tmp_path / "model"))[1]["settings"]["boosting"]
+    assert (used["rounds"], used["l2_penalty"]) == (2, 1)
+    with pytest.raises(SystemExit, match="takes no boosting settings"):
+        cli.main(["query", "rollups.browse_totals", dirty_dir, str(tmp_path), "--rounds=2"])

@@ -20,7 +20,7 @@ from creditloom.plans.scoring import (
     score_users,
     score_wide_files,
 )
-from creditloom.queries import training
+from creditloom.queries import training, trials
 from creditloom.queries.shared import features_and_labels, load_labels, training_set
 from creditloom.queries.stored_model import stored_model
 from creditloom.sources.tables import load_tables
@@ -113,20 +113,20 @@ def test_training_curve_agrees_with_the_saved_trees_and_holdout(spark, folder, l
 
 
 def test_plain_trees_rank_their_training_users(spark, folder):
-    scores = training.train_plain_boosted_trees(spark, folder).toPandas()
+    scores = trials.train_plain_boosted_trees(spark, folder).toPandas()
     assert scores.probability.between(0, 1, inclusive="neither").all()
     assert brute_force.auc(scores.label, scores.probability) > 0.75
 
 
 def test_plain_trees_learn_round_by_round(spark, folder):
-    curve = training.plain_training_curve(spark, folder).toPandas().sort_values("round_no")
+    curve = trials.plain_training_curve(spark, folder).toPandas().sort_values("round_no")
     train, val = (curve[curve.dataset == name] for name in ("train", "val"))
     assert train.round_no.tolist() == val.round_no.tolist() == list(range(1, 11))
     assert train.auc.iloc[-1] > train.auc.iloc[0] and val.auc.iloc[-1] > 0.7
 
 
 def test_cross_validation(spark, folder, labelled):
-    scores = training.cross_validated_scores(spark, folder).toPandas()
+    scores = trials.cross_validated_scores(spark, folder).toPandas()
     assert sorted(scores.userid) == sorted(labelled.userid)
     assert_reports_own_auc(scores, ["fold"], "fold_auc")
     assert scores.fold_auc.mean() > 0.7
@@ -145,10 +145,12 @@ def test_a_folds_own_labels_do_not_reach_its_probabilities(spark, dirty_dir):
     assert rows(before.where("fold = 2")) != rows(after.where("fold = 2"))
 
 
-def test_parameter_search_saves_its_best_candidate(spark, folder, labelled, tmp_path):
-    scores = training.boosting_parameter_search(spark, folder, str(tmp_path)).toPandas()
-    grid = ["max_depth", "l2_penalty"]
-    assert scores.userid.value_counts().tolist() == [4] * math.ceil(len(labelled) / 20)
+def test_parameter_search_judges_every_candidate_and_saves_the_best(spark, data_root, tmp_path):
+    large, grid = str(data_root / "sf0.1"), ["max_depth", "l2_penalty"]
+    scores = trials.boosting_parameter_search(spark, large, str(tmp_path)).toPandas()
+    labelled = features_and_labels(spark, large).dropna(subset="label").count()
+    assert scores.userid.value_counts().tolist() == [4] * math.ceil(labelled / 20)
+    assert scores.val_auc.min() > 0.75
     assert_reports_own_auc(scores, grid, "val_auc")
 
     ranked = scores.sort_values(["val_auc", *grid], ascending=[False, True, False])
@@ -159,7 +161,7 @@ def test_parameter_search_saves_its_best_candidate(spark, folder, labelled, tmp_
 
 
 def test_feature_sets_are_compared_on_the_same_users(spark, folder, labelled):
-    scores = training.feature_set_comparison(spark, folder).toPandas()
+    scores = trials.feature_set_comparison(spark, folder).toPandas()
     assert scores.userid.value_counts().tolist() == [4] * math.ceil(len(labelled) / 20)
     assert_reports_own_auc(scores, ["feature_set"], "val_auc")
     assert scores.val_auc.min() > 0.65
