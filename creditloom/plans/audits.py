@@ -35,8 +35,10 @@ def source_coverage(tables: Tables) -> DataFrame:
         rollup(tables[name], KEY, **splits).withColumn(flag, F.lit(True))
         for flag, name in COVERAGE_FLAGS.items()
     ]
+    # A row with an unusable label still makes its user known.
+    outcomes = rollup(tables["overdue"], KEY, label="max(label) FILTER (WHERE label IN (0, 1))")
     per_user = rollup(
-        union_all([*sightings, user_labels(tables["overdue"])]),
+        union_all([*sightings, outcomes]),
         KEY,
         label="max(label)",
         mixed="any(in_train) AND any(in_test)",
