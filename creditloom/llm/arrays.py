@@ -74,14 +74,6 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit integers evenly, one to one (the SplitMix64 finaliser)."""
-    mixed = values.view(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
-
-
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that belong to these log-odds."""
     return 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
-from creditloom.storage.scratch import scratch_folder
+from creditloom.storage.scratch import releasing_shuffles, scratch_folder
 
 # The text behind one bucket of a shuffle of hashes: about a million words.
 BUCKET_TEXT_BYTES = 6 * 2**20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**62
 
 
@@ -103,14 +102,9 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.option("parquet.block.size", 32 * 2**20).parquet(
-            folder, mode="append", compression="zstd"
-        )
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    with releasing_shuffles(spark):
+        writer = rows.write.option("parquet.block.size", 32 * 2**20)
+        writer.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

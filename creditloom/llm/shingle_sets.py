@@ -12,10 +12,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import document_blocks, list_array, offsets_of, scramble
+from creditloom.llm.arrays import document_blocks, list_array, offsets_of
 from creditloom.llm.corpus import settle
 from creditloom.llm.parcels import pack, parcel_schema, unpack_hashes, unpack_integers
 from creditloom.llm.windows import Windows, hash_windows
+from creditloom.models.batches import scramble
 
 BUCKET_SHINGLES = 2**20
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import document_blocks, list_array, run_starts, scramble
+from creditloom.llm.arrays import document_blocks, list_array, run_starts
 from creditloom.llm.corpus import (
     attach,
     bucket_count,
@@ -20,6 +20,7 @@ from creditloom.llm.corpus import (
 )
 from creditloom.llm.parcels import by_bucket, pack, parcel_schema, unpack_hashes, unpack_integers
 from creditloom.llm.windows import hash_windows
+from creditloom.models.batches import scramble
 
 WINDOW_WORDS = 20
 
