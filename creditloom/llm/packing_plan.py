@@ -3,7 +3,6 @@
 The work here depends on the capacity of a sequence, not on the number of pieces.
 """
 
-import math
 from collections import Counter
 from typing import NamedTuple
 
@@ -20,6 +19,9 @@ MAX_BANDS = 64
 COVERS = 40
 DECAY = 0.25
 
+# They stop sooner once the solution is known to be within this share of the optimum.
+TOLERANCE = 0.001
+
 
 class Pattern(NamedTuple):
     """The lengths of the pieces in a sequence, and how many sequences are filled that way."""
@@ -53,7 +55,7 @@ def solve_configuration_lp(
     the items by their weights, takes the most valuable configuration for as long as it takes to
     cover one of its items once more, and lowers the weights of what it has covered.
     """
-    covered = np.zeros(len(sizes))
+    covered, lower_bound = np.zeros(len(sizes)), 0.0
     used: Counter[tuple[int, ...]] = Counter()
     while (wanted := covered < COVERS - 1e-9).any():
         weights = wanted * sizes * np.exp(-DECAY * (covered - covered.min()))
@@ -62,8 +64,12 @@ def solve_configuration_lp(
         held = share > 0
         amount = (np.minimum(1, COVERS - covered[held]) / share[held]).min()
         covered += amount * share
-        used[configuration] += amount / COVERS
-    return dict(used)
+        used[configuration] += amount
+        # No sequence holds more weight than this one, so all the weight needs at least so many.
+        lower_bound = max(lower_bound, weights @ demand / weights[list(configuration)].sum())
+        if used.total() <= (1 + TOLERANCE) * lower_bound * covered.min():
+            break
+    return {configuration: amount / covered.min() for configuration, amount in used.items()}
 
 
 def best_knapsack(
@@ -95,32 +101,36 @@ def _round(
 ) -> list[Pattern]:
     """Turn fractions of configurations over bands into whole sequences of exact lengths.
 
-    The longest piece in stock opens each sequence. It takes the configuration of its band that is
-    owed the most sequences; a fraction of less than a half is rounded away. The configuration's
-    last place, and any room beyond it, go to the pieces that fit best.
+    The longest piece in stock opens each sequence. The pieces of its band are shared out among the
+    configurations that begin with that band, in proportion to the solution, and it takes the one
+    that is owed the most. Pieces that no configuration wants are filled up by best fit alone.
     """
     patterns = []
     for band in reversed(range(len(bands))):
         owed = {items[1:]: amount for items, amount in solution.items() if items[0] == band}
+        places = sum(amount * (1 + partners.count(band)) for partners, amount in owed.items())
+        left = stock[bands[band]].sum()
+        owed = {partners: amount * left / places for partners, amount in owed.items()} or {(): left}
         for length in bands[band][::-1].tolist():
             while stock[length]:
-                partners = max(owed, key=owed.get, default=())
-                quota = math.floor(owed.get(partners, 0) + 0.5)
-                places = [bands[partner] for partner in partners[:-1]] if quota else []
-                pieces = _fill(length, places, stock.copy())
-                counts = Counter(pieces)
-                sequences = min(int(stock[piece]) // n for piece, n in counts.items())
-                if quota:
-                    sequences = min(sequences, quota)
-                    owed[partners] -= sequences
-                for piece, n in counts.items():
-                    stock[piece] -= n * sequences
-                patterns.append(Pattern(tuple(sorted(pieces, reverse=True)), sequences))
+                partners = max(owed, key=owed.get)
+                pieces = Counter(_fill(length, [bands[one] for one in partners], stock.copy()))
+                sequences = min(int(stock[piece]) // copies for piece, copies in pieces.items())
+                if owed[partners] > 0:
+                    sequences = min(sequences, int(round(owed[partners])) or 1)
+                owed[partners] -= sequences
+                for piece, copies in pieces.items():
+                    stock[piece] -= copies * sequences
+                patterns.append(Pattern(tuple(sorted(pieces.elements(), reverse=True)), sequences))
     return patterns
 
 
 def _fill(first: int, places: list[np.ndarray], stock: np.ndarray) -> list[int]:
-    """One sequence: ``first``, a piece of each band in ``places``, and the best fits for the rest."""
+    """One sequence: ``first``, a piece of each band in ``places`` but the last, and the best fits.
+
+    Each piece is about as long as its band's mean plus an even share of the slack. If one piece
+    fills the sequence exactly, no configuration can do better.
+    """
     pieces, room = [], len(stock) - 1
 
     def add(length: int) -> None:
@@ -130,11 +140,12 @@ def _fill(first: int, places: list[np.ndarray], stock: np.ndarray) -> list[int]:
         room -= int(length)
 
     add(first)
-    for band in places:
+    places = [] if stock[room] else [band for band in places if stock[band].any()]
+    means = [band @ stock[band] / stock[band].sum() for band in places]
+    for place, band in enumerate(places[:-1]):
         if len(available := band[(stock[band] > 0) & (band <= room)]):
-            add(available[np.argmax(stock[available])])
+            target = means[place] + (room - sum(means[place:])) / (len(places) - place)
+            add(available[max(0, np.searchsorted(available, target, "right") - 1)])
     while len(fitting := np.flatnonzero(stock[: room + 1])):
-        # Two pieces that close the sequence exactly are better than one that leaves a gap.
-        closing = fitting[(fitting == room) | (stock[room - fitting] > (2 * fitting == room))]
-        add(closing[-1] if len(closing) else fitting[-1])
+        add(fitting[-1])
     return pieces

@@ -55,6 +55,11 @@ def test_many_lengths_pack_at_least_as_well_as_by_best_fit(typical):
     assert sequences_for(lengths, 1024) <= best_fit_decreasing(lengths, 1024) * 1.001
 
 
+def test_without_short_pieces_to_fill_gaps_the_program_beats_best_fit():
+    lengths = np.random.default_rng(0).integers(900, 2200, 30_000).tolist()
+    assert sequences_for(lengths, 4096) < 0.98 * best_fit_decreasing(lengths, 4096)
+
+
 @given(st.lists(st.tuples(st.integers(1, 12), st.integers(0, 9), st.integers(1, 3)), max_size=4))
 def test_knapsack_equals_an_exhaustive_search(items):
     sizes, values, supply = np.array(items, int).reshape(-1, 3).T
