@@ -177,14 +177,14 @@ def _add_training_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--stable-holdout", action="store_true", help="keep users on their side as the data grows"
     )
-    parser.add_argument("--exact-curve", action="store_true", help="replay the trees for exact AUCs")
+    parser.add_argument("--exact-curve", action="store_true", help="replay trees for exact AUCs")
     parser.add_argument(
         "--curve-stride", type=int, default=PRODUCTION.curve_stride, help="trees per exact AUC"
     )
     parser.add_argument(
         "--logistic-c", type=float, default=PRODUCTION.logistic_c, help="inverse L2 strength"
     )
-    parser.add_argument("--journal", help="folder that saves each tree and its AUCs, to resume from")
+    parser.add_argument("--journal", help="folder for each tree and its AUCs, to resume from")
     _add_boosting_options(parser)
 
 

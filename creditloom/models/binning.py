@@ -1,53 +1,113 @@
-"""Candidate thresholds for tree splits."""
+"""Candidate thresholds for tree splits, found by a histogram search that shuffles no rows."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.functions.columns import double_array
-from creditloom.functions.inputs import is_binary_input
-from creditloom.operators.frames import collect_bounded, feature_name, stack_features
-from creditloom.operators.ordering import exact_quantiles
+from creditloom.functions.inputs import input_array, is_binary_input
+from creditloom.models.batches import as_matrix, reduce_batches
+from creditloom.operators.frames import small_frame
+from creditloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 
+# Each pass cuts a feature's crowded cells into about this many in all.
+CELLS_PER_PASS = 8192
 
-def input_edges(df: DataFrame, inputs: Sequence[str], bins: int, exact: bool) -> list[np.ndarray]:
-    """The distinct, ascending quantiles of each model input.
+_EDGES = schema_of(feature=TEXT, edge_no=INT, edge=DOUBLE, value_count=LONG)
 
-    Exact ones run from the minimum to the maximum. They cost a sort, but unlike a sketch they do
-    not vary with the partitioning.
-    """
-    columns = df.columns
-    numeric = [name for name in inputs if not is_binary_input(name, columns)]
-    edges = dict.fromkeys(inputs, np.array([0.0, 1.0]))
-    if numeric:
-        listed = (exact_edges if exact else approximate_edges)(df, numeric, bins)
-        found = collect_bounded(listed, len(numeric) * (bins + 1), "bin edges")
-        edges |= {name: np.unique(found.edge[found.feature == name]) for name in numeric}
-    return [edges[name] for name in inputs]
 
+class Quantiles(NamedTuple):
+    """Values from a feature's minimum to its maximum, none if it has none, and how many it has."""
+
+    values: np.ndarray
+    count: int
 
-def exact_edges(df: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """The edges of ``bins`` equally filled bins per feature, both outer ones included."""
-    quantiles = exact_quantiles(stack_features(df, features), "value", bins, by=["feature_no"])
-    return quantiles.select(feature_name(features).alias("feature"), F.col("value").alias("edge"))
+
+def input_edges(df: DataFrame, inputs: Sequence[str], bins: int) -> list[np.ndarray]:
+    """The distinct, ascending quantiles of each model input, off by a tenth of a bin at most."""
+    columns = df.columns
+    numeric = [name for name in inputs if not is_binary_input(name, columns)]
+    found = dict(zip(numeric, search_quantiles(df, numeric, bins, rank_error=0.1 / bins)))
+    return [np.unique(found[name].values if name in found else [0.0, 1.0]) for name in inputs]
 
 
 def approximate_edges(
-    df: DataFrame, features: Sequence[str], bins: int, rank_error: float = 0.0002
+    df: DataFrame, features: Sequence[str], bins: int, rank_error: float = 0.0005
 ) -> DataFrame:
-    """The inner edges of ``bins`` equally filled bins per feature, from one pass without a sort.
+    """The inner edges of ``bins`` equally filled bins per feature, by :func:`search_quantiles`."""
+    lines = [
+        (name, edge_no, edge, count)
+        for name, (values, count) in zip(features, search_quantiles(df, features, bins, rank_error))
+        for edge_no, edge in enumerate(values[1:-1], start=1)
+    ]
+    return small_frame(df.sparkSession, pd.DataFrame(lines, columns=_EDGES.names), _EDGES)
+
 
-    An edge is one of the values, and its rank is off by at most ``rank_error`` of their count.
+def search_quantiles(
+    df: DataFrame, features: Sequence[str], parts: int, rank_error: float
+) -> list[Quantiles]:
+    """The values that cut each feature into ``parts`` shares, to within ``rank_error``.
+
+    A pass returns the count, minimum and maximum of each cell of a grid, and the cells that hold a
+    wanted rank among too many other values are cut finer for the next. Three or four passes are
+    usual. Unlike a sketch, the result does not vary with the partitioning.
     """
-    shares = double_array(number / bins for number in range(1, bins))
-    edges = F.percentile_approx("value", shares, round(1 / rank_error))
-    values = stack_features(df, features).dropna(subset="value")
-    sketched = values.groupBy("feature_no").agg(
-        edges.alias("edges"), F.count("*").alias("value_count")
-    )
-    listed = sketched.select(
-        feature_name(features).alias("feature"), F.posexplode("edges"), "value_count"
-    )
-    return listed.selectExpr("feature", "pos + 1 AS edge_no", "col AS edge", "value_count")
+    if not features:
+        return []
+    rows = df.select(input_array(features, df.columns, missing="keep"))
+    partitions, borders = rows.rdd.getNumPartitions(), [np.empty(0)] * len(features)
+    while True:
+        summarize = partial(_summarize, borders)
+        summary = reduce_batches(
+            rows,
+            partitions,
+            lambda batch: summarize(as_matrix(batch.column(0), len(features))),
+            partial(summarize, np.empty((0, len(features)))),
+            _combine,
+        )
+        cells = np.split(summary, np.cumsum([len(own) + 1 for own in borders])[:-1], axis=1)
+        found, borders, settled = zip(*(_narrow(own, parts, rank_error) for own in cells))
+        if all(settled):
+            return list(found)
+
+
+def _summarize(borders: Sequence[np.ndarray], matrix: np.ndarray) -> np.ndarray:
+    """Count, minimum and negated maximum of the cells of all features, side by side."""
+    summaries = []
+    for own, column in zip(borders, matrix.T):
+        # Adding 0 turns -0.0 into 0.0.
+        values = np.sort(column[~np.isnan(column)]) + 0.0
+        offsets = np.concatenate([[0], values.searchsorted(own), [len(values)]])
+        summary = np.full((3, len(own) + 1), np.inf)
+        summary[0] = np.diff(offsets)
+        filled = np.flatnonzero(summary[0])
+        summary[1:, filled] = values[offsets[filled]], -values[offsets[filled + 1] - 1]
+        summaries.append(summary)
+    return np.hstack(summaries)
+
+
+def _combine(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.vstack([one[0] + other[0], np.minimum(one[1:], other[1:])])
+
+
+def _narrow(cells: np.ndarray, parts: int, rank_error: float) -> tuple[Quantiles, np.ndarray, bool]:
+    """One feature's quantiles so far, its next borders, and whether the quantiles will do."""
+    total = int(cells[0].sum())
+    if not total:
+        return Quantiles(np.empty(0), 0), np.empty(0), True
+    ranks = np.maximum(1, -(-np.arange(parts + 1) * total // parts))
+    counts, low, high = cells[:, cells[0].cumsum().searchsorted(ranks)] * [[1], [1], [-1]]
+    crowded = (counts - 1 > rank_error * total) & (low < high)
+    starts, ends = np.unique(low[crowded]), np.unique(high[crowded])
+    steps = np.linspace(0, 1, max(4, CELLS_PER_PASS // (2 * len(starts) or 1)))[:, None]
+    # Even cuts suit most features, and cuts on a logarithmic scale suit a long tail.
+    with np.errstate(all="ignore"):
+        even = starts * (1 - steps) + ends * steps
+        logarithmic = np.sinh(np.arcsinh(starts) * (1 - steps) + np.arcsinh(ends) * steps)
+    around = [low, np.nextafter(starts, np.inf), ends, np.nextafter(high, np.inf)]
+    borders = np.unique(np.concatenate([*around, even.ravel(), logarithmic.ravel()]))
+    quantiles = Quantiles(np.append(low[:-1], high[-1]), total)
+    return quantiles, borders[~np.isnan(borders)], not crowded.any()

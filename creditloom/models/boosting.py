@@ -1,8 +1,8 @@
 """Boosted trees with the regularisation that MLlib lacks.
 
 Leaves carry an L2 penalty, splits have to earn a minimum gain and leave a minimum Hessian on both
-sides, each tree draws its own share of the features and rows, and every split learns where nulls go.
-Trees grow level by level, and each level is one Spark job (see :mod:`creditloom.models.histograms`).
+sides, each tree draws its own share of the features and rows, and every split learns where nulls
+go. Trees grow level by level, with one Spark job each (see :mod:`creditloom.models.histograms`).
 """
 
 import logging
@@ -77,7 +77,7 @@ class BoostingRun:
         return small_frame(spark, pd.DataFrame(lines, columns=_CURVE.names), _CURVE)
 
     def is_finished(self, params: BoostingParams) -> bool:
-        """Whether all rounds are done, or validation has stalled for as long as ``params`` allow."""
+        """Whether all rounds are done, or validation has stalled for longer than allowed."""
         done = len(self.rounds)
         stalled = done > 0 and 0 < params.patience <= done - self.best_round
         return stalled or done >= params.rounds

@@ -81,7 +81,7 @@ class SplitSearch:
         numbered = (f"{sql} AS input_{number}" for number, sql in enumerate(inputs))
         self._table = CachedTable(labelled.selectExpr("label", *numbered))
         self._scale = fixed_point_scale(labelled.count())
-        edges = input_edges(labelled, self._features, pieces, exact=False)
+        edges = input_edges(labelled, self._features, pieces)
         self._first_starts = dict(enumerate(map(_isolate, edges)))
 
     def __enter__(self) -> Self:

@@ -64,7 +64,7 @@ class BinnedTree(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """What a pass has read of a block. ``bins`` has a row for each of the ascending ``features``."""
+    """What a pass has read of a block. ``bins`` has a row per entry of ``features``, in order."""
 
     features: np.ndarray
     bin_count: int
@@ -137,7 +137,7 @@ class BinnedRows:
         """
         held_out = F.lit(False) if held_out is None else held_out
         labelled = df.where("label IN (0, 1)")
-        edges = input_edges(labelled.where(~held_out), features, max_bins, exact=True)
+        edges = input_edges(labelled.where(~held_out), features, max_bins)
         names = ["margins", "roles", "tickets", *(f"bins_{no}" for no in range(len(features)))]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +179,9 @@ class BinnedRows:
         )
         for place, node in enumerate(nodes):
             if not node.is_leaf:
-                tree.feature[place] = number = self.features.index(node.feature)
-                tree.first_right_bin[place] = self.edges[number].searchsorted(node.threshold, "right")
+                tree.feature[place] = self.features.index(node.feature)
+                edges = self.edges[tree.feature[place]]
+                tree.first_right_bin[place] = edges.searchsorted(node.threshold, "right")
                 tree.missing_right[place] = not node.missing_left
                 tree.left_child[place] = places[2 * node.node_no]
         return tree
@@ -260,7 +261,7 @@ class Margins:
     def histograms_and_ranking(
         self, request: HistogramRequest, lowest: float, highest: float
     ) -> tuple[Measured, RankingReport]:
-        """:meth:`histograms`, and from the same pass how well the margins, all in this range, rank."""
+        """:meth:`histograms`, and from the same pass how well the margins in this range rank."""
         size, weights = self._answer_size(request), self._scaled_weights
         answers = []
 

@@ -33,13 +33,14 @@ class TrainingJournal:
             "settings": asdict(params),
             "features": list(features),
             "training_rows": _fingerprint(df, features),
-            "held_out_rows": None if held_out is None else _fingerprint(df.where(held_out), features),
             **details,
         }
+        if held_out is not None:
+            run["held_out_rows"] = _fingerprint(df.where(held_out), features)
         if not exists(self._spark, f"{folder}/run.json"):
             write_json(self._spark, f"{folder}/run.json", run)
         started = read_json(self._spark, f"{folder}/run.json")
-        if changed := [name for name in run if run[name] != started.get(name)]:
+        if changed := [name for name in run | started if run.get(name) != started.get(name)]:
             raise ValueError(f"cannot resume the run in {folder}: its {', '.join(changed)} differ")
 
     def finished_trees(self) -> list[Any]:

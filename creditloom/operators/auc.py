@@ -23,6 +23,9 @@ CLASS_COUNTS = ("positives", "negatives")
 _SKETCH_POINTS = 2_000
 _SKETCH_ACCURACY = 5_000
 
+# Only the sketches of this many partitions are merged. Each such group has its own stand-ins.
+_SKETCHES_PER_TASK = 64
+
 # Distinct scores that one call resamples together.
 _RESAMPLE_BLOCK = 4_096
 
@@ -64,7 +67,8 @@ def approximate_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     points = F.percentile_approx(score, shares, _SKETCH_ACCURACY)
     per_class = (
         df.where(F.col(label).isin(0, 1))
-        .groupBy(F.col(label).alias("label"))
+        .withColumn("_group", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_TASK}"))
+        .groupBy(F.col(label).alias("label"), "_group")
         .agg(F.count(score).alias("size"), points.alias("points"))
     )
     stand_ins = per_class.selectExpr(

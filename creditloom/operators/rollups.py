@@ -143,7 +143,7 @@ def pivot_bank(means: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def rollup_by_trade_type(df: DataFrame, aggregate: str, key: str = KEY) -> DataFrame:
-    """A SQL ``aggregate`` of amounts and times in the columns of :func:`pivot_bank`, in one step."""
+    """A SQL ``aggregate`` of amounts and times per user, in the columns of :func:`pivot_bank`."""
     columns = {
         f"{name}{suffix}": f"{aggregate}({measure}) FILTER (WHERE trade_type = {code})"
         for suffix, measure in (("", "trade_amount"), ("_tm", "tm_encode"))

@@ -57,7 +57,7 @@ def lookup_join(
 
 
 def outer_join(tables: Sequence[DataFrame], key: str, repeating: Collection[int]) -> DataFrame:
-    """The full outer join of tables without null keys, with no task making too many rows of one key.
+    """The full outer join of tables without null keys, with heavy keys spread over tasks.
 
     A key may repeat in the tables whose places are in ``repeating``. If the product of its row
     counts is heavy, it gets as many salts as that takes. Its rows in the table where it has the

@@ -22,6 +22,7 @@ from creditloom.operators.frames import select_features
 from creditloom.operators.joins import join_bank, join_profiles, resolve_profiles, zero_fill
 from creditloom.operators.labels import with_labels
 from creditloom.operators.rollups import (
+    each,
     rollup,
     rollup_by_trade_type,
     rollup_counts,
@@ -124,14 +125,22 @@ def activity_profile(tables: Tables) -> DataFrame:
     """Counts of each user's bills, banks and browsing actions, and the mean of each bill value."""
     bills, browsing = tables["bill_detail"], tables["browse_history"]
     variety = {"distinct_actions": "browse_data", "distinct_tags": "browse_tag"}
+    per_card = rollup(
+        bills,
+        [KEY, "bank_id"],
+        bills="count(*)",
+        **each(BILL_AMOUNTS, "sum({0})"),
+        **{f"known_{name}": f"count({name})" for name in BILL_AMOUNTS},
+    )
+    means = {f"mean_{name}": f"try_divide(sum({name}), sum(known_{name}))" for name in BILL_AMOUNTS}
     profile = side_by_side(
         [
-            rollup_counts(bills, KEY, "bills", banks="bank_id"),
+            rollup(per_card, KEY, bills="sum(bills)", banks="count(bank_id)", **means),
             rollup_counts(browsing, KEY, "browse_events", **variety),
-            rollup(bills, KEY, **{f"mean_{name}": f"avg({name})" for name in BILL_AMOUNTS}),
         ]
     )
-    return profile.fillna(0, ["bills", "banks", "browse_events", *variety])
+    counts = ["bills", "banks", "browse_events", *variety]
+    return profile.select(KEY, *counts, *means).fillna(0, counts)
 
 
 def applicant_features(tables: Tables, options: FeatureOptions = STANDARD) -> DataFrame:

@@ -118,8 +118,8 @@ def folder_to_typed_tables(spark: SparkSession, input_dir: str, output_dir: str)
     """Publish the four applicant tables and a quarantine under ``tables``; account for each file.
 
     Every record of a file is ``accepted``, ``rejected`` or, in other sources, ``skipped``.
-    ``users`` counts the distinct users of the accepted ones. Files that Spark cannot open are listed
-    in the table ``unread_files``.
+    ``users`` counts the distinct users of the accepted ones. Files that Spark cannot open are
+    listed in the table ``unread_files``.
     """
     tagged = read_tagged(spark, input_dir)
     only_if_rejected = F.expr("CASE WHEN NOT accepted THEN record_text END")

@@ -63,7 +63,7 @@ class ScoringSettings:
     """Everything about a scoring job other than its features. The defaults are for production.
 
     The AUC per round is the one measured during training, to within 0.001. ``exact_curve`` replays
-    the trees afterwards instead, which shuffles a margin per user for every ``curve_stride`` rounds.
+    the trees afterwards instead, which shuffles a margin per user every ``curve_stride`` rounds.
     """
 
     model: ModelKind = "trees"

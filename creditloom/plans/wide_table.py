@@ -115,7 +115,7 @@ class WideStore:
 def _digests(tables: Tables) -> dict[int, list[int]]:
     """Each delivery's number of rows and a checksum of them that ignores their order."""
     hashed = union_all(
-        tables[name].select("delivery", F.hash(F.lit(name), *FILE_SCHEMAS[name].names).alias("hash"))
+        tables[name].withColumn("hash", F.hash(F.lit(name), *FILE_SCHEMAS[name].names))
         for name in APPLICANT_TABLES
     )
     sums = hashed.groupBy("delivery").agg(F.count("*"), F.sum("hash"))

@@ -147,7 +147,8 @@ TRAIN_TEST_DRIFT_SQL = f"""
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate edges of 32 equally filled bins per numeric feature, as split candidates."""
-    return approximate_edges(standard_features(spark, data_dir), STANDARD.numeric, bins=32)
+    features = materialize(standard_features(spark, data_dir))
+    return approximate_edges(features, STANDARD.numeric, bins=32)
 
 
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``.
 
-    The library works in any session and leaves the SQL settings of the one it is given as they were.
+    The library works in any session and leaves its SQL settings as they were.
     """
     builder = SparkSession.builder.appName("creditloom").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.models.binning import search_quantiles
 from creditloom.operators import skew
 from creditloom.operators.joins import join_profiles
 from creditloom.operators.ordering import (
@@ -63,6 +64,26 @@ def test_quantiles_are_the_values_at_their_ranks(spark, parts):
     ]
 
 
+@pytest.mark.parametrize("rank_error", [0, 0.01])
+def test_a_histogram_search_finds_quantiles_of_any_spread(spark, rank_error):
+    normal = np.random.default_rng(2).normal(size=3_000)
+    columns = {
+        "plain": normal,
+        "wild": 10.0 ** (60 * normal) * np.sign(np.roll(normal, 1)),
+        "tied": np.where(normal > 1, np.nan, normal.round()),
+        "endless": np.where(abs(normal) > 2, normal * np.inf, 5e9 + normal / 1e5),
+    }
+    table = to_spark(spark, pd.DataFrame(columns | {"empty": np.nan})).repartition(3)
+    *found, empty = search_quantiles(table, [*columns, "empty"], 10, rank_error)
+    assert (len(empty.values), empty.count) == (0, 0)
+    for (quantiles, count), column in zip(found, columns.values()):
+        values = np.sort(column[~np.isnan(column)])
+        places = np.maximum(1, -(-np.arange(11) * len(values) // 10)) - 1
+        lowest = values[np.maximum(0, places - int(rank_error * count))]
+        assert count == len(values) and np.isin(quantiles, values).all()
+        assert ((lowest <= quantiles) & (quantiles <= values[places])).all()
+
+
 @pytest.mark.parametrize("broadcast_keys", [1, 100])
 def test_salting_does_not_change_an_outer_join(spark, configure, broadcast_keys):
     configure(HOT_KEY_ROWS.name, 3)

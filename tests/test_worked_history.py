@@ -72,14 +72,16 @@ def test_leakage_counts_rows_before_after_and_undated(spark, tmp_path):
 
 
 def test_roll_rates_do_not_bridge_a_missing_month(spark, tmp_path):
-    states = [(1, 1, 0), (1, 2, 0), (1, 2, 1), (1, 3, None), (1, 4, 1), (2, 1, 0), (2, 2, 0), (2, 3, 0)]
-    bills = [bill(user, month * SECONDS_PER_MONTH, repay_state=code) for user, month, code in states]
+    states = [(1, 1, 0), (1, 2, 0), (1, 2, 1), (1, 3, None), (1, 4, 1)]
+    states += [(2, 1, 0), (2, 2, 0), (2, 3, 0)]
+    bills = [bill(user, no * SECONDS_PER_MONTH, repay_state=code) for user, no, code in states]
     rates = history.repay_state_roll_rates(spark, write_tables(tmp_path, bill_detail=bills))
     assert rows(rates) == [(0, 0, 2, 1, 2 / 3), (0, 1, 1, 1, 1 / 3)]
 
 
 def test_floored_maxima_and_known_bill_times(spark, tmp_path):
-    bills = [bill(1, 0, account=-3.0), bill(1, -1), bill(2, 7, account=math.nan), bill(2, 4, account=2.0)]
+    bills = [bill(1, 0, account=-3.0), bill(1, -1)]
+    bills += [bill(2, 7, account=math.nan), bill(2, 4, account=2.0)]
     folder = write_tables(tmp_path, bill_detail=bills)
     floored = rollups.floored_bill_maxima(spark, folder).select("userid", "account", "cash_limit")
     assert rows(floored) == [(1, 0, 0), (2, 2, 0)]

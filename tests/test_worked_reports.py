@@ -32,10 +32,11 @@ def stump(tree_no, feature, threshold, left, right, missing_left=False):
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
+    accounts = {1: 1, 2: 5, 3: 5, 5: -3}
     return write_tables(
         tmp_path_factory.mktemp("six"),
         user_info=[(1, 1), (2, 1), (3, 2), (4, 2, 7), (5, 1), (6, None)],
-        bill_detail=[{"userid": user, "account": x} for user, x in [(1, 1), (2, 5), (3, 5), (5, -3)]],
+        bill_detail=[{"userid": user, "account": amount} for user, amount in accounts.items()],
         loan_time=[(1, 10), (2, 20), (3, MONTH), (4, 2 * MONTH - 1), (5, 0)],
         overdue=[(1, 0), (2, 0), (3, 0), (3, 1), (4, 1), (5, 2), (9, 1)],
         tree_nodes=stump(1, "account", 5.0, -1, 1) + stump(2, "occupation#7", 0.5, -0.5, 1.5),
@@ -144,7 +145,8 @@ def test_a_return_to_an_earlier_score_starts_a_new_row(spark, tmp_path):
 
 def test_score_history_agrees_with_scoring_each_earlier_state(spark, dirty_dir, tmp_path):
     trail = stored_model.score_history(spark, dirty_dir)
-    for name, table in load_tables(spark, dirty_dir, [*APPLICANT_TABLES, "overdue", "tree_nodes"]).items():
+    names = [*APPLICANT_TABLES, "overdue", "tree_nodes"]
+    for name, table in load_tables(spark, dirty_dir, names).items():
         known = table.where("delivery <= 1") if name in APPLICANT_TABLES else table
         known.write.parquet(str(tmp_path / f"{name}.parquet"))
     expected = run_sql(stored_model.STORED_MODEL_SCORES_SQL, str(tmp_path)).sort_by("userid")
@@ -172,7 +174,8 @@ def test_a_feature_alone_as_a_score(spark, folder):
 
 
 def test_correlations_use_the_users_who_have_both_values(spark, folder):
-    pairs = {(a, b): rest for a, b, *rest in rows(feature_reports.feature_correlations(spark, folder))}
+    report = feature_reports.feature_correlations(spark, folder)
+    pairs = {(a, b): rest for a, b, *rest in rows(report)}
     expected = np.corrcoef([1, 5, 5, -3], [10, 20, MONTH, 0])[0, 1]
     assert len(pairs) == 153 and pairs["account", "f3"] == [0, None]
     assert pairs["account", "loan_time"] == pytest.approx([4, expected])
