@@ -1,6 +1,6 @@
 """A generalised additive model with pairwise interactions, learned by cyclic boosting.
 
-Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions", KDD 2013.
+Lou et al., "Accurate Intelligible Models with Pairwise Interactions", KDD 2013.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,7 @@ class AdditiveModel:
 def fit_additive_model(
     features: np.ndarray, labels: np.ndarray, params: AdditiveParams = AdditiveParams()
 ) -> AdditiveModel:
-    """Boost a table per row of ``features``, then tables for the pairs that explain most of the rest.
+    """Boost a table per row of ``features``, then for the pairs that best explain the rest.
 
     Without examples every score is a half. With one class only, it is the smoothed share of ones.
     """

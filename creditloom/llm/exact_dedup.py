@@ -65,7 +65,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def _groups(rows: DataFrame, borders: DataFrame) -> DataFrame:
     """``run, keep_id, group_size`` for the runs that belong to a group of several rows."""
     firsts = borders.groupBy("border_content").agg(F.min("run.run_id").alias("first_id"))
-    continued = borders.join(firsts, "border_content").select("run", "first_id", F.lit(0).alias("n"))
+    continued = borders.join(firsts, "border_content").select("run", "first_id")
     runs = (
         rows.select("run", F.lit(1).alias("n"))
         .unionByName(continued, allowMissingColumns=True)

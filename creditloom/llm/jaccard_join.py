@@ -91,7 +91,8 @@ def link_counts(
         totals = settle(found.union(twins).groupBy("doc_id").agg(F.sum("n").alias("n_links")))
         of_copies = copies.join(totals.withColumnRenamed("doc_id", "original"), "original")
         counted = totals.union(of_copies.drop("original"))
-        return settle(sizes.select("doc_id").join(counted, "doc_id", "left").fillna(0), result_folder)
+        result = sizes.select("doc_id").join(counted, "doc_id", "left").fillna(0)
+        return settle(result, result_folder)
 
 
 def drop_near_duplicates(
@@ -107,7 +108,7 @@ def drop_near_duplicates(
 def _prepare(
     docs: DataFrame, words: int, percent: int, block_weight: int
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The sizes of all sets, the distinct ones that can be linked, their copies and their groups."""
+    """The sizes of all sets, the distinct ones that can be linked, their copies and groups."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
     texts = one_row_per_id(identified_texts(docs))
@@ -243,10 +244,10 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _count_links(tile: pa.Table, percent: int) -> pa.Table:
-    """The links of each probing set. Sets that are in several groups together count in the first."""
+    """The links of each probing set. Sets that share several groups count in the first."""
     doc_ids, documents = tile["doc_id"].to_numpy(), tile["documents"].to_numpy()
     group = tile["group"][0].as_py()
-    earlier = [{other for other in groups if other < group} for groups in tile["groups"].to_pylist()]
+    earlier = [{one for one in groups if one < group} for groups in tile["groups"].to_pylist()]
     counts = np.zeros(len(tile), np.int64)
     for row, partners in _links(tile, percent):
         others = partners[doc_ids[partners] != doc_ids[row]].tolist()

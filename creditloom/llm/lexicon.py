@@ -53,7 +53,7 @@ class LexiconAutomaton:
         self._forget_states()
 
     def match(self, word: str) -> Match | None:
-        """The closest term within its allowed edits; of several, the first in alphabetical order."""
+        """The closest term within its allowed edits; of several, the alphabetically first."""
         if len(self._states) > _MAX_STATES:
             self._forget_states()
         state, found = self._start, []
@@ -96,7 +96,7 @@ class LexiconAutomaton:
         return state.following[letter]
 
     def _state(self, moves: list[tuple[int, int]]) -> _State:
-        """The state of these nodes and of those beyond them, for letters that the word leaves out."""
+        """The state of these nodes and of those beyond them, for letters that a word omits."""
         reached: dict[int, int] = {}
         while moves:
             node, edits = moves.pop()

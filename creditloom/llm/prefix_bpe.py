@@ -78,7 +78,7 @@ class PrefixBpe:
     def count_with(
         self, tokens: np.ndarray, places: np.ndarray, spans: np.ndarray, counts: np.ndarray
     ) -> np.ndarray:
-        """The token counts of prefixes of ``spans`` bytes that end with ``tokens`` at ``places``."""
+        """The counts of prefixes of ``spans`` bytes that end with ``tokens`` at ``places``."""
         lengths = self.lengths[tokens]
         return 1 + np.where(lengths < spans, counts[places - lengths], 0)
 

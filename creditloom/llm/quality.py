@@ -39,7 +39,8 @@ class QualityModel:
             for term in self.tables.terms
         ]
         edges = {name: edges.tolist() for name, edges in zip(FEATURE_NAMES, self.tables.edges)}
-        write_json(spark, path, {"intercept": self.tables.intercept, "edges": edges, "terms": terms})
+        document = {"intercept": self.tables.intercept, "edges": edges, "terms": terms}
+        write_json(spark, path, document)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":

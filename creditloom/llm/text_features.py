@@ -56,6 +56,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     follows = np.flatnonzero(rows[1:] == rows[:-1])
     echoes = follows[codes[follows] == codes[follows + 1]]
     pairs = pa.array(codes[follows] << 32 | codes[follows + 1]).dictionary_encode().indices
+    distinct_pairs, _ = _variety(rows[follows], pairs.to_numpy(), size)
     line_rows, line_codes, _ = _pieces(pc.split_pattern(texts, "\n"))
     lines = np.bincount(line_rows, minlength=size)
     features |= {
@@ -67,7 +68,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         "distinct_word_share": _share(distinct_words, words),
         "top_word_share": _share(top_word, words),
         "echoed_word_share": _share(np.bincount(rows[echoes], minlength=size), words - 1),
-        "distinct_pair_share": _share(_variety(rows[follows], pairs.to_numpy(), size)[0], words - 1),
+        "distinct_pair_share": _share(distinct_pairs, words - 1),
         "log_words_per_line": np.log1p(_share(words, lines)),
         "distinct_line_share": _share(_variety(line_rows, line_codes, size)[0], lines),
     }

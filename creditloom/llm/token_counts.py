@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def tokens_in_prefix(chars: Column | int, table: str = "prefix_counts") -> Column:
-    """The token count of the first ``chars`` characters: of all if there are fewer, null if null."""
+    """The token count of the first ``chars`` characters, or of all if there are fewer."""
     return F.arrow_udf(_counts_at, "long")(table, F.lit(chars).cast("long"))
 
 
@@ -55,7 +55,7 @@ def chars_within(budget: Column | int, table: str = "prefix_counts") -> Column:
 
 
 def truncate(counted: DataFrame, budget: Column | int) -> DataFrame:
-    """Add ``truncated_text``, the longest prefix within ``budget``, to :func:`count_tokens`' rows."""
+    """Add ``truncated_text``, the longest prefix within ``budget``, to counted rows."""
     prefix = F.substr("counted_text", F.lit(1), chars_within(budget).cast("int"))
     return counted.withColumn("truncated_text", prefix)
 

@@ -68,7 +68,7 @@ class ToxicityModel:
     base_score: float = 0.0
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. Without any hit, as when null, it is the base score.
+        """The probability that a text is toxic; the base score if it is null or has no hit.
 
         Each distinct word that matches is an independent cause, and counts in its worst context.
         """

@@ -49,7 +49,8 @@ def prose(seed: int, words: int) -> str:
     def word() -> str:
         if draw.random() < 0.3:
             return draw.choice(["the", "of", "and", "a"])
-        return "".join(draw.choices(syllables, k=draw.randint(2, 4))) + draw.choice(["", "", "", "."])
+        letters = "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+        return letters + draw.choice(["", "", "", "."])
 
     return " ".join(word() for _ in range(words))
 
@@ -74,7 +75,7 @@ def tangled_corpus() -> list[Document]:
     def styled(line: str) -> str:
         return draw.choice([line, line, line.upper(), f" {line}\t\r"])
 
-    texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, prose(7, 30) * 4, prose(8, 30_000) + " " + prose(7, 30)]
+    texts = [*AWKWARD_TEXTS * 2, prose(7, 30) * 4, prose(8, 30_000) + " " + prose(7, 30)]
     texts += ["\n".join(map(styled, draw.choices(lines, k=draw.randint(1, 8)))) for _ in range(60)]
     for family in range(100, 106):
         text = prose(family, draw.choice([20, 60, 150]))

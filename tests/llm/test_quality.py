@@ -34,7 +34,8 @@ def corpus():
 @pytest.fixture(scope="module")
 def model(spark, corpus):
     known = [(doc_id, label) for doc_id, _, label in corpus if doc_id % 5]
-    return fit_quality(documents(spark, corpus), frame(spark, [*known, (None, 0), (5, None)], LABELS))
+    labels = frame(spark, [*known, (None, 0), (5, None)], LABELS)
+    return fit_quality(documents(spark, corpus), labels)
 
 
 def test_hand_worked_measures():
@@ -58,7 +59,8 @@ def test_a_pair_table_learns_what_single_features_cannot():
         return np.mean((fitted.probabilities(features[:, 4_000:]) > 0.5) == labels[4_000:])
 
     one_pair = AdditiveParams(pairs=1)
-    assert held_out_accuracy(one_pair) > 0.93 and held_out_accuracy(replace(one_pair, pairs=0)) < 0.6
+    assert held_out_accuracy(one_pair) > 0.93
+    assert held_out_accuracy(replace(one_pair, pairs=0)) < 0.6
 
 
 def test_held_out_documents_are_sorted_by_the_saved_model(spark, corpus, model, tmp_path):
@@ -81,7 +83,8 @@ def test_odd_rows_get_the_score_of_their_text(spark, model):
 def test_without_two_classes_all_texts_score_alike(spark, labelled, expected):
     docs = documents(spark, [(1, "some words"), (2, None)])
     flat = fit_quality(docs, frame(spark, labelled, LABELS))
-    assert [row.score for row in score_quality(docs, flat).collect()] == pytest.approx([expected] * 2)
+    scores = [row.score for row in score_quality(docs, flat).collect()]
+    assert scores == pytest.approx([expected] * 2)
     assert score_quality(documents(spark, []), flat).collect() == []
 
 

@@ -39,7 +39,8 @@ def test_counts_and_pieces_follow_the_tokenizer(spark, folder, texts):
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     ids = texts.map(lambda text: library.encode(text, add_special_tokens=False).ids)
     assert rows(queries.document_token_counts(spark, folder)) == [
-        (doc_id, len(texts[doc_id].encode()), len(own), len(own) > 2048) for doc_id, own in ids.items()
+        (doc_id, len(texts[doc_id].encode()), len(own), len(own) > 2048)
+        for doc_id, own in ids.items()
     ]
     pieces = queries.packed_pieces(spark, folder).toPandas()
     for piece in pieces.itertuples():

@@ -1,4 +1,4 @@
-"""The lexicon automaton and the toxicity scores. The abusive sentences are made up for the tests."""
+"""The lexicon automaton and the toxicity scores. The abuse is made up for the tests."""
 
 import random
 
@@ -83,7 +83,8 @@ def corpus():
 @pytest.fixture(scope="module")
 def model(spark, corpus):
     known = [(doc_id, label) for doc_id, _, label in corpus if doc_id % 4]
-    labels = frame(spark, [*known, *known[:9], (None, 1), (1, None), (2, 7)], "doc_id LONG, toxic INT")
+    known += [*known[:9], (None, 1), (1, None), (2, 7)]
+    labels = frame(spark, known, "doc_id LONG, toxic INT")
     return fit_toxicity(documents(spark, corpus + corpus[:9]), labels)
 
 
@@ -110,7 +111,9 @@ def test_odd_rows_are_scored_by_their_whole_texts(spark):
     assert rows(kept.select("doc_id", "text", "score")) == [(*row, "extra") for row in clean]
 
 
-@pytest.mark.parametrize("labelled", [[], [(1, None, 0), (2, "", 1)], [(1, "a b", 1), (2, "a b", 1)]])
+@pytest.mark.parametrize(
+    "labelled", [[], [(1, None, 0), (2, "", 1)], [(1, "a b", 1), (2, "a b", 1)]]
+)
 def test_nothing_to_learn_from(spark, labelled):
     docs = documents(spark, labelled)
     labels = frame(spark, labelled, "doc_id LONG, text STRING, toxic INT")
