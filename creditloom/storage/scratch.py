@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of executors."""
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.storage.folders import locate
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Scratch is mostly keys and measurements, for which dictionaries are wasted work. Small row groups
@@ -39,13 +42,15 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/creditloom/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder for a result whose caller named no place. It is logged."""
+    path = _unused_path(spark, purpose)
+    log.info("saving %s under %s", purpose, path)
+    return path
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create an empty folder that lasts for the :func:`scratch_scope`, or else the application."""
-    path = new_folder(spark, "scratch")
+    path = _unused_path(spark, "scratch")
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     scope = _SCOPE.get(None)
@@ -108,6 +113,10 @@ class CachedTable:
         file_system.delete(location, True)
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/creditloom/{purpose}-{uuid.uuid4().hex}"
+
+
 def _write_and_read(df: DataFrame, empty_folder: str) -> DataFrame:
     df.write.options(**_WRITE_OPTIONS).mode("append").parquet(empty_folder)
     return df.sparkSession.read.schema(df.schema).parquet(empty_folder)
