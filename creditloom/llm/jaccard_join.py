@@ -151,7 +151,8 @@ def _group_members(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _deal(members: DataFrame, block_weight: int) -> DataFrame:
-    """Add the number of ``blocks`` that each member's group needs."""
+    """Add the number of ``blocks`` that each member's group needs. Any two sets fit in one."""
+    members = members.withColumn("weight", F.least("weight", F.lit(max(1, block_weight // 2))))
     blocks = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
     return members.join(blocks, "group")
 
