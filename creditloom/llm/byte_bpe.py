@@ -9,9 +9,11 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import count
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -28,7 +30,7 @@ from creditloom.llm.arrays import (
     run_starts,
     sized_blocks,
 )
-from creditloom.llm.corpus import bucket_count, ids_and_texts, settle
+from creditloom.llm.corpus import bucket_count, by_bucket, ids_and_texts, settle
 from creditloom.llm.parcels import decode_varints, encode_varints
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, numbers, symbols and
@@ -37,9 +39,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The text whose words are made distinct before the shuffle, and the text per bucket of words.
 BLOCK_BYTES = 16 * 2**20
-BUCKET_BYTES = 24 * 2**20
+BUCKET_BYTES = 72 * 2**20
 
-_VALUES_AT_ONCE = 2**19
+_VALUES_AT_ONCE = 2**18
+_FAR_PAGE = 255
 # No UTF-8 text holds this byte, so it can stand between words.
 _BETWEEN_WORDS = b"\xff"
 
@@ -47,7 +50,7 @@ _BETWEEN_WORDS = b"\xff"
 _EXPLODED = pa.schema(
     {
         "block": pa.string(),
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "payload": pa.binary(),
         "doc_ids": pa.list_(pa.int64()),
         "word_counts": pa.list_(pa.int64()),
@@ -78,9 +81,12 @@ def encode(
     There are no special tokens. A null or empty text has no ids. Repeated rows and rows without id
     are encoded like any other. Letters and numbers are those that the ``regex`` module knows.
     """
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern may not have capturing groups")
     texts = ids_and_texts(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    explode = partial(_explode, pattern, block_bytes, bucket_count(texts, BUCKET_BYTES))
+    buckets = bucket_count(texts, BUCKET_BYTES)
+    explode = partial(_explode, pattern, block_bytes, buckets)
     # Blocks are whatever a task happened to read, so they are fixed before anything refers to them.
     exploded = settle(texts.mapInArrow(explode, from_arrow_schema(_EXPLODED)))
 
@@ -89,7 +95,7 @@ def encode(
 
     is_request = F.col("bucket").isNotNull()
     requests = exploded.where(is_request).select("block", "bucket", "payload")
-    answers = requests.groupBy("bucket").applyInArrow(answer, requests.schema)
+    answers = by_bucket(requests, buckets).applyInArrow(answer, requests.schema)
     blocks = exploded.where(~is_request).unionByName(answers, allowMissingColumns=True)
     return blocks.groupBy("block").applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
 
@@ -143,51 +149,64 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 def _explode(
     pattern: str, block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern may not have capturing groups")
     for block in document_blocks(batches, block_bytes):
-        numbers, positions, word_counts = defaultdict(count().__next__), array("i"), []
-        for text in block["text"]:
-            found = splitter.findall(text.as_py())
-            positions.extend(map(numbers.__getitem__, found))
-            word_counts.append(len(found))
-        words = [word.encode() for word in numbers]
-        bucket_of = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) % buckets
-        # Words are sent in alphabetical order, in which they and their ids compress best.
-        sent = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
-        sent = sent[np.argsort(bucket_of[sent], kind="stable")]
-
         name = uuid.uuid4().hex
-        layout = _write_layout(np.frombuffer(positions, np.intc), sent)
-        rows = [{"doc_ids": block["doc_id"].to_pylist(), "word_counts": word_counts} | layout]
-        for group in np.split(sent, run_starts(bucket_of[sent]))[1:]:
-            joined = _BETWEEN_WORDS.join([words[number] for number in group.tolist()])
-            rows.append({"bucket": int(bucket_of[group[0]]), "payload": zstandard.compress(joined)})
-        yield pa.RecordBatch.from_pylist([row | {"block": name} for row in rows], _EXPLODED)
+        rows = [row | {"block": name} for row in _explode_block(block, pattern, buckets)]
+        yield pa.RecordBatch.from_pylist(rows, _EXPLODED)
+
+
+def _explode_block(block: pa.RecordBatch, pattern: str, buckets: int) -> Iterator[dict]:
+    """The block's layout, and its distinct words by bucket."""
+    splitter = regex.compile(pattern)
+    numbers, positions, word_counts = defaultdict(count().__next__), array("i"), []
+    for text in block["text"]:
+        found = splitter.findall(text.as_py())
+        positions.extend(map(numbers.__getitem__, found))
+        word_counts.append(len(found))
+    words = pa.array(list(numbers), pa.string())
+    hashes = (xxhash.xxh3_64_intdigest(word.encode()) for word in numbers)
+    bucket_of = np.fromiter(hashes, np.uint64) % buckets
+    numbers.clear()
+    # Words are sent in alphabetical order, in which they and their ids compress best.
+    sent = pc.array_sort_indices(words).to_numpy()
+    sent = sent[np.argsort(bucket_of[sent], kind="stable")]
+
+    layout = _write_layout(np.frombuffer(positions, np.intc), sent)
+    yield {"doc_ids": block["doc_id"].to_pylist(), "word_counts": word_counts} | layout
+    for group in np.split(sent, run_starts(bucket_of[sent]))[1:]:
+        joined = _BETWEEN_WORDS.join(words.take(group).cast(pa.binary()).to_pylist())
+        yield {"bucket": int(bucket_of[group[0]]), "payload": zstandard.compress(joined)}
 
 
 def _write_layout(positions: np.ndarray, sent: np.ndarray) -> dict[str, bytes]:
-    """Number the words so that common ones take one byte, and list the number at each position.
+    """Number the words from the commonest on, and list the number at each position.
 
     A word's level is the logarithm of its count. The levels, in the order in which the words were
-    sent, are all that :func:`_read_layout` needs to number them in the same way.
+    sent, are all that :func:`_read_layout` needs to number them in the same way. A number is stored
+    as a page of 256 words and a place in it, with like bytes side by side so that they compress.
     """
     levels = np.log2(np.bincount(positions)[sent]).astype(np.int8)
-    numbers = np.empty(len(sent), np.uint32)
-    numbers[sent[np.argsort(-levels, kind="stable")]] = np.arange(len(sent))
-    parts = [
-        encode_varints(numbers[positions[start : start + _VALUES_AT_ONCE]])[0]
-        for start in range(0, len(positions), _VALUES_AT_ONCE)
-    ]
-    return {"payload": zstandard.compress(b"".join(parts), 1), "levels": zstandard.compress(levels)}
+    number_of = np.empty(len(sent), np.uint32)
+    number_of[sent[np.argsort(-levels, kind="stable")]] = np.arange(len(sent))
+    pages, places = (number_of >> 8)[positions], number_of.astype(np.uint8)[positions]
+    far_pages = encode_varints(pages[pages >= _FAR_PAGE])[0]
+    pages = np.minimum(pages, _FAR_PAGE, out=pages).astype(np.uint8)
+    payload = np.concatenate([pages, places[pages == 0], places[pages > 0], far_pages])
+    return {"payload": zstandard.compress(payload, 1), "levels": zstandard.compress(levels)}
 
 
-def _read_layout(layout: Mapping[str, bytes]) -> np.ndarray:
+def _read_layout(layout: Mapping[str, Any]) -> np.ndarray:
     """The word at each position, by the order in which the words were sent."""
+    size = sum(layout["word_counts"])
+    payload = np.frombuffer(zstandard.decompress(layout["payload"]), np.uint8)
+    pages, places, far_pages = np.split(payload, [size, 2 * size])
+    numbers, on_first_page = pages.astype(np.int32), np.count_nonzero(pages == 0)
+    numbers[pages == _FAR_PAGE] = decode_varints(far_pages)
+    numbers <<= 8
+    numbers[pages == 0] = places[:on_first_page]
+    numbers[pages > 0] |= places[on_first_page:]
     levels = np.frombuffer(zstandard.decompress(layout["levels"]), np.int8)
-    by_number = np.argsort(-levels, kind="stable").astype(np.int32)
-    return by_number[_unpack_numbers(layout["payload"])]
+    return np.argsort(-levels, kind="stable").astype(np.int32)[numbers]
 
 
 def _encode_bucket(

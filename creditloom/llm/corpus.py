@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
@@ -11,6 +11,7 @@ from creditloom.storage.scratch import releasing_shuffles, scratch_folder
 # The text behind one bucket of a shuffle of hashes: about a million words.
 BUCKET_TEXT_BYTES = 6 * 2**20
 
+_TASKS_PER_PARTITION = 4
 _DRAWS = 2**62
 
 
@@ -69,8 +70,14 @@ def bucket_count(texts: DataFrame, bucket_bytes: int = BUCKET_TEXT_BYTES) -> int
     return max(math.ceil(total / bucket_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
 
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by their ``bucket``. Buckets are dealt in turn, so tasks get equal loads."""
+    tasks = min(buckets, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def hash_sample(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
-    """About ``expected_rows`` rows, or all if there are fewer. The draw depends on ``key`` alone."""
+    """About ``expected_rows`` rows, or all if there are fewer, drawn by ``key`` alone."""
     total = rows.count()
     if total <= expected_rows:
         return rows
