@@ -1,61 +1,96 @@
 """Send one small record per word through a shuffle without paying for one Spark row each.
 
 The records that a block of documents has for one bucket travel as one row, a parcel, with a binary
-column per field. Hashes are stored as they are and integers as variable-length differences, which
-takes about a third of the space of plain rows.
+column per field. Hashes are stored as they are and integers as variable-length differences.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-
-from creditloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts
-
-
-def parcel_schema(*fields: str) -> str:
-    """The Spark schema of parcels with these fields."""
-    return ", ".join(["bucket int", "records long", *(f"{name} binary" for name in fields)])
-
-
-def by_bucket(parcels: DataFrame, buckets: int) -> GroupedData:
-    """Shuffle each bucket to a task of its own, whatever number of partitions the session sets."""
-    return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
-
-
-def pack(buckets: np.ndarray, **fields: np.ndarray | None) -> pa.RecordBatch:
-    """One parcel per bucket. A field holds hashes (uint64) or integers, or is absent (None)."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int32)
-    starts = run_starts(buckets)
-    bounds = np.append(starts, len(buckets))
-    columns = {"bucket": buckets[starts], "records": np.diff(bounds)}
-    for name, values in fields.items():
-        if values is None:
-            columns[name] = pa.nulls(len(starts), pa.binary())
-        elif values.dtype == np.uint64:
-            columns[name] = binary_array(values[order], bounds)
-        else:
-            values = values[order].astype(np.int64, copy=False)
-            steps = np.diff(values, prepend=0)
-            steps[starts] = values[starts]
-            data, offsets = encode_varints(((steps << 1) ^ (steps >> 63)).view(np.uint64))
-            columns[name] = binary_array(data, offsets[bounds])
-    return pa.record_batch(columns)
-
-
-def unpack_hashes(parcels: pa.Table, field: str) -> np.ndarray:
-    """A hash field of all records, in parcel order."""
-    return np.require(flat_bytes(parcels[field])[0].view(np.uint64), requirements="A")
-
-
-def unpack_integers(parcels: pa.Table, field: str) -> np.ndarray:
-    """An integer field of all records, in parcel order."""
-    folded = decode_varints(flat_bytes(parcels[field])[0])
+from pyspark.sql import functions as F
+
+from creditloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, sized_blocks
+from creditloom.llm.corpus import by_bucket, shuffle_partitions
+
+# Cut into more parcels than this, a block would leave too few records in each.
+MAX_FAN_OUT = 8192
+
+# A task that streams parcels unpacks about this many records at once.
+FOLD_RECORDS = 2**21
+
+HASHES = "hashes"
+_FINAL_BUCKETS = "final_buckets"
+
+
+class ParcelShuffle:
+    """A shuffle of records with the named fields into ``buckets`` groups.
+
+    The field ``hashes`` holds unsigned 64-bit hashes and any other field integers. The first field
+    may be absent (None) in some parcels. With very many buckets the parcels go in two hops, first
+    to a range of buckets and from there to their own, so they stay full at any size of corpus.
+    """
+
+    def __init__(self, buckets: int, *fields: str) -> None:
+        self.buckets, self._fields = buckets, fields
+        self._range = 1 if buckets <= MAX_FAN_OUT else math.isqrt(buckets) + 1
+        self.schema = _schema([*fields, _FINAL_BUCKETS])
+
+    def pack(self, routes: np.ndarray, *values: np.ndarray | None) -> pa.RecordBatch:
+        """Parcels that take each record to the bucket of its route, an unsigned hash."""
+        first, final = np.divmod((routes % self.buckets).astype(np.int64), self._range)
+        fields = dict(zip(self._fields, values, strict=True))
+        return _pack(first, fields | {_FINAL_BUCKETS: final if self._range > 1 else None})
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels of :meth:`pack`, grouped by ``bucket``."""
+        if self._range == 1:
+            return by_bucket(parcels.drop(_FINAL_BUCKETS), self.buckets)
+        # Several tasks share a range. The sender decides which, so a repeated task sends alike.
+        tasks = shuffle_partitions(parcels.sparkSession)
+        salt = F.spark_partition_id() % math.ceil(4 * tasks / self._range)
+        salted = parcels.withColumn("salt", salt).repartition(tasks, "bucket", "salt")
+        halfway = salted.sortWithinPartitions("bucket")
+        return by_bucket(halfway.mapInArrow(self._pass_on, _schema(self._fields)), self.buckets)
+
+    def _pass_on(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in in_folds(batches):
+            lacking = fold.filter(fold[self._fields[0]].is_null())
+            for parcels, present in ((fold.drop_null(), self._fields), (lacking, self._fields[1:])):
+                firsts = np.repeat(parcels["bucket"].to_numpy(), parcels["records"].to_numpy())
+                buckets = firsts * self._range + unpack(parcels, _FINAL_BUCKETS)
+                values = {name: unpack(parcels, name) for name in present}
+                yield _pack(buckets, dict.fromkeys(self._fields) | values)
+
+
+def unpack(parcels: pa.Table, field: str) -> np.ndarray:
+    """A field of all records, in parcel order."""
+    data = flat_bytes(parcels[field])[0]
+    if field == HASHES:
+        return np.require(data.view(np.uint64), requirements="A")
+    folded = decode_varints(data)
     totals = offsets_of(((folded >> 1) ^ -(folded & 1)).view(np.int64))
     records = parcels["records"].to_numpy()
     return totals[1:] - np.repeat(totals[offsets_of(records)[:-1]], records)
 
 
+def in_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A stream of parcels in tables of about ``FOLD_RECORDS`` records."""
+    pending, records = [], 0
+    for batch in batches:
+        sizes = batch["records"].to_numpy()
+        for rows in sized_blocks(sizes, FOLD_RECORDS // 2):
+            pending.append(batch[rows])
+            records += sizes[rows].sum()
+            if records >= FOLD_RECORDS:
+                yield pa.Table.from_batches(pending)
+                pending, records = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unsigned integers in LEB128 (seven bits to a byte, lowest first), and their offsets."""
     sizes = np.ones(len(values), np.int8)
@@ -79,3 +114,27 @@ def decode_varints(data: np.ndarray) -> np.ndarray:
         rows, places = rows[longer], places[longer] - 1
         values[rows] = (values[rows] << 7) | (data[places] & 127)
     return values
+
+
+def _schema(fields: Iterable[str]) -> str:
+    return ", ".join(["bucket int", "records long", *(f"{name} binary" for name in fields)])
+
+
+def _pack(buckets: np.ndarray, fields: dict[str, np.ndarray | None]) -> pa.RecordBatch:
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    buckets = buckets[order].astype(np.int32)
+    starts = run_starts(buckets)
+    bounds = np.append(starts, len(buckets))
+    columns = {"bucket": buckets[starts], "records": np.diff(bounds)}
+    for name, values in fields.items():
+        if values is None:
+            columns[name] = pa.nulls(len(starts), pa.binary())
+        elif name == HASHES:
+            columns[name] = binary_array(values[order], bounds)
+        else:
+            values = values[order].astype(np.int64, copy=False)
+            steps = np.diff(values, prepend=0)
+            steps[starts] = values[starts]
+            data, offsets = encode_varints(((steps << 1) ^ (steps >> 63)).view(np.uint64))
+            columns[name] = binary_array(data, offsets[bounds])
+    return pa.record_batch(columns)

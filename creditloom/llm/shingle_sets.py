@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import document_blocks, list_array, offsets_of
 from creditloom.llm.corpus import settle
-from creditloom.llm.parcels import pack, parcel_schema, unpack_hashes, unpack_integers
+from creditloom.llm.parcels import HASHES, ParcelShuffle, unpack
 from creditloom.llm.windows import Windows, hash_windows
 from creditloom.models.batches import scramble
 
@@ -54,23 +54,19 @@ def ordered_sets(texts: DataFrame, sizes: DataFrame, words: int, percent: int) -
     total, probes = sizes.select(F.sum("n_shingles"), F.sum(F.size("probes"))).fillna(0).first()
     buckets = max(-(-total // BUCKET_SHINGLES), context.defaultParallelism)
     hot = context.broadcast(_hot_shingles(sizes, probes))
+    by_hash = ParcelShuffle(buckets, HASHES, "doc_ids")
+    by_document = ParcelShuffle(buckets, "rarities", "serials", "doc_ids")
 
     def count(parcels: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_count_shingles(parcels, buckets, hot.value)])
+        return pa.Table.from_batches([_count_shingles(parcels, by_document, hot.value)])
 
     def assemble(parcels: pa.Table) -> pa.Table:
         return _assemble_sets(parcels, percent)
 
-    by_document = parcel_schema("doc_ids", "rarities", "serials")
-    shared = (
-        texts.mapInArrow(
-            partial(_send_shingles, words, buckets, hot), parcel_schema("hashes", "doc_ids")
-        )
-        .groupBy("bucket")
-        .applyInArrow(count, by_document)
-    )
-    headers = sizes.drop("probes").mapInArrow(partial(_send_sizes, buckets), by_document)
-    return settle(shared.union(headers).groupBy("bucket").applyInArrow(assemble, _SETS))
+    shingles = texts.mapInArrow(partial(_send_shingles, words, by_hash, hot), by_hash.schema)
+    shared = by_hash.deliver(shingles).applyInArrow(count, by_document.schema)
+    headers = sizes.drop("probes").mapInArrow(partial(_send_sizes, by_document), by_document.schema)
+    return settle(by_document.deliver(shared.union(headers)).applyInArrow(assemble, _SETS))
 
 
 def _hot_shingles(sizes: DataFrame, probes: int) -> pd.Index:
@@ -104,53 +100,50 @@ def _measure(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _send_shingles(
-    words: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
+    words: int, by_hash: ParcelShuffle, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each shingle to the bucket of its hash. A hot one is salted by the document."""
     for block in document_blocks(batches):
         shingles, draws = _shingles(block, words)
         routes = np.where(hot.value.get_indexer(shingles.fingerprint) < 0, shingles.route, draws)
         doc_ids = block["doc_id"].to_numpy()[shingles.row]
-        yield pack(routes % buckets, hashes=shingles.fingerprint, doc_ids=doc_ids)
+        yield by_hash.pack(routes, shingles.fingerprint, doc_ids)
 
 
-def _count_shingles(parcels: pa.Table, buckets: int, hot: pd.Index) -> pa.RecordBatch:
+def _count_shingles(parcels: pa.Table, by_document: ParcelShuffle, hot: pd.Index) -> pa.RecordBatch:
     """Tell the documents of each shared shingle of a bucket its rarity and its serial number."""
-    codes, hashes = pd.factorize(unpack_hashes(parcels, "hashes"))
+    codes, hashes = pd.factorize(unpack(parcels, HASHES))
     counts, hot_ranks = np.bincount(codes), hot.get_indexer(hashes)
     # Numbering by hash gives the same serials when a lost task is run again.
     plain = np.flatnonzero((counts > 1) & (hot_ranks < 0))
     plain = plain[np.argsort(hashes[plain])]
     serials, rarities = hot_ranks.copy(), np.full(len(hashes), _HOT_RARITY)
-    serials[plain] = np.arange(len(plain)) * buckets + parcels["bucket"][0].as_py()
+    serials[plain] = np.arange(len(plain)) * by_document.buckets + parcels["bucket"][0].as_py()
     rarities[plain] = _PAIR_RARITY - np.round(16 * np.log2(counts[plain] / 2))
 
     shared = np.flatnonzero(serials[codes] >= 0)
-    codes, doc_ids = codes[shared], unpack_integers(parcels, "doc_ids")[shared]
-    return pack(
-        scramble(doc_ids) % buckets,
-        doc_ids=doc_ids,
-        rarities=rarities[codes],
-        serials=serials[codes],
-    )
+    codes, doc_ids = codes[shared], unpack(parcels, "doc_ids")[shared]
+    return by_document.pack(scramble(doc_ids), rarities[codes], serials[codes], doc_ids)
 
 
-def _send_sizes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_sizes(
+    by_document: ParcelShuffle, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Parcels without rarities, which hold the sizes of the sets in place of serials."""
     for batch in batches:
         doc_ids, sizes = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
-        yield pack(scramble(doc_ids) % buckets, doc_ids=doc_ids, rarities=None, serials=sizes)
+        yield by_document.pack(scramble(doc_ids), None, sizes, doc_ids)
 
 
 def _assemble_sets(parcels: pa.Table, percent: int) -> pa.Table:
     headers, parcels = parcels.filter(parcels["rarities"].is_null()), parcels.drop_null()
-    doc_ids, sizes = unpack_integers(headers, "doc_ids"), unpack_integers(headers, "serials")
-    rows = pd.Index(doc_ids).get_indexer(unpack_integers(parcels, "doc_ids"))
+    doc_ids, sizes = unpack(headers, "doc_ids"), unpack(headers, "serials")
+    rows = pd.Index(doc_ids).get_indexer(unpack(parcels, "doc_ids"))
     shared = np.bincount(rows, minlength=len(doc_ids))
     wanted = (shared > 0) & (100 * shared >= percent * sizes)
 
-    elements = unpack_integers(parcels, "rarities") << _SERIAL_BITS
-    elements = (elements | unpack_integers(parcels, "serials"))[wanted[rows]]
+    elements = unpack(parcels, "rarities") << _SERIAL_BITS
+    elements = (elements | unpack(parcels, "serials"))[wanted[rows]]
     elements = elements[np.lexsort((elements, rows[wanted[rows]]))]
     doc_ids, sizes, offsets = doc_ids[wanted], sizes[wanted], offsets_of(shared[wanted])
     # A set with a shingle of its own equals no other, and is told apart by its id.

@@ -18,15 +18,12 @@ from creditloom.llm.corpus import (
     settle,
     whole_text,
 )
-from creditloom.llm.parcels import by_bucket, pack, parcel_schema, unpack_hashes, unpack_integers
+from creditloom.llm.parcels import HASHES, ParcelShuffle, in_folds, unpack
 from creditloom.llm.windows import hash_windows
 from creditloom.models.batches import scramble
 
 WINDOW_WORDS = 20
 
-# A bucket is folded into its first occurrences whenever this many more records have arrived.
-FOLD_RECORDS = 2**21
-
 _INTERVALS = "array<struct<start: long, end: long>>"
 
 
@@ -70,47 +67,35 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         raise ValueError("a window needs at least one word")
     texts = identified_texts(docs)
     buckets = bucket_count(texts)
+    by_hash = ParcelShuffle(buckets, HASHES, "doc_ids", "starts")
+    by_document = ParcelShuffle(buckets, "doc_ids", "starts")
 
     def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, starts in _repeats_in_bucket(parcels):
-            yield pack(scramble(doc_ids) % buckets, doc_ids=doc_ids, starts=starts)
+            yield by_document.pack(scramble(doc_ids), doc_ids, starts)
 
     def merge(parcels: pa.Table) -> pa.Table:
         return _merge_windows(parcels, window)
 
-    windows = texts.mapInArrow(
-        partial(_send_windows, window, buckets), parcel_schema("hashes", "doc_ids", "starts")
-    )
-    repeats = by_bucket(windows, buckets).applyInArrow(
-        find_repeats, parcel_schema("doc_ids", "starts")
-    )
-    return settle(
-        by_bucket(repeats, buckets).applyInArrow(merge, f"doc_id long, removed {_INTERVALS}")
-    )
+    # In this order, a task that is run again after a lost executor forms the same blocks.
+    in_order = texts.sortWithinPartitions("doc_id")
+    windows = in_order.mapInArrow(partial(_send_windows, window, by_hash), by_hash.schema)
+    repeats = by_hash.deliver(windows).applyInArrow(find_repeats, by_document.schema)
+    merged = by_document.deliver(repeats).applyInArrow(merge, f"doc_id long, removed {_INTERVALS}")
+    return settle(merged)
 
 
 def _send_windows(
-    window: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, by_hash: ParcelShuffle, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each block's first occurrences by hash, and its repeats, which need no hash, by document."""
     for block in document_blocks(batches):
-        block = block.sort_by("doc_id")
         windows = hash_windows(block["text"], window)
         repeated = pd.Index(windows.fingerprint).duplicated()
         firsts, repeats = windows.take(~repeated), windows.take(repeated)
         ids = block["doc_id"].to_numpy()
-        yield pack(
-            firsts.route % buckets,
-            hashes=firsts.fingerprint,
-            doc_ids=ids[firsts.row],
-            starts=firsts.start,
-        )
-        yield pack(
-            (scramble(ids) % buckets)[repeats.row],
-            hashes=None,
-            doc_ids=ids[repeats.row],
-            starts=repeats.start,
-        )
+        yield by_hash.pack(firsts.route, firsts.fingerprint, ids[firsts.row], firsts.start)
+        yield by_hash.pack(scramble(ids)[repeats.row], None, ids[repeats.row], repeats.start)
 
 
 def _repeats_in_bucket(
@@ -118,14 +103,14 @@ def _repeats_in_bucket(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Document and start of every window but the first with its hash. Only the firsts are held."""
     hashes, doc_ids, starts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    for parcels in _in_folds(batches):
-        settled = parcels.filter(parcels["hashes"].is_null())
-        yield unpack_integers(settled, "doc_ids"), unpack_integers(settled, "starts")
+    for parcels in in_folds(batches):
+        settled = parcels.filter(parcels[HASHES].is_null())
+        yield unpack(settled, "doc_ids"), unpack(settled, "starts")
 
         parcels = parcels.drop_null()
-        hashes = np.append(hashes, unpack_hashes(parcels, "hashes"))
-        doc_ids = np.append(doc_ids, unpack_integers(parcels, "doc_ids"))
-        starts = np.append(starts, unpack_integers(parcels, "starts"))
+        hashes = np.append(hashes, unpack(parcels, HASHES))
+        doc_ids = np.append(doc_ids, unpack(parcels, "doc_ids"))
+        starts = np.append(starts, unpack(parcels, "starts"))
         shared = np.flatnonzero(pd.Index(hashes).duplicated(keep=False))
         shared = shared[np.lexsort((starts[shared], doc_ids[shared]))]
         later = shared[pd.Index(hashes[shared]).duplicated()]
@@ -133,26 +118,15 @@ def _repeats_in_bucket(
         hashes, doc_ids, starts = (np.delete(field, later) for field in (hashes, doc_ids, starts))
 
 
-def _in_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending, records = [], 0
-    for batch in batches:
-        pending.append(batch)
-        records += batch["records"].to_numpy().sum()
-        if records >= FOLD_RECORDS:
-            yield pa.Table.from_batches(pending)
-            pending, records = [], 0
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
 def _merge_windows(parcels: pa.Table, window: int) -> pa.Table:
     """Merge each document's repeated windows where they overlap or touch."""
-    doc_ids, starts = unpack_integers(parcels, "doc_ids"), unpack_integers(parcels, "starts")
+    doc_ids, starts = unpack(parcels, "doc_ids"), unpack(parcels, "starts")
     order = np.lexsort((starts, doc_ids))
     doc_ids, starts = doc_ids[order], starts[order]
     opening = run_starts(doc_ids, np.cumsum(np.diff(starts, prepend=0) > window))
     closing = np.append(opening[1:], len(starts)) - 1
-    spans = pa.StructArray.from_arrays([starts[opening], starts[closing] + window], ["start", "end"])
+    borders = [starts[opening], starts[closing] + window]
+    spans = pa.StructArray.from_arrays(borders, ["start", "end"])
     documents = run_starts(doc_ids[opening])
     removed = list_array(spans, np.append(documents, len(opening)))
     return pa.table({"doc_id": doc_ids[opening][documents], "removed": removed})

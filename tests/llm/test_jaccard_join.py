@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditloom.llm import shingle_sets
+from creditloom.llm import parcels, shingle_sets
 from creditloom.llm.components import connected_components
 from creditloom.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicates
 from creditloom.llm.set_trie import OrderedSet, SetTrie
@@ -35,8 +35,9 @@ def test_trie_finds_exactly_the_similar_pairs(stored, probes, percent):
     ]
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent):
+@pytest.mark.parametrize(("words", "percent", "fan_out"), [(3, 90, 100), (5, 80, 1)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(shingle_sets, "PROBE_RATE", 2)
     # Of these two pairs, the first is exactly at the threshold and the second just below it.
     borderline = [
@@ -59,7 +60,8 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
 
 def test_each_link_is_counted_once_through_copies_groups_and_blocks(spark):
     text = prose(3, 60)
-    corpus = [(n, edited(text, n, n % 3, spare_words=1)) for n in range(60)] + [(60, None), (61, "")]
+    corpus = [(n, edited(text, n, n % 3, spare_words=1)) for n in range(60)]
+    corpus += [(60, None), (61, "")]
     ends = Counter(doc_id for pair in brute_force.links(corpus, 3, 85) for doc_id in pair)
     counts = link_counts(documents(spark, corpus), 3, 85, block_weight=5_000)
     assert rows(counts) == [(doc_id, ends[doc_id]) for doc_id, _ in corpus]

@@ -6,17 +6,20 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import Table
 
-from creditloom.llm import substring_dedup
-from creditloom.llm.parcels import pack, unpack_hashes, unpack_integers
+from creditloom.llm import parcels
+from creditloom.llm.parcels import HASHES, ParcelShuffle, unpack
 from creditloom.llm.substring_dedup import dedup_substrings
 from tests.comparison import rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, tangled_corpus
 
 
-@pytest.mark.parametrize("window", [1, 3, 20])
-def test_repeated_windows_merge_into_maximal_intervals(spark, as_if_large, monkeypatch, window):
-    monkeypatch.setattr(substring_dedup, "FOLD_RECORDS", 10)
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 100), (3, 1), (20, 100)])
+def test_repeated_windows_merge_into_maximal_intervals(
+    spark, as_if_large, monkeypatch, window, fan_out
+):
+    monkeypatch.setattr(parcels, "FOLD_RECORDS", 10)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     corpus = tangled_corpus()
     expected = brute_force.kept_words(corpus, window)
     result = dedup_substrings(documents(spark, corpus), window).collect()
@@ -45,7 +48,8 @@ def test_tables_without_words(spark, corpus):
 @given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(-(2**63), 2**63 - 1))))
 def test_parcels_give_back_every_record(records):
     buckets, values = np.array(records, np.int64).reshape(-1, 2).T.copy()
-    parcels = Table.from_batches([pack(buckets % 3 * 35_000, a=values, b=values.view(np.uint64))])
+    shuffle, routes = ParcelShuffle(1_000, HASHES, "numbers"), (buckets % 3 * 400).view(np.uint64)
+    packed = Table.from_batches([shuffle.pack(routes, values.view(np.uint64), values)])
     expected = values[np.argsort(buckets % 3, kind="stable")].tolist()
-    assert unpack_integers(parcels, "a").tolist() == expected
-    assert unpack_hashes(parcels, "b").view(np.int64).tolist() == expected
+    assert unpack(packed, "numbers").tolist() == expected
+    assert unpack(packed, HASHES).view(np.int64).tolist() == expected
