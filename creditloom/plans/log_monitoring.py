@@ -1,9 +1,10 @@
-"""Cheap checks on the event logs that shuffle sketches instead of users."""
+"""Cheap checks on the event logs that shuffle probes and sketches instead of users."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import union_all
+from creditloom.operators.skew import hot_keys
 from creditloom.schemas import KEY
 from creditloom.sources.tables import Tables
 
@@ -16,14 +17,15 @@ SKETCH_BITS = 14
 def heavy_users(logs: Tables, share: float = HEAVY_SHARE) -> DataFrame:
     """The users who hold at least ``share`` of a log's keyed rows, with their exact row counts.
 
-    A frequent-items sketch names a few hundred candidates that include all of them. A second pass
-    over the key column counts only these, and everybody else as one group.
+    A probe names the few hundred users with about half that share or more; its chance of missing a
+    heavy one is below 10^-14. A second pass over the key column counts only these candidates, and
+    everybody else as one group.
     """
 
     def heavy_in(name: str) -> DataFrame:
         keys = logs[name].select(KEY).dropna()
-        (candidates,) = keys.stat.freqItems([KEY], support=share / 2).first()
-        suspect = F.when(F.col(KEY).isin(candidates or []), F.col(KEY)).alias(KEY)
+        candidates = hot_keys(keys, KEY, max(1, int(keys.count() * share / 2)))
+        suspect = F.when(F.col(KEY).isin(candidates), F.col(KEY)).alias(KEY)
         return keys.select(F.lit(name).alias("table_name"), suspect)
 
     counts = union_all(map(heavy_in, logs)).groupBy("table_name", KEY).agg(
