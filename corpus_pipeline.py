@@ -4,9 +4,13 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the i
 the last return the columns that they were given. Null and empty texts are not toxic, repeat nothing
 and reach the last stage, as do rows without id unless they are toxic. From the second stage on, the
 row with the greatest text stands for all rows with its id.
+
+To run it as a job: ``spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER``.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,12 @@ from creditloom.llm.packing import cut_pieces, pack_pieces
 from creditloom.llm.substring_dedup import dedup_substrings
 from creditloom.llm.toxicity import drop_toxic
 from creditloom.llm.toxicity_fit import fit_toxicity
-from creditloom.storage.scratch import scratch_folder, scratch_scope
+from creditloom.session import build_session
+from creditloom.sources.mixed_folder import fingerprint
+from creditloom.storage.folders import run_stage
+from creditloom.storage.scratch import releasing_shuffles, scratch_folder, scratch_scope
+
+_INPUT_TABLES = ("documents", "labels")
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +77,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return settle(last(spark, docs, sf_dir), result_folder)
 
 
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under its name in ``output_dir``.
+
+    A run that was stopped skips the stages that it finished, unless the input files have changed.
+    """
+    inputs = {name: fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in _INPUT_TABLES}
+    docs = read_table(spark, sf_dir, "documents")
+
+    def write(stage: Callable[..., DataFrame], earlier: DataFrame, draft: str) -> None:
+        with scratch_scope(), releasing_shuffles(spark):
+            stage(spark, earlier, sf_dir).write.parquet(draft, compression="zstd")
+
+    for name, stage in STAGES:
+        run_stage(spark, f"{output_dir}/{name}", inputs, partial(write, stage, docs))
+        docs = spark.read.parquet(f"{output_dir}/{name}")
+    return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run_into(build_session(), args.tables, args.output)
+
+
 def _shorten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], cuts: str) -> DataFrame:
     """Give the documents that ``operator`` cuts their new text and length. Others are untouched."""
     # The other columns travel in a struct, where no name can clash with the operator's own.
@@ -81,3 +117,7 @@ def _shorten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], cuts:
     stays = ~was_cut | F.col("text").rlike(r"[^\x20\x09-\x0D]")
     # A filter would be pushed into the operator and have it cut every text a second time.
     return result.select(F.inline(F.when(stays, F.array(row))))
+
+
+if __name__ == "__main__":
+    main()
