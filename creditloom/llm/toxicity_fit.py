@@ -59,14 +59,16 @@ def fit_toxicity(
     known_terms: Mapping[str, float] | None = None,
     max_examples: int = MAX_EXAMPLES,
     max_candidates: int = MAX_CANDIDATES,
+    max_look_alikes: int = MAX_LOOK_ALIKES,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
     1. Spark counts the toxic and the clean examples of every word and stem.
     2. Of the ``max_candidates`` that lean most to the toxic side, those become terms that explain
        toxic examples better than chance could. ``known_terms`` are added with their strengths.
-    3. The examples are scanned with this lexicon. Matches that are found mostly in clean ones
-       become harmless look-alikes, and each context is weighted by how often it was toxic.
+    3. The examples are scanned with this lexicon. The ``max_look_alikes`` commonest matches that
+       are found mostly in clean ones become harmless, and each context is weighted by how often
+       it was toxic.
     4. A second scan tells how far few hits in a long text have to be discounted.
 
     Only texts and labels are learned from. Without examples, the lexicon is ``known_terms``.
@@ -74,7 +76,7 @@ def fit_toxicity(
     with scratch_scope():
         examples = settle(labelled_examples(docs, labels, label, max_examples))
         model = ToxicityModel(_learn_terms(examples, max_candidates) | dict(known_terms or {}))
-        return _learn_discount(_learn_exceptions(model, examples), examples)
+        return _learn_discount(_learn_exceptions(model, examples, max_look_alikes), examples)
 
 
 def _learn_terms(examples: DataFrame, max_candidates: int) -> dict[str, float]:
@@ -139,8 +141,8 @@ def _choose_terms(candidates: pd.DataFrame, named: pa.Table, n_clean: int) -> di
         rows, terms = rows[stays], terms[stays]
 
 
-def _learn_exceptions(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Add the look-alikes, of which the commonest are kept, and the context weights."""
+def _learn_exceptions(model: ToxicityModel, examples: DataFrame, most: int) -> ToxicityModel:
+    """Add the look-alikes, up to the ``most`` commonest, and the context weights."""
     schema = "doc_id long, label int, word string, edits long, term string, context string"
     hits = settle(examples.mapInArrow(partial(_list_hits, model), schema))
     harmless = (
@@ -149,7 +151,7 @@ def _learn_exceptions(model: ToxicityModel, examples: DataFrame) -> ToxicityMode
         .agg(F.avg("label").alias("precision"), F.count("*").alias("count"))
         .where(F.col("precision") < 1 - MIN_PRECISION)
         .orderBy(F.desc("count"), "word")
-        .limit(MAX_LOOK_ALIKES)
+        .limit(most)
     )
     look_alikes = harmless.groupBy("term").agg(F.sort_array(F.collect_list("word"))).collect()
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditloom.llm.corpus import settle
 from creditloom.llm.inputs import read_table
 from tests.comparison import rows
 from tests.llm.corpora import documents, edited, prose
@@ -36,11 +35,17 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_case_and_leaves_the_rest_alone(spark, folder):
-    docs = read_table(spark, folder, "documents")
-    columns, remaining = docs.dtypes, {*CLEAN, *TOXIC, *PLANTED}
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [TOXIC, [301], [302], []]):
-        docs = settle(stage(spark, docs, folder))
+@pytest.fixture(scope="module")
+def output(spark, folder, tmp_path_factory):
+    output = tmp_path_factory.mktemp("stages")
+    corpus_pipeline.run_into(spark, folder, str(output))
+    return output
+
+
+def test_each_stage_removes_its_case_and_leaves_the_rest_alone(spark, folder, output):
+    columns, remaining = read_table(spark, folder, "documents").dtypes, {*CLEAN, *TOXIC, *PLANTED}
+    for (name, _), removed in zip(corpus_pipeline.STAGES, [TOXIC, [301], [302], []]):
+        docs = spark.read.parquet(str(output / name))
         remaining -= set(removed)
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == remaining
     assert {row.doc_id: (row.text, row.n_chars, row.n_dropped) for row in docs.collect()} == {
@@ -49,6 +54,12 @@ def test_each_stage_removes_its_case_and_leaves_the_rest_alone(spark, folder):
     }
 
 
+def test_finished_stages_are_not_repeated(spark, folder, output):
+    files = sorted(output.rglob("*"))
+    corpus_pipeline.run_into(spark, folder, str(output))
+    assert sorted(output.rglob("*")) == files
+
+
 def test_a_run_packs_what_the_stages_kept(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
     assert rows(pieces.select("doc_id")) == [(None,), *((n,) for n in [*range(102), 300, 303])]
