@@ -197,8 +197,7 @@ def _search_shard(
         block["vec_id"].to_numpy(), queries, _nearest_pivots(queries, pivots, length)
     ):
         # Signatures know directions only. The root of their agreement is close to the cosine.
-        promise = norms * np.sqrt(1 - files.footrule(signature))
-        order = np.argsort(-promise, kind="stable")
+        order = _descending(norms * np.sqrt(1 - files.footrule(signature)))
         order = order[ids[order] != query_id]
         rows, scores = _rerank(order, vectors[:, :width], query[:width], k, first_round)
         found_ids.append(ids[rows])
@@ -208,6 +207,12 @@ def _search_shard(
     return pa.table([block["vec_id"], *lists], ["query_id", "vec_ids", "scores"])
 
 
+def _descending(promise: np.ndarray) -> np.ndarray:
+    """The rows from the most promising on. Sixteen bits are enough, and sort in linear time."""
+    grades = (promise / (promise.max(initial=0) or 1) * 0xFFFF).astype(np.uint16)
+    return np.argsort(~grades, kind="stable")
+
+
 def _rerank(
     order: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, first_round: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +222,8 @@ def _rerank(
     while start < len(order):
         fresh, earlier = order[start:end], len(best)
         # A plain sum gives equal vectors equal scores, which a matrix product does not promise.
-        rows, scores = np.append(best, fresh), np.append(scores, (vectors[fresh] * query).sum(1))
+        products = np.einsum("ij,j->i", vectors[fresh], query)
+        rows, scores = np.append(best, fresh), np.append(scores, products)
         top = np.flatnonzero(~(scores < np.sort(scores)[-min(k, len(scores))]))
         top = top[np.lexsort((rows[top], -scores[top]))[:k]]
         best, scores = rows[top], scores[top]
