@@ -30,10 +30,10 @@ def feature_usage(model: TreeEnsemble, df: DataFrame) -> DataFrame:
     ``visits`` counts how often a row of ``df`` meets one of its ``splits``, and ``missing_visits``
     how often the row's value is null there.
     """
-    routes, width, size = model.routes, len(model.features), len(model.nodes)
+    shared, width, size = model.share(df.sparkSession), len(model.features), len(model.nodes)
 
     def count_visits(values: np.ndarray) -> np.ndarray:
-        is_missing = np.tile(np.isnan(values), 2).ravel()
+        routes, is_missing = shared(), np.tile(np.isnan(values), 2).ravel()
         row_starts = np.arange(len(values)) * 2 * width
         counts = np.zeros(2 * size, np.int64)
         for path in routes.paths(values):
@@ -56,11 +56,11 @@ def feature_usage(model: TreeEnsemble, df: DataFrame) -> DataFrame:
 
 def node_expectations(model: TreeEnsemble, df: DataFrame) -> np.ndarray:
     """For every node, the mean leaf value of the rows that pass it; 0 if there are none."""
-    routes, size = model.routes, len(model.nodes)
+    routes, shared, size = model.routes, model.share(df.sparkSession), len(model.nodes)
 
     def count_arrivals(values: np.ndarray) -> np.ndarray:
         counts = np.zeros(size, np.int64)
-        for path in routes.paths(values):
+        for path in shared().paths(values):
             np.add.at(counts, path[-1], 1)
         return counts
 

@@ -6,6 +6,7 @@ from typing import Any, NamedTuple, Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -102,6 +103,7 @@ class TreeEnsemble:
             raise ValueError("a model needs at least one node")
         self.features: list[str] = sorted(self.nodes.feature[~self.nodes.is_leaf].unique())
         self.routes = _lay_out(self.nodes, self.features)
+        self._broadcasts: dict[str, Broadcast] = {}
 
     @classmethod
     def from_rows(cls, rows: Iterable[NodeRow]) -> Self:
@@ -132,8 +134,11 @@ class TreeEnsemble:
         return input_array(self.features, df.columns, missing="keep")
 
     def share(self, spark: SparkSession) -> Callable[[], Routes]:
-        """Broadcast the routes, and return the function with which a task gets them."""
-        shared = spark.sparkContext.broadcast(tuple(self.routes))
+        """Broadcast the routes once, and return the function with which a task gets them."""
+        context = spark.sparkContext
+        if context.applicationId not in self._broadcasts:
+            self._broadcasts[context.applicationId] = context.broadcast(tuple(self.routes))
+        shared = self._broadcasts[context.applicationId]
         return lambda: Routes(*shared.value)
 
     def map_inputs(

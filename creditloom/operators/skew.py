@@ -23,15 +23,21 @@ _PROBE_HITS = 100
 def hot_keys(df: DataFrame, key: str, min_rows: int) -> list[Any]:
     """All keys with about ``min_rows`` rows or more, estimated from a thin probe of the key column.
 
-    In a very large table a key also needs one part in ``spark.creditloom.broadcastKeys`` of the
-    rows, since a lighter one is far from filling a task. That bounds the list without cutting it.
-    The answer only steers how a join is spread over tasks; it never affects a join's result.
+    Should there be more than ``spark.creditloom.broadcastKeys``, the table is so large that most of
+    them are far from filling a task. The answer is then all keys with that part of the rows, of
+    which there cannot be more. It only steers how a join is spread; it never affects a result.
     """
-    keys = df.select(key).dropna()
-    min_rows = max(min_rows, df.count() / BROADCAST_KEYS.of(df.sparkSession))
-    share = min(1.0, _PROBE_HITS / min_rows)
-    counts = keys.sample(share, seed=0).groupBy(key).count()
-    return sorted(counts.where(F.col("count") >= min_rows * share).toArrow()[key].to_pylist())
+
+    def probe(rows: float) -> DataFrame:
+        share = min(1.0, _PROBE_HITS / rows)
+        counts = df.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+        return counts.where(F.col("count") >= rows * share)
+
+    limit = BROADCAST_KEYS.of(df.sparkSession)
+    found = probe(min_rows).limit(limit + 1).toArrow()
+    if found.num_rows > limit:
+        found = probe(df.count() / limit).toArrow()
+    return sorted(found[key].to_pylist())
 
 
 def lookup_join(

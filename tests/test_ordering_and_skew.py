@@ -109,6 +109,12 @@ def test_no_hot_key_is_missed_however_many_there_are(spark):
     assert hot_keys(log, "id", 50) == list(range(1_500))
 
 
+def test_among_too_many_hot_keys_those_with_a_large_share_are_chosen(spark, configure):
+    configure(BROADCAST_KEYS.name, 10)
+    log = spark.range(1_000).selectExpr("if(id < 400, id % 2, id % 30) AS id")
+    assert hot_keys(log, "id", 5) == [0, 1]
+
+
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(HOT_KEY_ROWS.name, 2_000)
