@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
 from creditloom.llm.corpus import bounded_sample, settle
+from creditloom.sources.tables import save_table
+from creditloom.storage.folders import read_json
 
 PIVOTS = 1024
 SIGNATURE_PIVOTS = 64
@@ -37,6 +39,17 @@ class PermutationIndex:
     shards: int
     rows: DataFrame
 
+    def save(self, path: str) -> None:
+        """Publish the index as a Parquet table, with the pivots in ``_index.json``."""
+        layout = {"signature_pivots": self.signature_pivots, "shards": self.shards}
+        save_table(self.rows, path, index=layout | {"pivots": self.pivots.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
+        """Read what :meth:`save` wrote."""
+        layout = read_json(spark, f"{path}/_index.json")
+        return cls(np.array(layout.pop("pivots")), rows=spark.read.parquet(path), **layout)
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, embedding`` of the rows that take part in indexing and searching.

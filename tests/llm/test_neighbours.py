@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from creditloom.llm import neighbours
-from creditloom.llm.neighbours import build_index, measure_recall, search
+from creditloom.llm.neighbours import PermutationIndex, build_index, measure_recall, search
 from tests.comparison import rows
 from tests.samples import frame
 
@@ -65,6 +65,14 @@ def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
     ]
 
 
+def test_a_saved_index_answers_new_queries(spark, tmp_path):
+    vectors = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [-1.0, 0.0])], VECTORS)
+    build_index(vectors).save(str(tmp_path / "index"))
+    index = PermutationIndex.load(spark, str(tmp_path / "index"))
+    found = search(index, frame(spark, [(9, [1.0, 1.0])], VECTORS), 2)
+    assert rows(found) == [(9, 1, 2, 2.0), (9, 2, 1, 1.0)]
+
+
 def test_empty_index_and_no_queries(spark):
     nothing, one = frame(spark, [], VECTORS), frame(spark, [(1, [1.0, 2.0])], VECTORS)
     assert search(build_index(nothing), one, 5).collect() == []
