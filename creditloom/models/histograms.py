@@ -33,7 +33,7 @@ BLOCK_ROWS = 2**14
 # Until the cached margins are brought up to date, every pass replays the newer trees. That is done
 # once replaying has cost as much, which is this many steps down a tree per row and per task.
 _UPDATE_STEPS_PER_ROW = 100
-_UPDATE_STEPS_PER_TASK = 10_000_000
+_UPDATE_STEPS_PER_TASK = 60_000_000
 
 # A row's role is its label, plus this if the row is held out.
 _HELD_OUT = 2
@@ -288,7 +288,7 @@ class Margins:
 
     def _reduce(
         self,
-        features: np.ndarray,
+        features: Iterable[int],
         measure: Callable[[_Block], np.ndarray],
         empty: Callable[[], np.ndarray],
         combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -307,7 +307,10 @@ class Margins:
 
     def _reading(self, features: Iterable[int] = ()) -> _Reading:
         used = np.unique(np.concatenate([[-1, *features], *(t.feature for t in self._newer_trees)]))
-        return _Reading(used[1:], self._rows.bin_count, list(self._newer_trees), self._subsampled)
+        # Spark compiles a reader for each number of columns, which only a real saving repays.
+        width = len(self._rows.features)
+        read = used[1:] if 2 * len(used[1:]) <= width else np.arange(width)
+        return _Reading(read, self._rows.bin_count, list(self._newer_trees), self._subsampled)
 
     def _update_if_due(self) -> None:
         self._replayed_steps += sum(1 + tree.depth for tree in self._newer_trees)

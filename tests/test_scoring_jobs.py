@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -41,6 +42,15 @@ def labelled(spark, folder):
     return features_and_labels(spark, folder).dropna(subset="label").toPandas()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def search(spark, data_root, tmp_path_factory):
+    """The long parameter search, which runs beside the other tests since each leaves cores idle."""
+    output = tmp_path_factory.mktemp("search")
+    arguments = spark.newSession(), str(data_root / "sf0.1"), str(output)
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(lambda: trials.boosting_parameter_search(*arguments).toPandas()), output
+
+
 def assert_reports_own_auc(scores: pd.DataFrame, models: list[str], name: str) -> None:
     assert scores.probability.between(0, 1, inclusive="neither").all()
     for _, own in scores.groupby(models):
@@ -145,9 +155,17 @@ def test_a_folds_own_labels_do_not_reach_its_probabilities(spark, dirty_dir):
     assert rows(before.where("fold = 2")) != rows(after.where("fold = 2"))
 
 
-def test_parameter_search_judges_every_candidate_and_saves_the_best(spark, data_root, tmp_path):
+def test_feature_sets_are_compared_on_the_same_users(spark, folder, labelled):
+    scores = trials.feature_set_comparison(spark, folder).toPandas()
+    assert scores.userid.value_counts().tolist() == [4] * math.ceil(len(labelled) / 20)
+    assert_reports_own_auc(scores, ["feature_set"], "val_auc")
+    assert scores.val_auc.min() > 0.65
+
+
+def test_parameter_search_judges_every_candidate_and_saves_the_best(spark, data_root, search):
+    running, output = search
     large, grid = str(data_root / "sf0.1"), ["max_depth", "l2_penalty"]
-    scores = trials.boosting_parameter_search(spark, large, str(tmp_path)).toPandas()
+    scores = running.result()
     labelled = features_and_labels(spark, large).dropna(subset="label").count()
     assert scores.userid.value_counts().tolist() == [4] * math.ceil(labelled / 20)
     assert scores.val_auc.min() > 0.75
@@ -156,12 +174,5 @@ def test_parameter_search_judges_every_candidate_and_saves_the_best(spark, data_
     ranked = scores.sort_values(["val_auc", *grid], ascending=[False, True, False])
     winner = ranked[grid].iloc[0]
     assert (scores.is_best == (scores[grid] == winner).all(axis=1)).all()
-    _, description = load_model(spark, str(tmp_path / "model"))
+    _, description = load_model(spark, str(output / "model"))
     assert [description["settings"]["boosting"][name] for name in grid] == winner.tolist()
-
-
-def test_feature_sets_are_compared_on_the_same_users(spark, folder, labelled):
-    scores = trials.feature_set_comparison(spark, folder).toPandas()
-    assert scores.userid.value_counts().tolist() == [4] * math.ceil(len(labelled) / 20)
-    assert_reports_own_auc(scores, ["feature_set"], "val_auc")
-    assert scores.val_auc.min() > 0.65
