@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -57,6 +58,14 @@ def test_a_word_is_encoded_once_for_all_blocks(ranks, monkeypatch):
     assert encoded == [b" a", b" b", b" c"]
 
 
+def test_a_layout_of_very_many_distinct_words_reads_back():
+    random = np.random.default_rng(0)
+    positions = np.append(np.arange(100_000), random.zipf(1.3, 50_000) % 100_000)
+    sent = random.permutation(100_000)
+    layout = byte_bpe._write_layout(positions, sent) | {"word_counts": [len(positions)]}
+    assert (sent[byte_bpe._read_layout(layout)] == positions).all()
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xff"]], [], None, [0, None], [-1], [], [0, 10**6]]
     ids = frame(spark, enumerate(lists), "decoded LONG, token_ids ARRAY<INT>").coalesce(1)
