@@ -14,7 +14,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -32,6 +31,7 @@ from creditloom.llm.arrays import (
 )
 from creditloom.llm.corpus import bucket_count, by_bucket, ids_and_texts, settle
 from creditloom.llm.parcels import decode_varints, encode_varints
+from creditloom.llm.word_splitter import WordSplitter
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, numbers, symbols and
 # white space.
@@ -79,14 +79,12 @@ def encode(
     3. The ids are shuffled back to the blocks that asked, and put in the order of the layout.
 
     There are no special tokens. A null or empty text has no ids. Repeated rows and rows without id
-    are encoded like any other. Letters and numbers are those that the ``regex`` module knows.
+    are encoded like any other. Letters and numbers are those that tiktoken knows.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern may not have capturing groups")
-    texts = ids_and_texts(docs)
+    splitter, texts = WordSplitter(pattern), ids_and_texts(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     buckets = bucket_count(texts, BUCKET_BYTES)
-    explode = partial(_explode, pattern, block_bytes, buckets)
+    explode = partial(_explode, splitter, block_bytes, buckets)
     # Blocks are whatever a task happened to read, so they are fixed before anything refers to them.
     exploded = settle(texts.mapInArrow(explode, from_arrow_schema(_EXPLODED)))
 
@@ -147,20 +145,18 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _explode(
-    pattern: str, block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    splitter: WordSplitter, block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in document_blocks(batches, block_bytes):
         name = uuid.uuid4().hex
-        rows = [row | {"block": name} for row in _explode_block(block, pattern, buckets)]
+        rows = [row | {"block": name} for row in _explode_block(block, splitter, buckets)]
         yield pa.RecordBatch.from_pylist(rows, _EXPLODED)
 
 
-def _explode_block(block: pa.RecordBatch, pattern: str, buckets: int) -> Iterator[dict]:
+def _explode_block(block: pa.RecordBatch, splitter: WordSplitter, buckets: int) -> Iterator[dict]:
     """The block's layout, and its distinct words by bucket."""
-    splitter = regex.compile(pattern)
     numbers, positions, word_counts = defaultdict(count().__next__), array("i"), []
-    for text in block["text"]:
-        found = splitter.findall(text.as_py())
+    for found in splitter.split(block["text"]):
         positions.extend(map(numbers.__getitem__, found))
         word_counts.append(len(found))
     words = pa.array(list(numbers), pa.string())

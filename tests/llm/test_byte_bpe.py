@@ -1,6 +1,7 @@
 """Byte-level BPE, against the tiktoken library and as a round trip."""
 
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from creditloom.llm import byte_bpe
 from creditloom.llm.byte_bpe import SPLIT_PATTERN, decode, encode, encode_word, read_ranks
 from creditloom.llm.inputs import BYTE_RANKS, tokenizer_file
+from creditloom.llm.word_splitter import WordSplitter
 from tests.llm.corpora import documents, tangled_corpus
 from tests.samples import frame
 
@@ -48,11 +50,31 @@ def test_every_row_is_encoded_and_decodes_to_its_text(spark, as_if_large, name):
     )
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # This vocabulary merges a letter, digit or symbol with any byte after it in the same word.
+    tokens = [bytes([*head, byte]) for head in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    whole, unsplit = (
+        tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (SPLIT_PATTERN, "[^\0]+")
+    )
+    characters = map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)])
+    texts = ["".join(f"a{c}1{c}!{c}" for c in some) for some in batched(characters, 1024)]
+    for text, words in zip(texts, WordSplitter(SPLIT_PATTERN).split(pa.array(texts)), strict=True):
+        assert unsplit.encode_ordinary("\0".join(words)) == whole.encode_ordinary(text)
+
+
+def test_letters_of_a_recent_unicode_version(spark):
+    path, text = tokenizer_file(BYTE_RANKS), "x\ua7ce's \U00011de0'll \U000323b0'd"
+    encoded = encode(documents(spark, [(1, text)]), path)
+    assert encoded.collect() == [(1, library(path).encode_ordinary(text))]
+
+
 def test_a_word_is_encoded_once_for_all_blocks(ranks, monkeypatch):
     encoded = []
     monkeypatch.setattr(byte_bpe, "encode_word", lambda word, _: encoded.append(word) or [0])
     docs = pa.record_batch({"doc_id": [1, 2, 3], "text": [" a b a", " b c", " a c"]})
-    exploded = pa.Table.from_batches(byte_bpe._explode(SPLIT_PATTERN, 1, 1, [docs]))
+    exploded = pa.Table.from_batches(byte_bpe._explode(WordSplitter(SPLIT_PATTERN), 1, 1, [docs]))
     requests = exploded.filter(exploded["bucket"].is_valid())
     assert sum(map(len, byte_bpe._encode_bucket(ranks, requests.to_batches()))) == 3
     assert encoded == [b" a", b" b", b" c"]
