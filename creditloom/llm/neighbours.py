@@ -3,18 +3,20 @@
 Amato and Savino, "Approximate Similarity Search in Metric Spaces using Inverted Files", 2008.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
-from creditloom.llm.corpus import bounded_sample, settle
+from creditloom.llm.corpus import bounded_sample, settle, shuffle_partitions
+from creditloom.llm.pivot_regions import Regions
 from creditloom.sources.tables import save_table
 from creditloom.storage.folders import read_json
+from creditloom.storage.scratch import scratch_folder, scratch_scope
 
 PIVOTS = 1024
 SIGNATURE_PIVOTS = 64
@@ -27,28 +29,43 @@ BLOCK_QUERIES = 8192
 # The first round of reranking takes this many candidates per neighbour wanted, and some more.
 FIRST_ROUND, FIRST_ROUND_EXTRA = 8, 256
 
+# A query's first trip takes it to this many regions. It watches at least this many neighbours,
+# because fewer could come through a trip unchanged by chance.
+FIRST_TRIP, MIN_WATCHED = 8, 20
+
+_VECTORS_AT_ONCE = 1024
 _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """All vectors, each with its ``signature``: its nearest pivots, the nearest first."""
+    """All vectors, each with its ``signature``: its nearest pivots, from its ``cell`` on."""
 
     pivots: np.ndarray
     signature_pivots: int
-    shards: int
+    regions: Regions
     rows: DataFrame
 
+    @property
+    def shards(self) -> int:
+        """The number of shards in all regions."""
+        return int(self.regions.shards.sum())
+
     def save(self, path: str) -> None:
-        """Publish the index as a Parquet table, with the pivots in ``_index.json``."""
-        layout = {"signature_pivots": self.signature_pivots, "shards": self.shards}
-        save_table(self.rows, path, index=layout | {"pivots": self.pivots.tolist()})
+        """Publish the index as a Parquet table, with pivots and regions in ``_index.json``."""
+        layout = {
+            "pivots": self.pivots.tolist(),
+            "signature_pivots": self.signature_pivots,
+            "regions": {name: values.tolist() for name, values in self.regions._asdict().items()},
+        }
+        save_table(self.rows, path, index=layout)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
         """Read what :meth:`save` wrote."""
-        layout = read_json(spark, f"{path}/_index.json")
-        return cls(np.array(layout.pop("pivots")), rows=spark.read.parquet(path), **layout)
+        layout, rows = read_json(spark, f"{path}/_index.json"), spark.read.parquet(path)
+        regions = Regions(**{name: np.array(values) for name, values in layout["regions"].items()})
+        return cls(np.array(layout["pivots"]), layout["signature_pivots"], regions, rows)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -72,18 +89,22 @@ def build_index(
 ) -> PermutationIndex:
     """Index all :func:`usable_vectors`, with pivots drawn from at most ``fit_rows`` of them.
 
-    Rows are dealt to shards by id, so a mass of similar vectors spreads over all of them. Vectors
-    of unequal length are read as if the shorter ended in zeros.
+    A row's nearest pivot decides its region, and its id the shard there, so a mass of similar
+    vectors spreads over as many shards as it needs. Vectors of unequal length are read as if the
+    shorter ended in zeros.
     """
     if not 0 < signature_pivots <= pivots <= 2**16:
         raise ValueError("need 0 < signature_pivots <= pivots <= 65,536")
-    usable = settle(usable_vectors(vectors))
-    sample = bounded_sample(usable, "vec_id", fit_rows).toArrow().sort_by("vec_id")
-    chosen = _draw_pivots(_matrix(sample["embedding"]), pivots)
-    shards = max(1, math.ceil(usable.count() / shard_rows))
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    rows = usable.withColumns({"signature": _signature(chosen, signature_pivots), "shard": shard})
-    return PermutationIndex(chosen, signature_pivots, shards, settle(rows))
+    result_folder = scratch_folder(vectors.sparkSession)
+    with scratch_scope():
+        usable = settle(usable_vectors(vectors))
+        sample = bounded_sample(usable, "vec_id", fit_rows).toArrow().sort_by("vec_id")
+        chosen = _draw_pivots(_matrix(sample["embedding"]), pivots)
+        signed = usable.withColumn("signed", _sign(chosen, signature_pivots))
+        rows = settle(signed.select("vec_id", "embedding", "signed.*"), result_folder)
+    census = rows.groupBy("cell").agg(F.count("*").alias("rows"), F.max("norm").alias("norm"))
+    regions = Regions.of(census.toArrow(), shard_rows)
+    return PermutationIndex(chosen, signature_pivots, regions, rows)
 
 
 def search(
@@ -98,35 +119,32 @@ def search(
     ``score`` is the exact inner product in double precision, and ties go to the smaller id. The row
     with the query's own id is no candidate. If there are at most ``k`` others, all are returned.
 
-    Each block of queries visits each shard. There the signatures are posted in one inverted file
-    per pivot, and the files of a query's own pivots give its footrule distance to every row. Rows
-    are reranked in that order, in rounds that double in size until one no longer improves the
-    result. So there is no fixed number of candidates: a hard query reads on, up to the whole shard.
-    An ``exhaustive`` search always does, and is exact.
+    In a shard, the signatures are posted in one inverted file per pivot, and the files of a query's
+    own pivots give its footrule distance to every row. Rows are reranked in that order, in rounds
+    that double in size until one no longer improves the result. A query goes through the regions in
+    the same way, from the most promising on, in trips of one Spark job for all queries. So there is
+    no fixed number of candidates: a query in a cluster stops early, and a hard one reads on, up to
+    the whole index. An ``exhaustive`` search always does, and is exact.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries = usable_vectors(queries)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(queries.count() / block_queries, cores / index.shards))
-    visitors = queries.select(
-        F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(blocks)).cast("int").alias("block"),
-        "vec_id",
-        "embedding",
-    )
-    hosts = index.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pivots, length = index.pivots, index.signature_pivots
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        first_round = len(shard) if exhaustive else FIRST_ROUND * k + FIRST_ROUND_EXTRA
-        return _search_shard(block, shard, pivots, length, k, first_round)
-
-    cells = visitors.groupBy("shard", "block").cogroup(hosts.groupBy("shard", "block"))
-    found = cells.applyInArrow(search_shard, _FOUND).select(
-        "query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score")
-    )
-    return _best(found, k)
+    spark, watched, regions = queries.sparkSession, max(k, MIN_WATCHED), len(index.regions.starts)
+    best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double, trip int")
+    waiting, trip = usable_vectors(queries), slice(0, regions if exhaustive else FIRST_TRIP)
+    result_folder = scratch_folder(spark)
+    with scratch_scope():
+        while trip.start < regions:
+            routed = settle(waiting.withColumn("regions", _route(index, trip)))
+            if routed.isEmpty():
+                break
+            found = _visit(index, routed, watched, block_queries, exhaustive)
+            found = found.withColumn("trip", F.lit(trip.start)).unionByName(best.drop("rank"))
+            best = settle(_best(found, watched))
+            improved = best.where(F.col("trip") == trip.start).selectExpr("query_id AS vec_id")
+            waiting = routed.join(improved, "vec_id", "left_semi")
+            trip = slice(trip.stop, 2 * trip.stop)
+        wanted = best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        return settle(wanted, result_folder)
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int) -> float:
@@ -138,10 +156,68 @@ def measure_recall(index: PermutationIndex, queries: DataFrame, k: int) -> float
     return 1.0 if share is None else share
 
 
+def _route(index: PermutationIndex, trip: slice) -> Column:
+    """The regions that a query visits on a trip."""
+    pivots, regions = index.pivots, index.regions
+
+    def route(vectors: pa.Array) -> pa.Array:
+        some = _cosines(_matrix(vectors), pivots)
+        stops = np.vstack([regions.routes(part, pivots.shape[1])[:, trip].copy() for part in some])
+        return list_array(stops.ravel(), np.arange(0, stops.size + 1, stops.shape[1]))
+
+    return F.arrow_udf(route, "array<long>")("embedding")
+
+
+def _visit(
+    index: PermutationIndex, routed: DataFrame, k: int, block_queries: int, exhaustive: bool
+) -> DataFrame:
+    """``query_id, vec_id, score``: the best ``k`` rows of each shard in a query's ``regions``.
+
+    A region's visitors are dealt into blocks, and each block meets each of its shards. Regions
+    without visitors are not shuffled. The table that is broadcast has at most a row per pivot.
+    """
+    spark, regions = routed.sparkSession, index.regions
+    visits = routed.select("vec_id", "embedding", F.explode("regions").alias("region"))
+    demand = visits.groupBy("region").count().toArrow()
+    visited, blocks = demand["region"].to_numpy(), np.zeros_like(regions.shards)
+    to_fill_cores = spark.sparkContext.defaultParallelism / regions.shards[visited].sum()
+    blocks[visited] = np.ceil(np.maximum(demand["count"].to_numpy() / block_queries, to_fill_cores))
+    region = regions.of_cells()
+    columns = [regions.cells, region, regions.shards[region], blocks[region]]
+    plan = spark.createDataFrame(pa.table(columns, ["cell", "region", "shards", "blocks"]))
+    plan = plan.where(F.col("blocks") > 0)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id", F.lit(count)), count)
+
+    def side(rows: DataFrame, shard: Column, block: Column, *more: str) -> GroupedData:
+        placed = rows.select("region", shard.alias("shard"), block.alias("block"), "vec_id", *more)
+        # The work is far larger than the bytes, by which Spark would otherwise merge partitions.
+        meeting = ["region", "shard", "block"]
+        return placed.repartition(shuffle_partitions(spark), *meeting).groupBy(*meeting)
+
+    pivots, length = index.pivots, index.signature_pivots
+
+    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+        first_round = len(shard) if exhaustive else FIRST_ROUND * k + FIRST_ROUND_EXTRA
+        return _search_shard(block, shard, pivots, length, k, first_round)
+
+    visitors = visits.join(F.broadcast(plan.drop("cell").distinct()), "region")
+    hosts = index.rows.join(F.broadcast(plan), "cell")
+    meetings = side(visitors, every("shards"), one_of("blocks"), "embedding").cogroup(
+        side(hosts, one_of("shards"), every("blocks"), "embedding", "signature")
+    )
+    return meetings.applyInArrow(search_shard, _FOUND).select(
+        "query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score")
+    )
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
 def _draw_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -153,23 +229,31 @@ def _draw_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return _unit(_unit(sample)[np.resize(random.permutation(len(sample)), count)] + 0.7 * noise)
 
 
-def _signature(pivots: np.ndarray, length: int) -> Column:
+def _sign(pivots: np.ndarray, length: int) -> Column:
     def sign(vectors: pa.Array) -> pa.Array:
-        signatures = _nearest_pivots(_matrix(vectors), pivots, length)
-        return binary_array(signatures.ravel(), np.arange(0, signatures.size + 1, length))
+        matrix = _matrix(vectors)
+        signatures = _nearest_pivots(matrix, pivots, length)
+        packed = binary_array(signatures.ravel(), np.arange(0, signatures.size + 1, length))
+        columns = [packed, signatures[:, 0].astype(np.int32), _norms(matrix)]
+        return pa.StructArray.from_arrays(columns, ["signature", "cell", "norm"])
 
-    return F.arrow_udf(sign, "binary")("embedding")
+    return F.arrow_udf(sign, "signature binary, cell int, norm double")("embedding")
 
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+def _cosines(vectors: np.ndarray, pivots: np.ndarray) -> Iterator[np.ndarray]:
+    """The cosines to all pivots, for some of the vectors at a time."""
     width = min(vectors.shape[1], pivots.shape[1])
-    signatures = np.empty((len(vectors), length), "<u2")
-    for start in range(0, len(vectors), 1024):
-        distances = -_unit(vectors[start : start + 1024])[:, :width] @ pivots[:, :width].T
-        nearest = np.argpartition(distances, length - 1)[:, :length]
-        order = np.argsort(np.take_along_axis(distances, nearest, 1), kind="stable")
-        signatures[start : start + 1024] = np.take_along_axis(nearest, order, 1)
-    return signatures
+    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        yield _unit(vectors[start : start + _VECTORS_AT_ONCE])[:, :width] @ pivots[:, :width].T
+
+
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    signatures = [np.empty((0, length), "<u2")]
+    for cosines in _cosines(vectors, pivots):
+        nearest = np.argpartition(-cosines, length - 1)[:, :length]
+        order = np.argsort(-np.take_along_axis(cosines, nearest, 1), kind="stable")
+        signatures.append(np.take_along_axis(nearest, order, 1).astype("<u2"))
+    return np.vstack(signatures)
 
 
 class _InvertedFiles:
@@ -201,7 +285,7 @@ def _search_shard(
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
     signatures = flat_bytes(shard["signature"])[0].view("<u2").reshape(-1, length)
-    files, norms = _InvertedFiles(signatures, len(pivots)), np.hypot.reduce(np.abs(vectors), axis=1)
+    files, norms = _InvertedFiles(signatures, len(pivots)), _norms(vectors)
     queries = _matrix(block["embedding"])
     width = min(queries.shape[1], vectors.shape[1])
 
@@ -256,6 +340,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(np.abs(vectors), axis=1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

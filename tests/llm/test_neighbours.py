@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.llm import neighbours
 from creditloom.llm.neighbours import PermutationIndex, build_index, measure_recall, search
+from creditloom.llm.pivot_regions import Regions
 from tests.comparison import rows
 from tests.samples import frame
 
@@ -49,6 +51,41 @@ def test_recall_and_exact_scores(spark, shape):
     np.testing.assert_allclose(table.score, products[table.query_id // 100, table.vec_id], 1e-12)
 
 
+def test_small_cells_share_a_shard_and_a_large_one_gets_several():
+    census = pa.table({"cell": [9, 0, 2, 5, 7], "rows": [1, 4, 6, 35, 3], "norm": [1.0] * 5})
+    regions = Regions.of(census, shard_rows=10)
+    assert regions.of_cells().tolist() == [0, 0, 1, 2, 2] and regions.shards.tolist() == [1, 4, 1]
+
+
+@pytest.mark.parametrize(
+    ("shape", "most_visited"), [("clusters", 0.3), ("one long cluster", 0.5), ("even", 1)]
+)
+def test_queries_travel_only_as_far_as_it_pays(spark, monkeypatch, shape, most_visited):
+    random = np.random.default_rng(2)
+    points, cluster = random.normal(size=(8_000, 48)), random.integers(100, size=8_000)
+    if shape != "even":
+        points = random.normal(size=(100, 48))[cluster] + 0.3 * points
+    if shape == "one long cluster":
+        points[cluster == 0] *= 100
+    points = points.astype(np.float32).astype(float)
+    products = points[::100] @ points.T
+    products[np.arange(80), np.arange(0, 8_000, 100)] = -np.inf
+    best = {(100 * n, vec_id) for n, row in enumerate(products) for vec_id in np.argsort(-row)[:3]}
+
+    visits, visit = [], neighbours._visit
+
+    def counting(index, routed, *rest):
+        visits.extend(len(row.regions) for row in routed.collect())
+        return visit(index, routed, *rest)
+
+    monkeypatch.setattr(neighbours, "_visit", counting)
+    vectors = frame(spark, enumerate(points.tolist()), VECTORS)
+    index = build_index(vectors, shard_rows=100)
+    found = rows(search(index, vectors.where("vec_id % 100 = 0"), 3).select("query_id", "vec_id"))
+    assert len(set(found)) == len(found) == len(best) and len(best & set(found)) >= 0.9 * len(best)
+    assert sum(visits) <= most_visited * 80 * len(index.regions.starts)
+
+
 def test_ties_go_to_the_smallest_ids_however_many_there_are(spark):
     vectors = frame(spark, [(vec_id, [0.1, 0.7, 0.3]) for vec_id in range(900, 0, -1)], VECTORS)
     found = search(build_index(vectors), vectors.where("vec_id = 2"), 3)
