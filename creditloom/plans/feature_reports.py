@@ -5,12 +5,14 @@ features in the same passes.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import quoted
+from creditloom.models.correlation import correlation_matrix
 from creditloom.models.exact_splits import SplitSearch
 from creditloom.models.objective import Objective
 from creditloom.operators.auc import CLASS_COUNTS, auc_of_counts, score_counts
@@ -32,6 +34,7 @@ _SPLITS = schema_of(
     left_users=LONG,
     right_users=LONG,
 )
+_CORRELATIONS = schema_of(feature_a=TEXT, feature_b=TEXT, users=LONG, correlation=DOUBLE)
 
 # Where two groups are compared bin by bin, each bin starts with this many users of both.
 _BIN_PRIOR = 0.5
@@ -105,32 +108,16 @@ def best_split_per_feature(df: DataFrame, inputs: Sequence[str], objective: Obje
 def feature_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two features, over the users who have both.
 
-    A row's feature pairs are aggregated where the row lies; only one sum per pair is shuffled.
+    It is null where either feature is constant among them, as it is for fewer than two users.
     """
     names = sorted(features)
-    later = f"explode(sequence(feature_no + 1, {len(names) - 1})) AS other_no"
-    values = ", ".join(f"double({quoted(name)})" for name in names)
-    pairs = (
-        df.selectExpr(f"array({values}) AS values")
-        .selectExpr("values", f"explode(sequence(0, {len(names) - 2})) AS feature_no")
-        .selectExpr("*", later)
-        .selectExpr("feature_no", "other_no", "values[feature_no] AS a", "values[other_no] AS b")
-        .dropna()
-    )
-    # Comparing the extremes finds a constant feature exactly, which a rounded variance does not.
-    pearson = "covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b))"
-    varied = "min(a) < max(a) AND min(b) < max(b)"
-    measured = pairs.groupBy("feature_no", "other_no").agg(
-        F.count("*").alias("users"),
-        F.expr(f"CASE WHEN {varied} THEN greatest(-1D, least(1D, {pearson})) END AS correlation"),
-    )
-    listed = feature_numbers(df.sparkSession, names[:-1]).selectExpr("feature_no", later)
-    return listed.join(measured, ["feature_no", "other_no"], "left").select(
-        feature_name(names).alias("feature_a"),
-        feature_name(names, "other_no").alias("feature_b"),
-        F.expr("coalesce(users, 0) AS users"),
-        "correlation",
-    )
+    users, correlations = correlation_matrix(df, names)
+    lines = [
+        (names[a], names[b], users[a, b], correlations[a, b])
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    report = pd.DataFrame(lines, columns=_CORRELATIONS.names)
+    return small_frame(df.sparkSession, report, _CORRELATIONS)
 
 
 def population_stability(df: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
