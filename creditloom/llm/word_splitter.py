@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,6 @@ class WordSplitter:
                 yield self._pattern.findall(text)
 
 
-@cache
 def _newer_ranges() -> list[range]:
     """The code points that ``regex`` knows and tiktoken does not, and their stand-in."""
     everything = "".join(map(chr, range(sys.maxunicode + 1)))

@@ -1,5 +1,7 @@
 """Byte-level BPE, against the tiktoken library and as a round trip."""
 
+import subprocess
+import sys
 from collections import Counter
 from itertools import batched
 
@@ -9,6 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from creditloom.llm import byte_bpe
 from creditloom.llm.byte_bpe import SPLIT_PATTERN, decode, encode, encode_word, read_ranks
@@ -70,6 +73,12 @@ def test_letters_of_a_recent_unicode_version(spark):
     assert encoded.collect() == [(1, library(path).encode_ordinary(text))]
 
 
+def test_the_splitter_reaches_a_worker_that_lacks_this_package():
+    load = "import pickle, sys; sys.modules['creditloom'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps(WordSplitter(SPLIT_PATTERN))
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
 def test_a_word_is_encoded_once_for_all_blocks(ranks, monkeypatch):
     encoded = []
     monkeypatch.setattr(byte_bpe, "encode_word", lambda word, _: encoded.append(word) or [0])
