@@ -26,9 +26,12 @@ FIT_ROWS = 4096
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 8192
 
-# The first round of reranking takes this many candidates per neighbour wanted, and some more.
+# Reranking begins with this many families of candidates per neighbour wanted, and some more.
 FIRST_ROUND, FIRST_ROUND_EXTRA = 8, 256
 
+# Rows that agree in this many nearest pivots are a family, as copies and near copies tend to.
+FAMILY_PIVOTS = 2
+
 # A query's first trip takes it to this many regions. It watches at least this many neighbours,
 # because fewer could come through a trip unchanged by chance.
 FIRST_TRIP, MIN_WATCHED = 8, 20
@@ -125,6 +128,9 @@ def search(
     the same way, from the most promising on, in trips of one Spark job for all queries. So there is
     no fixed number of candidates: a query in a cluster stops early, and a hard one reads on, up to
     the whole index. An ``exhaustive`` search always does, and is exact.
+
+    A family of copies or near copies counts as one candidate, so however large it is, it does not
+    hide the rows behind it.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -285,8 +291,11 @@ def _search_shard(
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
     signatures = flat_bytes(shard["signature"])[0].view("<u2").reshape(-1, length)
+    # Ties go to the smaller id, and one copy may be the query itself. No later copy can be chosen.
+    contenders = _earlier_copies(vectors) <= k
+    ids, vectors, signatures = ids[contenders], vectors[contenders], signatures[contenders]
     files, norms = _InvertedFiles(signatures, len(pivots)), _norms(vectors)
-    queries = _matrix(block["embedding"])
+    shares, queries = _family_shares(signatures), _matrix(block["embedding"])
     width = min(queries.shape[1], vectors.shape[1])
 
     found_ids, found_scores = [ids[:0]], [np.empty(0)]
@@ -296,7 +305,7 @@ def _search_shard(
         # Signatures know directions only. The root of their agreement is close to the cosine.
         order = _descending(norms * np.sqrt(1 - files.footrule(signature)))
         order = order[ids[order] != query_id]
-        rows, scores = _rerank(order, vectors[:, :width], query[:width], k, first_round)
+        rows, scores = _rerank(order, shares, vectors[:, :width], query[:width], k, first_round)
         found_ids.append(ids[rows])
         found_scores.append(scores)
     offsets = np.cumsum([len(found) for found in found_ids])
@@ -304,6 +313,22 @@ def _search_shard(
     return pa.table([block["vec_id"], *lists], ["query_id", "vec_ids", "scores"])
 
 
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many rows before it hold the same vector."""
+    keys = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    _, groups, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    earlier = np.empty(len(vectors), np.int64)
+    earlier[np.argsort(groups, kind="stable")] = ranges(0, sizes)
+    return earlier
+
+
+def _family_shares(signatures: np.ndarray) -> np.ndarray:
+    """Each row's share of its family."""
+    leading = np.sort(signatures[:, :FAMILY_PIVOTS])
+    _, families, sizes = np.unique(leading, axis=0, return_inverse=True, return_counts=True)
+    return 1 / sizes[families.ravel()]
+
+
 def _descending(promise: np.ndarray) -> np.ndarray:
     """The rows from the most promising on. Sixteen bits are enough, and sort in linear time."""
     grades = (promise / (promise.max(initial=0) or 1) * 0xFFFF).astype(np.uint16)
@@ -311,12 +336,18 @@ def _descending(promise: np.ndarray) -> np.ndarray:
 
 
 def _rerank(
-    order: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, first_round: int
+    order: np.ndarray,
+    shares: np.ndarray,
+    vectors: np.ndarray,
+    query: np.ndarray,
+    k: int,
+    first_round: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` rows and their scores, after the first round that adds none to them."""
     best, scores = order[:0], np.empty(0)
-    start, end = 0, first_round
+    start, families, passed = 0, first_round, np.cumsum(shares[order])
     while start < len(order):
+        end = np.searchsorted(passed, families, side="right")
         fresh, earlier = order[start:end], len(best)
         # A plain sum gives equal vectors equal scores, which a matrix product does not promise.
         products = np.einsum("ij,j->i", vectors[fresh], query)
@@ -326,7 +357,7 @@ def _rerank(
         best, scores = rows[top], scores[top]
         if top.max() < earlier:
             break
-        start, end = end, 2 * end
+        start, families = end, 2 * families
     return best, scores
 
 

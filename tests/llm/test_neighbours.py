@@ -51,6 +51,34 @@ def test_recall_and_exact_scores(spark, shape):
     np.testing.assert_allclose(table.score, products[table.query_id // 100, table.vec_id], 1e-12)
 
 
+@pytest.mark.parametrize("spread", [0, 0.001, 0.2])
+def test_large_groups_of_copies_and_near_copies_hide_no_neighbours(spread):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(16_000, 64))
+    for group in random.permutation(16_000)[:6_000].reshape(4, 1_500):
+        points[group] = points[group[0]] + spread * points[group]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points = points.astype(np.float32).astype(float)
+    products = np.einsum("qj,ij->qi", points[::40], points)
+    products[np.arange(400), np.arange(0, 16_000, 40)] = -np.inf
+    nearest = np.argsort(-products, kind="stable")[:, :20]
+
+    pivots = neighbours._draw_pivots(points[: neighbours.FIT_ROWS], neighbours.PIVOTS)
+    length = neighbours.SIGNATURE_PIVOTS
+    signatures = [row.tobytes() for row in neighbours._nearest_pivots(points, pivots, length)]
+    shard = pa.table({"vec_id": range(16_000), "embedding": list(points), "signature": signatures})
+    at_first = neighbours.FIRST_ROUND * 20 + neighbours.FIRST_ROUND_EXTRA
+    found = neighbours._search_shard(shard[::40], shard, pivots, length, 20, at_first)
+    recalls = [np.isin(*pair).mean() for pair in zip(nearest, found["vec_ids"].to_pylist())]
+    assert np.mean(recalls) >= 0.98 and min(recalls) >= 0.5
+
+
+def test_copies_fill_the_result_when_the_query_is_one_of_them(spark):
+    vectors = frame(spark, [(vec_id, [0.1, 0.7, 0.3]) for vec_id in range(100)], VECTORS)
+    found = search(build_index(vectors), vectors.where("vec_id = 0"), 25)
+    assert rows(found.select("rank", "vec_id")) == [(n, n) for n in range(1, 26)]
+
+
 def test_small_cells_share_a_shard_and_a_large_one_gets_several():
     census = pa.table({"cell": [9, 0, 2, 5, 7], "rows": [1, 4, 6, 35, 3], "norm": [1.0] * 5})
     regions = Regions.of(census, shard_rows=10)
