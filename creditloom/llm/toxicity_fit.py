@@ -35,7 +35,6 @@ from creditloom.llm.windows import hash_windows
 from creditloom.storage.scratch import scratch_scope
 
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATES = 20_000
 MAX_LOOK_ALIKES = 200_000
 
 WORD_CHARS = range(3, 41)
@@ -50,6 +49,7 @@ CONTEXT_PRIOR = 10
 
 _BLOCK_BYTES = 2**21
 _NEWTON_STEPS = 20
+_WEIGHT_STEP = 2**-32
 
 
 def fit_toxicity(
@@ -58,14 +58,14 @@ def fit_toxicity(
     label: str = "toxic",
     known_terms: Mapping[str, float] | None = None,
     max_examples: int = MAX_EXAMPLES,
-    max_candidates: int = MAX_CANDIDATES,
     max_look_alikes: int = MAX_LOOK_ALIKES,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
-    1. Spark counts the toxic and the clean examples of every word and stem.
-    2. Of the ``max_candidates`` that lean most to the toxic side, those become terms that explain
-       toxic examples better than chance could. ``known_terms`` are added with their strengths.
+    1. Spark counts the toxic and the clean examples of every word and stem. A family of toxic
+       near copies counts as one example.
+    2. Of all that lean to the toxic side, those become terms that explain toxic examples better
+       than chance could. ``known_terms`` are added with their strengths.
     3. The examples are scanned with this lexicon. The ``max_look_alikes`` commonest matches that
        are found mostly in clean ones become harmless, and each context is weighted by how often
        it was toxic.
@@ -75,32 +75,53 @@ def fit_toxicity(
     """
     with scratch_scope():
         examples = settle(labelled_examples(docs, labels, label, max_examples))
-        model = ToxicityModel(_learn_terms(examples, max_candidates) | dict(known_terms or {}))
+        model = ToxicityModel(_learn_terms(examples) | dict(known_terms or {}))
         return _learn_discount(_learn_exceptions(model, examples, max_look_alikes), examples)
 
 
-def _learn_terms(examples: DataFrame, max_candidates: int) -> dict[str, float]:
-    n_clean = examples.where(F.col("label") == 0).count()
-    toxic, clean = F.col("toxic"), F.col("clean")
-    candidates = (
-        examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
+def _learn_terms(examples: DataFrame) -> dict[str, float]:
+    is_toxic = F.col("label") == 1
+    families = examples.where(is_toxic).mapInArrow(_list_families, "doc_id long, family long")
+    families = families.toArrow().to_pandas().set_index("doc_id")["family"]
+    shares, n_clean = 1 / families.map(families.value_counts()), examples.where(~is_toxic).count()
+    if shares.empty or not n_clean:
+        return {}
+    # Chance gives about this much evidence to the luckiest of the words that the examples hold.
+    luck = math.log(10 * (n_clean + len(shares)))
+    candidates = _find_candidates(examples, shares, n_clean, luck)
+    if candidates.empty:
+        return {}
+    name = partial(_name_candidates, pd.Index(candidates["term"], dtype=object), shares)
+    schema = "doc_id long, share double, candidates array<long>"
+    named = examples.where(is_toxic).mapInArrow(name, schema).toArrow()
+    return _choose_terms(candidates, named.sort_by("doc_id"), n_clean, luck)
+
+
+def _find_candidates(
+    examples: DataFrame, shares: pd.Series, n_clean: int, luck: float
+) -> pd.DataFrame:
+    """``term, toxic, clean`` of every word and stem that could be chosen, the best supported first.
+
+    Evidence grows as other terms explain the toxic examples and so lower their base rate. It is
+    tested here at the lowest rate there can be, so whatever fails would never become a term.
+    """
+    toxic, clean, base = F.col("toxic"), F.col("clean"), 1 / (n_clean + 2)
+    rate = toxic / (toxic + clean)
+    evidence = toxic * F.log(rate / base) + clean * F.log((1 - rate + 1e-9) / (1 - base))
+    return (
+        examples.mapInArrow(partial(_count_terms, shares), "term string, toxic double, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & (toxic >= MIN_PRECISION * (toxic + clean)))
+        .where((toxic >= MIN_PRECISION * (toxic + clean)) & (evidence >= luck))
         .orderBy(clean - toxic, F.col("term").endswith(STEM_MARK), -F.length("term"), "term")
-        .limit(max_candidates)
         .toArrow()
         .to_pandas()
     )
-    if candidates.empty or not n_clean:
-        return {}
-    name = partial(_name_candidates, pd.Index(candidates["term"], dtype=object))
-    schema = "doc_id long, family long, candidates array<long>"
-    named = examples.where(F.col("label") == 1).mapInArrow(name, schema).toArrow()
-    return _choose_terms(candidates, named.sort_by("doc_id"), n_clean)
 
 
-def _choose_terms(candidates: pd.DataFrame, named: pa.Table, n_clean: int) -> dict[str, float]:
+def _choose_terms(
+    candidates: pd.DataFrame, named: pa.Table, n_clean: int, luck: float
+) -> dict[str, float]:
     """Pick terms greedily. A toxic example loses half its weight with each term that it holds.
 
     A family of near copies weighs as one example, and an example that is explained says little
@@ -108,8 +129,7 @@ def _choose_terms(candidates: pd.DataFrame, named: pa.Table, n_clean: int) -> di
     """
     lists = named["candidates"].combine_chunks()
     rows, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    families = pd.factorize(named["family"].to_numpy())[0]
-    shares = 1 / np.bincount(families)[families]
+    shares = named["share"].to_numpy()
     unexplained, clean = shares.copy(), candidates["clean"].to_numpy()
 
     def support(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +139,6 @@ def _choose_terms(candidates: pd.DataFrame, named: pa.Table, n_clean: int) -> di
         rate = np.clip(toxic / np.maximum(toxic + clean, 1e-9), base, 1 - 1e-9)
         return toxic, toxic * np.log(rate / base) + clean * np.log((1 - rate) / (1 - base))
 
-    # Chance gives about this much evidence to the luckiest of the words that the examples hold.
-    luck = math.log(10 * (n_clean + len(shares)))
     spellings = candidates["term"].str.removesuffix(STEM_MARK).to_numpy().astype(str)
     strengths = {}
     while True:
@@ -206,23 +224,38 @@ def _terms_of(token: str) -> list[str]:
     return words + [stem + STEM_MARK for stem in stems if stem.isalnum()]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summable(weights: np.ndarray) -> np.ndarray:
+    """Weights rounded up to a fine grid, on which their sums are the same in any order."""
+    return np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
+def _list_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's family: the smallest hash of its word pairs."""
+    for block in document_blocks(batches, _BLOCK_BYTES):
+        windows = hash_windows(block["text"], 2, short_texts=True)
+        families = np.full(len(block), np.iinfo(np.int64).max)
+        np.minimum.at(families, windows.row, windows.fingerprint.view(np.int64))
+        yield pa.record_batch([block["doc_id"], families], ["doc_id", "family"])
+
+
+def _count_terms(shares: pd.Series, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in document_blocks(batches, _BLOCK_BYTES):
         terms, rows, codes = _document_terms(block["text"])
         is_toxic = block["label"].to_numpy()[rows] == 1
+        weights = _summable(shares.reindex(block["doc_id"].to_numpy(), fill_value=0).to_numpy())
         yield pa.record_batch(
             {
                 "term": pa.array(terms, pa.string()),
-                "toxic": np.bincount(codes[is_toxic], minlength=len(terms)),
+                "toxic": np.bincount(codes, weights[rows], len(terms)).astype(float),
                 "clean": np.bincount(codes[~is_toxic], minlength=len(terms)),
             }
         )
 
 
 def _name_candidates(
-    candidates: pd.Index, batches: Iterator[pa.RecordBatch]
+    candidates: pd.Index, shares: pd.Series, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each example's candidates, and its family: the smallest hash of its word pairs."""
+    """Each toxic example's share of its family, and its candidates."""
     for block in document_blocks(batches, _BLOCK_BYTES):
         terms, rows, codes = _document_terms(block["text"])
         numbers = candidates.get_indexer(terms)[codes]
@@ -230,12 +263,9 @@ def _name_candidates(
         found = np.bincount(pairs >> 32, minlength=len(block))
         sizes = np.minimum(found, CANDIDATES_PER_EXAMPLE)
         named = pairs[ranges(offsets_of(found)[:-1], sizes)] & 0xFFFFFFFF
-
-        windows = hash_windows(block["text"], 2, short_texts=True)
-        families = np.full(len(block), np.iinfo(np.int64).max)
-        np.minimum.at(families, windows.row, windows.fingerprint.view(np.int64))
-        columns = [block["doc_id"], families, list_array(named, offsets_of(sizes))]
-        yield pa.record_batch(columns, ["doc_id", "family", "candidates"])
+        share = shares.loc[block["doc_id"].to_numpy()].to_numpy()
+        columns = [block["doc_id"], share, list_array(named, offsets_of(sizes))]
+        yield pa.record_batch(columns, ["doc_id", "share", "candidates"])
 
 
 def _list_hits(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,6 +99,25 @@ def test_look_alikes_and_the_words_of_a_copied_text_are_harmless(model):
     assert max(dancing, travelling) < 0.3 <= misspelled
 
 
+def gibberish(seed: int, words: int) -> str:
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("bcdfghjklmpqrvwxz", k=9)) for _ in range(words))
+
+
+def fitted(spark, toxic_texts: list[str]) -> ToxicityModel:
+    labelled = [(n, prose(n, 30), 0) for n in range(300)]
+    labelled += [(n, text, 1) for n, text in enumerate(toxic_texts, start=300)]
+    labels = frame(spark, [(n, label) for n, _, label in labelled], "doc_id LONG, toxic INT")
+    return fit_toxicity(documents(spark, labelled), labels)
+
+
+def test_long_and_much_copied_texts_do_not_crowd_out_a_term(spark):
+    # Made up for the test: two texts of random letters, with 12,000 words and stems each.
+    copied = [gibberish(1, 2_000), gibberish(2, 2_000)] * 15
+    model = fitted(spark, copied + [f"{prose(n, 30)} nitwit" for n in range(10)])
+    assert list(model.strengths) == ["nitwit"] and scores(model, "what a nitwit")[0] >= 0.3
+
+
 def test_a_saved_model_is_the_same(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "lexicon.json"))
     assert ToxicityModel.load(spark, str(tmp_path / "lexicon.json")) == model
