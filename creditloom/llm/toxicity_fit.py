@@ -1,9 +1,10 @@
 """Learn a toxicity lexicon from labelled documents."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from creditloom.llm.arrays import (
     ranges,
     run_starts,
     sigmoid,
+    sized_blocks,
 )
 from creditloom.llm.corpus import labelled_examples, settle
 from creditloom.llm.lexicon import STEM_MARK
@@ -42,8 +44,8 @@ STEM_CHARS = range(4, 9)
 
 # A candidate's documents are toxic at least this often.
 MIN_PRECISION = 0.6
-# A toxic example names this many of its candidates, the best supported first.
-CANDIDATES_PER_EXAMPLE = 256
+# Up to this many pairs of example and candidate are weighed in memory. More stay in Spark.
+LOCAL_PAIRS = 2**22
 # The number of examples that a built-in context weight is worth.
 CONTEXT_PRIOR = 10
 
@@ -92,9 +94,8 @@ def _learn_terms(examples: DataFrame) -> dict[str, float]:
     if candidates.empty:
         return {}
     name = partial(_name_candidates, pd.Index(candidates["term"], dtype=object), shares)
-    schema = "doc_id long, share double, candidates array<long>"
-    named = examples.where(is_toxic).mapInArrow(name, schema).toArrow()
-    return _choose_terms(candidates, named.sort_by("doc_id"), n_clean, luck)
+    named = examples.where(is_toxic).mapInArrow(name, "share double, candidates array<long>")
+    return _choose_terms(candidates, _weigher(settle(named), len(candidates)), n_clean, luck)
 
 
 def _find_candidates(
@@ -119,30 +120,94 @@ def _find_candidates(
     )
 
 
+class _Pick(NamedTuple):
+    """A chosen candidate, and those ``nested`` with it: itself, its stems and its longer forms."""
+
+    term: int
+    nested: np.ndarray
+
+
+class _Holdings:
+    """The candidates that some toxic examples hold, and how much of each example is unexplained."""
+
+    def __init__(self, named: pa.Table, n_candidates: int) -> None:
+        lists = named["candidates"].combine_chunks()
+        self._rows = lists.value_parent_indices().to_numpy()
+        self._terms, self._shares = lists.flatten().to_numpy(), named["share"].to_numpy()
+        self._unexplained, self._n_candidates, self._applied = self._shares.copy(), n_candidates, 0
+
+    def weigh(self, picks: list[_Pick]) -> np.ndarray:
+        """Two rows: the whole and the unexplained weight of each candidate, then of all examples.
+
+        ``picks`` may only grow from one call to the next.
+        """
+        if len(picks) > self._applied:
+            self._explain(picks[self._applied :])
+            self._applied = len(picks)
+        both = _summable(np.array([self._shares, self._unexplained]))
+        sums = [np.bincount(self._terms, one[self._rows], self._n_candidates) for one in both]
+        return np.column_stack([sums, both.sum(axis=1)])
+
+    def _explain(self, picks: list[_Pick]) -> None:
+        touched = np.flatnonzero(np.isin(self._terms, np.hstack([pick.nested for pick in picks])))
+        rows, terms, spent = self._rows[touched], self._terms[touched], np.zeros(len(touched), bool)
+        for term, nested in picks:
+            explained = np.bincount(rows[~spent & (terms == term)], minlength=len(self._shares)) > 0
+            self._unexplained[explained] /= 2
+            # The stems and the longer forms of a term have to find examples of their own.
+            spent |= np.isin(terms, nested) & explained[rows]
+        self._rows = np.delete(self._rows, touched[spent])
+        self._terms = np.delete(self._terms, touched[spent])
+
+
+def _weigher(named: DataFrame, n_candidates: int) -> Callable[[list[_Pick]], np.ndarray]:
+    """:meth:`_Holdings.weigh` for all examples: in memory if they fit, else by a job per call."""
+    if named.select(F.sum(F.size("candidates"))).first()[0] <= LOCAL_PAIRS:
+        return _Holdings(named.toArrow(), n_candidates).weigh
+
+    def weigh(picks: list[_Pick]) -> np.ndarray:
+        schema = "term long, toxic double, fresh double"
+        parts = named.mapInArrow(partial(_weigh_blocks, n_candidates, picks), schema)
+        sums = parts.groupBy("term").sum("toxic", "fresh").toArrow()
+        terms, toxic, fresh = (column.to_numpy() for column in sums.columns)
+        weights = np.zeros((2, n_candidates + 1))
+        weights[:, terms] = toxic, fresh
+        return weights
+
+    return weigh
+
+
+def _weigh_blocks(
+    n_candidates: int, picks: list[_Pick], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in sized_blocks(batch["candidates"].value_lengths().to_numpy(), LOCAL_PAIRS):
+            toxic, fresh = _Holdings(pa.table(batch[block]), n_candidates).weigh(picks)
+            held = np.flatnonzero(toxic)
+            yield pa.record_batch([held, toxic[held], fresh[held]], ["term", "toxic", "fresh"])
+
+
 def _choose_terms(
-    candidates: pd.DataFrame, named: pa.Table, n_clean: int, luck: float
+    candidates: pd.DataFrame, weigh: Callable[[list[_Pick]], np.ndarray], n_clean: int, luck: float
 ) -> dict[str, float]:
     """Pick terms greedily. A toxic example loses half its weight with each term that it holds.
 
     A family of near copies weighs as one example, and an example that is explained says little
     about its other words. So the rare words of a much copied text do not become terms.
     """
-    lists = named["candidates"].combine_chunks()
-    rows, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    shares = named["share"].to_numpy()
-    unexplained, clean = shares.copy(), candidates["clean"].to_numpy()
+    clean = candidates["clean"].to_numpy()
 
     def support(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each candidate's toxic weight, and its log-likelihood ratio against being harmless."""
-        toxic = np.bincount(terms, weights[rows], len(candidates))
-        base = max(weights.sum(), 1) / (weights.sum() + n_clean + 1)
+        toxic, total = weights[:-1], weights[-1]
+        base = max(total, 1) / (total + n_clean + 1)
         rate = np.clip(toxic / np.maximum(toxic + clean, 1e-9), base, 1 - 1e-9)
         return toxic, toxic * np.log(rate / base) + clean * np.log((1 - rate) / (1 - base))
 
     spellings = candidates["term"].str.removesuffix(STEM_MARK).to_numpy().astype(str)
-    strengths = {}
+    strengths, picks = {}, []
     while True:
-        (toxic, evidence), (fresh, fresh_evidence) = support(shares), support(unexplained)
+        (toxic, evidence), (fresh, fresh_evidence) = map(support, weigh(picks))
         precise = toxic >= MIN_PRECISION * (toxic + clean)
         convincing = (fresh_evidence >= luck) | (evidence >= 1.5 * luck)
         needed = (fresh >= 0.5) | (evidence >= 3 * luck)
@@ -150,13 +215,9 @@ def _choose_terms(
             return strengths
         best = int(np.argmax(np.where(eligible, fresh_evidence, -1)))
         strengths[candidates["term"][best]] = float(toxic[best] / (toxic[best] + clean[best] + 1))
-        explained = np.bincount(rows[terms == best], minlength=len(shares)) > 0
-        unexplained[explained] /= 2
-        # The stems and the longer forms of a term have to find examples of their own.
         spelling = spellings[best]
         nested = np.char.startswith(spellings, spelling) | np.char.startswith(spelling, spellings)
-        stays = ~(nested[terms] & explained[rows])
-        rows, terms = rows[stays], terms[stays]
+        picks.append(_Pick(best, np.flatnonzero(nested)))
 
 
 def _learn_exceptions(model: ToxicityModel, examples: DataFrame, most: int) -> ToxicityModel:
@@ -255,17 +316,15 @@ def _count_terms(shares: pd.Series, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _name_candidates(
     candidates: pd.Index, shares: pd.Series, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each toxic example's share of its family, and its candidates."""
+    """Each toxic example's share of its family, and all its candidates."""
     for block in document_blocks(batches, _BLOCK_BYTES):
         terms, rows, codes = _document_terms(block["text"])
         numbers = candidates.get_indexer(terms)[codes]
         pairs = np.sort((rows << 32 | numbers)[numbers >= 0])
-        found = np.bincount(pairs >> 32, minlength=len(block))
-        sizes = np.minimum(found, CANDIDATES_PER_EXAMPLE)
-        named = pairs[ranges(offsets_of(found)[:-1], sizes)] & 0xFFFFFFFF
+        sizes = np.bincount(pairs >> 32, minlength=len(block))
+        named = list_array(pairs & 0xFFFFFFFF, offsets_of(sizes))
         share = shares.loc[block["doc_id"].to_numpy()].to_numpy()
-        columns = [block["doc_id"], share, list_array(named, offsets_of(sizes))]
-        yield pa.record_batch(columns, ["doc_id", "share", "candidates"])
+        yield pa.record_batch([share, named], ["share", "candidates"])
 
 
 def _list_hits(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

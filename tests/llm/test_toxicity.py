@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from creditloom.llm import toxicity_fit
 from creditloom.llm.lexicon import LexiconAutomaton, allowed_edits
 from creditloom.llm.toxicity import Scanner, ToxicityModel, drop_toxic, score_toxicity
 from creditloom.llm.toxicity_fit import fit_toxicity
@@ -118,6 +119,21 @@ def test_long_and_much_copied_texts_do_not_crowd_out_a_term(spark):
     assert list(model.strengths) == ["nitwit"] and scores(model, "what a nitwit")[0] >= 0.3
 
 
+def test_every_candidate_of_an_example_counts(spark):
+    # Made up for the test: random letters that put 300 better supported candidates before the term.
+    texts = [f"{prose(n, 300)} {gibberish(3, 50)}" + " nitwit" * (n < 16) for n in range(24)]
+    assert "nitwit" in fitted(spark, texts).strengths
+
+
+def test_pairs_that_stay_in_spark_give_the_same_model(spark, monkeypatch):
+    texts = [f"{prose(n, 30)} {INSULTS[3 + n % 3]}" + " nitwit" * (n % 2) for n in range(30)]
+    texts += texts[:2] * 6
+    in_memory = fitted(spark, texts)
+    assert {"oafi*", "nitwit"} <= set(in_memory.strengths)
+    monkeypatch.setattr(toxicity_fit, "LOCAL_PAIRS", 1)
+    assert fitted(spark, texts) == in_memory
+
+
 def test_a_saved_model_is_the_same(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "lexicon.json"))
     assert ToxicityModel.load(spark, str(tmp_path / "lexicon.json")) == model
