@@ -206,6 +206,9 @@ class _Tree:
         left = np.stack([below, below + missing], axis=2)
         left_g, left_h = np.moveaxis(left / self._margins.scale, -1, 0)
         gains = self._params.allowed_gain(left_g, left_h, *node.sums / self._margins.scale)
+        # Bins beyond a feature's last edge are padding, which rounding could let win a tie.
+        for drawn, feature in enumerate(self._features):
+            gains[drawn, len(self._rows.edges[feature]) :] = -np.inf
         best = np.unravel_index(gains.argmax(), gains.shape)
         # The penalty is set against the whole rise in G^2 / (H + L), which is twice the gain.
         if 2 * gains[best] <= self._params.split_penalty:

@@ -35,6 +35,9 @@ BLOCK_ROWS = 2**14
 _UPDATE_STEPS_PER_ROW = 100
 _UPDATE_STEPS_PER_TASK = 60_000_000
 
+# Each cached update nests the plan of the one before, and some fifty are too deep for the JVM.
+_MAX_CACHED_UPDATES = 12
+
 # A row's role is its label, plus this if the row is held out.
 _HELD_OUT = 2
 _EXACT_FLOAT_BITS = 53
@@ -230,8 +233,9 @@ class Margins:
     """The margins of one boosting run over :class:`BinnedRows`, as trees are added.
 
     They are kept up to date in the executors' caches. Only every
-    ``spark.creditloom.checkpointRounds`` trees are the blocks written to the shared folder again,
-    which bounds what has to be replayed when an executor is lost.
+    ``spark.creditloom.checkpointRounds`` trees, or after a dozen cached updates, are the blocks
+    written to the shared folder again. That bounds the depth of the plan, and what has to be
+    replayed when an executor is lost.
     """
 
     def __init__(self, rows: BinnedRows, params: BoostingParams) -> None:
@@ -239,7 +243,7 @@ class Margins:
         self._durable, self._current = rows.blocks, rows.blocks.rows
         self._checkpoint_rounds = CHECKPOINT_ROUNDS.of(self._current.sparkSession)
         self._newer_trees: list[BinnedTree] = []
-        self._replayed_steps = self._unsaved_trees = 0
+        self._replayed_steps = self._unsaved_trees = self._cached_updates = 0
         heaviest = max(1.0, params.positive_weight)
         self.scale = min(
             fixed_point_scale(rows.train_count * heaviest),
@@ -317,7 +321,7 @@ class Margins:
         surplus = (self._replayed_steps - _UPDATE_STEPS_PER_ROW) * self._rows.row_count
         durably = self._unsaved_trees >= self._checkpoint_rounds
         if durably or surplus > _UPDATE_STEPS_PER_TASK * self._durable.partitions:
-            self._update(durably)
+            self._update(durably or self._cached_updates >= _MAX_CACHED_UPDATES)
 
     def _update(self, durably: bool) -> None:
         reading = self._reading()
@@ -330,11 +334,13 @@ class Margins:
         if durably:
             saved = CachedTable(advanced)
             self._release()
-            self._durable, self._current, self._unsaved_trees = saved, saved.rows, 0
+            self._durable, self._current = saved, saved.rows
+            self._unsaved_trees = self._cached_updates = 0
         else:
             advanced.persist().count()
             self._release_cached_update()
             self._current = advanced
+            self._cached_updates += 1
         self._newer_trees, self._replayed_steps = [], 0
 
     def _release_cached_update(self) -> None:

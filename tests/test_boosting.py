@@ -165,6 +165,34 @@ def test_a_long_run_seldom_rewrites_its_rows_and_reads_only_the_drawn_features(
     assert len(writes) == 1 + 12 // 5 and set(widths) == {4}
 
 
+def test_a_large_table_is_split_on_whether_a_feature_with_few_values_is_null(spark):
+    table = spark.range(0, 400_000, numPartitions=2).selectExpr(
+        "id AS userid",
+        "if(id % 3 = 0, NULL, 1D) AS gappy",
+        "double(id % 7) AS varied",
+        "int(pmod(hash(id), 10) < if(id % 3 = 0, 6, 1)) AS label",
+    )
+    params = BoostingParams(rounds=1, max_depth=1, feature_fraction=1)
+    stump = train_regularized_gbt(table, ["gappy", "varied"], params)
+    assert tuple(stump.nodes.iloc[0]) == split_row(1, 1, "gappy", 1.0, True)
+
+
+def test_frequent_margin_updates_do_not_nest_without_end(spark, sample, model, monkeypatch):
+    depths = []
+
+    def note_the_depth(blocks, *rest):
+        depths.append(blocks._jdf.queryExecution().analyzed().toString().count("advance("))
+        return batches.reduce_batches(blocks, *rest)
+
+    monkeypatch.setattr(histograms, "reduce_batches", note_the_depth)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_ROW", 0)
+    monkeypatch.setattr(histograms, "_UPDATE_STEPS_PER_TASK", 0)
+    table = to_spark(spark, sample).coalesce(1)
+    nodes = train_regularized_gbt(table, TRAINING_FEATURES, replace(SMALL, rounds=15)).nodes
+    assert nodes[nodes.tree_no <= 12].equals(model.nodes)
+    assert (max(depths), depths[-1]) == (12, 2)
+
+
 def test_each_tree_learns_from_a_fresh_draw_of_the_rows(spark):
     table, params = to_spark(spark, training_rows(2_000)), replace(SMALL, rounds=3, subsample=0.8)
     run = run_boosting(table, TRAINING_FEATURES, params)
