@@ -51,13 +51,15 @@ def lookup_join(
 
     The rows of hot keys are not shuffled at all: their few partners are broadcast to them. ``then``
     is applied to them and to the others apart, so it has to treat each key by itself.
+
+    The other rows stream past a hash table of their partners, so no task holds or sorts the log.
     """
     hot = hot_keys(log, key, HOT_KEY_ROWS.of(log.sparkSession))
-    keyed = log.where(F.col(key).isNotNull())
+    keyed, hashed = log.where(F.col(key).isNotNull()), per_key.hint("shuffle_hash")
     if not hot:
-        return then(keyed.join(per_key, key, how))
+        return then(keyed.join(hashed, key, how))
     is_hot = _among(key, hot)
-    ordinary = keyed.where(~is_hot).join(per_key, key, how)
+    ordinary = keyed.where(~is_hot).join(hashed, key, how)
     in_place = keyed.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, how)
     return then(ordinary).unionByName(then(in_place))
 

@@ -6,6 +6,7 @@ import pytest
 
 from creditloom.plans.features import WITH_BANK, ZERO_FILLED, applicant_features, applicant_keys
 from creditloom.plans.folder_jobs import build_wide
+from creditloom.plans.history import post_loan_leakage
 from creditloom.queries.history import latest_bills_before_loan, recent_activity_features
 from creditloom.queries.rollups import bank_flow_means
 from creditloom.queries.stored_model import stored_model_decisions
@@ -81,3 +82,11 @@ def test_ordinary_users_bills_are_shuffled_once_and_a_hot_users_never(
     plan = plan_of(latest_bills_before_loan(spark, dirty_dir))
     shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert sum("prior_account" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("hot_key_rows", [50, 50_000])
+def test_the_leakage_audit_never_sorts_the_logs(spark, dirty_dir, configure, plan_of, hot_key_rows):
+    configure(HOT_KEY_ROWS.name, hot_key_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(post_loan_leakage(load_tables(spark, dirty_dir, WITH_BANK.tables)))
+    assert "ShuffledHashJoin LeftOuter BuildRight" in plan and "Sort" not in operators(plan)
