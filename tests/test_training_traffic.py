@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.models.boosting import boost
 from creditloom.models.histograms import BinnedRows
 from creditloom.models.objective import QUICK
+from creditloom.queries import training
 from tests.samples import TRAINING_FEATURES, to_spark, training_rows
 
 
@@ -34,3 +35,8 @@ def test_a_monitored_round_returns_cuts_and_aucs_rather_than_histograms(spark, a
         (only,) = boost(binned, replace(QUICK, rounds=1, feature_fraction=1, subsample=0.8)).rounds
     assert len(only.nodes) > 7 and only.ranking.val.auc > 0.7
     assert 0 < sum(map(sum, answers)) < 5_000
+
+
+def test_cross_validation_gets_one_answer_per_pass(spark, dirty_dir, answers):
+    training.cross_validated_scores(spark, dirty_dir, replace(QUICK, rounds=1))
+    assert set(map(len, answers)) == {1}
