@@ -40,3 +40,8 @@ def test_a_monitored_round_returns_cuts_and_aucs_rather_than_histograms(spark, a
 def test_cross_validation_gets_one_answer_per_pass(spark, dirty_dir, answers):
     training.cross_validated_scores(spark, dirty_dir, replace(QUICK, rounds=1))
     assert set(map(len, answers)) == {1}
+
+
+def test_comparing_feature_sets_gets_one_answer_per_pass(spark, dirty_dir, answers):
+    training.feature_set_comparison(spark, dirty_dir, replace(QUICK, rounds=1))
+    assert set(map(len, answers)) == {1}
