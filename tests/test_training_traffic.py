@@ -45,3 +45,8 @@ def test_cross_validation_gets_one_answer_per_pass(spark, dirty_dir, answers):
 def test_comparing_feature_sets_gets_one_answer_per_pass(spark, dirty_dir, answers):
     training.feature_set_comparison(spark, dirty_dir, replace(QUICK, rounds=1))
     assert set(map(len, answers)) == {1}
+
+
+def test_validating_out_of_time_gets_one_small_answer_per_round(spark, dirty_dir, answers):
+    training.out_of_time_validation(spark, dirty_dir, params=replace(QUICK, rounds=1))
+    assert set(map(len, answers)) == {1} and sum(answers[-1]) < 1_000
