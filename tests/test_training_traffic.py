@@ -50,3 +50,8 @@ def test_comparing_feature_sets_gets_one_answer_per_pass(spark, dirty_dir, answe
 def test_validating_out_of_time_gets_one_small_answer_per_round(spark, dirty_dir, answers):
     training.out_of_time_validation(spark, dirty_dir, params=replace(QUICK, rounds=1))
     assert set(map(len, answers)) == {1} and sum(answers[-1]) < 1_000
+
+
+def test_training_without_a_holdout_gets_one_small_answer_per_round(spark, dirty_dir, answers):
+    training.train_regularized_ensemble(spark, dirty_dir, params=replace(QUICK, rounds=1))
+    assert set(map(len, answers)) == {1} and sum(answers[-1]) < 1_000
