@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.models.boosting import boost
 from creditloom.models.histograms import BinnedRows
 from creditloom.models.objective import QUICK
+from creditloom.models.stumps import StumpParams, boost_stumps
 from creditloom.queries import training
 from tests.samples import TRAINING_FEATURES, to_spark, training_rows
 
@@ -55,3 +56,13 @@ def test_validating_out_of_time_gets_one_small_answer_per_round(spark, dirty_dir
 def test_training_without_a_holdout_gets_one_small_answer_per_round(spark, dirty_dir, answers):
     training.train_regularized_ensemble(spark, dirty_dir, params=replace(QUICK, rounds=1))
     assert set(map(len, answers)) == {1} and sum(answers[-1]) < 1_000
+
+
+def test_a_stump_costs_the_same_bytes_over_few_partitions_and_many(spark, answers):
+    def train(partitions):
+        answers.clear()
+        table = to_spark(spark, training_rows(400)).repartition(partitions)
+        (stump,) = boost_stumps(table, TRAINING_FEATURES, StumpParams(rounds=1))
+        return stump, sum(map(sum, answers))
+
+    assert train(2) == train(6) and answers
