@@ -51,9 +51,9 @@ def search_quantiles(
 ) -> list[Quantiles]:
     """The values that cut each feature into ``parts`` shares, to within ``rank_error``.
 
-    A pass returns the count, minimum and maximum of each cell of a grid, and the cells that hold a
-    wanted rank among too many other values are cut finer for the next. Three or four passes are
-    usual. Unlike a sketch, the result does not vary with the partitioning.
+    A pass finds the count, minimum and maximum of each cell of a grid. The executors return only
+    the cells that hold a wanted rank, and those with too many values are cut finer for the next.
+    Three or four passes are usual. Unlike a sketch, the result does not vary with the partitioning.
     """
     if not features:
         return []
@@ -61,15 +61,15 @@ def search_quantiles(
     partitions, borders = rows.rdd.getNumPartitions(), [np.empty(0)] * len(features)
     while True:
         summarize = partial(_summarize, borders)
-        summary = reduce_batches(
+        ranked = reduce_batches(
             rows,
             partitions,
             lambda batch: summarize(as_matrix(batch.column(0), len(features))),
             partial(summarize, np.empty((0, len(features)))),
             _combine,
+            partial(_cells_at_ranks, [len(own) + 1 for own in borders], parts),
         )
-        cells = np.split(summary, np.cumsum([len(own) + 1 for own in borders])[:-1], axis=1)
-        found, borders, settled = zip(*(_narrow(own, parts, rank_error) for own in cells))
+        found, borders, settled = zip(*(_narrow(*own, rank_error) for own in ranked))
         if all(settled):
             return list(found)
 
@@ -93,13 +93,23 @@ def _combine(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.vstack([one[0] + other[0], np.minimum(one[1:], other[1:])])
 
 
-def _narrow(cells: np.ndarray, parts: int, rank_error: float) -> tuple[Quantiles, np.ndarray, bool]:
+def _cells_at_ranks(
+    sizes: Sequence[int], parts: int, summary: np.ndarray
+) -> list[tuple[np.ndarray, int]]:
+    """Per feature, the cell that holds each wanted rank, and the number of its values."""
+    ranked = []
+    for cells in np.split(summary, np.cumsum(sizes)[:-1], axis=1):
+        total = int(cells[0].sum())
+        ranks = np.maximum(min(1, total), -(-np.arange(parts + 1) * total // parts))
+        ranked.append((cells[:, cells[0].cumsum().searchsorted(ranks)], total))
+    return ranked
+
+
+def _narrow(cells: np.ndarray, total: int, rank_error: float) -> tuple[Quantiles, np.ndarray, bool]:
     """One feature's quantiles so far, its next borders, and whether the quantiles will do."""
-    total = int(cells[0].sum())
     if not total:
         return Quantiles(np.empty(0), 0), np.empty(0), True
-    ranks = np.maximum(1, -(-np.arange(parts + 1) * total // parts))
-    counts, low, high = cells[:, cells[0].cumsum().searchsorted(ranks)] * [[1], [1], [-1]]
+    counts, low, high = cells * [[1], [1], [-1]]
     crowded = (counts - 1 > rank_error * total) & (low < high)
     starts, ends = np.unique(low[crowded]), np.unique(high[crowded])
     steps = np.linspace(0, 1, max(4, CELLS_PER_PASS // (2 * len(starts) or 1)))[:, None]

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.models.binning import search_quantiles
 from creditloom.models.boosting import boost
 from creditloom.models.histograms import BinnedRows
 from creditloom.models.objective import QUICK
@@ -66,3 +67,11 @@ def test_a_stump_costs_the_same_bytes_over_few_partitions_and_many(spark, answer
         return stump, sum(map(sum, answers))
 
     assert train(2) == train(6) and answers
+
+
+def test_the_search_for_bin_edges_returns_only_the_cells_of_the_edges(spark, answers):
+    table = spark.range(1, 64_001, numPartitions=4).selectExpr("id AS x", "double(NULL) AS unknown")
+    known, unknown = search_quantiles(table, ["x", "unknown"], 64, rank_error=0)
+    assert known.values.tolist() == [1, *range(1_000, 64_001, 1_000)] and known.count == 64_000
+    assert unknown.values.size == unknown.count == 0
+    assert max(map(sum, answers)) < 4_000
