@@ -3,10 +3,11 @@
 One Spark job sums G and H over a few hundred value ranges per feature, called cells. That gives the
 exact gain of a threshold at the start of each cell, and an upper bound for any threshold inside
 it. Only cells whose bound could beat the best gain are cut finer, by further jobs of the same
-kind, until no such cell is left.
+kind, until no such cell is left. The executors rate the cells, and unite those that cannot win
+before they answer.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -100,11 +101,14 @@ class SplitSearch:
         return self._search(model, per_feature=True)[0]
 
     def _search(self, model: TreeEnsemble | None, per_feature: bool) -> tuple[list[Split], Sums]:
-        cells = self._measure(self._first_starts, model)
+        rate = partial(
+            _Rating, scale=self._scale, objective=self._objective, per_feature=per_feature
+        )
+        cells = self._measure(self._first_starts, model, rate)
         if cells.empty:
             return [], Sums(0, 0.0, 0.0)
         while True:
-            rating = _Rating(cells, self._scale, self._objective, per_feature)
+            rating = rate(cells)
             undecided = cells.loc[rating.undecided_cells()[:MAX_CELLS_CUT]]
             if undecided.empty:
                 return rating.winners(self._features), rating.total
@@ -112,11 +116,16 @@ class SplitSearch:
                 number: np.union1d(cells.low[cells.feature_no == number], _cut(own, self._pieces))
                 for number, own in undecided.groupby("feature_no")
             }
-            unchanged = cells[~cells.feature_no.isin(starts)]
-            cells = pd.concat([unchanged, self._measure(starts, model)], ignore_index=True)
-
-    def _measure(self, starts: Starts, model: TreeEnsemble | None) -> pd.DataFrame:
-        """One Spark job: the occupied cells of some features, given the values that start them."""
+            cells = self._measure(starts, model, rate, uncut=cells.drop(undecided.index))
+
+    def _measure(
+        self,
+        starts: Starts,
+        model: TreeEnsemble | None,
+        rate: Callable[[pd.DataFrame], "_Rating"],
+        uncut: pd.DataFrame | None = None,
+    ) -> pd.DataFrame:
+        """One Spark job: the cells with these starts, condensed along with the ``uncut`` ones."""
         scale = self._scale
         routes = model.routes if model else None
         model_inputs = [self._features.index(name) for name in model.features] if model else []
@@ -132,11 +141,17 @@ class SplitSearch:
             g, h = derivatives(margins, batch["label"].to_numpy(), scale).astype(np.int64)
             return np.concatenate([_tally(values(no), starts[no], g, h) for no in starts])
 
+        def finish(total: np.ndarray) -> np.ndarray:
+            measured = pd.DataFrame(total).assign(feature_no=np.repeat(list(starts), sizes))
+            cells = pd.concat([uncut, measured[measured.users > 0]], ignore_index=True)
+            # An uncut cell comes first and is kept, so one that has been closed stays closed.
+            cells = cells.drop_duplicates(["feature_no", "low"])
+            return (cells if cells.empty else rate(cells).condensed()).to_records(index=False)
+
         needed = (f"input_{number}" for number in sorted({*starts, *model_inputs}))
         rows, empty = self._table.rows.selectExpr("label", *needed), partial(_no_cells, sum(sizes))
-        cells = pd.DataFrame(reduce_batches(rows, self._table.partitions, summarize, empty, _unite))
-        cells["feature_no"] = np.repeat(list(starts), sizes)
-        return cells[cells.users > 0]
+        answer = reduce_batches(rows, self._table.partitions, summarize, empty, _unite, finish)
+        return pd.DataFrame(answer)
 
 
 def _isolate(edges: np.ndarray) -> np.ndarray:
@@ -186,7 +201,8 @@ class _Rating:
 
         self._cells = cells[cells.low.notna()].sort_values(["feature_no", "low"])
         feature_no = self._cells.feature_no.to_numpy()
-        nulls = cells[cells.low.isna()].set_index("feature_no")[_SUMS]
+        self._nulls = cells[cells.low.isna()]
+        nulls = self._nulls.set_index("feature_no")[_SUMS]
         missing = nulls.reindex(feature_no, fill_value=0).to_numpy()
         below = (self._cells.groupby("feature_no")[_SUMS].cumsum() - self._cells[_SUMS]).to_numpy()
         self._left = np.stack([below, below + missing], axis=1) / units
@@ -195,6 +211,7 @@ class _Rating:
         self._rivals = feature_no if per_feature else np.zeros_like(feature_no)
         best = pd.Series(self._gains.max(axis=1)).groupby(self._rivals).transform("max").to_numpy()
         self._good_enough = (best - GAIN_TOLERANCE * np.abs(best))[:, None]
+        self._leading = np.isfinite(self._gains) & (self._gains >= self._good_enough)
 
     def undecided_cells(self) -> pd.Index:
         """The cells inside which a threshold could still win or tie, the most promising first."""
@@ -216,9 +233,26 @@ class _Rating:
         undecided = open_sides.any(axis=1) & (cells.low < cells.high).to_numpy()
         return cells.index[undecided][np.argsort(-bound.max(axis=1)[undecided], kind="stable")]
 
+    def condensed(self) -> pd.DataFrame:
+        """The cells, with every run of neighbours inside which no threshold can win made into one.
+
+        The best gain only rises, so such a cell is closed for good. That is noted by setting its
+        highest value to its lowest, which leaves nothing to cut.
+        """
+        undecided = self._cells.index.isin(self.undecided_cells())
+        feature_no = self._cells.feature_no.to_numpy()
+        apart = undecided | np.roll(undecided, 1) | self._leading.any(axis=1)
+        firsts = np.flatnonzero(apart | (np.diff(feature_no, prepend=-1) > 0))
+        united = {
+            name: combine.reduceat(self._cells[name].to_numpy(), firsts)
+            for name, (_, combine) in _CELL_FIELDS.items()
+        }
+        united["high"] = np.where(undecided[firsts], united["high"], united["low"])
+        return pd.concat([pd.DataFrame(united).assign(feature_no=feature_no[firsts]), self._nulls])
+
     def winners(self, features: Sequence[str]) -> list[Split]:
         """The first split among the best ones, for each feature or over all of them."""
-        places, sides = np.nonzero(np.isfinite(self._gains) & (self._gains >= self._good_enough))
+        places, sides = np.nonzero(self._leading)
         _, firsts = np.unique(self._rivals[places], return_index=True)
         splits = []
         for place, side in zip(places[firsts], sides[firsts]):

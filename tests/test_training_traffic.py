@@ -75,3 +75,14 @@ def test_the_search_for_bin_edges_returns_only_the_cells_of_the_edges(spark, ans
     assert known.values.tolist() == [1, *range(1_000, 64_001, 1_000)] and known.count == 64_000
     assert unknown.values.size == unknown.count == 0
     assert max(map(sum, answers)) < 4_000
+
+
+@pytest.mark.parametrize("rows", [20_000, 200_000])
+def test_a_stump_search_returns_only_the_cells_that_can_still_win(spark, answers, rows):
+    first_positive = rows // 3
+    table = spark.range(rows, numPartitions=4).selectExpr(
+        "double(id) AS x", f"int(id >= {first_positive}) AS label"
+    )
+    (stump,) = boost_stumps(table, ["x"], StumpParams(rounds=1))
+    assert stump.threshold == first_positive
+    assert sum(answers[-1]) < 1_000
