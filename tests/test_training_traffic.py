@@ -86,3 +86,8 @@ def test_a_stump_search_returns_only_the_cells_that_can_still_win(spark, answers
     (stump,) = boost_stumps(table, ["x"], StumpParams(rounds=1))
     assert stump.threshold == first_positive
     assert sum(answers[-1]) < 1_000
+
+
+def test_no_feature_set_gets_a_whole_grid_back(spark, dirty_dir, answers):
+    training.feature_set_comparison(spark, dirty_dir, replace(QUICK, rounds=1))
+    assert max(map(sum, answers)) < 64_000
