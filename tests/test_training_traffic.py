@@ -91,3 +91,8 @@ def test_a_stump_search_returns_only_the_cells_that_can_still_win(spark, answers
 def test_no_feature_set_gets_a_whole_grid_back(spark, dirty_dir, answers):
     training.feature_set_comparison(spark, dirty_dir, replace(QUICK, rounds=1))
     assert max(map(sum, answers)) < 64_000
+
+
+def test_no_pass_over_the_older_loans_gets_a_whole_grid_back(spark, dirty_dir, answers):
+    training.out_of_time_validation(spark, dirty_dir, params=replace(QUICK, rounds=1))
+    assert max(map(sum, answers)) < 64_000
