@@ -96,3 +96,9 @@ def test_no_feature_set_gets_a_whole_grid_back(spark, dirty_dir, answers):
 def test_no_pass_over_the_older_loans_gets_a_whole_grid_back(spark, dirty_dir, answers):
     training.out_of_time_validation(spark, dirty_dir, params=replace(QUICK, rounds=1))
     assert max(map(sum, answers)) < 64_000
+
+
+def test_no_pass_for_a_deep_tree_gets_a_whole_grid_back(spark, dirty_dir, answers):
+    one_tree = replace(training.THIRTY_TREES, rounds=1)
+    training.train_regularized_ensemble(spark, dirty_dir, params=one_tree)
+    assert max(map(sum, answers)) < 64_000
