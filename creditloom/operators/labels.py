@@ -17,14 +17,14 @@ def user_labels(labels: DataFrame, key: str = KEY) -> DataFrame:
 
 def with_labels(features: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
     """Add each applicant's ``label``, which is null for those who are still to be scored."""
-    return features.join(user_labels(labels, key), key, "left")
+    return features.join(_labels_to_join(labels, key), key, "left")
 
 
 def attach_labels(
     features: DataFrame, labels: DataFrame, key: str = KEY
 ) -> tuple[DataFrame, DataFrame]:
     """Separate the labelled applicants, with their ``label``, from the unlabelled ones."""
-    known = user_labels(labels, key)
+    known = _labels_to_join(labels, key)
     return features.join(known, key), features.join(known, key, "left_anti")
 
 
@@ -47,3 +47,8 @@ def class_weights(
     """
     outcome = F.col(label)
     return df.withColumn("weight", F.when(outcome == 1, float(positive)).when(outcome == 0, 1.0))
+
+
+def _labels_to_join(labels: DataFrame, key: str) -> DataFrame:
+    # Labels are so narrow that Spark would collect over a million of them for a broadcast.
+    return user_labels(labels, key).hint("shuffle_hash")

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from creditloom.operators.labels import attach_labels, with_labels
 from creditloom.plans.features import WITH_BANK, ZERO_FILLED, applicant_features, applicant_keys
 from creditloom.plans.folder_jobs import build_wide
 from creditloom.plans.history import post_loan_leakage
 from creditloom.queries.history import latest_bills_before_loan, recent_activity_features
 from creditloom.queries.rollups import bank_flow_means
+from creditloom.queries.shared import load_labels
 from creditloom.queries.stored_model import stored_model_decisions
 from creditloom.queries.wide_table import wide_table_preview
 from creditloom.settings import HOT_KEY_ROWS
@@ -90,3 +92,10 @@ def test_the_leakage_audit_never_sorts_the_logs(spark, dirty_dir, configure, pla
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(post_loan_leakage(load_tables(spark, dirty_dir, WITH_BANK.tables)))
     assert "ShuffledHashJoin LeftOuter BuildRight" in plan and "Sort" not in operators(plan)
+
+
+def test_labels_are_not_collected_for_a_broadcast(spark, dirty_dir, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    users, labels = applicant_keys(load_tables(spark, dirty_dir)), load_labels(spark, dirty_dir)
+    for joined in (with_labels(users, labels), *attach_labels(users, labels)):
+        assert joined.collect() and "Broadcast" not in plan_of(joined)
