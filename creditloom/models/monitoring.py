@@ -5,7 +5,7 @@ they could move an AUC by more than ``AUC_TOLERANCE``, their bins are cut finer
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -17,7 +17,7 @@ MARGIN_BINS = 8192
 # Rows are counted by role: the two labels of the training rows, then those of the held-out rows.
 _ROLES = 4
 
-# The fields of a ranking report as plain values, or else None and the finer edges that it needs.
+# The fields of a ranking report as plain values, or else None and the spans to be cut finer.
 Conclusion = tuple[tuple, None] | tuple[None, np.ndarray]
 
 
@@ -73,7 +73,7 @@ class MarginTally(NamedTuple):
         return merged
 
     def conclude(self, summary: np.ndarray) -> Conclusion:
-        """The report on all rows from their summary, or finer edges if too much is in doubt."""
+        """The report on all rows from their summary, or the spans that leave too much in doubt."""
         losses, counts, extremes = np.split(summary, [_ROLES, _ROLES * (1 + self.bins)])
         low, high = extremes.view(float).reshape(2, -1) * [[1], [-1]]
         counts = counts.reshape(2, 2, -1)
@@ -85,8 +85,12 @@ class MarginTally(NamedTuple):
             return (tuple(train), tuple(val), *span), None
         doubt = doubts.max(axis=0)
         mixed = np.flatnonzero(doubt >= doubt[doubt > 0].mean() / 2)
-        finer = np.linspace(low[mixed], high[mixed], max(4, MARGIN_BINS // len(mixed)))
-        return None, np.union1d(self.edges, finer)
+        return None, np.stack([low[mixed], high[mixed]])
+
+    def refined(self, low: np.ndarray, high: np.ndarray) -> Self:
+        """The tally with further edges from each ``low`` to its ``high``."""
+        finer = np.linspace(low, high, max(4, MARGIN_BINS // len(low)))
+        return self._replace(edges=np.union1d(self.edges, finer))
 
 
 def measure_ranking(
@@ -101,13 +105,14 @@ def measure_ranking(
     what :meth:`MarginTally.conclude` makes of it.
     """
     loss_scale = fixed_point_scale(rows * (max(-lowest, highest) + 1))
-    figures, edges = None, np.unique(np.linspace(lowest, highest, MARGIN_BINS - 1))
-    while figures is None:
-        tally = MarginTally(edges, loss_scale)
+    tally = MarginTally(np.unique(np.linspace(lowest, highest, MARGIN_BINS - 1)), loss_scale)
+    while True:
         counted = count(tally)
-        figures, edges = tally.conclude(counted) if isinstance(counted, np.ndarray) else counted
-    train, val, *span = figures
-    return RankingReport(DatasetReport(*train), DatasetReport(*val), *span)
+        figures, doubtful = tally.conclude(counted) if isinstance(counted, np.ndarray) else counted
+        if figures is not None:
+            train, val, *span = figures
+            return RankingReport(DatasetReport(*train), DatasetReport(*val), *span)
+        tally = tally.refined(*doubtful)
 
 
 def _describe(counts: np.ndarray, loss: float) -> DatasetReport:

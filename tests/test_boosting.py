@@ -1,6 +1,7 @@
 """The tree trainers, against exhaustive searches on small tables."""
 
 import json
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -141,6 +142,18 @@ def test_margins_that_share_a_bin_are_told_apart_if_it_matters():
     assert report.train.auc == 5.5 / 6 and report.val == (0, 0, None, None)
 
 
+def test_an_auc_in_doubt_sends_back_only_the_spans_to_cut_finer():
+    margins, roles = np.array([-9, 1, 1 + 1e-6, 1 + 1e-6, 9]), np.array([0, 0, 1, 0, 1], np.uint8)
+    sent = []
+
+    def conclude_remotely(tally):
+        sent.append(pickle.dumps(tally.conclude(tally.count(margins, roles))))
+        return pickle.loads(sent[-1])
+
+    assert monitoring.measure_ranking(conclude_remotely, -9, 9, 5).train.auc == 5.5 / 6
+    assert len(sent) == 2 and max(map(len, sent)) < 1_000
+
+
 def test_a_long_run_seldom_rewrites_its_rows_and_reads_only_the_drawn_features(
     spark, sample, model, configure, monkeypatch
 ):
