@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of executors."""
 
 import logging
+import math
 import threading
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # bound what a task has to hold when the rows themselves are large, as training blocks are.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 32 * 2**20}
 
+# Once every core has a partition of a cached table, there is one for about this much of its files.
+_CACHED_PARTITION_BYTES = 64 * 2**20
+
 _SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -95,11 +99,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class CachedTable:
-    """Rows for an iterative job: cached on the executors, and materialized in case one is lost."""
+    """Rows for an iterative job: cached on the executors, and materialized in case one is lost.
+
+    In each of hundreds of passes, every partition costs a task, its metrics and a partial result.
+    Small partitions are therefore united before they are cached.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
-        self._folder = scratch_folder(rows.sparkSession)
-        self.rows = _write_and_read(rows, self._folder).persist()
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark)
+        stored = _write_and_read(rows, self._folder)
+        file_system, location = locate(spark, self._folder)
+        size = file_system.getContentSummary(location).getLength()
+        needed = math.ceil(size / _CACHED_PARTITION_BYTES)
+        self.rows = stored.coalesce(max(needed, spark.sparkContext.defaultParallelism)).persist()
 
     @cached_property
     def partitions(self) -> int:

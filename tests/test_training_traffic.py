@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.models.binning import search_quantiles
-from creditloom.models.boosting import boost
+from creditloom.models.boosting import boost, run_boosting
 from creditloom.models.histograms import BinnedRows
 from creditloom.models.objective import QUICK
 from creditloom.models.stumps import StumpParams, boost_stumps
 from creditloom.queries import training
+from creditloom.storage import scratch
 from tests.samples import TRAINING_FEATURES, to_spark, training_rows
 
 
@@ -102,3 +103,22 @@ def test_no_pass_for_a_deep_tree_gets_a_whole_grid_back(spark, dirty_dir, answer
     one_tree = replace(training.THIRTY_TREES, rounds=1)
     training.train_regularized_ensemble(spark, dirty_dir, params=one_tree)
     assert max(map(sum, answers)) < 64_000
+
+
+def test_a_pass_over_many_small_files_takes_one_task_per_core(spark, configure):
+    table, one_tree = to_spark(spark, training_rows(2_000)), replace(QUICK, rounds=1)
+    expected = run_boosting(table, TRAINING_FEATURES, one_tree)
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    cores = spark.sparkContext.defaultParallelism
+    with BinnedRows.build(table.repartition(3 * cores), TRAINING_FEATURES, 64) as binned:
+        assert binned.blocks.partitions == cores
+        assert boost(binned, one_tree) == expected
+
+
+def test_large_partitions_are_cached_apart(spark, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    monkeypatch.setattr(scratch, "_CACHED_PARTITION_BYTES", 100)
+    files = 3 * spark.sparkContext.defaultParallelism
+    table = scratch.CachedTable(spark.range(10_000, numPartitions=files))
+    assert (table.partitions, table.rows.count()) == (files, 10_000)
+    table.discard()
